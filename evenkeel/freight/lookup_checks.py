@@ -7,7 +7,7 @@ from evenkeel.freight import sql_parts as sql
 from evenkeel.freight.dimensions import active_product, current_account, depot, product, promotion, service
 from evenkeel.freight.warehouse import LOAD, SHIPMENTS, Warehouse
 from evenkeel.jobs.quarantine import quarantine_unmatched
-from evenkeel.operators.lookup_checks import duplicate_keys, match_rates
+from evenkeel.operators.lookup_checks import duplicate_keys, match_rates, predict_rows
 from evenkeel.operators.reconcile import composite_join_errors
 from evenkeel.sources.scratch import new_folder
 
@@ -43,6 +43,21 @@ GROUP BY ALL
 """
 
 
+def predict_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, exactly how many rows the sheet ``shipment_wide`` would drop and make, without building it."""
+    warehouse = Warehouse(spark, data_dir)
+    return predict_rows(warehouse[SHIPMENTS], warehouse.sheet("shipment_wide").layout().lookups, warehouse, [LOAD])
+
+
+WIDE_ROW_COUNTS_SQL = f"""
+WITH s AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM fact_shipment_daily)
+SELECT load_date, count(*) AS base_rows, count(*) - count(copies) AS dropped_rows,
+       coalesce(sum(copies), 0)::BIGINT AS wide_rows, coalesce(max(copies), 0) AS max_copies
+FROM s LEFT JOIN (SELECT row_no, count(*) AS copies FROM s {sql.SHIPMENT_WIDE_JOINS} GROUP BY 1) USING (row_no)
+GROUP BY 1
+"""
+
+
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and products that shipments name in vain, with the cause; their rows are quarantined."""
     warehouse = Warehouse(spark, data_dir)

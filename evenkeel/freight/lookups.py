@@ -106,7 +106,7 @@ def hot_key_split_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     lookup = Lookup("dim_account", "account_no", "account_no", ["account_sk", "account_segment"])
     keep = ["shipment_id", "account_no"]
-    return split_lookup_by_key(warehouse[SHIPMENTS], lookup, warehouse, new_folder(spark, "hot_keys"), keep, 1)
+    return split_lookup_by_key(warehouse[SHIPMENTS], lookup, warehouse, new_folder(spark, "split"), keep, hot_percent=1)
 
 
 ROUTED_ACCOUNT_VERSIONS_SQL = f"""

@@ -31,7 +31,7 @@ def find_skewed_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of the sheet ``shipment_wide`` that are skewed in the latest load."""
     warehouse = Warehouse(spark, data_dir)
     sheet = warehouse.sheet("shipment_wide")
-    database = warehouse.as_database([sheet.base_table]).database
+    database = warehouse.as_database([sheet.base_table], only=sheet.key_columns).database
     return profiling.skewed_sheet_keys(sheet, database).select("column_name", *QUARTILES, "max")
 
 
@@ -47,7 +47,7 @@ def distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = latest_rows(Warehouse(spark, data_dir)[SHIPMENTS], [LOAD])
     folder = new_folder(spark, "distribution")
     profiling.export_profile(profile.profile_keys(rows, SHIPMENT_KEYS), child(folder, "profile"))
-    return profiling.write_histogram(rows, child(folder, "profile"), child(folder, "bins"))
+    return profiling.write_histogram(rows, child(folder, "profile"), folder)
 
 
 QUARTILE_HISTOGRAM_SQL = f"""
@@ -87,6 +87,11 @@ def key_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 KEY_PROFILE_SQL = sql.profile(_CODES)
 
 
+def key_profile_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the join keys over all loads from a single read, with quartiles within 0.1% in rank."""
+    return profile.profile_keys(Warehouse(spark, data_dir)[SHIPMENTS], SHIPMENT_KEYS, quartiles="sketch")
+
+
 def key_profile_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the join keys on their dense ranks, which doesn't depend on a hash."""
     return profile.profile_key_ranks(Warehouse(spark, data_dir)[SHIPMENTS], SHIPMENT_KEYS)

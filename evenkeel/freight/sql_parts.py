@@ -36,6 +36,16 @@ def same_key(left: str, right: str) -> str:
     return f"{key(left)} = {key(right)}"
 
 
+# The lookups of the sheet shipment_wide, on shipments named s.
+SHIPMENT_WIDE_JOINS = f"""
+LEFT JOIN dim_account a ON {same_key("s.account_no", "a.account_no")} AND is_current = 'Y'
+JOIN dim_product p ON {same_key("s.product_code", "p.product_code")} AND is_active = 1
+LEFT JOIN dim_depot ON {same_key("origin_depot", "depot_code")}
+LEFT JOIN dim_service v ON {same_key("s.service_code", "v.service_code")}
+LEFT JOIN dim_code ON {same_key("promo_code", "code_value")} AND code_type = 'PROMO'
+"""
+
+
 def stripped(column: str) -> str:
     """A text without Unicode white space at its ends."""
     space = r"[\t-\r\x{85}\p{Z}]+"
@@ -110,7 +120,8 @@ def with_hash(rows: str) -> str:
     step = times(f"{rotated(f'xor(state, {block})', 13)} * 5 + {0xE6546B64}::UBIGINT", 1)
     return f"""(
         SELECT *, abs(hash) AS code FROM (
-        SELECT *, CASE WHEN bytes IS NULL THEN 42 ELSE (xor(h3, h3 >> 16)::BIGINT + {2**31}) % {2**32} - {2**31} END AS hash
+        SELECT *, CASE WHEN bytes IS NULL THEN 42
+                       ELSE (xor(h3, h3 >> 16)::BIGINT + {2**31}) % {2**32} - {2**31} END AS hash
         FROM (SELECT *, {times("xor(h2, h2 >> 13)", 0xC2B2AE35)} AS h3
         FROM (SELECT *, {times("xor(h1, h1 >> 16)", 0x85EBCA6B)} AS h2
         FROM (SELECT *, xor(list_reduce(blocks::UBIGINT[], lambda state, block: {step}, 42::UBIGINT),

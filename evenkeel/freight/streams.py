@@ -17,7 +17,11 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving shipments of active products with segment, transit days and product group, stored by load."""
     warehouse = Warehouse(spark, data_dir)
     keep = ["shipment_id", LOAD]
-    lookups = [current_account("account_segment"), service("transit_days"), active_product("product_group", how="inner")]
+    lookups = [
+        current_account("account_segment"),
+        service("transit_days"),
+        active_product("product_group", how="inner"),
+    ]
     arriving = warehouse.replay(SHIPMENTS, [*keep, *source_columns(lookups)])
     stream = EnrichStream(arriving, lookups, warehouse, LOAD, new_folder(spark, "enriched"), keep)
     stream.start().awaitTermination()

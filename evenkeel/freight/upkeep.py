@@ -12,7 +12,7 @@ from evenkeel.jobs.refresh import newest_versions, refresh_lookup
 from evenkeel.jobs.upsert import merge_loads
 from evenkeel.operators.lookups import Lookup, apply_lookups
 from evenkeel.sources.catalog import greatest_partition
-from evenkeel.sources.scratch import new_folder
+from evenkeel.sources.scratch import materialize, new_folder
 from evenkeel.sources.versioned import VersionedTable
 
 # The stored segments are those of the account versions that began before this day.
@@ -44,7 +44,8 @@ def refresh_after_dimension_change(spark: SparkSession, data_dir: str) -> DataFr
     segment = Lookup("dim_account", "account_no", "account_no", {"segment": "account_segment"})
 
     def accounts(versions: DataFrame) -> dict[str, DataFrame]:
-        return {"dim_account": newest_versions(versions, "account_no", ["valid_from", "account_sk"], ["account_segment"])}
+        newest = newest_versions(versions, "account_no", ["valid_from", "account_sk"], ["account_segment"])
+        return {"dim_account": materialize(newest, "accounts")}
 
     dated = warehouse["dim_account"].where(F.isnotnull("valid_from"))
     earlier = dated.where(F.col("valid_from") < SEGMENTS_STORED_ON)

@@ -92,22 +92,28 @@ class Warehouse:
         name = f"{DB_NAME}_{uuid.uuid4().hex[:12]}"
         return OutputPlace(Database.create(self.spark, name, folder), folder)
 
-    def as_database(self, bases: Collection[str], others: Iterable[str] = ()) -> OutputPlace:
+    def as_database(
+        self, bases: Collection[str], others: Collection[str] = (), only: Collection[str] = ()
+    ) -> OutputPlace:
         """Put tables into a new catalog database, to which a job can also save its results.
 
         Partition columns are plain columns in the files, so ``bases`` that have any are stored
-        partitioned by them. All other tables are registered where they lie.
+        partitioned by them: whole, or with ``only`` the columns that the job reads. All other
+        tables are registered where they lie.
         """
         place = self.new_place()
-        stored = set(bases) & PARTITION_COLUMNS.keys()
-        for table in ({*bases, *others} - stored) & DATABASE_SCHEMAS.keys():
-            self.spark.catalog.createTable(
-                place.database.qualified(table),
-                files.absolute(self.spark, self._path(table)),
-                "parquet",
-                StructType.fromDDL(SCHEMAS[table]),
-            )
-        side_by_side(self.spark, [partial(place.save, self[table], table, PARTITION_COLUMNS[table]) for table in stored])
+
+        def register(table: str) -> None:
+            rows, levels = self[table], PARTITION_COLUMNS.get(table)
+            if levels and table in bases:
+                unread = set(rows.columns) - {*only, *levels} if only else ()
+                place.save(rows.drop(*unread), table, levels)
+            else:
+                location = files.absolute(self.spark, self._path(table))
+                self.spark.catalog.createTable(place.database.qualified(table), location, "parquet", rows.schema)
+
+        tables = [table for table in DATABASE_SCHEMAS if table in {*bases, *others}]
+        side_by_side(self.spark, [partial(register, table) for table in tables])
         return place
 
     def replay(self, table: str, columns: Iterable[str], batches: int = 3) -> DataFrame:

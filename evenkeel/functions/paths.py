@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.keys import named
 
-# How a catalog writes a null partition value.
+# How a catalog writes a null partition value, and the heading of a description's partition columns.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_label(column: str | Column) -> Column:
-    """The text under which a value is stored as a partition; null and empty text share one."""
-    return F.coalesce(F.nullif(named(column).cast("string"), F.lit("")), F.lit(NULL_PARTITION))
+PARTITION_HEADING = "# Partition Information"
 
 
 def path_levels(path: str | Column) -> Column:
@@ -26,15 +22,16 @@ def level_name(level: Column) -> Column:
 
 def stored_value(level: Column) -> Column:
     """The text after the first ``=``, still escaped; null if the level has none."""
-    return F.get(F.split(level, "=", 2), 1)
+    return F.when(level.contains("="), F.substr(level, F.instr(level, "=") + 1))
 
 
 def level_value(level: Column) -> Column:
     """A level's value with the escapes ``%00`` to ``%7F`` decoded once; null for no value."""
-    stored = F.nullif(stored_value(level), F.lit(NULL_PARTITION))
+    stored = stored_value(level)
     # url_decode rejects a stray '%' and reads '+' as a space, so both are escaped beforehand.
     strays_escaped = F.regexp_replace(stored, "%(?![0-7][0-9A-Fa-f])", "%25")
-    return F.url_decode(F.replace(strays_escaped, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(strays_escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(stored != NULL_PARTITION, F.when(level.contains("%"), decoded).otherwise(stored))
 
 
 def path_filter(path: str | Column) -> Column:

@@ -3,15 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from evenkeel.functions.keys import quote
+
 SKEW_THRESHOLD = 0.5
 
 # The quartile columns of a profile, with their percentages.
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
 
-def percentile_rank(count: Column, percent: int) -> Column:
+def percentile_rank(count: str, percent: int) -> Column:
     """``ceil(percent / 100 * count)`` in whole numbers, so that it is exact for any count."""
-    return F.call_function("div", count * percent + 99, F.lit(100))
+    return F.expr(f"({quote(count)} * {percent:d} + 99) div 100")
 
 
 def quartile_skewness() -> Column:

@@ -12,6 +12,7 @@ from evenkeel.operators.frequency import keys_above_share
 from evenkeel.operators.grouping import require_groupable
 from evenkeel.operators.joins import fits_broadcast
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups
+from evenkeel.sources.files import child
 from evenkeel.sources.parquet import replace_table
 from evenkeel.sources.scratch import materialize
 
@@ -23,20 +24,20 @@ def split_lookup_by_key(
     base: DataFrame,
     lookup: Lookup,
     tables: Tables,
-    hot_keys_path: str,
+    output: str,
     keep: Sequence[str] | None = None,
     hot_percent: float = 1,
 ) -> DataFrame:
     """The rows of the plain lookup, each with the ``route`` that it took: ``hot`` or ``rest``.
 
-    Keys with at least ``hot_percent`` of the base are written, with their counts, to
-    ``hot_keys_path``. Their rows meet only the dimension rows of those keys. These are normally few
-    enough to broadcast, and then the hot rows are never shuffled, however large the dimension is.
+    Keys with at least ``hot_percent`` of the base are written, with their counts, to ``hot_keys``
+    under ``output``. Their rows meet only the dimension rows of those keys. These are normally few enough
+    to broadcast, and then the hot rows are never shuffled, however large the dimension is.
     """
     require_groupable([lookup])
     if len(lookup.sources) > 1 or hot_percent < SMALLEST_HOT_PERCENT:
         raise InputError(f"a split needs a single key column and a share of {SMALLEST_HOT_PERCENT}% or more")
-    counts = replace_table(keys_above_share(base, *lookup.sources, hot_percent), hot_keys_path)
+    counts = replace_table(keys_above_share(base, *lookup.sources, hot_percent), child(output, "hot_keys"))
     hot_keys = counts.agg(F.collect_list("key_value")).first()[0]
 
     keep = list(base.columns if keep is None else keep)

@@ -2,17 +2,23 @@
 
 import hashlib
 import logging
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.errors import InputError, NoPartitionError
+from evenkeel.errors import InputError, NoPartitionError, SheetError
 from evenkeel.functions.keys import named
-from evenkeel.functions.names import stage_names
+from evenkeel.functions.names import FINAL_PREFIX, stage_names
 from evenkeel.jobs.concurrency import side_by_side
+from evenkeel.operators.build_order import build_waves
 from evenkeel.operators.columns import small_frame
 from evenkeel.operators.grouping import grouped_table, join_back
 from evenkeel.operators.joins import fits_broadcast
@@ -28,16 +34,17 @@ log = logging.getLogger(__name__)
 
 
 class Outcome(NamedTuple):
-    """What became of a sheet: ``built``, ``rejected`` as written, or ``failed`` on its data."""
+    """What became of a sheet: ``built``, ``rejected`` as it is written, or ``failed`` on its data."""
 
     spec_name: str
     outcome: str
     row_count: int | None = None
     location: str | None = None
+    build_id: str | None = None
     reason: str | None = None
 
 
-_OUTCOME_COLUMNS = "spec_name string, outcome string, row_count long, location string, reason string"
+_OUTCOME_COLUMNS = "spec_name string, outcome string, row_count long, location string, build_id string, reason string"
 
 
 def build_all_sheets(
@@ -46,79 +53,136 @@ def build_all_sheets(
     output: str,
     *,
     db_name: str | None = None,
-    at_once: int = 4,
+    at_once: int = 8,
     rebuild: bool = False,
 ) -> DataFrame:
     """Build every sheet of a database, and return one ``Outcome`` row for each.
 
     A sheet's tables go to a folder of its own under ``output/sheets``, since sheets on one base share
-    their table names. Sheets that cannot be built go to ``output/quarantine`` with the reason and
-    don't stop the others. A sheet that was finished for the same rows and the same latest partition
-    is not built again, so a stopped run resumes and the next night's run starts afresh.
+    their table names. A sheet that looks up another's final table is built after it. Sheets that cannot
+    be built go to ``output/quarantine`` with the reason, and don't stop the others.
+
+    A sheet that was finished from the same cells, latest partition and final tables is not built
+    again, so a stopped run resumes and the next night's run starts afresh.
 
     Args:
         db_name: the ``db_name`` of the sheets, if it differs from the name of ``database``.
         at_once: how many sheets are built side by side.
         rebuild: build finished sheets too, for instance after a dimension was corrected.
     """
-    spark, folder = database.spark, child(output, "sheets")
-    builds = (
-        partial(_attempt, sheet, database, child(folder, sheet.name), rebuild)
-        for sheet in iterate_sheets(sheets, db_name or database.name)
-    )
-    report = small_frame(spark, side_by_side(spark, builds, at_once), _OUTCOME_COLUMNS)
+    db_name = db_name or database.name
+    run = _Run(database, child(output, "sheets"), at_once, rebuild)
+    waiting: dict[str, Sheet] = {}
+
+    def independent_sheets() -> Iterator[Sheet]:
+        for sheet in iterate_sheets(sheets, db_name):
+            if any(table.startswith(FINAL_PREFIX) for table in sheet.tables):
+                waiting[sheet.name] = sheet
+            else:
+                yield sheet
+
+    run.build(independent_sheets())
+    if waiting:
+        run.build_in_waves(waiting, build_waves(sheets.where(F.col("db_name") == db_name)))
+
+    report = small_frame(database.spark, sorted(run.outcomes.values()), _OUTCOME_COLUMNS)
     set_aside = report.where(F.col("outcome") != "built").select("spec_name", "outcome", "reason")
     replace_table(set_aside, child(output, "quarantine"))
     return report
 
 
-def _attempt(sheet: Sheet, database: Database, folder: str, rebuild: bool) -> Outcome:
-    try:
-        sheet.check(database)
-        return _build(sheet, database, folder, rebuild)
-    except InputError as error:
-        log.warning("rejected: %s", error)
-        return Outcome(sheet.name, "rejected", reason=str(error))
-    except PySparkException as error:
-        log.error("sheet %s failed: %s", sheet.name, error)
-        return Outcome(sheet.name, "failed", reason=str(error))
-
-
-def _build(sheet: Sheet, database: Database, folder: str, rebuild: bool) -> Outcome:
-    base = database[sheet.base_table]
-    try:
-        partition = database.latest_partition(sheet.base_table)
-        base = in_partition(base, partition)
-    except NoPartitionError as error:
-        log.warning("sheet %s is built from no rows: %s", sheet.name, error)
-        partition, base = None, base.limit(0)
-
-    location = child(folder, stage_names(sheet.base_table).final_table)
-    cells = repr([row[1:] for row in sheet.rows])
-    build = {"sheet": hashlib.sha256(cells.encode()).hexdigest(), "partition": partition}
-    journal = Journal(database.spark, child(folder, "progress"))
-    state = journal.latest()
-    if rebuild or not state or state["finished"] != build:
-        if state:
-            journal.append({"finished": None})
-        state = {"finished": build, "row_count": replace_table(_widen(sheet, base, database, folder), location).count()}
-        journal.append(state)
-    return Outcome(sheet.name, "built", state["row_count"], location)
-
-
-def _widen(sheet: Sheet, base: DataFrame, database: Database, folder: str) -> DataFrame:
-    """A sheet's wide rows. Grouping only saves anything for dimensions too large to broadcast."""
+@dataclass
+class _Run:
+    """One night's builds, with the outcome of each sheet so far and the writers of each final table."""
+
+    database: Database
+    folder: str
+    at_once: int
+    rebuild: bool
+    outcomes: dict[str, Outcome] = field(default_factory=dict)
+    writers: dict[str, set[str]] = field(default_factory=dict)
+
+    def build(self, sheets: Iterable[Sheet]) -> None:
+        attempts = (partial(self._attempt, sheet) for sheet in sheets)
+        for outcome in side_by_side(self.database.spark, attempts, self.at_once):
+            self.outcomes[outcome.spec_name] = outcome
+
+    def build_in_waves(self, sheets: Mapping[str, Sheet], order: DataFrame) -> None:
+        waves = defaultdict(list)
+        for row in order.toLocalIterator():
+            self.writers.setdefault(row.final_table, set()).add(row.spec_name)
+            if row.spec_name in sheets:
+                waves[row.wave].append(sheets[row.spec_name])
+        for sheet in waves.pop(None, []):
+            reason = f"sheet {sheet.name} waits for sheets that look each other up in a circle"
+            self.outcomes[sheet.name] = Outcome(sheet.name, "rejected", reason=reason)
+        for wave in sorted(waves):
+            self.build(waves[wave])
+
+    def _attempt(self, sheet: Sheet) -> Outcome:
+        try:
+            tables = self._tables_of(sheet)
+            sheet.check(tables)
+            return self._build(sheet, tables)
+        except InputError as error:
+            log.warning("rejected: %s", error)
+            return Outcome(sheet.name, "rejected", reason=str(error))
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("sheet %s failed: %s", sheet.name, error)
+            return Outcome(sheet.name, "failed", reason=str(error))
+
+    def _tables_of(self, sheet: Sheet) -> dict[str, DataFrame]:
+        """The tables that a sheet names and that exist; tonight's final tables go before the catalog's."""
+        tables = {}
+        for table in [sheet.base_table, *sheet.tables]:
+            writers = self.writers.get(table, set()) - {sheet.name}
+            if writers and table != sheet.base_table:
+                writer = self.outcomes[min(writers)]
+                if len(writers) > 1 or writer.outcome != "built":
+                    raise SheetError(f"sheet {sheet.name} needs {table}, which is not built by exactly one sheet")
+                tables[table] = self.database.spark.read.parquet(writer.location)
+            elif table not in tables and table in self.database:
+                tables[table] = self.database[table]
+        return tables
+
+    def _build(self, sheet: Sheet, tables: dict[str, DataFrame]) -> Outcome:
+        try:
+            partition = self.database.latest_partition(sheet.base_table)
+            base = in_partition(tables[sheet.base_table], partition)
+        except NoPartitionError as error:
+            log.warning("sheet %s is built from no rows: %s", sheet.name, error)
+            partition, base = None, tables[sheet.base_table].limit(0)
+
+        needed = {writer for table in tables for writer in self.writers.get(table, ())} & self.outcomes.keys()
+        inputs = [row[1:] for row in sheet.rows], partition, [self.outcomes[name].build_id for name in sorted(needed)]
+        digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
+
+        folder = child(self.folder, sheet.name)
+        location = child(folder, stage_names(sheet.base_table).final_table)
+        journal = Journal(self.database.spark, child(folder, "progress"))
+        state = journal.latest() or {}
+        if self.rebuild or state.get("finished") != digest:
+            if state:
+                # The old table is about to be replaced, so it must not count as finished after a stop.
+                journal.append({})
+            row_count = replace_table(_widen(sheet, base, tables, folder), location).count()
+            state = {"finished": digest, "row_count": row_count, "build_id": uuid.uuid4().hex}
+            journal.append(state)
+        return Outcome(sheet.name, "built", state["row_count"], location, state["build_id"])
+
+
+def _widen(sheet: Sheet, base: DataFrame, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """A sheet's wide rows. Grouping saves nothing for dimensions that are broadcast, so those aren't profiled."""
     layout = sheet.layout()
     if not layout.columns:
         # A sheet that selects nothing only filters its base, and a table needs columns.
         layout = sheet.layout(base.columns)
     lookups = layout.lookups
-    tables = {lookup.table: database[lookup.table] for lookup in lookups}
     large = [lookup for lookup in groupable(lookups) if not fits_broadcast(lookup.matchable_rows(tables))]
     if large:
         grouped, lookups = split_lookups(lookups, skewed_columns(profile_keys(base, source_columns(large))))
         if grouped:
             name = stage_names(sheet.base_table).group_table
-            tables[name] = replace_table(grouped_table(base, grouped, tables), child(folder, name))
+            tables = tables | {name: replace_table(grouped_table(base, grouped, tables), child(folder, name))}
             lookups = [join_back(grouped, name), *lookups]
     return apply_lookups(base, lookups, tables, layout.base_columns).select(*map(named, layout.columns))

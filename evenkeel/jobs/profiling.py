@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenkeel.errors import SheetError
 from evenkeel.functions.keys import named
@@ -78,9 +77,10 @@ def skewed_sheet_keys(sheet: Sheet, database: Database, quartiles: str = "exact"
     return profile_keys(database.read_latest(base_table, columns), columns, quartiles=quartiles).where("is_skewed")
 
 
-def write_histogram(rows: DataFrame, profile_csv: str, path: str) -> DataFrame:
-    """Count ``rows`` between the edges in an exported profile, and store the bins as a table."""
-    return replace_table(quartile_histogram(rows, read_profile_csv(rows.sparkSession, profile_csv)), path)
+def write_histogram(rows: DataFrame, profile_csv: str, output: str) -> DataFrame:
+    """Count ``rows`` between the edges in an exported profile, into the table ``bins`` under ``output``."""
+    bins = quartile_histogram(rows, read_profile_csv(rows.sparkSession, profile_csv))
+    return replace_table(bins, child(output, "bins"))
 
 
 def update_history(rows: DataFrame, columns: Sequence[str], partition_column: str, path: str) -> DataFrame:
@@ -104,4 +104,4 @@ def update_summaries(rows: DataFrame, columns: Sequence[str], partition_column:
 def rolling_profile(stored: DataFrame, partition_column: str, length: int = 7) -> DataFrame:
     """Profile each partition together with the ``length - 1`` before it, from summaries alone."""
     windows = summaries.with_quartiles(summaries.merge_trailing(stored, partition_column, length))
-    return with_skew_flags(windows.select(named(partition_column), "column_name", F.col("n"), *FIVE_NUMBERS))
+    return with_skew_flags(windows.select(named(partition_column), "column_name", "n", *FIVE_NUMBERS))

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import key_text, named
-from evenkeel.functions.paths import partition_label
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups
 from evenkeel.sources.scratch import materialize
-from evenkeel.sources.versioned import VersionedTable
+from evenkeel.sources.versioned import VersionedTable, partition_labels
 
 
 def newest_versions(dimension: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -33,7 +32,7 @@ def refresh_lookup(table: VersionedTable, lookup: Lookup, tables: Tables) -> Dat
     if lookup.how != "left" or lookup.matched_as:
         raise InputError("only the outputs of a left lookup can be refreshed in place")
     stored = table.read()
-    outputs, partition = list(lookup.selected), table.partition_column
+    outputs = list(lookup.selected)
     require_columns(stored, outputs, "the stored table")
     if not lookup.matchable_rows(tables).groupBy(*map(lookup.key, lookup.targets)).count().where("count > 1").isEmpty():
         raise InputError(f"{lookup.table} has several matchable rows for one key")
@@ -41,14 +40,15 @@ def refresh_lookup(table: VersionedTable, lookup: Lookup, tables: Tables) -> Dat
     fresh = replace(lookup, outputs={f"new_{name}": column for name, column in lookup.selected.items()})
     differs = ~F.struct(*map(named, outputs)).eqNullSafe(F.struct(*map(named, fresh.selected)))
     keys = [lookup.key(source).alias(source) for source in lookup.sources]
-    holdings = stored.groupBy(*keys, *map(named, outputs)).agg(F.collect_set(partition_label(partition)).alias("_partitions"))
-    changed = materialize(apply_lookups(holdings, [fresh], tables).where(differs), "changed_keys")
-    touched = changed.select(F.explode("_partitions").alias("value")).agg(F.collect_set("value")).first()[0]
-
-    new_values = changed.select(*map(named, [*lookup.sources, *fresh.selected])).distinct()
-    patch = replace(fresh, target=lookup.source, outputs=list(fresh.selected), where=None, matched_as="_is_changed")
-    patched = apply_lookups(table.read(touched), [patch], {lookup.table: new_values})
-    if touched:
-        current = {name: F.when(F.col("_is_changed"), named(f"new_{name}")).otherwise(named(name)) for name in outputs}
-        table.replace_partitions(patched.withColumns(current).select(*map(named, stored.columns)))
-    return patched.where(F.col("_is_changed") & differs).drop("_is_changed")
+    holdings = stored.select(*keys, *map(named, outputs)).distinct()
+    new_values = apply_lookups(holdings, [fresh], tables).where(differs).drop(*outputs).distinct()
+
+    patch = replace(fresh, target=lookup.source, outputs=list(fresh.selected), where=None, matched_as="_is_new")
+    patches = {lookup.table: materialize(new_values, "changed_keys")}
+    changed = apply_lookups(stored, [replace(patch, how="inner", matched_as=None)], patches).where(differs)
+    changed = materialize(changed, "changed_rows")
+    if touched := partition_labels(changed, table.partition_column):
+        current = {name: F.when(F.col("_is_new"), named(f"new_{name}")).otherwise(named(name)) for name in outputs}
+        patched = apply_lookups(table.read(touched), [patch], patches).withColumns(current)
+        table.replace_partitions(patched.select(*map(named, stored.columns)))
+    return changed

@@ -7,7 +7,7 @@ from evenkeel.functions.keys import named
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.joins import balanced_join, without_keys
 from evenkeel.sources.scratch import materialize
-from evenkeel.sources.versioned import VersionedTable
+from evenkeel.sources.versioned import VersionedTable, partition_labels
 
 
 def merge_loads(table: VersionedTable, rows: DataFrame, key: str) -> None:
@@ -19,28 +19,40 @@ def merge_loads(table: VersionedTable, rows: DataFrame, key: str) -> None:
     """
     load = table.partition_column
     require_columns(rows, [key, load], "the load")
+    contested = materialize(_contested_keys(rows, table.read(default=rows.schema), key, load), "contested_keys")
+    is_newest = named(load) == F.greatest("_arriving", "_standing")
+    accepted = (
+        balanced_join(rows, contested, [key], "left")
+        .where(F.isnull("_arriving") | is_newest)
+        .drop("_arriving", "_standing")
+        .distinct()
+    )
     if not table.exists():
-        newest = rows.groupBy(named(key)).agg(F.max(named(load)).alias(load))
-        table.replace_partitions(_rows_of(rows, newest))
+        table.replace_partitions(accepted)
         return
 
-    arrivals = rows.select(named(key), named(load).alias("_arriving"))
-    standing = table.read().select(named(key), named(load).alias("_standing"))
-    winners = materialize(
-        arrivals.unionByName(standing, allowMissingColumns=True)
-        .groupBy(named(key))
-        .agg(F.max("_arriving").alias(load), F.max("_standing").alias("_standing"))
-        .where(named(load) >= F.coalesce("_standing", named(load))),
-        "winners",
-    )
-    outdated = winners.where(F.isnotnull("_standing"))
-    loads = F.array_union(*(F.collect_set(named(column).cast("string")) for column in (load, "_standing")))
-    touched = winners.agg(loads).first()[0]
-    if touched:
+    accepted = materialize(accepted, "accepted_rows")
+    outdated = contested.where("_arriving >= _standing")
+    if touched := partition_labels(accepted.select(named(load)).union(outdated.select("_standing")), load):
         kept = without_keys(table.read(touched), outdated.select(named(key)))
-        table.replace_partitions(kept.unionByName(_rows_of(rows, winners.drop("_standing"))), touched)
+        table.replace_partitions(kept.unionByName(accepted), touched)
+
 
+def _contested_keys(arriving: DataFrame, standing: DataFrame, key: str, load: str) -> DataFrame:
+    """The arriving keys that also stand or come in several loads, with their greatest load on each side.
 
-def _rows_of(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """The distinct rows whose key and load are listed in ``versions``."""
-    return balanced_join(rows, versions, versions.columns).distinct()
+    Most keys do neither, so this list is far smaller than the loads and can often be broadcast.
+    """
+    sightings = arriving.select(named(key), named(load).alias("_arriving")).unionByName(
+        standing.select(named(key), named(load).alias("_standing")), allowMissingColumns=True
+    )
+    return (
+        sightings.groupBy(named(key))
+        .agg(
+            F.max("_arriving").alias("_arriving"),
+            F.max("_standing").alias("_standing"),
+            F.min("_arriving").alias("_earliest"),
+        )
+        .where("_earliest < _arriving OR (_arriving IS NOT NULL AND _standing IS NOT NULL)")
+        .drop("_earliest")
+    )

@@ -1,19 +1,23 @@
 """The order in which sheets can be built when they look up each other's final tables.
 
 Many sheets can write one final table and many can name it, so sheets are never paired with each
-other. An edge leads from a sheet to a table that it names, and a table is summed up by its number
-of writers.
+other. An edge leads from a sheet to a table that it names, and each table's writers are summed up
+in one row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.names import STAGE_FORMATS, stage_name, table_tag
+from evenkeel.functions.names import FINAL_PREFIX, STAGE_FORMATS, stage_name, table_tag
 from evenkeel.operators.columns import total
 from evenkeel.operators.joins import balanced_join
 from evenkeel.operators.sheets import SHEET, clean_sheets, sheet_bases
+from evenkeel.sources.parquet import replace_table
 from evenkeel.sources.scratch import new_folder
 
+_EDGE = [*SHEET, "final_table", "join_table"]
+_TABLE = ["db_name", "join_table"]
+
 
 def build_waves(sheets: DataFrame) -> DataFrame:
     """One row per sheet: its ``final_table``, how many other sheets it ``needs``, and its ``wave``.
@@ -21,48 +25,48 @@ def build_waves(sheets: DataFrame) -> DataFrame:
     Wave 0 needs nothing, and every other sheet comes one wave after the last that it needs. A sheet
     on a circle of needs, or behind one, has a null wave.
 
-    Each pass keeps only the edges to tables that another sheet with edges still has to write, and
-    stores them. A sheet's wave is the number of passes in which it kept an edge. The passes end
-    when no edge is left, or when none falls away and the rest must therefore wait forever.
+    There is one pass per wave. It keeps, and stores, only the edges to tables that another sheet
+    with edges has yet to write. A sheet's wave is the last pass in which it kept an edge. The
+    passes end when no edge is left, or when none falls away, so that the rest would wait forever.
     """
     spark = sheets.sparkSession
     final_table = stage_name(STAGE_FORMATS.final_table, table_tag("sheet_base"))
     writers = sheet_bases(sheets).select(*SHEET, final_table.alias("final_table"))
-    is_final = F.col("join_table").startswith(STAGE_FORMATS.final_table % "")
-    named_tables = clean_sheets(sheets).where(is_final).select(*SHEET, "join_table").distinct()
+    mentions = clean_sheets(sheets).where(F.col("join_table").startswith(FINAL_PREFIX))
+    edges = balanced_join(mentions.select(*SHEET, "join_table").distinct(), writers, SHEET)
 
     folder = new_folder(spark, "build_order")
-    edges, unbuilt = balanced_join(named_tables, writers, SHEET), writers
-    pass_no, edge_count, previous_count = 0, None, None
-    while pass_no == 0 or edge_count not in (0, previous_count):
+    pass_no, previous_count = 1, None
+    edges, edge_count = _store(_with_needs(edges, writers), f"{folder}/pass_no={pass_no}")
+    schema = edges.withColumn("pass_no", F.lit(pass_no)).schema
+    while edge_count not in (0, previous_count):
         pass_no, previous_count = pass_no + 1, edge_count
-        edges, edge_count = _store(_waiting(edges, unbuilt), f"{folder}/pass_no={pass_no}")
-        unbuilt = edges.select(*SHEET, "final_table").distinct()
+        edges, edge_count = _store(_still_waiting(edges), f"{folder}/pass_no={pass_no}")
 
-    passes = spark.read.schema(edges.schema).parquet(folder)
     last_wait = F.coalesce(F.max("pass_no"), F.lit(0))
     return (
-        writers.unionByName(passes, allowMissingColumns=True)
+        writers.unionByName(spark.read.schema(schema).parquet(folder), allowMissingColumns=True)
         .groupBy(*SHEET, "final_table")
-        .agg(
-            total(F.when(F.col("pass_no") == 1, F.col("other_writers"))).alias("needs"),
-            F.when(last_wait < pass_no, last_wait).alias("wave"),
-        )
+        .agg(total("needs").alias("needs"), F.when(last_wait < pass_no, last_wait).alias("wave"))
     )
 
 
-def _waiting(edges: DataFrame, unbuilt: DataFrame) -> DataFrame:
-    """The edges to tables that an unbuilt sheet other than their own writes."""
-    tables = unbuilt.groupBy("db_name", F.col("final_table").alias("join_table")).agg(F.count("*").alias("writers"))
-    is_own = F.col("final_table").eqNullSafe(F.col("join_table"))
-    return (
-        balanced_join(edges, tables, ["db_name", "join_table"])
-        .select(*SHEET, "final_table", "join_table", (F.col("writers") - is_own.cast("int")).alias("other_writers"))
-        .where(F.col("other_writers") > 0)
+def _with_needs(edges: DataFrame, writers: DataFrame) -> DataFrame:
+    """The edges to tables that other sheets write, with the number of those sheets."""
+    tables = writers.groupBy("db_name", F.col("final_table").alias("join_table")).count()
+    needs = F.col("count") - F.col("final_table").eqNullSafe(F.col("join_table")).cast("int")
+    return balanced_join(edges, tables, _TABLE).select(*_EDGE, needs.alias("needs")).where("needs > 0")
+
+
+def _still_waiting(edges: DataFrame) -> DataFrame:
+    """The edges to tables that another sheet with edges writes."""
+    tables = edges.groupBy("db_name", F.col("final_table").alias("join_table")).agg(
+        F.min("spec_name").alias("first_writer"), F.max("spec_name").alias("last_writer")
     )
+    waiting = balanced_join(edges, tables, _TABLE).where("spec_name <> first_writer OR spec_name <> last_writer")
+    return waiting.select(*_EDGE)
 
 
 def _store(edges: DataFrame, path: str) -> tuple[DataFrame, int]:
-    edges.write.parquet(path)
-    stored = edges.sparkSession.read.schema(edges.schema).parquet(path)
+    stored = replace_table(edges, path)
     return stored, stored.count()

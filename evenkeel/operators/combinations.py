@@ -1,7 +1,6 @@
 """Which key columns are worth grouping together, and where their composite key is ambiguous."""
 
 from collections.abc import Sequence
-from itertools import combinations as subsets
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,9 @@ from pyspark.sql import functions as F
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import COMPOSITE_KEY, composite_key, key_text, named
 from evenkeel.operators.columns import require_columns, small_frame, stack
+from evenkeel.operators.frequency import keys_above_share
+from evenkeel.operators.joins import shuffle_width
+from evenkeel.sources.scratch import materialize
 
 # Each further column doubles the number of sets; ``choose_grouping`` handles longer lists.
 MOST_COMPARED_COLUMNS = 10
@@ -37,23 +39,46 @@ def composite_collisions(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def compare_groupings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every non-empty set of the columns, how many key combinations it has and how full they are.
 
-    The table is read once and reduced to its finest combinations; only those are expanded.
+    The table is read once and reduced to its finest combinations. These are partitioned by the first
+    column, so that all sets with that column are counted without a further shuffle; list the column
+    with the most values first. Values of it that would overfill a task take the ordinary route of a
+    shuffle by all keys, as do the sets without it.
     """
     require_columns(frame, columns)
     if len(columns) > MOST_COMPARED_COLUMNS:
         raise InputError(f"{len(columns)} columns have too many sets; at most {MOST_COMPARED_COLUMNS} are compared")
-    keys = [f"key_{number}" for number in range(len(columns))]
+    first, *others = keys = [f"key_{number}" for number in range(len(columns))]
     finest = frame.groupBy(*(key_text(column).alias(key) for column, key in zip(columns, keys))).count()
-    sets = [list(subset) for size in range(1, len(keys) + 1) for subset in subsets(keys, size)]
-    names = [F.when(F.grouping(key) == 0, column) for column, key in zip(columns, keys)]
+    finest = materialize(finest, "combinations")
+
+    # There are at most as many crowded values as shuffle partitions.
+    width = shuffle_width(frame.sparkSession)
+    crowded = F.broadcast(keys_above_share(finest, first, 100 / width).select(F.col("key_value").alias(first)))
+    local = finest.join(crowded, first, "left_anti").repartition(width, first)
+    without_first = finest.groupBy(*others).agg(F.sum("count").alias("count"))
+    spread = finest.join(crowded, first, "left_semi").unionByName(without_first, allowMissingColumns=True)
+
+    def sizes(combinations: DataFrame) -> DataFrame:
+        # Keys are never null, so null marks a column that is not in the set.
+        subsets = combinations.withColumn("subset", F.explode(F.lit(list(range(2 ** len(others))))))
+        kept = [F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(key)).alias(key) for bit, key in enumerate(others)]
+        names = [F.when(F.isnotnull(key), column) for column, key in zip(columns, keys)]
+        return (
+            subsets.where(F.isnotnull(first) | (F.col("subset") > 0))
+            .groupBy(first, *kept)
+            .agg(F.sum("count").alias("size"))
+            .groupBy(F.concat_ws(",", *names).alias("column_set"))
+            .agg(F.count("*").alias("combinations"), F.max("size").alias("max_rows"), F.sum("size").alias("n"))
+        )
+
     return (
-        finest.groupingSets(sets, *keys)
-        .agg(F.concat_ws(",", *names).alias("column_set"), F.sum("count").alias("row_count"))
+        sizes(local)
+        .union(sizes(spread))
         .groupBy("column_set")
         .agg(
-            F.count("*").alias("combinations"),
-            F.max("row_count").alias("max_rows"),
-            (F.sum("row_count") / F.count("*")).alias("rows_per_combination"),
+            F.sum("combinations").alias("combinations"),
+            F.max("max_rows").alias("max_rows"),
+            (F.sum("n") / F.sum("combinations")).alias("rows_per_combination"),
         )
     )
 
@@ -62,32 +87,35 @@ def choose_grouping(frame: DataFrame, candidates: Sequence[str], min_rows_per_co
     """Add, step by step, the candidate that keeps the number of key combinations smallest.
 
     A step is ``accepted`` while combinations hold ``min_rows_per_combination`` rows on average;
-    the first that isn't is the last one returned. Ties go to the first name. Each step is one
-    Spark job that returns one number per candidate.
+    the first that isn't is the last one returned. Ties go to the first name. The counting is done in
+    Spark, which returns one number per candidate.
     """
     require_columns(frame, candidates)
     row_count = frame.count()
-    chosen, steps = [], []
     alone = _count_combinations(frame, [], candidates) if row_count else {}
-    known = dict(alone)
-    while known:
+    chosen, steps, at_least = [], [], dict(alone)
+    while at_least:
         if chosen:
-            # Adding a column never lowers a count, so a candidate that was already beyond what
-            # another can reach at worst has lost. That spares the largest shuffles.
-            ceiling = steps[-1][1] * min(alone[column] for column in known)
-            known |= _count_combinations(frame, chosen, [column for column in known if known[column] <= ceiling])
-        best = min(known, key=lambda column: (known[column], column))
-        combinations = known.pop(best)
+            # Candidates with few values are counted first. Adding a column never lowers a count, so
+            # any other that was already beyond the best of them has lost without a large shuffle.
+            fewest = min(alone[column] for column in at_least)
+            counts = _count_combinations(frame, chosen, [c for c in at_least if alone[c] <= 10 * fewest])
+            rivals = [c for c in at_least if c not in counts and at_least[c] <= min(counts.values())]
+            at_least |= counts | _count_combinations(frame, chosen, rivals)
+        best = min(at_least, key=lambda column: (at_least[column], column))
+        combinations = at_least.pop(best)
         accepted = combinations * min_rows_per_combination <= row_count
         chosen.append(best)
-        steps.append((best, combinations, accepted))
+        steps.append((len(chosen), best, combinations, accepted))
         if not accepted:
             break
-    rows = [(step_no, *step) for step_no, step in enumerate(steps, start=1)]
-    return small_frame(frame.sparkSession, rows, "step_no int, column_name string, combinations long, accepted boolean")
+    columns = "step_no int, column_name string, combinations long, accepted boolean"
+    return small_frame(frame.sparkSession, steps, columns)
 
 
 def _count_combinations(frame: DataFrame, chosen: Sequence[str], candidates: Sequence[str]) -> dict[str, int]:
+    if not candidates:
+        return {}
     keys = frame.select(*(key_text(column).alias(column) for column in [*chosen, *candidates]))
     distinct = stack(keys, [named(column) for column in candidates], "_candidate", chosen).distinct()
     return {candidates[number]: count for number, count in distinct.groupBy("column_no").count().collect()}

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.names import STAGE_FORMATS, stage_name, table_tag
+from evenkeel.functions.paths import PARTITION_HEADING
 from evenkeel.functions.text import clean_cell, strip
 from evenkeel.operators.joins import balanced_join
 from evenkeel.sources.scratch import materialize
 
 TABLE = ["db_name", "table_name"]
-PARTITION_HEADING = "# Partition Information"
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 

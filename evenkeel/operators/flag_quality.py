@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.keys import hash_code, named
 from evenkeel.functions.skew import QUARTILES, SKEW_THRESHOLD, is_skewed
 from evenkeel.operators.columns import require_columns, stack
-from evenkeel.operators.profile import code_block, describe_columns
+from evenkeel.operators.profile import describe_columns, with_code_blocks
 from evenkeel.sources.scratch import materialize
 
 THRESHOLDS_PCT = range(5, 100, 5)
@@ -29,7 +29,7 @@ def flag_evidence(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
         .agg(F.count("*").alias("weight"))
         .drop("text")
     )
-    values = materialize(counts, "code_counts").withColumns({"block": code_block(F.col("value")), "nulls": F.lit(0)})
+    values = with_code_blocks(materialize(counts, "code_counts")).withColumn("nulls", F.lit(0))
     return describe_columns(values, columns, by).select(
         *map(named, by), "column_name", "n", *QUARTILES, "max", F.col("top_weight").alias("top_rows")
     )
@@ -73,7 +73,7 @@ def score_thresholds(
         flag_evidence(frame, columns, [partition_column])
         .withColumn("is_test", F.row_number().over(newest_first) <= test_partitions)
         .withColumn("threshold_pct", F.explode(F.lit(list(THRESHOLDS_PCT))))
-        .select("threshold_pct", "is_test", (is_skewed(F.col("threshold_pct") / 100) != _is_hot(hot_percent)).alias("wrong"))
+        .withColumn("wrong", is_skewed(F.col("threshold_pct") / 100) != _is_hot(hot_percent))
     )
     every_threshold = frame.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(THRESHOLDS_PCT))).alias("threshold_pct")

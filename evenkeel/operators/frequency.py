@@ -86,7 +86,7 @@ def frequency_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     size, keys, reached, key_count = map(F.col, ("row_count", "keys", "reached", "key_count"))
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(reached >= percentile_rank(key_count, percent), size))
+        return F.min(F.when(reached >= percentile_rank("key_count", percent), size))
 
     # In the sum over all pairs, a size is added for each smaller key and subtracted for each larger.
     smaller, larger = reached - keys, key_count - reached

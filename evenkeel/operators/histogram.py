@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import hash_code
+from evenkeel.functions.keys import hash_code, quote, sql_string
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.profile import FIVE_NUMBERS
 
@@ -25,24 +25,23 @@ def quartile_histogram(frame: DataFrame, profile: DataFrame) -> DataFrame:
         raise InputError("the profile has a row without a column_name")
     require_columns(frame, columns)
 
+    codes = frame.select(*(hash_code(column).alias(column) for column in columns))
     bins = [
         _bin(column, number, lower, upper)
         for column, *numbers in edges
         for number, (lower, upper) in enumerate(pairwise(numbers), start=1)
     ]
-    counted = frame.agg(F.array(*bins).alias("bins"), F.count("*").alias("n"))
+    counted = codes.agg(F.array(*bins).alias("bins"), F.count("*").alias("n"))
     return counted.where(F.col("n") > 0).select(F.inline("bins"), "n")
 
 
 def _bin(column: str, number: int, lower: int | None, upper: int | None) -> Column:
-    code = hash_code(column)
-    low, high = F.lit(lower).cast("long"), F.lit(upper).cast("long")
-    below_high = code <= high if number == len(FIVE_NUMBERS) - 1 else code < high
-    row_count = F.lit(None) if None in (lower, upper) else F.count_if((code >= low) & below_high)
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(number).alias("bin"),
-        low.alias("lower_edge"),
-        high.alias("upper_edge"),
-        row_count.cast("long").alias("row_count"),
-    )
+    low, high = ("NULL" if edge is None else f"{edge:d}" for edge in (lower, upper))
+    below = "<=" if number == len(FIVE_NUMBERS) - 1 else "<"
+    inside = f"count_if({quote(column)} >= {low} AND {quote(column)} {below} {high})"
+    return F.expr(f"""struct(
+        {sql_string(column)} AS column_name,
+        {number} AS bin,
+        bigint({low}) AS lower_edge,
+        bigint({high}) AS upper_edge,
+        bigint({"NULL" if None in (lower, upper) else inside}) AS row_count)""")

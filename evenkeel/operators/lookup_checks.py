@@ -1,6 +1,7 @@
 """What lookups would match, miss and multiply, worked out from key counts instead of joined rows.
 
-Both sides are reduced to one row per key before they meet, so a hot key costs no more than any other.
+Dimensions are reduced to one row per key first, so a key that is repeated on both sides costs no
+more than any other.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import MISSING, key_text, named, spelling
 from evenkeel.operators.columns import require_columns, stack, total
+from evenkeel.operators.grouping import require_groupable
 from evenkeel.operators.joins import balanced_join
-from evenkeel.operators.lookups import Lookup, Tables, source_columns
+from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, source_columns
 
 # In this module, ``column_no`` is a lookup's position in the list.
 _KEY = ["column_no", "key_value"]
@@ -31,14 +33,16 @@ def _dimension_keys(lookups: Sequence[Lookup], tables: Tables) -> DataFrame:
     """One row per lookup and dimension row, with its key and whether it ``passes`` the filter."""
     sides = [
         lookup.dimension(tables).select(
-            F.lit(number).alias("column_no"), key_text(*lookup.targets).alias("key_value"), lookup.passes().alias("passes")
+            F.lit(number).alias("column_no"),
+            key_text(*lookup.targets).alias("key_value"),
+            lookup.passes().alias("passes"),
         )
         for number, lookup in enumerate(lookups)
     ]
     return reduce(DataFrame.union, sides)
 
 
-def per_lookup(values: Sequence) -> Column:
+def _per_lookup(values: Sequence) -> Column:
     """The value, out of one for each lookup, that belongs to a row's ``column_no``."""
     return F.get(F.lit(list(values)), F.col("column_no"))
 
@@ -57,7 +61,7 @@ def match_rates(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
         .groupBy(
             F.col("column_no").alias("lookup_no"),
             *map(named, by),
-            per_lookup([lookup.table for lookup in lookups]).alias("join_table"),
+            _per_lookup([lookup.table for lookup in lookups]).alias("join_table"),
         )
         .agg(
             F.sum(rows).alias("base_rows"),
@@ -70,6 +74,33 @@ def match_rates(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
     )
 
 
+def predict_rows(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+    """Exactly how many rows left and inner lookups would make together, without multiplying any.
+
+    Per ``by`` group: the ``base_rows``, the ``dropped_rows`` among them, the ``wide_rows`` of the result,
+    and ``max_copies``, the most that come from one base row.
+    """
+    require_groupable(lookups)
+    counters, partners, copies = [], {}, F.lit(1).cast("long")
+    for number, lookup in enumerate(lookups):
+        name = f"_partners_{number}"
+        keys = [key_text(target).alias(target) for target in lookup.targets]
+        partners[name] = lookup.matchable_rows(tables).groupBy(*keys).agg(F.count("*").alias(name))
+        counters.append(Lookup(name, lookup.source, lookup.target, [name]))
+        copies *= F.coalesce(name, F.lit(0 if lookup.how == "inner" else 1))
+    return (
+        apply_lookups(base, counters, partners, by)
+        .withColumn("_copies", copies)
+        .groupBy(*map(named, by))
+        .agg(
+            F.count("*").alias("base_rows"),
+            F.count_if(F.col("_copies") == 0).alias("dropped_rows"),
+            total("_copies").alias("wide_rows"),
+            F.max("_copies").alias("max_copies"),
+        )
+    )
+
+
 def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, partition_column: str) -> DataFrame:
     """The base keys that each lookup fails to match, with their rows, first partition and ``cause``.
 
@@ -92,7 +123,7 @@ def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, part
         .join(spellings.distinct(), ["column_no", "spelling"], "left")
         .select(
             F.col("column_no").alias("lookup_no"),
-            per_lookup([lookup.sources[0] for lookup in lookups]).alias("column_name"),
+            _per_lookup([lookup.sources[0] for lookup in lookups]).alias("column_name"),
             "key_value",
             "row_count",
             "first_load",
@@ -128,7 +159,7 @@ def duplicate_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables) -
     )
     base_rows = F.coalesce("count", F.lit(0))
     return repeated.join(base_counts, _KEY, "left").select(
-        per_lookup([lookup.table for lookup in lookups]).alias("join_table"),
+        _per_lookup([lookup.table for lookup in lookups]).alias("join_table"),
         "key_value",
         "dim_rows",
         "distinct_rows",

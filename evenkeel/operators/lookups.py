@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import key_text, named
 from evenkeel.operators.columns import require_columns
-from evenkeel.operators.joins import JOIN_TYPES, balanced_join
+from evenkeel.operators.joins import JOIN_TYPES, balanced_join, equi_join, fits_broadcast
 from evenkeel.sources.scratch import materialize
 
 # A right or full lookup reads the rows before it twice. They are stored after this many, so the
@@ -142,10 +142,10 @@ def apply_lookups(
     outer_lookups = 0
     for lookup in lookups:
         if lookup.keeps_dimension:
-            if outer_lookups == OUTER_LOOKUPS_PER_PLAN:
-                rows, outer_lookups = materialize(rows, "lookup_chain"), 0
+            if outer_lookups and outer_lookups % OUTER_LOOKUPS_PER_PLAN == 0:
+                rows = materialize(rows, "lookup_chain")
             outer_lookups += 1
-        rows = _join(rows, base, lookup, lookup.dimension(tables), working_names)
+        rows = _join(rows, base, lookup, tables, working_names, only_base_keys=not outer_lookups)
 
     flags = {lookup.matched_as for lookup in lookups}
     outputs = [
@@ -173,19 +173,21 @@ def _outputs(lookup: Lookup, names: Mapping[str, str]) -> list[Column]:
 
 
 def _join(
-    rows: DataFrame, base: DataFrame, lookup: Lookup, dimension: DataFrame, names: Mapping[str, str]
+    rows: DataFrame, base: DataFrame, lookup: Lookup, tables: Tables, names: Mapping[str, str], only_base_keys: bool
 ) -> DataFrame:
+    """Apply one lookup to ``rows``, which earlier lookups made from ``base``."""
     on = [f"_key_{position}" for position in range(len(lookup.sources))]
-    base_keys = dict(zip(on, map(lookup.key, lookup.sources)))
-    dimension_keys = [lookup.key(target).alias(key) for key, target in zip(on, lookup.targets)]
-    outputs = _outputs(lookup, names)
-    joined = balanced_join(
-        rows.withColumns(base_keys),
-        dimension.where(lookup.passes()).select(*dimension_keys, *outputs),
-        on,
-        lookup.how,
-        left_like=base.withColumns(base_keys),
-    ).drop(*on)
+    source_keys = dict(zip(on, map(lookup.key, lookup.sources)))
+    target_keys = [lookup.key(target).alias(key) for key, target in zip(on, lookup.targets)]
+    dimension, outputs = lookup.dimension(tables), _outputs(lookup, names)
+    base_keys = base.select(*(value.alias(key) for key, value in source_keys.items()))
+
+    candidates = dimension.where(lookup.passes()).select(*target_keys, *outputs)
+    if only_base_keys and not fits_broadcast(candidates) and fits_broadcast(base_keys):
+        # A small slice or batch picks its rows out of a large dimension, which is then not shuffled.
+        candidates = materialize(equi_join(candidates, base_keys, on, "left_semi"), "candidates")
+
+    joined = balanced_join(rows.withColumns(source_keys), candidates, on, lookup.how, left_like=base_keys).drop(*on)
     if lookup.keeps_dimension and lookup.where:
         failing = dimension.where(~lookup.passes().eqNullSafe(True)).select(*outputs)
         joined = joined.unionByName(failing, allowMissingColumns=True)

@@ -11,117 +11,127 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.keys import named
 from evenkeel.functions.skew import QUARTILES, percentile_rank
-from evenkeel.operators.columns import total
 from evenkeel.operators.joins import balanced_join, equi_join, estimated_bytes
 from evenkeel.sources.scratch import materialize
 
-# The stored size up to which a table with one row per group is broadcast.
+# The stored size up to which the quartiles' blocks, three rows per group, are broadcast.
 OUTLINE_BROADCAST_BYTES = 16 * 2**20
 
 
-def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows that are unique in ``order``, adding their ``block`` and a running ``serial``.
-
-    Serials are consecutive inside a block. The result is stored because Spark samples the range
-    boundaries anew in every job.
-    """
-    columns = [named(column) for column in order]
-    ordered = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    numbered = ordered.withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    return materialize(numbered, "ordered")
-
-
 def with_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Add each row's ``position``, from 1, in its group by a value that is unique there.
+    """Sort each group by a value that is unique in it, null first, and number its rows from 1.
 
-    Null comes first. Groups are few and follow each other in the sort, so the broadcast offsets
-    have at most one row per shuffle partition and one more per group.
+    Adds ``position``, ``block``, and the block's ``first_position`` and ``first_value``. The sorted
+    rows are stored, because Spark samples the range boundaries anew in every job. Groups must be
+    few: they follow each other in the sort, so the broadcast list of blocks has at most one row
+    per shuffle partition and one more per group.
     """
-    ordered = range_blocks(rows, [group, value])
-    blocks = ordered.groupBy(group, "block").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    ranges = rows.repartitionByRange(group, value).sortWithinPartitions(group, value)
+    numbers = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = materialize(ranges.withColumns(numbers), "ordered")
+
     earlier = F.sum("size").over(Window.partitionBy(group).orderBy("block")) - F.col("size")
-    offsets = blocks.select(group, "block", (earlier + 1 - F.col("first")).alias("offset"))
-    positioned = ordered.join(F.broadcast(offsets), [group, "block"])
-    return positioned.withColumn("position", F.col("serial") + F.col("offset")).drop("serial", "offset")
+    blocks = (
+        ordered.groupBy(group, "block")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("serial").alias("first_serial"),
+            F.min(value).alias("first_value"),
+        )
+        .withColumn("first_position", earlier + 1)
+    )
+    return (
+        ordered.join(F.broadcast(blocks), [group, "block"])
+        .withColumn("position", F.expr("first_position + serial - first_serial"))
+        .drop("size", "serial", "first_serial")
+    )
 
 
-def describe(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+def describe(values: DataFrame, groups: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
     """Exact summary statistics for each group of weighted values.
 
-    Besides the groups, ``values`` has a ``value``, its ordered ``block``, the ``weight`` with which
-    it counts, and a number of ``nulls`` to report. It is read twice and must not change in between.
     The first pass counts rows per block and so finds the blocks that hold the quartiles; the second
     sorts the distinct values of only those. Both aggregate before they shuffle, so neither hot
     values nor many distinct ones move much data.
 
-    The result has ``n``, ``null_count``, ``mean``, ``stddev``, ``min``, ``p25``, ``p50``, ``p75``,
-    ``max`` and the greatest single weight, ``top_weight``.
+    Args:
+        values: the groups, a ``value``, its ordered ``block``, the ``weight`` with which it counts,
+            a number of ``nulls`` to report, and an ``origin``: one number per block that is near its
+            values. It must not change between the passes.
+        expected: groups that get a row even if they have no values.
+
+    Returns:
+        The groups, ``n``, ``null_count``, ``mean``, ``stddev``, ``min``, ``max``, the greatest
+        single weight ``top_weight``, and ``p25``, ``p50`` and ``p75``.
     """
     keys = [named(group) for group in groups]
     outline = materialize(_outline(values, groups), "outline")
-
-    def with_outline(rows: DataFrame) -> DataFrame:
-        if estimated_bytes(outline) <= OUTLINE_BROADCAST_BYTES:
-            return equi_join(rows, F.broadcast(outline), groups)
-        return balanced_join(rows, outline, groups)
-
-    # Values outside the quartiles' blocks collapse into one row that carries only their deviation.
-    is_near = F.col("block").isin(*(F.col(f"{name}_block") for name in QUARTILES))
-    deviation = F.col("value") - F.col("mean")
-    near = (
-        with_outline(values)
-        .groupBy(*keys, *(F.when(is_near, F.col(name)).alias(name) for name in ("block", "value")))
-        .agg(F.sum("weight").alias("weight"), F.sum(deviation * deviation * F.col("weight")).alias("squares"))
-        .withColumn("reached", F.sum("weight").over(Window.partitionBy(*keys, "block").orderBy("value")))
-    )
-
-    def quartile(name: str):
-        is_past = (F.col("block") == F.col(f"{name}_block")) & (F.col("reached") >= F.col(f"{name}_rank"))
-        return F.min(F.when(is_past, F.col("value"))).alias(name)
-
-    return (
-        with_outline(near)
-        .groupBy(*keys, "n", "null_count", "mean", "min", "max", "top_weight")
-        .agg(F.sum("squares").alias("squares"), *map(quartile, QUARTILES))
-        .withColumn("stddev", F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1))))
-        .drop("squares")
+    places = outline.select(*keys, F.inline("places"))
+    if estimated_bytes(outline) <= OUTLINE_BROADCAST_BYTES:
+        near = equi_join(values, F.broadcast(places), [*groups, "block"])
+    else:
+        near = balanced_join(values, places, [*groups, "block"])
+
+    totals = outline.drop("places")
+    if expected is not None:
+        totals = totals.unionByName(expected, allowMissingColumns=True).fillna(0, ["n", "null_count"])
+    in_block = Window.partitionBy(*keys, "block").orderBy("value")
+    ranked = (
+        near.groupBy(*keys, "block", "earlier", "among", "value")
+        .agg(F.sum("weight").alias("weight"))
+        .unionByName(totals, allowMissingColumns=True)
+        .repartition(*keys)
+        .withColumn("reached", F.col("earlier") + F.sum("weight").over(in_block))
     )
+    quartiles = [
+        F.min(F.when(F.col("reached") >= percentile_rank("among", percent), F.col("value"))).alias(name)
+        for name, percent in QUARTILES.items()
+    ]
+    return ranked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in totals.columns[len(groups) :]), *quartiles)
 
 
 def _outline(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One row per group: its totals, and for each quartile a block and a rank inside it."""
+    """One row per group: its totals, and as ``places`` the blocks that hold a quartile.
+
+    Values are summed as offsets from their block's origin, and the blocks' variances are then
+    combined. Summing the squares of the values themselves would lose a small spread in rounding.
+    """
     keys = [named(group) for group in groups]
     whole_group = Window.partitionBy(*keys)
     blocks = (
-        values.groupBy(*keys, "block")
+        values.withColumn("offset", F.expr("double(value - origin)"))
+        .groupBy(*keys, "block")
         .agg(
-            total("weight").alias("size"),
-            total("nulls").alias("nulls"),
-            F.sum(F.col("value").cast("double") * F.col("weight")).alias("sum"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.max("weight").alias("top_weight"),
+            F.expr("coalesce(sum(weight), 0) AS size"),
+            F.expr("coalesce(sum(nulls), 0) AS nulls"),
+            F.expr("max(origin) + try_divide(sum(offset * weight), sum(weight)) AS block_mean"),
+            F.expr(
+                "sum(offset * offset * weight) - try_divide(pow(sum(offset * weight), 2), sum(weight))"
+                " AS squares"
+            ),
+            F.expr("min(value) AS least"),
+            F.expr("max(value) AS greatest"),
+            F.expr("max(weight) AS top_weight"),
         )
         .withColumns(
-            {"n": F.sum("size").over(whole_group), "reached": F.sum("size").over(whole_group.orderBy("block"))}
+            {
+                "among": F.sum("size").over(whole_group),
+                "group_sum": F.expr("sum(size * block_mean)").over(whole_group),
+                "earlier": F.sum("size").over(whole_group.orderBy("block")) - F.col("size"),
+            }
         )
     )
-    places = []
-    for name, percent in QUARTILES.items():
-        rank = percentile_rank(F.col("n"), percent)
-        rank_in_block = rank - (F.col("reached") - F.col("size"))
-        is_here = rank_in_block.between(1, F.col("size"))
-        places.append(F.max(F.when(is_here, F.col("block"))).alias(f"{name}_block"))
-        places.append(F.max(F.when(is_here, rank_in_block)).alias(f"{name}_rank"))
-
-    # The mean of a constant is that constant, whatever error its sum has gathered.
-    mean = F.when(F.min("min") == F.max("max"), F.min("min")).otherwise(F.try_divide(F.sum("sum"), F.sum("size")))
-    return blocks.groupBy(*keys).agg(
-        F.sum("size").alias("n"),
-        F.sum("nulls").alias("null_count"),
-        mean.alias("mean"),
-        F.min("min").alias("min"),
-        F.max("max").alias("max"),
-        F.max("top_weight").alias("top_weight"),
-        *places,
+    ranks = F.array(*(percentile_rank("among", percent) for percent in QUARTILES.values()))
+    has_quartile = F.exists(ranks, lambda rank: (rank - F.col("earlier")).between(1, F.col("size")))
+    totals = blocks.groupBy(*keys).agg(
+        F.expr("sum(size) AS n"),
+        F.expr("sum(nulls) AS null_count"),
+        F.expr("max(try_divide(group_sum, among)) AS mean"),
+        F.expr("sum(squares + size * pow(block_mean - try_divide(group_sum, among), 2)) AS squares"),
+        F.expr("min(least) AS min"),
+        F.expr("max(greatest) AS max"),
+        F.expr("max(top_weight) AS top_weight"),
+        F.collect_list(F.when(has_quartile, F.struct("block", "earlier", "among"))).alias("places"),
     )
+    stddev = "CASE WHEN n < 2 THEN NULL WHEN min = max THEN 0 ELSE sqrt(greatest(squares, 0) / (n - 1)) END"
+    return totals.withColumn("stddev", F.expr(stddev)).drop("squares")

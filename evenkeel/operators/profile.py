@@ -7,7 +7,7 @@ and fires on any column with very few values. ``evenkeel.operators.flag_quality`
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -18,15 +18,15 @@ from evenkeel.functions.text import finite, parse_number
 from evenkeel.operators import summaries
 from evenkeel.operators.columns import column_name, column_numbers, require_columns, stack
 from evenkeel.operators.encoding import rank_dictionary
-from evenkeel.operators.ordering import describe, range_blocks
+from evenkeel.operators.ordering import describe, with_positions
 from evenkeel.operators.sizing import SAMPLE_RATIO, SAMPLE_SEED, sample_rows
 
 FIVE_NUMBERS = ("min", *QUARTILES, "max")
 STATISTICS = ("n", "null_count", "mean", "stddev", *FIVE_NUMBERS)
 FLAGS = ("iqr_skewness", "is_skewed")
 
-# Hash codes fall into 2,049 ordered blocks of at most 2^20 distinct codes each.
-CODE_BLOCK_BITS = 20
+# Hash codes fall into 513 ordered blocks of at most 2^22 distinct codes each.
+CODE_BLOCK_BITS = 22
 
 
 def with_skew_flags(statistics: DataFrame, threshold: float = SKEW_THRESHOLD) -> DataFrame:
@@ -44,16 +44,16 @@ def skewed_columns(profile: DataFrame) -> list[str]:
     return sorted(profile.where("is_skewed").agg(F.collect_set("column_name")).first()[0])
 
 
-def code_block(code: Column) -> Column:
-    """The ordered block of a hash code."""
-    return F.shiftright(code, CODE_BLOCK_BITS).cast("int")
+def with_code_blocks(values: DataFrame) -> DataFrame:
+    """Add the ``block`` and ``origin`` that ``describe`` needs to rows whose ``value`` is a hash code."""
+    block = F.shiftright("value", CODE_BLOCK_BITS)
+    return values.withColumns({"block": block.cast("int"), "origin": F.shiftleft(block, CODE_BLOCK_BITS)})
 
 
 def describe_columns(values: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``describe`` stacked columns. Without ``by``, a column keeps its row even if it has no values."""
-    if not by:
-        values = values.unionByName(column_numbers(values.sparkSession, columns), allowMissingColumns=True)
-    return describe(values, [*by, "column_no"]).withColumn("column_name", column_name(columns))
+    expected = None if by else column_numbers(values.sparkSession, columns)
+    return describe(values, [*by, "column_no"], expected).withColumn("column_name", column_name(columns))
 
 
 def profile_keys(
@@ -76,11 +76,14 @@ def profile_keys(
         raise InputError(f"quartiles must be 'exact' or 'sketch', not {quartiles!r}")
 
     cells = [F.when(named(column).isNotNull(), hash_code(column)) for column in columns]
-    code = F.coalesce("_code", hash_code(F.lit(None)))
     values = stack(frame, cells, "_code", by).withColumns(
-        {"value": code, "block": code_block(code), "weight": F.lit(1), "nulls": F.isnull("_code").cast("int")}
+        {
+            "value": F.coalesce("_code", hash_code(F.lit(None))),
+            "weight": F.lit(1),
+            "nulls": F.isnull("_code").cast("int"),
+        }
     )
-    return as_profile(describe_columns(values, columns, by), by, threshold)
+    return as_profile(describe_columns(with_code_blocks(values), columns, by), by, threshold)
 
 
 def profile_key_ranks(frame: DataFrame, columns: Sequence[str], threshold: float = SKEW_THRESHOLD) -> DataFrame:
@@ -88,6 +91,7 @@ def profile_key_ranks(frame: DataFrame, columns: Sequence[str], threshold: float
     values = rank_dictionary(frame, columns).select(
         "column_no",
         "block",
+        F.col("first_position").alias("origin"),
         F.col("position").alias("value"),
         F.col("row_count").alias("weight"),
         F.when(F.isnull("key_value"), F.col("row_count")).alias("nulls"),
@@ -106,8 +110,12 @@ def profile_measures(frame: DataFrame, columns: Sequence[str], threshold: float
         for field in frame.select(*map(named, columns)).schema
     ]
     counts = stack(frame, numbers, "value").groupBy("column_no", "value").count()
-    values = range_blocks(counts, ["column_no", "value"]).withColumns(
-        {"weight": F.when(F.isnotnull("value"), F.col("count")), "nulls": F.when(F.isnull("value"), F.col("count"))}
+    values = with_positions(counts, "column_no", "value").withColumns(
+        {
+            "origin": F.col("first_value"),
+            "weight": F.when(F.isnotnull("value"), F.col("count")),
+            "nulls": F.when(F.isnull("value"), F.col("count")),
+        }
     )
     profile = as_profile(describe_columns(values, columns), threshold=threshold)
     return profile.withColumnRenamed("null_count", "missing_count")

@@ -26,9 +26,23 @@ CELLS = (
     "filter_join",
 )
 SHEET_COLUMNS = ("spec_row", *SHEET, *CELLS)
+SHEET_SCHEMA = ", ".join(["spec_row long", *(f"{name} string" for name in (*SHEET, *CELLS))])
 LOOKUP_CELLS = ("join_type", "join_table", "join_column_source", "join_column_target", "filter_join")
 DEFAULT_JOIN_TYPE = "LEFT"
 
+# Each problem that a row can have. It is tested on just one of the row's three mentions of a column.
+_PROBLEMS = {
+    "mixed_base": "role = 'source' AND base_table <> sheet_base",
+    "bad_type": f"role = 'source' AND join_type NOT IN {tuple(map(str.upper, JOIN_TYPES))}",
+    "incomplete": """role = 'source' AND join_table IS NOT NULL AND join_table IS DISTINCT FROM base_table
+        AND (join_column_source IS NULL OR join_column_target IS NULL)""",
+    "unknown_base": "role = 'source' AND has_table IS NULL",
+    "unknown_table": "role = 'target' AND has_table IS NULL AND table_name IS NOT NULL",
+    "unknown_source": "role = 'source' AND has_table AND has_column IS NULL AND column_name IS NOT NULL",
+    "unknown_target": "role = 'target' AND has_table AND has_column IS NULL AND column_name IS NOT NULL",
+    "unknown_output": "role = 'output' AND has_table AND has_column IS NULL AND column_name IS NOT NULL",
+}
+
 
 def clean_sheets(sheets: DataFrame) -> DataFrame:
     """Strip all cells and turn blanks into null; lower-case the names and upper-case the join type."""
@@ -104,42 +118,18 @@ def sheet_problems(sheets: DataFrame, descriptions: DataFrame) -> DataFrame:
     not checked here, since that takes the tables themselves.
     """
     table = F.lower("table_name").alias("table_name")
-    tables = descriptions.select("db_name", table, F.lit(None).cast("string").alias("column_name"))
-    columns = table_columns(descriptions).select("db_name", table, F.lower("column_name"))
-    catalog = materialize(tables.union(columns).distinct(), "catalog_names")
-
-    # Each check looks up a table alone, which the catalog lists with a null column, or one of its columns.
-    checks = {
-        "has_base": ("base_table", None),
-        "has_table": ("join_table", None),
-        "has_source": ("base_table", "join_column_source"),
-        "has_target": ("join_table", "join_column_target"),
-        "has_output": ("join_table", "final_select_column"),
-    }
-    cleaned, rows = clean_sheets(sheets), settle_sheets(sheets)
-    for found, (table_cell, column_cell) in checks.items():
-        names = {"table_name": F.col(table_cell), "column_name": F.col(column_cell) if column_cell else F.lit(None)}
-        names["column_name"] = names["column_name"].cast("string")
-        rows = balanced_join(
-            rows.withColumns(names),
-            catalog.withColumn(found, F.lit(True)),
-            catalog.columns,
-            "left",
-            left_like=cleaned.withColumns(names),
-        ).drop(*names)
-
-    given, lacking = F.isnotnull, F.isnull
-    problems = {
-        "mixed_base": F.col("base_table") != F.col("sheet_base"),
-        "bad_type": ~F.col("join_type").isin([how.upper() for how in JOIN_TYPES]),
-        "unknown_base": lacking("has_base"),
-        "unknown_table": given("join_table") & lacking("has_table"),
-        "incomplete": given("join_table")
-        & ~F.col("join_table").eqNullSafe(F.col("base_table"))
-        & (lacking("join_column_source") | lacking("join_column_target")),
-        "unknown_source": given("has_base") & given("join_column_source") & lacking("has_source"),
-        "unknown_target": given("has_table") & given("join_column_target") & lacking("has_target"),
-        "unknown_output": given("has_table") & given("final_select_column") & lacking("has_output"),
-    }
-    found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))
-    return rows.select(*SHEET_COLUMNS, F.explode(found).alias("problem"))
+    tables = descriptions.select("db_name", table, F.lit(True).alias("has_table"))
+    columns = table_columns(descriptions).select(
+        "db_name", table, F.lower("column_name").alias("column_name"), F.lit(True).alias("has_column")
+    )
+    # Every row mentions three columns, each with the table that should have it.
+    mentions = F.expr("""inline(array(
+        struct('source' AS role, base_table AS table_name, join_column_source AS column_name),
+        struct('target' AS role, join_table AS table_name, join_column_target AS column_name),
+        struct('output' AS role, join_table AS table_name, final_select_column AS column_name)))""")
+    rows, like = (cleaned.select("*", mentions) for cleaned in (settle_sheets(sheets), clean_sheets(sheets)))
+    for known in (tables.distinct(), materialize(columns.distinct(), "catalog_columns")):
+        rows = balanced_join(rows, known, known.columns[:-1], "left", left_like=like)
+
+    found = [F.when(F.expr(condition), problem) for problem, condition in _PROBLEMS.items()]
+    return rows.select(*SHEET_COLUMNS, F.explode(F.array(*found)).alias("problem")).where(F.isnotnull("problem"))

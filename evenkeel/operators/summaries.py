@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.keys import hash_code, named
+from evenkeel.functions.keys import hash_code, named, quote, sql_string
 from evenkeel.functions.skew import QUARTILES
 from evenkeel.operators.columns import column_name, column_numbers, require_columns, total
 
@@ -32,22 +32,21 @@ def accumulate(
 ) -> DataFrame:
     """One summary per group and column from a single aggregate, which also works on a stream."""
     require_columns(frame, columns)
-
-    def summary(column: str):
-        code = hash_code(column)
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("n"),
-            F.count_if(named(column).isNull()).alias("null_count"),
-            F.avg(code).alias("mean"),
-            F.var_pop(code).alias("variance"),
-            F.min(code).alias("min"),
-            F.max(code).alias("max"),
-            F.kll_sketch_agg_bigint(code, sketch_size).alias("sketch"),
-        )
-
     groups = [named(column) for column in by]
-    wide = frame.groupBy(*groups).agg(F.array(*map(summary, columns)).alias("_summaries"))
+    codes = {f"_code_{number}": hash_code(column) for number, column in enumerate(columns)}
+    summaries = [
+        F.expr(f"""struct(
+            {sql_string(column)} AS column_name,
+            count(*) AS n,
+            count(*) - count({quote(column)}) AS null_count,
+            avg({code}) AS mean,
+            var_pop({code}) AS variance,
+            min({code}) AS min,
+            max({code}) AS max,
+            kll_sketch_agg_bigint({code}, {sketch_size:d}) AS sketch)""")
+        for column, code in zip(columns, codes)
+    ]
+    wide = frame.withColumns(codes).groupBy(*groups).agg(F.array(*summaries).alias("_summaries"))
     return wide.select(*groups, F.inline("_summaries"))
 
 

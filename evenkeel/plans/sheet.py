@@ -1,6 +1,6 @@
 """One join sheet, read into the lookups that it describes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, count, groupby, islice
 from typing import NamedTuple
@@ -13,7 +13,6 @@ from evenkeel.errors import SheetError
 from evenkeel.operators.joins import JOIN_TYPES
 from evenkeel.operators.lookups import Lookup, unique_names
 from evenkeel.operators.sheets import CELLS, clean_sheets
-from evenkeel.sources.catalog import Database
 
 # Every different row is a column or a join of one query. A sheet with more is rejected, never cut.
 MOST_SHEET_ROWS = 10_000
@@ -71,6 +70,11 @@ class Sheet:
         """The source columns of all rows, in order of first appearance."""
         return unique_names([row.source for row in self.rows if row.source])
 
+    @property
+    def tables(self) -> list[str]:
+        """Every table that a row names, as its base or to look up."""
+        return unique_names([table for row in self.rows for table in (row.base_table, row.table) if table])
+
     def layout(self, keep: Sequence[str] = ()) -> Layout:
         """Group the rows into lookups, after the base columns ``keep``.
 
@@ -101,16 +105,14 @@ class Sheet:
         ]
         return Layout(base_columns, lookups, list(first_rows.values()), unique_names(columns))
 
-    def check(self, database: Database) -> None:
-        """Reject the sheet, with all its faults, if any row names what the database lacks.
+    def check(self, tables: Mapping[str, DataFrame]) -> None:
+        """Reject the sheet, with all its faults, if any row names what ``tables`` lack.
 
         Only schemas are read. Rows that join nothing are checked too, since a slip there usually
         means that the sheet doesn't say what its author meant.
         """
         base = self.base_table
-        mentioned = unique_names([base, *(row.table for row in self.rows if row.table)])
-        tables = {table: database[table] for table in mentioned if table in database}
-        faults = [f"unknown table {table}" for table in mentioned if table not in tables]
+        faults = [f"unknown table {table}" for table in self.tables if table not in tables]
         for row in self.rows:
             faults += (f"row {row.spec_row}: {fault}" for fault in _row_faults(row, base, tables))
         if faults:
@@ -122,7 +124,7 @@ def _output_names(row: SheetRow) -> Iterator[str]:
     return chain(preferred, (f"{row.output}_{number}" for number in count(2)))
 
 
-def _row_faults(row: SheetRow, base: str, tables: dict[str, DataFrame]) -> Iterator[str]:
+def _row_faults(row: SheetRow, base: str, tables: Mapping[str, DataFrame]) -> Iterator[str]:
     if row.join_type.lower() not in JOIN_TYPES:
         yield f"unknown join type {row.join_type}"
     for table, column in ((base, row.source), (row.table, row.target), (row.table, row.output)):

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import NoPartitionError
 from evenkeel.functions.keys import named, quote, sql_string
-from evenkeel.functions.paths import level_value, path_levels
+from evenkeel.functions.paths import PARTITION_HEADING, level_value, path_levels
 from evenkeel.operators.columns import require_columns
 from evenkeel.sources import files
 
@@ -20,21 +21,23 @@ Partition = Mapping[str, str]
 def in_partition(frame: DataFrame, partition: Partition) -> DataFrame:
     """The rows of one partition. Values are cast to the columns' types, so the scan is pruned."""
     for column, value in partition.items():
-        frame = frame.where(named(column) == F.lit(value).cast(frame.schema[column].dataType))
+        (field,) = frame.select(named(column)).schema
+        frame = frame.where(named(column) == F.lit(value).cast(field.dataType))
     return frame
 
 
-def greatest_partition(frame: DataFrame, columns: Sequence[str]) -> Partition | None:
-    """The greatest combination of the columns that holds no null, or None if there is none.
+def _greatest(partitions: DataFrame) -> Partition | None:
+    """The greatest row without a null; levels compare in their own types, so day 10 beats day 9."""
+    levels = [named(column) for column in partitions.columns]
+    complete = partitions.where(" AND ".join(f"{quote(column)} IS NOT NULL" for column in partitions.columns))
+    greatest = complete.orderBy(*(level.desc() for level in levels)).select(*(level.cast("string") for level in levels))
+    rows = greatest.take(1)
+    return dict(zip(partitions.columns, rows[0])) if rows else None
+
 
-    Values are compared level by level in their own types, so day 10 is later than day 9.
-    """
-    complete = frame.select(*map(named, columns))
-    for column in columns:
-        complete = complete.where(named(column).isNotNull())
-    greatest = complete.distinct().orderBy(*(named(column).desc() for column in columns)).limit(1)
-    rows = greatest.select(*(named(column).cast("string") for column in columns)).collect()
-    return dict(zip(columns, rows[0])) if rows else None
+def greatest_partition(frame: DataFrame, columns: Sequence[str]) -> Partition | None:
+    """The latest partition of a frame whose partition columns are plain columns, if it has any."""
+    return _greatest(frame.select(*map(named, columns)).distinct())
 
 
 def latest_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,8 +75,10 @@ class Database:
 
     def partition_columns(self, table: str) -> list[str]:
         """The columns that a table is partitioned by, outermost first."""
-        columns = self.spark.catalog.listColumns(self.qualified(table))
-        return [column.name for column in columns if column.isPartition]
+        # Unlike Catalog.listColumns, describing a table runs no Spark job.
+        lines = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()]
+        section = dropwhile(lambda line: line != PARTITION_HEADING, lines)
+        return [line for line in section if not line.startswith("# ")]
 
     def partitions(self, table: str, columns: Sequence[str]) -> DataFrame:
         """The catalog's list of a table's partitions, one typed column for each level.
@@ -95,7 +100,7 @@ class Database:
         columns = self.partition_columns(table)
         if not columns:
             return {}
-        partition = greatest_partition(self.partitions(table, columns), columns)
+        partition = _greatest(self.partitions(table, columns))
         if partition is None:
             raise NoPartitionError(f"{self.name}.{table} has no partition without a null value")
         return partition
@@ -127,4 +132,7 @@ class OutputPlace:
             path=files.absolute(spark, files.child(self.folder, table)),
             partitionOverwriteMode="static",
         )
+        if partition_by:
+            # Spark takes a partitioned table without statistics to be too large to broadcast.
+            spark.sql(f"ANALYZE TABLE {self.database.qualified(table)} COMPUTE STATISTICS NOSCAN")
         return self.database[table]

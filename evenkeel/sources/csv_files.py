@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from evenkeel.functions.keys import named
 from evenkeel.functions.text import parse_number
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.profile import FIVE_NUMBERS
@@ -47,4 +46,4 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the names and the five numbers of an exported profile; a cell that is no number is null."""
     cells = spark.read.options(**CSV_OPTIONS).csv(path)
     require_columns(cells, ["column_name", *FIVE_NUMBERS], f"the profile {path}")
-    return cells.select("column_name", *(parse_number(named(name)).try_cast("long").alias(name) for name in FIVE_NUMBERS))
+    return cells.select("column_name", *(parse_number(name).try_cast("long").alias(name) for name in FIVE_NUMBERS))

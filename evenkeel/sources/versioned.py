@@ -4,14 +4,22 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import named
+from evenkeel.functions.paths import NULL_PARTITION
 from evenkeel.sources.files import Journal, child, list_names
 from evenkeel.sources.parquet import empty_frame, partition_folders
 
 
+def partition_labels(rows: DataFrame, column: str) -> list[str]:
+    """The partitions that rows fall into, as the texts under which they are stored."""
+    label = F.coalesce(F.nullif(named(column).cast("string"), F.lit("")), F.lit(NULL_PARTITION))
+    return [row[0] for row in rows.select(label).distinct().collect()]
+
+
 class VersionedTable:
     """A table partitioned by one column, in which each change appears whole or not at all.
 
@@ -31,7 +39,7 @@ class VersionedTable:
         return self._journal.latest() is not None
 
     def read(self, partitions: Iterable[str] | None = None, default: StructType | None = None) -> DataFrame:
-        """The current version, or only the partitions with the given ``partition_label`` values.
+        """The current version, or only the partitions with the given ``partition_labels``.
 
         The frame keeps returning this version after later changes. Before the first version it is
         empty with the schema ``default``, or an error without one.

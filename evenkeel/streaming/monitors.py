@@ -7,19 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import key_text, named
 from evenkeel.operators import summaries
 from evenkeel.operators.columns import column_name, require_columns, stack
-from evenkeel.operators.joins import balanced_join
 from evenkeel.operators.profile import as_profile
 from evenkeel.sources.scratch import materialize
 from evenkeel.sources.versioned import VersionedTable
 from evenkeel.streaming.runner import start, table_path
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -73,21 +78,20 @@ class HotKeyStream:
             return start(self._counts(), self.output, self.write_batch, mode="update", interval=interval)
 
     def write_batch(self, updated: DataFrame, batch_id: int) -> None:
-        """Publish the hot keys of the days that a batch added rows to, given their updated counts."""
-        table = self._table()
-        updated = materialize(updated, "updated_counts")
-        days = updated.where(F.isnull("column_name")).select("day", F.col("row_count").alias("day_rows"))
-        days = materialize(days, "updated_days")
-        touched = days.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
-        hot_before = table.read(touched, default=self._schema()).drop("day_rows")
-        candidates = updated.where(F.isnotnull("column_name")).unionByName(hot_before)
+        """Publish the hot keys, given the counts that a batch has raised."""
+        totals = F.when(F.isnull("column_name"), F.col("row_count"))
+        counts = materialize(updated, "updated_counts").withColumn("day_rows", totals).unionByName(self.read())
+        # Counts only grow, so the greatest is the current one. The calendar bounds the broadcast.
+        days = counts.groupBy("day").agg(F.max("day_rows").alias("day_rows"))
         hot = (
-            balanced_join(candidates, days, ["day"])
-            .where(F.col("row_count") * 100 >= F.col("day_rows") * self.hot_percent)
+            counts.drop("day_rows")
+            .join(F.broadcast(days), "day")
+            .where(F.isnotnull("column_name") & (F.col("row_count") * 100 >= F.col("day_rows") * self.hot_percent))
+            .repartition("column_name")
             .groupBy("day", "column_name", "key_value")
             .agg(F.max("row_count").alias("row_count"), F.max("day_rows").alias("day_rows"))
         )
-        table.replace_partitions(hot, touched)
+        self._table().replace_partitions(hot, self.columns)
 
     def read(self) -> DataFrame:
         """The hot keys as last published."""
@@ -104,11 +108,11 @@ class HotKeyStream:
             .select(F.col("_day").alias("day"), column_name(self.columns), "key_value", "row_count")
         )
 
-    def _schema(self):
+    def _schema(self) -> StructType:
         return self._counts().withColumn("day_rows", F.col("row_count")).schema
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.rows.sparkSession, table_path(self.output), "day")
+        return VersionedTable(self.rows.sparkSession, table_path(self.output), "column_name")
 
 
 @contextmanager
@@ -117,11 +121,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     The default store holds all state on the heap, and exact counts grow with the number of keys.
     """
-    is_chosen = spark.conf.get(_STATE_PROVIDER, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_PROVIDER)
+        for key in unset:
+            spark.conf.unset(key)
