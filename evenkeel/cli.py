@@ -14,7 +14,7 @@ from evenkeel import freight
 from evenkeel.errors import InputError
 from evenkeel.functions.skew import SKEW_THRESHOLD
 from evenkeel.jobs import profiling, wide_table
-from evenkeel.jobs.backfill import backfill
+from evenkeel.jobs.backfill import LOADS_PER_STEP, backfill
 from evenkeel.jobs.nightly import build_all_sheets
 from evenkeel.jobs.quarantine import screen_sheets
 from evenkeel.operators.sheets import SHEET_SCHEMA
@@ -206,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("backfill", _backfill, *one_sheet, "--output")
     sub.add_argument("--partition-column", required=True, help="the column that names a row's load")
     sub.add_argument("--rebuild", nargs="*", default=(), help="finished loads to build again")
-    sub.add_argument("--loads-per-step", type=int, default=16, help="how many loads share one Spark job")
+    sub.add_argument("--loads-per-step", type=int, default=LOADS_PER_STEP, help="how many loads share one Spark job")
 
     sub = command("check-sheets", _check_sheets, "--sheets", "--output")
     sub.add_argument("--descriptions", required=True, help="a Parquet export of the tables' descriptions")

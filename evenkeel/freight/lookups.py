@@ -149,7 +149,8 @@ def grouped_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
         service("service_name", how="inner"),
         promotion("code_label"),
     ]
-    return save_grouped_stages(warehouse[SHIPMENTS], lookups, warehouse, warehouse.new_place(), stage_names(SHIPMENTS))
+    place = warehouse.new_place()
+    return save_grouped_stages(warehouse[SHIPMENTS], lookups, warehouse, place.save, stage_names(SHIPMENTS))
 
 
 KEYED_TABLE_SQL = f"""

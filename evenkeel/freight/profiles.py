@@ -7,7 +7,7 @@ from evenkeel.freight.warehouse import CLAIMS, LOAD, SHIPMENT_KEYS, SHIPMENTS, W
 from evenkeel.functions.skew import QUARTILES
 from evenkeel.jobs import profiling
 from evenkeel.operators import encoding, flag_quality, profile
-from evenkeel.sources.catalog import latest_rows
+from evenkeel.sources.catalog import latest_slice
 from evenkeel.sources.files import child
 from evenkeel.sources.scratch import new_folder
 
@@ -44,7 +44,7 @@ WHERE is_skewed AND column_name IN (
 
 def distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-number histogram of each join key in the latest load, with edges from its exported profile."""
-    rows = latest_rows(Warehouse(spark, data_dir)[SHIPMENTS], [LOAD])
+    rows = latest_slice(Warehouse(spark, data_dir)[SHIPMENTS], [LOAD]).rows
     folder = new_folder(spark, "distribution")
     profiling.export_profile(profile.profile_keys(rows, SHIPMENT_KEYS), child(folder, "profile"))
     return profiling.write_histogram(rows, child(folder, "profile"), folder)

@@ -9,7 +9,7 @@ from evenkeel.jobs.quarantine import screen_sheets
 from evenkeel.operators import sheets
 from evenkeel.operators.build_order import build_waves
 from evenkeel.operators.profile import profile_keys, skewed_columns
-from evenkeel.sources.catalog import latest_rows
+from evenkeel.sources.catalog import latest_slice
 from evenkeel.sources.csv_files import read_sheets_csv, write_csv
 from evenkeel.sources.scratch import new_folder
 
@@ -99,7 +99,7 @@ FROM outputs GROUP BY db_name, spec_name, {_LOOKUP_CELLS}
 def split_sheet_by_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row on the shipments as grouped or direct, by the skew of its source in the latest load."""
     warehouse = Warehouse(spark, data_dir)
-    skewed = skewed_columns(profile_keys(latest_rows(warehouse[SHIPMENTS], [LOAD]), SHIPMENT_KEYS))
+    skewed = skewed_columns(profile_keys(latest_slice(warehouse[SHIPMENTS], [LOAD]).rows, SHIPMENT_KEYS))
     cleaned = sheets.clean_sheets(warehouse["join_spec"])
     on_shipments = cleaned.where((F.col("db_name") == DB_NAME) & (F.col("base_table") == SHIPMENTS))
     return sheets.with_side(on_shipments, skewed).select("spec_row", "spec_name", "join_column_source", "side")

@@ -10,9 +10,10 @@ from evenkeel.freight.dimensions import status
 from evenkeel.freight.warehouse import LOAD, SHIPMENTS, Warehouse
 from evenkeel.jobs.refresh import newest_versions, refresh_lookup
 from evenkeel.jobs.upsert import merge_loads
+from evenkeel.operators.joins import measured
 from evenkeel.operators.lookups import Lookup, apply_lookups
-from evenkeel.sources.catalog import greatest_partition
-from evenkeel.sources.scratch import materialize, new_folder
+from evenkeel.sources.catalog import latest_slice
+from evenkeel.sources.scratch import new_folder
 from evenkeel.sources.versioned import VersionedTable
 
 # The stored segments are those of the account versions that began before this day.
@@ -23,9 +24,10 @@ def upsert_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's latest status and charge: a table of the earlier loads, with the latest merged in."""
     warehouse = Warehouse(spark, data_dir)
     shipments = warehouse[SHIPMENTS].select("shipment_id", LOAD, "status_code", "charge")
-    is_latest = F.col(LOAD).eqNullSafe((greatest_partition(shipments, [LOAD]) or {}).get(LOAD))
+    partition, latest = latest_slice(shipments, [LOAD])
+    earlier = shipments.where(F.col(LOAD) < partition[LOAD]) if partition else shipments
     table = VersionedTable(spark, new_folder(spark, "standing"), LOAD)
-    for loads in (shipments.where(~is_latest), shipments.where(is_latest)):
+    for loads in (earlier, latest):
         merge_loads(table, apply_lookups(loads, [status("code_label")], warehouse), "shipment_id")
     return table.read()
 
@@ -45,7 +47,7 @@ def refresh_after_dimension_change(spark: SparkSession, data_dir: str) -> DataFr
 
     def accounts(versions: DataFrame) -> dict[str, DataFrame]:
         newest = newest_versions(versions, "account_no", ["valid_from", "account_sk"], ["account_segment"])
-        return {"dim_account": materialize(newest, "accounts")}
+        return {"dim_account": measured(newest, "accounts")}
 
     dated = warehouse["dim_account"].where(F.isnotnull("valid_from"))
     earlier = dated.where(F.col("valid_from") < SEGMENTS_STORED_ON)

@@ -1,7 +1,8 @@
 """Building a sheet's wide table for every load of its base, not just the latest."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 from evenkeel.errors import InputError, SheetError
 from evenkeel.functions.keys import named
 from evenkeel.operators.columns import require_columns
-from evenkeel.operators.lookups import Tables, apply_lookups
-from evenkeel.plans.sheet import Sheet
+from evenkeel.operators.lookups import Tables, apply_lookups, result_schema
+from evenkeel.plans.sheet import Layout, Sheet
 from evenkeel.sources.files import Journal, child
 from evenkeel.sources.parquet import empty_partitions, read_table, replace_partitions
+from evenkeel.sources.scratch import tidy_scratch
 
 log = logging.getLogger(__name__)
 
+LOADS_PER_STEP = 16
+
 
 def backfill(
     sheet: Sheet,
@@ -24,7 +28,7 @@ def backfill(
     output: str,
     *,
     rebuild: Iterable[str] = (),
-    loads_per_step: int = 16,
+    loads_per_step: int = LOADS_PER_STEP,
 ) -> DataFrame:
     """Build the unfinished loads into ``output/table``, and return the whole table as read back.
 
@@ -33,7 +37,7 @@ def backfill(
     left half-written adds no extra rows, and other partitions are never touched.
 
     Args:
-        rebuild: finished loads to build again, as text.
+        rebuild: finished loads to build again, as text. They must still be in the base.
         loads_per_step: how many loads share one Spark job, and so one pass over the dimensions. A stop
             loses at most one step.
     """
@@ -45,36 +49,42 @@ def backfill(
     if any(lookup.keeps_dimension for lookup in layout.lookups):
         raise SheetError(f"sheet {sheet.name} has a right or full lookup, whose extra rows belong to no load")
 
-    spark, path = base.sparkSession, child(output, "table")
-    load = named(partition_column)
-    load_type = base.select(load).schema[0].dataType
-    loads = base.select(load).distinct().agg(F.collect_list(load.cast("string")), F.count_if(load.isNull())).first()
-    if loads[1]:
-        raise InputError(f"{sheet.base_table} has rows without a {partition_column}, which belong to no load")
-
-    journal = Journal(spark, child(output, "progress"))
-    state = journal.latest() or {"finished": [], "requested": []}
-    requested = {*state["requested"], *rebuild}
-    finished = set(state["finished"]) - requested
-
-    def record() -> None:
-        journal.append({"finished": sorted(finished), "requested": sorted(requested - finished)})
-
-    def widen(rows: DataFrame) -> DataFrame:
-        return apply_lookups(rows, layout.lookups, tables).select(*map(named, layout.columns))
-
-    if requested:
-        record()
-    pending = sorted((set(loads[0]) | requested) - finished)
-    wide = None
-    for start in range(0, len(pending), loads_per_step):
-        step = pending[start : start + loads_per_step]
-        wide = widen(base.where(load.isin([F.lit(value).cast(load_type) for value in step])))
-        written = Observation()
-        observed = wide.observe(written, F.collect_set(load.cast("string")).alias("loads"))
-        replace_partitions(observed, path, [partition_column])
-        empty_partitions(wide, path, partition_column, set(step) - set(written.get["loads"]))
+    loads, rebuild = _loads(base, partition_column), set(rebuild)
+    if unknown := sorted(rebuild - loads):
+        raise InputError(f"{sheet.base_table} has no load {', '.join(unknown)}")
+
+    journal, path = Journal(base.sparkSession, child(output, "progress")), child(output, "table")
+    finished = set((journal.latest() or {}).get("finished", ()))
+    if finished & rebuild:
+        # Recorded first, so that a stopped rebuild is taken up by the next run.
+        finished -= rebuild
+        journal.append({"finished": sorted(finished)})
+    for step in batched(sorted(loads - finished), loads_per_step):
+        _write_loads(base, layout, tables, partition_column, step, path)
         finished.update(step)
-        record()
+        journal.append({"finished": sorted(finished)})
         log.info("sheet %s: finished loads %s to %s", sheet.name, step[0], step[-1])
-    return read_table(spark, path, (widen(base.limit(0)) if wide is None else wide).schema)
+
+    wide = read_table(base.sparkSession, path, result_schema(base, layout.lookups, tables))
+    return wide.select(*map(named, layout.columns))
+
+
+def _loads(base: DataFrame, column: str) -> set[str]:
+    """The base's partition values as text."""
+    loads = {load for (load,) in base.select(named(column)).distinct().select(named(column).cast("string")).collect()}
+    if None in loads or "" in loads:
+        raise InputError(f"the base has rows without a {column}, which belong to no load")
+    return loads
+
+
+@tidy_scratch()
+def _write_loads(base: DataFrame, layout: Layout, tables: Tables, column: str, loads: Sequence[str], path: str) -> None:
+    load = named(column)
+    (field,) = base.select(load).schema
+    rows = base.where(load.isin([F.lit(value).cast(field.dataType) for value in loads]))
+    wide = apply_lookups(rows, layout.lookups, tables).select(*map(named, layout.columns))
+
+    written = Observation()
+    replace_partitions(wide.observe(written, F.collect_set(load.cast("string")).alias("loads")), path, [column])
+    # An inner lookup may now drop every row of a load that had rows before.
+    empty_partitions(wide, path, column, set(loads) - set(written.get["loads"]))

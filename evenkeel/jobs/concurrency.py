@@ -1,8 +1,8 @@
 """Running independent Spark jobs side by side, so that one's tail doesn't idle the cluster."""
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,17 +12,10 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
-    """Run steps, ``at_once`` at a time, in the caller's job group; return their results in order."""
-    return list(_results(spark, steps, at_once))
+    """Run steps, ``at_once`` at a time, and return their results in order.
 
-
-def _results(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int) -> Iterator[Result]:
-    started = deque()
+    The steps stay in the caller's Spark job group and in its ``tidy_scratch`` block.
+    """
     with ThreadPoolExecutor(at_once) as pool:
-        for step in steps:
-            started.append(pool.submit(inheritable_thread_target(spark)(step)))
-            # Steps are taken from the iterable only a little ahead of those that are running.
-            if len(started) > 4 * at_once:
-                yield started.popleft().result()
-        while started:
-            yield started.popleft().result()
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

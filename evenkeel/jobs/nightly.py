@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -14,24 +15,26 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.errors import InputError, NoPartitionError, SheetError
-from evenkeel.functions.keys import named
+from evenkeel.errors import InputError, SheetError
 from evenkeel.functions.names import FINAL_PREFIX, stage_names
 from evenkeel.jobs.concurrency import side_by_side
+from evenkeel.jobs.wide_table import save_stages
 from evenkeel.operators.build_order import build_waves
 from evenkeel.operators.columns import small_frame
-from evenkeel.operators.grouping import grouped_table, join_back
-from evenkeel.operators.joins import fits_broadcast
-from evenkeel.operators.lookups import apply_lookups, source_columns
+from evenkeel.operators.lookups import source_columns
 from evenkeel.operators.profile import profile_keys, skewed_columns
 from evenkeel.plans.sheet import Sheet, iterate_sheets
 from evenkeel.plans.stages import groupable, split_lookups
-from evenkeel.sources.catalog import Database, in_partition
+from evenkeel.sources.catalog import Database
 from evenkeel.sources.files import Journal, child
 from evenkeel.sources.parquet import replace_table
+from evenkeel.sources.scratch import tidy_scratch
 
 log = logging.getLogger(__name__)
 
+# How many sheets are fetched ahead of their builds.
+SHEETS_IN_HAND = 256
+
 
 class Outcome(NamedTuple):
     """What became of a sheet: ``built``, ``rejected`` as it is written, or ``failed`` on its data."""
@@ -47,6 +50,7 @@ class Outcome(NamedTuple):
 _OUTCOME_COLUMNS = "spec_name string, outcome string, row_count long, location string, build_id string, reason string"
 
 
+@tidy_scratch()
 def build_all_sheets(
     sheets: DataFrame,
     database: Database,
@@ -103,9 +107,10 @@ class _Run:
     writers: dict[str, set[str]] = field(default_factory=dict)
 
     def build(self, sheets: Iterable[Sheet]) -> None:
-        attempts = (partial(self._attempt, sheet) for sheet in sheets)
-        for outcome in side_by_side(self.database.spark, attempts, self.at_once):
-            self.outcomes[outcome.spec_name] = outcome
+        for batch in batched(sheets, SHEETS_IN_HAND):
+            attempts = [partial(self._attempt, sheet) for sheet in batch]
+            for outcome in side_by_side(self.database.spark, attempts, self.at_once):
+                self.outcomes[outcome.spec_name] = outcome
 
     def build_in_waves(self, sheets: Mapping[str, Sheet], order: DataFrame) -> None:
         waves = defaultdict(list)
@@ -119,6 +124,7 @@ class _Run:
         for wave in sorted(waves):
             self.build(waves[wave])
 
+    @tidy_scratch()
     def _attempt(self, sheet: Sheet) -> Outcome:
         try:
             tables = self._tables_of(sheet)
@@ -146,13 +152,7 @@ class _Run:
         return tables
 
     def _build(self, sheet: Sheet, tables: dict[str, DataFrame]) -> Outcome:
-        try:
-            partition = self.database.latest_partition(sheet.base_table)
-            base = in_partition(tables[sheet.base_table], partition)
-        except NoPartitionError as error:
-            log.warning("sheet %s is built from no rows: %s", sheet.name, error)
-            partition, base = None, tables[sheet.base_table].limit(0)
-
+        partition, base = self.database.latest_slice(sheet.base_table)
         needed = {writer for table in tables for writer in self.writers.get(table, ())} & self.outcomes.keys()
         inputs = [row[1:] for row in sheet.rows], partition, [self.outcomes[name].build_id for name in sorted(needed)]
         digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
@@ -165,24 +165,23 @@ class _Run:
             if state:
                 # The old table is about to be replaced, so it must not count as finished after a stop.
                 journal.append({})
-            row_count = replace_table(_widen(sheet, base, tables, folder), location).count()
+            row_count = _save_tables(sheet, base, tables, folder).count()
             state = {"finished": digest, "row_count": row_count, "build_id": uuid.uuid4().hex}
             journal.append(state)
         return Outcome(sheet.name, "built", state["row_count"], location, state["build_id"])
 
 
-def _widen(sheet: Sheet, base: DataFrame, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """A sheet's wide rows. Grouping saves nothing for dimensions that are broadcast, so those aren't profiled."""
+def _save_tables(sheet: Sheet, base: DataFrame, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write a sheet's stages into ``folder``, and return its final table."""
     layout = sheet.layout()
     if not layout.columns:
         # A sheet that selects nothing only filters its base, and a table needs columns.
         layout = sheet.layout(base.columns)
-    lookups = layout.lookups
-    large = [lookup for lookup in groupable(lookups) if not fits_broadcast(lookup.matchable_rows(tables))]
-    if large:
-        grouped, lookups = split_lookups(lookups, skewed_columns(profile_keys(base, source_columns(large))))
-        if grouped:
-            name = stage_names(sheet.base_table).group_table
-            tables = tables | {name: replace_table(grouped_table(base, grouped, tables), child(folder, name))}
-            lookups = [join_back(grouped, name), *lookups]
-    return apply_lookups(base, lookups, tables, layout.base_columns).select(*map(named, layout.columns))
+    # Grouping saves nothing for a dimension that is broadcast, so only the keys of the others are profiled.
+    large = [lookup for lookup in groupable(layout.lookups) if not lookup.is_small(tables)]
+    skewed = skewed_columns(profile_keys(base, source_columns(large))) if large else []
+
+    def save(rows: DataFrame, table: str) -> DataFrame:
+        return replace_table(rows, child(folder, table))
+
+    return save_stages(base, layout, split_lookups(layout.lookups, skewed), tables, save, stage_names(sheet.base_table))

@@ -11,6 +11,7 @@ from evenkeel.functions.keys import named
 from evenkeel.functions.skew import SKEW_THRESHOLD
 from evenkeel.jobs.concurrency import side_by_side
 from evenkeel.operators import summaries
+from evenkeel.operators.columns import require_columns
 from evenkeel.operators.histogram import quartile_histogram
 from evenkeel.operators.profile import FIVE_NUMBERS, profile_keys, with_flag_changes, with_skew_flags
 from evenkeel.operators.sizing import CONTAINER_LIMIT_GB, SAMPLE_RATIO, estimate_size, with_tuning_advice
@@ -19,6 +20,7 @@ from evenkeel.sources.catalog import Database
 from evenkeel.sources.csv_files import read_profile_csv, write_csv
 from evenkeel.sources.files import child
 from evenkeel.sources.parquet import read_table, replace_partitions, replace_table
+from evenkeel.sources.scratch import tidy_scratch
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ def export_profile(profile: DataFrame, path: str) -> DataFrame:
     return write_csv(profile.repartition(1).sortWithinPartitions("column_name"), path)
 
 
+@tidy_scratch()
 def profile_table(
     database: Database,
     table: str,
@@ -52,7 +55,8 @@ def profile_table(
     Three CSV folders are written under ``output``: the ``profile``, its ``skewed`` rows, and the
     slice's ``size`` as estimated from a sample, with launch settings to suit it.
     """
-    rows = database.read_latest(table, columns)
+    rows = database.latest_slice(table).rows
+    require_columns(rows, columns, f"{database.name}.{table}")
     size = with_tuning_advice(estimate_size(rows, columns, ratio=sample_ratio), "est_gb", limit_gb)
 
     def report_size() -> DataFrame:
@@ -74,7 +78,9 @@ def skewed_sheet_keys(sheet: Sheet, database: Database, quartiles: str = "exact"
     base_table, columns = sheet.base_table, sheet.key_columns
     if not columns:
         raise SheetError(f"sheet {sheet.name} has no key column")
-    return profile_keys(database.read_latest(base_table, columns), columns, quartiles=quartiles).where("is_skewed")
+    rows = database.latest_slice(base_table).rows
+    require_columns(rows, columns, f"{database.name}.{base_table}")
+    return profile_keys(rows, columns, quartiles=quartiles).where("is_skewed")
 
 
 def write_histogram(rows: DataFrame, profile_csv: str, output: str) -> DataFrame:
@@ -83,6 +89,7 @@ def write_histogram(rows: DataFrame, profile_csv: str, output: str) -> DataFrame
     return replace_table(bins, child(output, "bins"))
 
 
+@tidy_scratch()
 def update_history(rows: DataFrame, columns: Sequence[str], partition_column: str, path: str) -> DataFrame:
     """Profile each partition in ``rows`` into the history at ``path``, and return the whole history.
 

@@ -10,8 +10,10 @@ from evenkeel.operators.lookups import Lookup, Tables
 from evenkeel.operators.sheets import SHEET, clean_sheets, sheet_problems
 from evenkeel.sources.files import child
 from evenkeel.sources.parquet import replace_table
+from evenkeel.sources.scratch import tidy_scratch
 
 
+@tidy_scratch()
 def screen_sheets(sheets: DataFrame, descriptions: DataFrame, output: str) -> DataFrame:
     """Check all sheets against the catalog, and return the faulty rows with their problems.
 
@@ -23,6 +25,7 @@ def screen_sheets(sheets: DataFrame, descriptions: DataFrame, output: str) -> Da
     return faulty
 
 
+@tidy_scratch()
 def quarantine_unmatched(
     base: DataFrame, lookups: Sequence[Lookup], tables: Tables, partition_column: str, output: str
 ) -> DataFrame:

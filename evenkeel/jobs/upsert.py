@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from evenkeel.functions.keys import named
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.joins import balanced_join, without_keys
-from evenkeel.sources.scratch import materialize
+from evenkeel.sources.scratch import materialize, tidy_scratch
 from evenkeel.sources.versioned import VersionedTable, partition_labels
 
 
+@tidy_scratch()
 def merge_loads(table: VersionedTable, rows: DataFrame, key: str) -> None:
     """Merge whole loads, so that each key keeps only the distinct rows of its greatest load.
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.names import FINAL_PREFIX, STAGE_FORMATS, stage_name, table_tag
 from evenkeel.operators.columns import total
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.joins import balanced_join, measured
 from evenkeel.operators.sheets import SHEET, clean_sheets, sheet_bases
 from evenkeel.sources.parquet import replace_table
-from evenkeel.sources.scratch import new_folder
+from evenkeel.sources.scratch import intermediate_folder
 
 _EDGE = [*SHEET, "final_table", "join_table"]
 _TABLE = ["db_name", "join_table"]
@@ -31,11 +31,11 @@ def build_waves(sheets: DataFrame) -> DataFrame:
     """
     spark = sheets.sparkSession
     final_table = stage_name(STAGE_FORMATS.final_table, table_tag("sheet_base"))
-    writers = sheet_bases(sheets).select(*SHEET, final_table.alias("final_table"))
+    writers = measured(sheet_bases(sheets).select(*SHEET, final_table.alias("final_table")), "writers")
     mentions = clean_sheets(sheets).where(F.col("join_table").startswith(FINAL_PREFIX))
     edges = balanced_join(mentions.select(*SHEET, "join_table").distinct(), writers, SHEET)
 
-    folder = new_folder(spark, "build_order")
+    folder = intermediate_folder(spark, "build_order")
     pass_no, previous_count = 1, None
     edges, edge_count = _store(_with_needs(edges, writers), f"{folder}/pass_no={pass_no}")
     schema = edges.withColumn("pass_no", F.lit(pass_no)).schema

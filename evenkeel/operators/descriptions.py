@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.names import STAGE_FORMATS, stage_name, table_tag
 from evenkeel.functions.paths import PARTITION_HEADING
 from evenkeel.functions.text import clean_cell, strip
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.joins import balanced_join, measured
 from evenkeel.sources.scratch import materialize
 
 TABLE = ["db_name", "table_name"]
@@ -26,7 +26,7 @@ def _lines(descriptions: DataFrame) -> DataFrame:
 
 
 def _first_line(lines: DataFrame, condition: Column, name: str) -> DataFrame:
-    return lines.where(condition).groupBy(*TABLE).agg(F.min("line_no").alias(name))
+    return measured(lines.where(condition).groupBy(*TABLE).agg(F.min("line_no").alias(name)), f"{name}_lines")
 
 
 def _columns_before_blank(lines: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def integer_columns(descriptions: DataFrame) -> DataFrame:
 
 def stage_tables(descriptions: DataFrame) -> DataFrame:
     """Each table's tag and stage names; with ``sharing_tables`` above 1, builds overwrite each other."""
-    tagged = descriptions.select(*TABLE).distinct().withColumn("tag", table_tag("table_name"))
+    tagged = measured(descriptions.select(*TABLE).distinct(), "tables").withColumn("tag", table_tag("table_name"))
     sharing = tagged.groupBy("db_name", "tag").agg(F.count("*").alias("sharing_tables"))
     stages = [stage_name(form, F.col("tag")).alias(stage) for stage, form in STAGE_FORMATS._asdict().items()]
     return balanced_join(tagged, sharing, ["db_name", "tag"]).select(*TABLE, "tag", *stages, "sharing_tables")

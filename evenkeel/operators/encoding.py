@@ -11,7 +11,7 @@ from evenkeel.operators.frequency import value_counts
 from evenkeel.operators.lookups import Lookup, apply_lookups
 from evenkeel.operators.ordering import with_positions
 from evenkeel.sources.parquet import read_table
-from evenkeel.sources.scratch import new_folder
+from evenkeel.sources.scratch import intermediate_folder
 
 # What is appended to a key column's name to name its code.
 CODE_SUFFIX = "_rank"
@@ -43,15 +43,15 @@ def rank_encode(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     """
     spark = frame.sparkSession
     dictionary = rank_dictionary(frame, columns).select("column_no", "key_value", "position")
-    folder = new_folder(spark, "dictionaries")
+    folder = intermediate_folder(spark, "dictionaries")
     dictionary.write.parquet(folder, partitionBy="column_no")
 
     schema = dictionary.drop("column_no").schema
     tables = {
         column: read_table(spark, f"{folder}/column_no={number}", schema) for number, column in enumerate(columns)
     }
-    lookups = [
-        Lookup(column, column, "key_value", {column + CODE_SUFFIX: "position"}, null_safe=True)
-        for column in columns
-    ]
-    return apply_lookups(frame, lookups, tables, keep)
+    codes = {column: column + CODE_SUFFIX for column in columns}
+    lookups = [Lookup(column, column, "key_value", {codes[column]: "position"}, null_safe=True) for column in columns]
+    # A rank is narrower than its text, so rows are shuffled only after the broadcast lookups.
+    lookups.sort(key=lambda lookup: not lookup.is_small(tables))
+    return apply_lookups(frame, lookups, tables, keep).select(*map(named, [*keep, *codes.values()]))

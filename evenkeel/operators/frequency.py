@@ -13,8 +13,7 @@ from evenkeel.errors import InputError
 from evenkeel.functions.keys import MISSING, key_text, named, spelling
 from evenkeel.functions.skew import percentile_rank
 from evenkeel.operators.columns import column_name, column_numbers, require_columns, row_count_of, stack, total
-from evenkeel.operators.joins import balanced_join
-from evenkeel.sources.scratch import materialize
+from evenkeel.operators.joins import balanced_join, measured
 
 
 def _wide(count: str | Column) -> Column:
@@ -152,7 +151,7 @@ def key_drift(frame: DataFrame, columns: Sequence[str], partition_column: str) -
     smaller_share = F.least(_wide("row_count") * _wide("previous_n"), _wide("last_count") * _wide("n"))
     denominator = _wide("n") * _wide("previous_n")
     return (
-        balanced_join(sightings, materialize(loads, "loads"), ["column_no", "_load"])
+        balanced_join(sightings, measured(loads, "loads"), ["column_no", "_load"])
         .groupBy("column_no", "_load", "previous_load", "n", "previous_n")
         .agg(
             F.count("*").alias("keys"),

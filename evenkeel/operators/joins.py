@@ -28,6 +28,10 @@ SAMPLE_SEED = 42
 PIECES_PER_PARTITION = 4
 MIN_SAMPLED_PIECE = 10
 
+# A hash table cannot spill, and its rows take many times their stored size. It is only built from
+# a side with at most this many stored bytes per task.
+HASHED_BYTES_PER_TASK = 4 * 2**20
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size by which Spark itself decides whether to broadcast a frame; no job is run."""
@@ -40,6 +44,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def measured(derived: DataFrame, purpose: str) -> DataFrame:
+    """A frame that is costly to compute, made ready to be one side of a ``balanced_join``.
+
+    Spark takes an aggregate to be as large as its input. Unless even that is small, the frame is
+    stored: its true size may allow a broadcast, and otherwise sampling it won't compute it again.
+    """
+    return derived if fits_broadcast(derived) else materialize(derived, purpose)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -101,7 +114,7 @@ def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
 
     Every such key holds more than one piece's share of all rows, so there are fewer than
     ``PIECES_PER_PARTITION`` of them per shuffle partition, whatever the size of the data.
-    The list is stored, so that both sides of a join and every retried task see the same one.
+    The list is fetched once, so that both sides of a join and every retried task see the same one.
     """
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:
@@ -122,22 +135,30 @@ def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
         F.greatest(F.ceil(F.col(f"_{side}") / F.col("_piece")), F.lit(1)).cast("int").alias(f"{side}_pieces")
         for side in ("left", "right")
     ]
-    return materialize(heavy.select(*map(named, on), *pieces), "heavy_keys")
+    heavy = heavy.select(*map(named, on), *pieces)
+    return left.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, heavy_keys: DataFrame
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, heavy_keys: DataFrame) -> DataFrame:
     """Shuffle-join with each key of ``find_heavy_keys`` spread over a grid of tasks.
 
     A row goes to one of its own side's pieces and is copied to each piece of the other side, so
     every matching pair meets exactly once. A side is only cut for a key that it holds. A copied
     row therefore has a match somewhere, and copies that meet no partner are not unmatched rows.
+
+    If each task's part of ``right`` is small, it is hashed, which spares sorting ``left``.
     """
+    most_hashed = min(HASHED_BYTES_PER_TASK * shuffle_width(left.sparkSession), estimated_bytes(left))
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint("shuffle_hash") if estimated_bytes(right) <= most_hashed else side
+
+    if heavy_keys.isEmpty():
+        return equi_join(left, hinted(right), on, how)
     heavy = F.broadcast(heavy_keys)
     joined = equi_join(
         _salt(left, on, heavy, "left", "right"),
-        _salt(right, on, heavy, "right", "left"),
+        hinted(_salt(right, on, heavy, "right", "left")),
         [*on, "_left_piece", "_right_piece"],
         how,
     )

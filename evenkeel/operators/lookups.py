@@ -103,6 +103,10 @@ class Lookup:
         """The key and output columns of the dimension rows that pass the filter."""
         return self.dimension(tables).where(self.passes()).select(*map(named, self._used_columns))
 
+    def is_small(self, tables: Tables) -> bool:
+        """Whether the matchable rows can be broadcast, so that the lookup shuffles nothing."""
+        return fits_broadcast(self.matchable_rows(tables))
+
     @property
     def _used_columns(self) -> list[str]:
         return unique_names([*self.targets, *self.selected.values()])

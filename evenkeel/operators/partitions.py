@@ -5,25 +5,21 @@
 with very many partitions is never sorted or brought together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.paths import level_name, level_value, path_filter, path_levels, stored_value
 from evenkeel.operators.descriptions import TABLE, integer_columns
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.joins import balanced_join, measured
 
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 
 
-def _levels(partitions: DataFrame) -> DataFrame:
-    levels = F.posexplode(path_levels("partition_path")).alias("depth", "level")
-    return partitions.select(*TABLE, "partition_path", levels)
-
-
 def partition_values(partitions: DataFrame) -> DataFrame:
     """One row per level of each path, with its ``ordinal``, column name and decoded value."""
     level = F.col("level")
-    return _levels(partitions).select(
+    levels = F.posexplode(path_levels("partition_path")).alias("depth", "level")
+    return partitions.select(*TABLE, "partition_path", levels).select(
         *TABLE,
         "partition_path",
         (F.col("depth") + 1).alias("ordinal"),
@@ -50,29 +46,45 @@ def latest_by_type(partitions: DataFrame, descriptions: DataFrame) -> DataFrame:
     Paths with a null or malformed level are ``skipped``. ``text_order_differs`` marks the tables
     for which ``latest_by_text`` picks another partition.
     """
-    level = F.col("level")
-    levels = balanced_join(
-        _levels(partitions).withColumn("column_name", F.lower(level_name(level))),
-        integer_columns(descriptions).withColumn("is_integer", F.lit(True)),
-        [*TABLE, "column_name"],
-        "left",
-    )
-    is_text = F.isnull("is_integer")
-    values = levels.withColumns(
-        {
-            "is_text": is_text,
-            "number": F.when(~is_text & stored_value(level).rlike(_INTEGER), stored_value(level).try_cast("long")),
-            "text": F.when(is_text, level_value(level)),
-        }
+    # A table's paths share a few lists of names, such as yr/mon, so types are found once per list.
+    names = F.lower(F.regexp_replace("partition_path", "=[^/]*", ""))
+    paths = partitions.select(*TABLE, "partition_path", names.alias("names"))
+    integers = measured(_integer_depths(paths, descriptions), "integer_depths")
+    ranked = balanced_join(paths, integers, [*TABLE, "names"], "left").select(
+        *TABLE, "partition_path", F.transform(path_levels("partition_path"), _level_rank).alias("ranks")
     )
     # Arrays compare level by level, and a path that ends early sorts before its extensions.
-    paths = values.groupBy(*TABLE, "partition_path").agg(
-        F.sort_array(F.collect_list(F.struct("depth", "is_text", "number", "text"))).alias("order"),
-        F.every(F.isnotnull("number") | F.isnotnull("text")).alias("is_usable"),
+    candidate = F.when(F.forall("ranks", F.isnotnull), F.struct("ranks", "partition_path"))
+    latest = F.max("candidate")["partition_path"]
+    return (
+        ranked.withColumn("candidate", candidate)
+        .groupBy(*TABLE)
+        .agg(
+            latest.alias("latest_path"),
+            F.count_if(F.isnull("candidate")).alias("skipped"),
+            (~latest.eqNullSafe(F.max("partition_path"))).alias("text_order_differs"),
+        )
     )
-    latest = F.max(F.when(F.col("is_usable"), F.struct("order", "partition_path")))["partition_path"]
-    return paths.groupBy(*TABLE).agg(
-        latest.alias("latest_path"),
-        F.count_if(~F.col("is_usable")).alias("skipped"),
-        (~latest.eqNullSafe(F.max("partition_path"))).alias("text_order_differs"),
+
+
+def _integer_depths(paths: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """For each table and list of level ``names``, the positions in it that are declared as integers."""
+    lists = paths.select(*TABLE, "names").distinct()
+    levels = lists.select("*", F.posexplode(path_levels("names")).alias("depth", "column_name"))
+    return (
+        levels.join(integer_columns(descriptions), [*TABLE, "column_name"], "left_semi")
+        .groupBy(*TABLE, "names")
+        .agg(F.collect_list("depth").alias("integer_depths"))
     )
+
+
+def _level_rank(level: Column, depth: Column) -> Column:
+    """What a level is ordered by, or null if it is unusable. Null sorts first, so numbers precede texts."""
+    stored, text = stored_value(level), level_value(level)
+
+    def rank(text: Column, number: Column) -> Column:
+        return F.struct(text.cast("string").alias("text"), number.cast("long").alias("number"))
+
+    as_number = F.when(stored.rlike(_INTEGER), rank(F.lit(None), stored))
+    as_text = F.when(text.isNotNull(), rank(text, F.lit(None)))
+    return F.when(F.array_contains("integer_depths", depth), as_number).otherwise(as_text)

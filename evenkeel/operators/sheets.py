@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.text import clean_cell
 from evenkeel.operators.columns import require_columns
-from evenkeel.operators.descriptions import table_columns
-from evenkeel.operators.joins import JOIN_TYPES, balanced_join
+from evenkeel.operators.descriptions import TABLE, table_columns
+from evenkeel.operators.joins import JOIN_TYPES, balanced_join, measured
 from evenkeel.sources.scratch import materialize
 
 SHEET = ["db_name", "spec_name"]
@@ -67,11 +67,12 @@ def sheet_bases(sheets: DataFrame) -> DataFrame:
 
 def settle_sheets(sheets: DataFrame) -> DataFrame:
     """The cleaned rows, each with its sheet's ``sheet_base`` and ``mixed_base``."""
-    settled = balanced_join(clean_sheets(sheets), sheet_bases(sheets), SHEET, "left")
+    settled = balanced_join(clean_sheets(sheets), measured(sheet_bases(sheets), "sheet_bases"), SHEET, "left")
     return settled.select(*SHEET_COLUMNS, "sheet_base", "mixed_base")
 
 
 def _ordinal() -> Column:
+    """Numbers a sheet's columns or lookups. Repeats are merged by then, and one query can only hold so many."""
     return F.row_number().over(Window.partitionBy(*SHEET).orderBy("first_row")).alias("ordinal")
 
 
@@ -128,8 +129,9 @@ def sheet_problems(sheets: DataFrame, descriptions: DataFrame) -> DataFrame:
         struct('target' AS role, join_table AS table_name, join_column_target AS column_name),
         struct('output' AS role, join_table AS table_name, final_select_column AS column_name)))""")
     rows, like = (cleaned.select("*", mentions) for cleaned in (settle_sheets(sheets), clean_sheets(sheets)))
-    for known in (tables.distinct(), materialize(columns.distinct(), "catalog_columns")):
-        rows = balanced_join(rows, known, known.columns[:-1], "left", left_like=like)
+    tables, columns = measured(tables.distinct(), "tables"), materialize(columns.distinct(), "catalog_columns")
+    rows = balanced_join(rows, tables, TABLE, "left", left_like=like)
+    rows = balanced_join(rows, columns, [*TABLE, "column_name"], "left", left_like=like)
 
     found = [F.when(F.expr(condition), problem) for problem, condition in _PROBLEMS.items()]
     return rows.select(*SHEET_COLUMNS, F.explode(F.array(*found)).alias("problem")).where(F.isnotnull("problem"))

@@ -30,6 +30,10 @@ class SheetRow(NamedTuple):
     output: str | None
     where: str | None
 
+    def is_lookup(self, base: str) -> bool:
+        """Whether the row joins anything: it names another table than ``base``, and both keys."""
+        return bool(self.table and self.source and self.target) and self.table != base
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -88,7 +92,7 @@ class Sheet:
         for row in self.rows:
             if row.table == base:
                 columns += filter(None, [row.output])
-            elif row.table and row.source and row.target:
+            elif row.is_lookup(base):
                 if row.join_type.lower() not in JOIN_TYPES:
                     raise SheetError(f"sheet {self.name}, row {row.spec_row}: unknown join type {row.join_type}")
                 join = (row.table, row.source, row.target, row.join_type.lower(), row.where)
@@ -105,15 +109,17 @@ class Sheet:
         ]
         return Layout(base_columns, lookups, list(first_rows.values()), unique_names(columns))
 
-    def check(self, tables: Mapping[str, DataFrame]) -> None:
+    def check(self, tables: Mapping[str, DataFrame], *, lookups_only: bool = False) -> None:
         """Reject the sheet, with all its faults, if any row names what ``tables`` lack.
 
-        Only schemas are read. Rows that join nothing are checked too, since a slip there usually
-        means that the sheet doesn't say what its author meant.
+        Only schemas are read. Unless ``lookups_only`` is set, rows that join nothing are checked too,
+        since a slip there usually means that the sheet doesn't say what its author meant.
         """
         base = self.base_table
-        faults = [f"unknown table {table}" for table in self.tables if table not in tables]
-        for row in self.rows:
+        rows = [row for row in self.rows if row.is_lookup(base) or not lookups_only]
+        named_tables = unique_names([base, *(row.table for row in rows if row.table)])
+        faults = [f"unknown table {table}" for table in named_tables if table not in tables]
+        for row in rows:
             faults += (f"row {row.spec_row}: {fault}" for fault in _row_faults(row, base, tables))
         if faults:
             raise SheetError(f"sheet {self.name}: {'; '.join(faults)}")
@@ -130,7 +136,7 @@ def _row_faults(row: SheetRow, base: str, tables: Mapping[str, DataFrame]) -> It
     for table, column in ((base, row.source), (row.table, row.target), (row.table, row.output)):
         if column and table in tables and column not in map(str.lower, tables[table].columns):
             yield f"{table} has no column {column}"
-    if row.where and row.source and row.target and row.table != base and row.table in tables:
+    if row.where and row.is_lookup(base) and row.table in tables:
         try:
             tables[row.table].alias(row.table).where(row.where)
         except AnalysisException as error:

@@ -1,23 +1,34 @@
 """Catalog tables: finding a table's latest partition, reading it, and saving results."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.errors import NoPartitionError
+from evenkeel.errors import InputError, NoPartitionError
 from evenkeel.functions.keys import named, quote, sql_string
 from evenkeel.functions.paths import PARTITION_HEADING, level_value, path_levels
 from evenkeel.operators.columns import require_columns
 from evenkeel.sources import files
 
+log = logging.getLogger(__name__)
+
 # A partition: each partition column with its value as text, outermost first.
 Partition = Mapping[str, str]
 
 
+class Slice(NamedTuple):
+    """A table's latest partition with its rows; None with no rows if nothing has been loaded yet."""
+
+    partition: Partition | None
+    rows: DataFrame
+
+
 def in_partition(frame: DataFrame, partition: Partition) -> DataFrame:
     """The rows of one partition. Values are cast to the columns' types, so the scan is pruned."""
     for column, value in partition.items():
@@ -35,15 +46,10 @@ def _greatest(partitions: DataFrame) -> Partition | None:
     return dict(zip(partitions.columns, rows[0])) if rows else None
 
 
-def greatest_partition(frame: DataFrame, columns: Sequence[str]) -> Partition | None:
-    """The latest partition of a frame whose partition columns are plain columns, if it has any."""
-    return _greatest(frame.select(*map(named, columns)).distinct())
-
-
-def latest_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The latest slice of a frame whose partition columns are plain columns."""
-    partition = greatest_partition(frame, columns)
-    return frame.limit(0) if partition is None else in_partition(frame, partition)
+def latest_slice(frame: DataFrame, columns: Sequence[str]) -> Slice:
+    """The latest slice of a frame whose partition columns are plain columns, found by scanning only those."""
+    partition = _greatest(frame.select(*map(named, columns)).distinct())
+    return Slice(partition, frame.limit(0) if partition is None else in_partition(frame, partition))
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,12 @@ class Database:
         return f"{quote(self.name)}.{quote(table)}"
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        try:
+            return self.spark.table(self.qualified(table))
+        except AnalysisException as error:
+            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+                raise InputError(f"database {self.name} has no table {table}") from None
+            raise
 
     def __contains__(self, table: str) -> bool:
         try:
@@ -105,6 +116,15 @@ class Database:
             raise NoPartitionError(f"{self.name}.{table} has no partition without a null value")
         return partition
 
+    def latest_slice(self, table: str) -> Slice:
+        """What a scheduled job works on. Unlike ``read_latest``, it accepts a table before its first load."""
+        try:
+            partition = self.latest_partition(table)
+        except NoPartitionError as error:
+            log.warning("%s, so its latest slice is empty", error)
+            return Slice(None, self[table].limit(0))
+        return Slice(partition, in_partition(self[table], partition))
+
     def read_latest(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read only the latest partition of a table, and only the given columns if any."""
         rows = in_partition(self[table], self.latest_partition(table))

@@ -5,6 +5,7 @@ import json
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PLAIN_NAME = re.compile(r"[a-z0-9][a-z0-9_]{0,99}")
@@ -23,26 +24,27 @@ def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path, set up as Spark's own readers have them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its scheme and root, as a catalog needs it for a table's location."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -64,7 +66,7 @@ class Journal:
         number = self._last_number()
         if not number:
             return None
-        file_system, location = _locate(self._spark, self._path(number))
+        file_system, location = locate(self._spark, self._path(number))
         stream = file_system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -73,13 +75,13 @@ class Journal:
 
     def append(self, record: dict) -> None:
         """Make ``record`` the current one."""
-        file_system, draft = _locate(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
+        file_system, draft = locate(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(record, indent=1, sort_keys=True).encode())
         finally:
             stream.close()
-        _, target = _locate(self._spark, self._path(self._last_number() + 1))
+        _, target = locate(self._spark, self._path(self._last_number() + 1))
         if not file_system.rename(draft, target):
             raise OSError(f"could not add {target.toString()}; is another job writing there?")
 

@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.errors import InputError
+from evenkeel.sources.files import locate
+
+# The folders that were made inside the innermost ``tidy_scratch``; None outside of any.
+_intermediates: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("intermediates", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -25,10 +32,18 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the scratch space that nothing has used before."""
+    """A path in the scratch space that nothing has used before. What is written there stays."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that an enclosing ``tidy_scratch`` removes again."""
+    path = new_folder(spark, purpose)
+    if (made := _intermediates.get()) is not None:
+        made.append((spark, path))
+    return path
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the scratch space and return it as read back.
 
@@ -36,6 +51,24 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     measured size from which Spark can decide whether to broadcast it.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, purpose)
+    path = intermediate_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Remove the intermediate tables that a block, or a decorated function, has made once it ends.
+
+    Frames are lazy, so the block must write or fetch its results itself: a frame that was built
+    inside it may not be readable afterwards. Nothing that existed before the block is touched.
+    """
+    made = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for spark, path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)

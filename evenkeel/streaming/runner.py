@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from evenkeel.sources.files import child
+from evenkeel.sources.scratch import tidy_scratch
 
 # The innermost partition column of an appended table. A batch that is run again replaces its own rows.
 BATCH_COLUMN = "batch_id"
 
 
-def file_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
-) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -37,6 +36,11 @@ def start(
     It looks for new files at every ``interval``, such as ``"5 minutes"``. Without one, it works
     through the files that are there and stops.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with tidy_scratch():
+            write_batch(batch, batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", child(output, "checkpoint"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    return writer.foreachBatch(run_batch).trigger(**trigger).start()
