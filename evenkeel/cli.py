@@ -8,6 +8,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel import freight
@@ -17,6 +18,7 @@ from evenkeel.jobs import profiling, wide_table
 from evenkeel.jobs.backfill import LOADS_PER_STEP, backfill
 from evenkeel.jobs.nightly import build_all_sheets
 from evenkeel.jobs.quarantine import screen_sheets
+from evenkeel.operators import lookup_checks
 from evenkeel.operators.sheets import SHEET_SCHEMA
 from evenkeel.operators.sizing import CONTAINER_LIMIT_GB, SAMPLE_RATIO
 from evenkeel.plans.sheet import Sheet, read_sheet
@@ -24,6 +26,7 @@ from evenkeel.sources.catalog import Database, OutputPlace
 from evenkeel.sources.csv_files import read_sheets_csv
 from evenkeel.sources.files import child
 from evenkeel.sources.parquet import replace_table
+from evenkeel.sources.scratch import tidy_scratch
 from evenkeel.sources.workbooks import read_sheets_xlsx
 
 SHEET_FORMATS = ("csv", "xlsx", "parquet", "json", "table")
@@ -38,8 +41,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"evenkeel {args.command}")
     spark = SparkSession.getActiveSession() or (builder.enableHiveSupport() if args.hive else builder).getOrCreate()
     try:
-        return args.run(spark, args) or 0
-    except InputError as error:
+        with tidy_scratch():
+            return args.run(spark, args) or 0
+    except (InputError, AnalysisException) as error:
         print(f"evenkeel: {error}", file=sys.stderr)
         return 2
 
@@ -124,6 +128,16 @@ def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{step.statement};\n")
 
 
+def _check_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what a sheet's lookups would match and cost on the latest partition, without building anything."""
+    sheet, database = _sheet(spark, args), Database(spark, args.database)
+    lookups, base = sheet.layout().lookups, database.latest_slice(sheet.base_table).rows
+    _show(lookup_checks.match_rates(base, lookups, database).orderBy("lookup_no"))
+    _show(lookup_checks.advise_routes(base, lookups, database).orderBy("lookup_no"))
+    if not any(lookup.keeps_dimension for lookup in lookups):
+        _show(lookup_checks.predict_rows(base, lookups, database))
+
+
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build every sheet of a database; the exit status is 1 if a valid sheet failed."""
     database = Database(spark, args.database)
@@ -191,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
 
     one_sheet = ("--database", "--sheets", "--sheet")
     command("skewed-keys", _skewed_keys, *one_sheet)
+    command("check-lookups", _check_lookups, *one_sheet)
 
     build = command("build", _build, *one_sheet, "--output")
     build.add_argument("--output-database", help="where the tables are registered; by default --database")

@@ -7,38 +7,47 @@ from evenkeel.freight import sql_parts as sql
 from evenkeel.freight.dimensions import active_product, current_account, depot, product, promotion, service
 from evenkeel.freight.warehouse import LOAD, SHIPMENTS, Warehouse
 from evenkeel.jobs.quarantine import quarantine_unmatched
-from evenkeel.operators.lookup_checks import duplicate_keys, match_rates, predict_rows
+from evenkeel.operators.lookup_checks import BROADCAST_BYTES, advise_routes, duplicate_keys, match_rates, predict_rows
 from evenkeel.operators.reconcile import composite_join_errors
+from evenkeel.plans.sheet import Layout
 from evenkeel.sources.scratch import new_folder
 
 
+def _by_spec_row(report: DataFrame, layout: Layout) -> DataFrame:
+    """Name each lookup of a report by its first row in the sheet, where its author can find it."""
+    spec_row = F.get(F.lit(layout.first_rows), "lookup_no").cast("long")
+    return report.select(spec_row.alias("spec_row"), "*").drop("lookup_no")
+
+
+# The lookups of the sheet shipment_wide, and the dimension rows that they can match with their outputs.
+_SHEET_LOOKUPS = f"""(
+    SELECT join_table, join_column_source AS column_name, min(spec_row) AS spec_row
+    FROM {sql.CLEAN_SHEETS}
+    WHERE db_name = 'freight' AND spec_name = 'shipment_wide' AND join_column_source IS NOT NULL GROUP BY ALL)"""
+
+_MATCHABLE_ROWS = f"""(
+    SELECT 'dim_account' AS join_table, {sql.key("account_no")} AS key_value, [account_name, account_segment] AS outputs
+    FROM dim_account WHERE is_current = 'Y'
+    UNION ALL SELECT 'dim_product', {sql.key("product_code")}, [product_group] FROM dim_product WHERE is_active = 1
+    UNION ALL SELECT 'dim_depot', {sql.key("depot_code")}, [depot_name] FROM dim_depot
+    UNION ALL SELECT 'dim_service', {sql.key("service_code")}, [service_name, transit_days::VARCHAR] FROM dim_service
+    UNION ALL SELECT 'dim_code', {sql.key("code_value")}, [code_label] FROM dim_code WHERE code_type = 'PROMO')"""
+
+
 def lookup_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, how many shipments each lookup of the sheet ``shipment_wide`` matches or multiplies."""
     warehouse = Warehouse(spark, data_dir)
     layout = warehouse.sheet("shipment_wide").layout()
-    rates = match_rates(warehouse[SHIPMENTS], layout.lookups, warehouse, [LOAD])
-    spec_row = F.get(F.lit(layout.first_rows), "lookup_no").cast("long")
-    return rates.select(spec_row.alias("spec_row"), "*").drop("lookup_no")
+    return _by_spec_row(match_rates(warehouse[SHIPMENTS], layout.lookups, warehouse, [LOAD]), layout)
 
 
 MATCH_RATES_SQL = f"""
-WITH partners AS (
-    SELECT join_table, key_value, count(*) AS partners FROM (
-        SELECT 'dim_account' AS join_table, {sql.key("account_no")} AS key_value FROM dim_account WHERE is_current = 'Y'
-        UNION ALL SELECT 'dim_product', {sql.key("product_code")} FROM dim_product WHERE is_active = 1
-        UNION ALL SELECT 'dim_depot', {sql.key("depot_code")} FROM dim_depot
-        UNION ALL SELECT 'dim_service', {sql.key("service_code")} FROM dim_service
-        UNION ALL SELECT 'dim_code', {sql.key("code_value")} FROM dim_code WHERE code_type = 'PROMO'
-    ) GROUP BY ALL
-), lookups AS (
-    SELECT join_table, join_column_source AS column_name, min(spec_row) AS spec_row
-    FROM {sql.CLEAN_SHEETS} WHERE db_name = 'freight' AND spec_name = 'shipment_wide' GROUP BY ALL
-)
+WITH partners AS (SELECT join_table, key_value, count(*) AS partners FROM {_MATCHABLE_ROWS} GROUP BY ALL)
 SELECT spec_row, load_date, join_table, count(*) AS base_rows, count(partners) AS matched_rows,
        count(*) FILTER (partners > 1) AS multiplied_rows,
        count(partners) FILTER (key_value = 'MISSING') AS sentinel_rows,
        coalesce(sum(partners), 0)::BIGINT AS joined_rows, count(partners) / count(*) AS match_rate
-FROM {sql.key_values()} JOIN lookups USING (column_name) LEFT JOIN partners USING (join_table, key_value)
+FROM {sql.key_values()} JOIN {_SHEET_LOOKUPS} USING (column_name) LEFT JOIN partners USING (join_table, key_value)
 GROUP BY ALL
 """
 
@@ -58,6 +67,33 @@ GROUP BY 1
 """
 
 
+def advise_lookup_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to broadcast, group, split or shuffle each lookup of the sheet ``shipment_wide`` over all loads."""
+    warehouse = Warehouse(spark, data_dir)
+    layout = warehouse.sheet("shipment_wide").layout()
+    return _by_spec_row(advise_routes(warehouse[SHIPMENTS], layout.lookups, warehouse), layout)
+
+
+LOOKUP_ROUTES_SQL = f"""
+WITH keys AS (SELECT column_name, key_value, count(*) AS row_count FROM {sql.key_values()} GROUP BY ALL),
+base AS (
+    SELECT column_name, sum(row_count)::BIGINT AS row_count, count(*) AS key_count, max(row_count) AS top_rows
+    FROM keys GROUP BY ALL
+), dimensions AS (
+    SELECT join_table, sum(bytes)::BIGINT AS all_bytes, (sum(bytes) FILTER (row_count > 0))::BIGINT AS needed_bytes
+    FROM (SELECT *, strlen(array_to_string([key_value] || outputs, '|')) AS bytes FROM {_MATCHABLE_ROWS})
+    JOIN {_SHEET_LOOKUPS} USING (join_table) LEFT JOIN keys USING (column_name, key_value) GROUP BY ALL
+)
+SELECT spec_row, join_table, coalesce(row_count, 0) AS base_rows, coalesce(key_count, 0) AS base_keys,
+       top_rows / row_count AS top_share, coalesce(all_bytes, 0) AS dimension_bytes,
+       coalesce(needed_bytes, 0) AS used_bytes,
+       CASE WHEN dimension_bytes <= {BROADCAST_BYTES} THEN 'broadcast'
+            WHEN used_bytes <= {BROADCAST_BYTES} THEN 'grouped'
+            WHEN 100 * top_rows >= row_count THEN 'split' ELSE 'shuffle' END AS route
+FROM {_SHEET_LOOKUPS} LEFT JOIN base USING (column_name) LEFT JOIN dimensions USING (join_table)
+"""
+
+
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and products that shipments name in vain, with the cause; their rows are quarantined."""
     warehouse = Warehouse(spark, data_dir)

@@ -25,13 +25,18 @@ def stored_value(level: Column) -> Column:
     return F.when(level.contains("="), F.substr(level, F.instr(level, "=") + 1))
 
 
-def level_value(level: Column) -> Column:
-    """A level's value with the escapes ``%00`` to ``%7F`` decoded once; null for no value."""
-    stored = stored_value(level)
+def unescaped(stored: Column) -> Column:
+    """A stored value with the escapes ``%00`` to ``%7F`` decoded once."""
     # url_decode rejects a stray '%' and reads '+' as a space, so both are escaped beforehand.
     strays_escaped = F.regexp_replace(stored, "%(?![0-7][0-9A-Fa-f])", "%25")
     decoded = F.url_decode(F.replace(strays_escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(stored != NULL_PARTITION, F.when(level.contains("%"), decoded).otherwise(stored))
+    return F.when(stored.contains("%"), decoded).otherwise(stored)
+
+
+def level_value(level: Column) -> Column:
+    """A level's unescaped value; null for the null partition, and if the level has no value."""
+    stored = stored_value(level)
+    return F.when(stored != NULL_PARTITION, unescaped(stored))
 
 
 def path_filter(path: str | Column) -> Column:

@@ -25,6 +25,15 @@ def clean_cell(column: str | Column) -> Column:
     return F.nullif(strip(column), F.lit(""))
 
 
+def condition(sql: str) -> Column:
+    """A hand-typed SQL condition.
+
+    Without the parentheses, Spark would take a stray last word, as in ``is_open AND``, for an alias.
+    The line break ends a comment that the text may close with.
+    """
+    return F.expr(f"({sql}\n)")
+
+
 def finite(column: str | Column) -> Column:
     """A value as a double; NaN and the infinities become null."""
     number = named(column).try_cast("double")

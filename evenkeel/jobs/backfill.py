@@ -4,16 +4,16 @@ import logging
 from collections.abc import Iterable, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError, SheetError
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import named, quote
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.lookups import Tables, apply_lookups, result_schema
 from evenkeel.plans.sheet import Layout, Sheet
 from evenkeel.sources.files import Journal, child
-from evenkeel.sources.parquet import empty_partitions, read_table, replace_partitions
+from evenkeel.sources.parquet import read_table, replace_listed_partitions
 from evenkeel.sources.scratch import tidy_scratch
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def backfill(
         log.info("sheet %s: finished loads %s to %s", sheet.name, step[0], step[-1])
 
     wide = read_table(base.sparkSession, path, result_schema(base, layout.lookups, tables))
-    return wide.select(*map(named, layout.columns))
+    return wide.select(*map(quote, layout.columns))
 
 
 def _loads(base: DataFrame, column: str) -> set[str]:
@@ -82,9 +82,5 @@ def _write_loads(base: DataFrame, layout: Layout, tables: Tables, column: str, l
     load = named(column)
     (field,) = base.select(load).schema
     rows = base.where(load.isin([F.lit(value).cast(field.dataType) for value in loads]))
-    wide = apply_lookups(rows, layout.lookups, tables).select(*map(named, layout.columns))
-
-    written = Observation()
-    replace_partitions(wide.observe(written, F.collect_set(load.cast("string")).alias("loads")), path, [column])
-    # An inner lookup may now drop every row of a load that had rows before.
-    empty_partitions(wide, path, column, set(loads) - set(written.get["loads"]))
+    wide = apply_lookups(rows, layout.lookups, tables).select(*map(quote, layout.columns))
+    replace_listed_partitions(wide, path, column, loads)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import key_text, named
+from evenkeel.functions.keys import key_text, quote
 from evenkeel.operators.frequency import keys_above_share
 from evenkeel.operators.grouping import require_groupable
 from evenkeel.operators.joins import fits_broadcast
@@ -54,4 +54,4 @@ def split_lookup_by_key(
         has_hot_key = key_text(*lookup.targets).isin(hot_keys)
         hot = look_up(routed.where(is_hot), materialize(dimension.where(has_hot_key), "hot_dimension"))
         joined = hot.unionByName(look_up(routed.where(~is_hot), dimension.where(~has_hot_key)))
-    return joined.select(*map(named, [*keep, *lookup.added_columns, "route"]))
+    return joined.select(*map(quote, [*keep, *lookup.added_columns, "route"]))

@@ -57,6 +57,7 @@ def profile_table(
     """
     rows = database.latest_slice(table).rows
     require_columns(rows, columns, f"{database.name}.{table}")
+    profile = profile_keys(rows, columns, quartiles=quartiles, threshold=threshold)
     size = with_tuning_advice(estimate_size(rows, columns, ratio=sample_ratio), "est_gb", limit_gb)
 
     def report_size() -> DataFrame:
@@ -65,9 +66,8 @@ def profile_table(
         return report
 
     def report_profile() -> tuple[DataFrame, DataFrame]:
-        profile = profile_keys(rows, columns, quartiles=quartiles, threshold=threshold)
-        profile = export_profile(profile, child(output, "profile"))
-        return profile, write_csv(profile.where("is_skewed"), child(output, "skewed"))
+        exported = export_profile(profile, child(output, "profile"))
+        return exported, write_csv(exported.where("is_skewed"), child(output, "skewed"))
 
     profiles, size_report = side_by_side(database.spark, [report_profile, report_size])
     return TableProfile(*profiles, size_report)

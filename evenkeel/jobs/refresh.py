@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import key_text, named
+from evenkeel.functions.keys import key_text, named, quote
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups
 from evenkeel.sources.scratch import materialize
@@ -17,7 +17,7 @@ from evenkeel.sources.versioned import VersionedTable, partition_labels
 def newest_versions(dimension: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For each key of a versioned dimension, the ``columns`` of its greatest row by ``order``."""
     require_columns(dimension, [key, *columns], "the dimension")
-    newest = F.max_by(F.struct(*map(named, columns)), F.struct(*map(named, order)))
+    newest = F.max_by(F.struct(*map(quote, columns)), F.struct(*map(quote, order)))
     return dimension.groupBy(key_text(key).alias(key)).agg(newest.alias("_newest")).select(named(key), "_newest.*")
 
 
@@ -38,9 +38,9 @@ def refresh_lookup(table: VersionedTable, lookup: Lookup, tables: Tables) -> Dat
         raise InputError(f"{lookup.table} has several matchable rows for one key")
 
     fresh = replace(lookup, outputs={f"new_{name}": column for name, column in lookup.selected.items()})
-    differs = ~F.struct(*map(named, outputs)).eqNullSafe(F.struct(*map(named, fresh.selected)))
+    differs = ~F.struct(*map(quote, outputs)).eqNullSafe(F.struct(*map(quote, fresh.selected)))
     keys = [lookup.key(source).alias(source) for source in lookup.sources]
-    holdings = stored.select(*keys, *map(named, outputs)).distinct()
+    holdings = stored.select(*keys, *map(quote, outputs)).distinct()
     new_values = apply_lookups(holdings, [fresh], tables).where(differs).drop(*outputs).distinct()
 
     patch = replace(fresh, target=lookup.source, outputs=list(fresh.selected), where=None, matched_as="_is_new")
@@ -50,5 +50,5 @@ def refresh_lookup(table: VersionedTable, lookup: Lookup, tables: Tables) -> Dat
     if touched := partition_labels(changed, table.partition_column):
         current = {name: F.when(F.col("_is_new"), named(f"new_{name}")).otherwise(named(name)) for name in outputs}
         patched = apply_lookups(table.read(touched), [patch], patches).withColumns(current)
-        table.replace_partitions(patched.select(*map(named, stored.columns)))
+        table.replace_partitions(patched.select(*map(quote, stored.columns)))
     return changed

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import quote
 
 
 def require_columns(frame: DataFrame, columns: Sequence[str], what: str = "the input") -> None:
@@ -24,12 +24,18 @@ def require_columns(frame: DataFrame, columns: Sequence[str], what: str = "the i
         raise InputError(f"{what} has no column {', '.join(lacking)}")
 
 
+def with_group_columns(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Copy the ``by`` columns under names that no working column has; also return the renaming back."""
+    groups = {f"_group_{number}": column for number, column in enumerate(by)}
+    return frame.withColumns({group: named(column) for group, column in groups.items()}), groups
+
+
 def stack(frame: DataFrame, cells: Sequence[Column], alias: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per input row and cell: the ``by`` columns, ``column_no`` from 0, and the cell.
 
     A number is cheaper to group on than a name; ``column_name`` restores names afterwards.
     """
-    return frame.select(*map(named, by), F.posexplode(F.array(*cells)).alias("column_no", alias))
+    return frame.select(*map(quote, by), F.posexplode(F.array(*cells)).alias("column_no", alias))
 
 
 def column_name(columns: Sequence[str]) -> Column:
@@ -37,9 +43,9 @@ def column_name(columns: Sequence[str]) -> Column:
     return F.get(F.lit(list(columns)), F.col("column_no")).alias("column_name")
 
 
-def column_numbers(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+def column_numbers(spark: SparkSession, count: int) -> DataFrame:
     """One ``column_no`` row per column, to give an aggregate over no rows its groups."""
-    return spark.range(len(columns), numPartitions=1).select(F.col("id").cast("int").alias("column_no"))
+    return spark.range(count, numPartitions=1).select(F.col("id").cast("int").alias("column_no"))
 
 
 def total(column: str | Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import COMPOSITE_KEY, composite_key, key_text, named
+from evenkeel.functions.keys import COMPOSITE_KEY, composite_key, key_text, named, quote
 from evenkeel.operators.columns import require_columns, small_frame, stack
 from evenkeel.operators.frequency import keys_above_share
 from evenkeel.operators.joins import shuffle_width
@@ -23,7 +23,7 @@ def composite_collisions(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     underscore inside a value passes for a boundary.
     """
     require_columns(frame, columns)
-    combinations = frame.groupBy(*map(named, columns)).agg(F.count("*").alias("_rows"))
+    combinations = frame.groupBy(*map(quote, columns)).agg(F.count("*").alias("_rows"))
     parts = F.array(*map(key_text, columns))
     return (
         combinations.groupBy(composite_key(columns).alias(COMPOSITE_KEY))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.keys import hash_code, named
+from evenkeel.functions.keys import hash_code, quote
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.frequency import value_counts
 from evenkeel.operators.lookups import Lookup, apply_lookups
@@ -25,7 +25,7 @@ def hash_encode(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     require_columns(frame, columns)
     return frame.select(
         F.monotonically_increasing_id().alias("row_id"),
-        *map(named, keep),
+        *map(quote, keep),
         *(hash_code(column).alias(column + CODE_SUFFIX) for column in columns),
     )
 
@@ -54,4 +54,4 @@ def rank_encode(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     lookups = [Lookup(column, column, "key_value", {codes[column]: "position"}, null_safe=True) for column in columns]
     # A rank is narrower than its text, so rows are shuffled only after the broadcast lookups.
     lookups.sort(key=lambda lookup: not lookup.is_small(tables))
-    return apply_lookups(frame, lookups, tables, keep).select(*map(named, [*keep, *codes.values()]))
+    return apply_lookups(frame, lookups, tables, keep).select(*map(quote, [*keep, *codes.values()]))

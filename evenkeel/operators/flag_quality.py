@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.keys import hash_code, named
 from evenkeel.functions.skew import QUARTILES, SKEW_THRESHOLD, is_skewed
-from evenkeel.operators.columns import require_columns, stack
+from evenkeel.operators.columns import require_columns, stack, with_group_columns
 from evenkeel.operators.profile import describe_columns, with_code_blocks
 from evenkeel.sources.scratch import materialize
 
@@ -23,15 +23,18 @@ def flag_evidence(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
     cells = [
         F.struct(named(column).cast("string").alias("text"), hash_code(column).alias("code")) for column in columns
     ]
+    rows, groups = with_group_columns(frame, by)
     counts = (
-        stack(frame, cells, "cell", by)
-        .groupBy(*map(named, by), "column_no", F.col("cell.text").alias("text"), F.col("cell.code").alias("value"))
+        stack(rows, cells, "cell", [*groups])
+        .groupBy(*groups, "column_no", F.col("cell.text").alias("text"), F.col("cell.code").alias("value"))
         .agg(F.count("*").alias("weight"))
         .drop("text")
     )
     values = with_code_blocks(materialize(counts, "code_counts")).withColumn("nulls", F.lit(0))
-    return describe_columns(values, columns, by).select(
-        *map(named, by), "column_name", "n", *QUARTILES, "max", F.col("top_weight").alias("top_rows")
+    return (
+        describe_columns(values, columns, [*groups])
+        .select(*groups, "column_name", "n", *QUARTILES, "max", F.col("top_weight").alias("top_rows"))
+        .withColumnsRenamed(groups)
     )
 
 
@@ -47,7 +50,7 @@ def audit_flags(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     hot, flagged = _is_hot(hot_percent), is_skewed()
     verdict = F.when(hot & flagged, "caught").when(hot, "missed").when(flagged, "false_alarm").otherwise("even")
     return flag_evidence(frame, columns, by).select(
-        *map(named, by),
+        *map(quote, by),
         "column_name",
         "n",
         flagged.alias("is_skewed"),

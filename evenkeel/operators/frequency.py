@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import MISSING, key_text, named, spelling
+from evenkeel.functions.keys import MISSING, key_text, named, quote, spelling
 from evenkeel.functions.skew import percentile_rank
 from evenkeel.operators.columns import column_name, column_numbers, require_columns, row_count_of, stack, total
 from evenkeel.operators.joins import balanced_join, measured
@@ -23,7 +23,7 @@ def _wide(count: str | Column) -> Column:
 
 def _count(frame: DataFrame, cells: Sequence[Column], by: Sequence[str]) -> DataFrame:
     stacked = stack(frame, cells, "key_value", by)
-    return stacked.groupBy(*map(named, stacked.columns)).agg(F.count("*").alias("row_count"))
+    return stacked.groupBy(*map(quote, stacked.columns)).agg(F.count("*").alias("row_count"))
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -108,7 +108,7 @@ def bucket_balance(frame: DataFrame, columns: Sequence[str], buckets: int = 100)
     if buckets < 1:
         raise InputError(f"at least one bucket is needed, not {buckets}")
     placed = key_counts(frame, columns).withColumn("bucket_no", F.pmod(F.hash("key_value"), F.lit(buckets)))
-    every_bucket = column_numbers(frame.sparkSession, columns).withColumn(
+    every_bucket = column_numbers(frame.sparkSession, len(columns)).withColumn(
         "bucket_no", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
     )
     filled = (
@@ -194,7 +194,7 @@ def hygiene_report(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     return (
-        spellings.unionByName(column_numbers(frame.sparkSession, columns), allowMissingColumns=True)
+        spellings.unionByName(column_numbers(frame.sparkSession, len(columns)), allowMissingColumns=True)
         .groupBy(column_name(columns))
         .agg(
             *(total(name).alias(name) for name in faults),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import named, quote
 from evenkeel.sources.scratch import materialize
 
 JOIN_TYPES = ("left", "inner", "right", "full")
@@ -62,7 +62,7 @@ def shuffle_width(spark: SparkSession) -> int:
 def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A plain join, for sides that are already aggregated by the key or known to be small."""
     twins = {key: f"_right_{position}" for position, key in enumerate(on)}
-    left_keys, right_keys = (side.select(*map(named, on)).schema for side in (left, right))
+    left_keys, right_keys = (side.select(*map(quote, on)).schema for side in (left, right))
     equalities = [
         named(key).eqNullSafe(F.col(twin)) if ours.nullable and theirs.nullable else named(key) == F.col(twin)
         for (key, twin), ours, theirs in zip(twins.items(), left_keys, right_keys)
@@ -97,7 +97,7 @@ def balanced_join(
 
     # Spark cannot broadcast the side that a join preserves, so its unmatched rows are added apart.
     matched = equi_join(left, right, on, "inner" if how == "right" else "left")
-    used_keys = equi_join(left.select(*map(named, on)), right, on, "left_semi").distinct()
+    used_keys = equi_join(left.select(*map(quote, on)), right, on, "left_semi").distinct()
     return matched.unionByName(equi_join(right, used_keys, on, "left_anti"), allowMissingColumns=True)
 
 
@@ -118,13 +118,13 @@ def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     """
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:
-        keys = side.select(*map(named, on), F.lit(is_left).alias("_is_left"))
+        keys = side.select(*map(quote, on), F.lit(is_left).alias("_is_left"))
         return keys.sample(SAMPLE_FRACTION, SAMPLE_SEED)
 
     counts = (
         sample(left, True)
         .unionByName(sample(right, False))
-        .groupBy(*map(named, on))
+        .groupBy(*map(quote, on))
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
     )
     sampled_rows = counts.select(F.sum(F.col("_left") + F.col("_right"))).scalar()
@@ -135,7 +135,7 @@ def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
         F.greatest(F.ceil(F.col(f"_{side}") / F.col("_piece")), F.lit(1)).cast("int").alias(f"{side}_pieces")
         for side in ("left", "right")
     ]
-    heavy = heavy.select(*map(named, on), *pieces)
+    heavy = heavy.select(*map(quote, on), *pieces)
     return left.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
 
 
@@ -181,7 +181,7 @@ def _salt(rows: DataFrame, on: Sequence[str], heavy: DataFrame, own: str, other:
     ]
     spread = F.hash(F.spark_partition_id(), *values[:1])
     return equi_join(rows, heavy, on, "left").select(
-        *map(named, rows.columns),
+        *map(quote, rows.columns),
         F.when(own_pieces > 1, F.pmod(spread, own_pieces)).otherwise(0).alias(f"_{own}_piece"),
         F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_{other}_piece"),
         (other_pieces > 1).alias(f"_{own}_is_copy"),

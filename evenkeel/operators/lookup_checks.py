@@ -11,15 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import MISSING, key_text, named, spelling
-from evenkeel.operators.columns import require_columns, stack, total
+from evenkeel.functions.keys import MISSING, key_text, named, quote, spelling
+from evenkeel.operators.columns import column_numbers, require_columns, stack, total
 from evenkeel.operators.grouping import require_groupable
 from evenkeel.operators.joins import balanced_join
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, source_columns
+from evenkeel.operators.sizing import row_bytes
 
 # In this module, ``column_no`` is a lookup's position in the list.
 _KEY = ["column_no", "key_value"]
 
+# Spark's default for the largest side that it broadcasts.
+BROADCAST_BYTES = 10 * 2**20
+
 
 def _base_keys(base: DataFrame, lookups: Sequence[Lookup], by: Sequence[str] = ()) -> DataFrame:
     require_columns(base, source_columns(lookups), "the base")
@@ -30,12 +34,13 @@ def _base_keys(base: DataFrame, lookups: Sequence[Lookup], by: Sequence[str] = (
 
 
 def _dimension_keys(lookups: Sequence[Lookup], tables: Tables) -> DataFrame:
-    """One row per lookup and dimension row, with its key and whether it ``passes`` the filter."""
+    """One row per lookup and dimension row, with its key, whether it ``passes`` the filter, and its ``bytes``."""
     sides = [
         lookup.dimension(tables).select(
             F.lit(number).alias("column_no"),
             key_text(*lookup.targets).alias("key_value"),
             lookup.passes().alias("passes"),
+            row_bytes([*lookup.targets, *lookup.selected.values()]).alias("bytes"),
         )
         for number, lookup in enumerate(lookups)
     ]
@@ -52,7 +57,7 @@ def match_rates(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
 
     Each lookup is judged alone, whatever its type. ``lookup_no`` is its position in the list, from 0.
     """
-    base_counts = _base_keys(base, lookups, by).groupBy(*map(named, by), *_KEY).count()
+    base_counts = _base_keys(base, lookups, by).groupBy(*map(quote, by), *_KEY).count()
     partners = _dimension_keys(lookups, tables).where("passes").groupBy(*_KEY).agg(F.count("*").alias("partners"))
     rows, matched = F.col("count"), F.isnotnull("partners")
     matched_rows = total(F.when(matched, rows))
@@ -60,7 +65,7 @@ def match_rates(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
         base_counts.join(partners, _KEY, "left")
         .groupBy(
             F.col("column_no").alias("lookup_no"),
-            *map(named, by),
+            *map(quote, by),
             _per_lookup([lookup.table for lookup in lookups]).alias("join_table"),
         )
         .agg(
@@ -91,7 +96,7 @@ def predict_rows(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
     return (
         apply_lookups(base, counters, partners, by)
         .withColumn("_copies", copies)
-        .groupBy(*map(named, by))
+        .groupBy(*map(quote, by))
         .agg(
             F.count("*").alias("base_rows"),
             F.count_if(F.col("_copies") == 0).alias("dropped_rows"),
@@ -101,6 +106,52 @@ def predict_rows(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
     )
 
 
+def advise_routes(
+    base: DataFrame,
+    lookups: Sequence[Lookup],
+    tables: Tables,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    hot_percent: float = 1,
+) -> DataFrame:
+    """Measure both sides of each lookup and name the cheapest ``route`` for it.
+
+    The skew flag looks at the base alone, but whether grouping pays depends on the dimension too:
+
+    - ``broadcast``: the matchable dimension rows fit into ``broadcast_bytes``, so skew does no harm.
+    - ``grouped``: those that the base uses fit, so a lookup per distinct key spares the shuffle.
+    - ``split``: the base must be shuffled, and a key with ``hot_percent`` of it needs a route of its own.
+    - ``shuffle``: a plain join will do.
+
+    Sizes are those of the key and the outputs as text.
+    """
+    base_counts = _base_keys(base, lookups).select(*_KEY, F.lit(1).alias("base_rows"))
+    dimension = _dimension_keys(lookups, tables).where("passes").select(*_KEY, "bytes")
+    keys = (
+        base_counts.unionByName(dimension, allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(F.sum("base_rows").alias("base_rows"), F.sum("bytes").alias("bytes"))
+    )
+    sides = (
+        keys.unionByName(column_numbers(base.sparkSession, len(lookups)), allowMissingColumns=True)
+        .groupBy("column_no")
+        .agg(
+            total("base_rows").alias("base_rows"),
+            F.count("base_rows").alias("base_keys"),
+            (F.max("base_rows") / F.sum("base_rows")).alias("top_share"),
+            total("bytes").alias("dimension_bytes"),
+            total(F.when(F.isnotnull("base_rows"), F.col("bytes"))).alias("used_bytes"),
+        )
+    )
+    route = (
+        F.when(F.col("dimension_bytes") <= broadcast_bytes, "broadcast")
+        .when(F.col("used_bytes") <= broadcast_bytes, "grouped")
+        .when(F.col("top_share") >= hot_percent / 100, "split")
+        .otherwise("shuffle")
+    )
+    join_table = _per_lookup([lookup.table for lookup in lookups]).alias("join_table")
+    return sides.select(F.col("column_no").alias("lookup_no"), join_table, *sides.columns[1:], route.alias("route"))
+
+
 def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, partition_column: str) -> DataFrame:
     """The base keys that each lookup fails to match, with their rows, first partition and ``cause``.
 
@@ -148,7 +199,7 @@ def duplicate_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables) -
 
     def copies(number: int, lookup: Lookup) -> DataFrame:
         rows = lookup.dimension(tables).where(lookup.passes())
-        counted = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+        counted = rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias("_copies"))
         return counted.select(F.lit(number).alias("column_no"), key_text(*lookup.targets).alias("key_value"), "_copies")
 
     repeated = (

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import key_text, named
+from evenkeel.functions.keys import key_text, named, quote
+from evenkeel.functions.text import condition
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.joins import JOIN_TYPES, balanced_join, equi_join, fits_broadcast
 from evenkeel.sources.scratch import materialize
@@ -91,7 +92,7 @@ class Lookup:
 
     def passes(self) -> Column:
         """The filter, to be evaluated on ``dimension``."""
-        return F.expr(self.where) if self.where else F.lit(True)
+        return condition(self.where) if self.where else F.lit(True)
 
     def dimension(self, tables: Tables) -> DataFrame:
         """The looked-up table under its own name, which the filter may use as a qualifier."""
@@ -101,7 +102,7 @@ class Lookup:
 
     def matchable_rows(self, tables: Tables) -> DataFrame:
         """The key and output columns of the dimension rows that pass the filter."""
-        return self.dimension(tables).where(self.passes()).select(*map(named, self._used_columns))
+        return self.dimension(tables).where(self.passes()).select(*map(quote, self._used_columns))
 
     def is_small(self, tables: Tables) -> bool:
         """Whether the matchable rows can be broadcast, so that the lookup shuffles nothing."""
@@ -142,7 +143,7 @@ def apply_lookups(
 
     # Outputs get their real names last, since one may be named like a key that is still needed.
     working_names = {name: f"_output_{position}" for position, name in enumerate(added)}
-    rows = base.select(*map(named, needed))
+    rows = base.select(*map(quote, needed))
     outer_lookups = 0
     for lookup in lookups:
         if lookup.keeps_dimension:
@@ -156,14 +157,14 @@ def apply_lookups(
         (F.col(working).isNotNull() if name in flags else F.col(working)).alias(name)
         for name, working in working_names.items()
     ]
-    return rows.select(*map(named, keep), *outputs)
+    return rows.select(*map(quote, keep), *outputs)
 
 
 def result_schema(
     base: DataFrame, lookups: Sequence[Lookup], tables: Tables, keep: Sequence[str] | None = None
 ) -> StructType:
     """The columns that ``apply_lookups`` returns, found without reading rows; ``base`` may be a stream."""
-    fields = list((base if keep is None else base.select(*map(named, keep))).schema)
+    fields = list((base if keep is None else base.select(*map(quote, keep))).schema)
     for lookup in lookups:
         fields += lookup.dimension(tables).select(*_outputs(lookup, {})).schema
     return StructType(fields).toNullable()

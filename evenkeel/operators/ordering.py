@@ -9,14 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import quote
 from evenkeel.functions.skew import QUARTILES, percentile_rank
-from evenkeel.operators.joins import balanced_join, equi_join, estimated_bytes
+from evenkeel.operators.columns import total
+from evenkeel.operators.joins import balanced_join, equi_join
 from evenkeel.sources.scratch import materialize
 
-# The stored size up to which the quartiles' blocks, three rows per group, are broadcast.
-OUTLINE_BROADCAST_BYTES = 16 * 2**20
-
 
 def with_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Sort each group by a value that is unique in it, null first, and number its rows from 1.
@@ -47,91 +45,92 @@ def with_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def describe(values: DataFrame, groups: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
-    """Exact summary statistics for each group of weighted values.
+def describe(values: DataFrame, groups: Sequence[str], every_group: DataFrame | None = None) -> DataFrame:
+    """Exact summary statistics for each group of weighted values, from two passes.
 
-    The first pass counts rows per block and so finds the blocks that hold the quartiles; the second
-    sorts the distinct values of only those. Both aggregate before they shuffle, so neither hot
-    values nor many distinct ones move much data.
+    The first pass counts rows per block, and so finds the blocks that hold the quartiles. The second
+    reduces the values to cells: each distinct value of those blocks, and each other block as a whole.
+    Only the cells are sorted. Both passes aggregate before they shuffle, so neither hot values nor
+    many distinct ones move much data.
 
     Args:
         values: the groups, a ``value``, its ordered ``block``, the ``weight`` with which it counts,
             a number of ``nulls`` to report, and an ``origin``: one number per block that is near its
             values. It must not change between the passes.
-        expected: groups that get a row even if they have no values.
+        every_group: the groups, if the caller lists them itself. Each then gets a row even without values.
 
     Returns:
         The groups, ``n``, ``null_count``, ``mean``, ``stddev``, ``min``, ``max``, the greatest
         single weight ``top_weight``, and ``p25``, ``p50`` and ``p75``.
     """
-    keys = [named(group) for group in groups]
-    outline = materialize(_outline(values, groups), "outline")
-    places = outline.select(*keys, F.inline("places"))
-    if estimated_bytes(outline) <= OUTLINE_BROADCAST_BYTES:
-        near = equi_join(values, F.broadcast(places), [*groups, "block"])
+    on, blocks = [*groups, "block"], _quartile_blocks(values, groups)
+    if every_group is None:
+        cells = _cells(balanced_join(values, materialize(blocks, "quartile_blocks"), on, "left"), groups)
     else:
-        near = balanced_join(values, places, [*groups, "block"])
-
-    totals = outline.drop("places")
-    if expected is not None:
-        totals = totals.unionByName(expected, allowMissingColumns=True).fillna(0, ["n", "null_count"])
-    in_block = Window.partitionBy(*keys, "block").orderBy("value")
-    ranked = (
-        near.groupBy(*keys, "block", "earlier", "among", "value")
-        .agg(F.sum("weight").alias("weight"))
-        .unionByName(totals, allowMissingColumns=True)
-        .repartition(*keys)
-        .withColumn("reached", F.col("earlier") + F.sum("weight").over(in_block))
-    )
+        # There are at most three blocks for each listed group, whatever the size of the data.
+        cells = _cells(equi_join(values, F.broadcast(blocks), on, "left"), groups)
+        cells = cells.unionByName(every_group, allowMissingColumns=True)
+
     quartiles = [
-        F.min(F.when(F.col("reached") >= percentile_rank("among", percent), F.col("value"))).alias(name)
+        F.min(F.when(F.col("reached") >= percentile_rank("among", percent), F.col("least"))).alias(name)
         for name, percent in QUARTILES.items()
     ]
-    return ranked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in totals.columns[len(groups) :]), *quartiles)
+    group_sum = F.expr("sum(size * cell_mean)").over(Window.partitionBy(*map(quote, groups)))
+    stddev = "CASE WHEN n < 2 THEN NULL WHEN min = max THEN 0 ELSE sqrt(greatest(squares, 0) / (n - 1)) END"
+    return (
+        _with_running_size(cells, groups, order=["block", "least"])
+        .withColumn("group_mean", F.try_divide(group_sum, "among"))
+        .groupBy(*map(quote, groups))
+        .agg(
+            total("size").alias("n"),
+            total("nulls").alias("null_count"),
+            F.max("group_mean").alias("mean"),
+            F.expr("sum(squares + size * pow(cell_mean - group_mean, 2))").alias("squares"),
+            F.min("least").alias("min"),
+            F.max("greatest").alias("max"),
+            F.max("top_weight").alias("top_weight"),
+            *quartiles,
+        )
+        .withColumn("stddev", F.expr(stddev))
+        .drop("squares")
+    )
+
 
+def _with_running_size(parts: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the total ``size`` of a part's group as ``among``, and the total up to the part as ``reached``."""
+    whole_group = Window.partitionBy(*map(quote, groups))
+    size = F.sum("size")
+    return parts.withColumns({"among": size.over(whole_group), "reached": size.over(whole_group.orderBy(*order))})
 
-def _outline(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One row per group: its totals, and as ``places`` the blocks that hold a quartile.
 
-    Values are summed as offsets from their block's origin, and the blocks' variances are then
-    combined. Summing the squares of the values themselves would lose a small spread in rounding.
+def _quartile_blocks(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The blocks in which a group's running size passes the rank of a quartile."""
+    sizes = values.groupBy(*map(quote, groups), "block").agg(F.sum("weight").alias("size"))
+    ranks = F.array(*(percentile_rank("among", percent) for percent in QUARTILES.values()))
+    return (
+        _with_running_size(sizes, groups, order=["block"])
+        .where(F.exists(ranks, lambda rank: rank.between(F.expr("reached - size + 1"), F.col("reached"))))
+        .select(*map(quote, groups), "block", F.lit(True).alias("has_quartile"))
+    )
+
+
+def _cells(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The counts, extremes, mean and summed squared deviations of each cell.
+
+    Values are summed as offsets from their block's origin. Summing the squares of the values
+    themselves would lose a small spread in rounding.
     """
-    keys = [named(group) for group in groups]
-    whole_group = Window.partitionBy(*keys)
-    blocks = (
+    mean_offset = "try_divide(sum(offset * weight), sum(weight))"
+    return (
         values.withColumn("offset", F.expr("double(value - origin)"))
-        .groupBy(*keys, "block")
+        .groupBy(*map(quote, groups), "block", F.expr("if(has_quartile, value, origin)").alias("cell"))
         .agg(
-            F.expr("coalesce(sum(weight), 0) AS size"),
-            F.expr("coalesce(sum(nulls), 0) AS nulls"),
-            F.expr("max(origin) + try_divide(sum(offset * weight), sum(weight)) AS block_mean"),
-            F.expr(
-                "sum(offset * offset * weight) - try_divide(pow(sum(offset * weight), 2), sum(weight))"
-                " AS squares"
-            ),
-            F.expr("min(value) AS least"),
-            F.expr("max(value) AS greatest"),
-            F.expr("max(weight) AS top_weight"),
-        )
-        .withColumns(
-            {
-                "among": F.sum("size").over(whole_group),
-                "group_sum": F.expr("sum(size * block_mean)").over(whole_group),
-                "earlier": F.sum("size").over(whole_group.orderBy("block")) - F.col("size"),
-            }
+            F.sum("weight").alias("size"),
+            F.sum("nulls").alias("nulls"),
+            F.expr(f"max(origin) + {mean_offset}").alias("cell_mean"),
+            F.expr(f"sum(offset * offset * weight) - sum(offset * weight) * {mean_offset}").alias("squares"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+            F.max("weight").alias("top_weight"),
         )
     )
-    ranks = F.array(*(percentile_rank("among", percent) for percent in QUARTILES.values()))
-    has_quartile = F.exists(ranks, lambda rank: (rank - F.col("earlier")).between(1, F.col("size")))
-    totals = blocks.groupBy(*keys).agg(
-        F.expr("sum(size) AS n"),
-        F.expr("sum(nulls) AS null_count"),
-        F.expr("max(try_divide(group_sum, among)) AS mean"),
-        F.expr("sum(squares + size * pow(block_mean - try_divide(group_sum, among), 2)) AS squares"),
-        F.expr("min(least) AS min"),
-        F.expr("max(greatest) AS max"),
-        F.expr("max(top_weight) AS top_weight"),
-        F.collect_list(F.when(has_quartile, F.struct("block", "earlier", "among"))).alias("places"),
-    )
-    stddev = "CASE WHEN n < 2 THEN NULL WHEN min = max THEN 0 ELSE sqrt(greatest(squares, 0) / (n - 1)) END"
-    return totals.withColumn("stddev", F.expr(stddev)).drop("squares")

@@ -8,7 +8,15 @@ with very many partitions is never sorted or brought together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.paths import level_name, level_value, path_filter, path_levels, stored_value
+from evenkeel.functions.paths import (
+    NULL_PARTITION,
+    level_name,
+    level_value,
+    path_filter,
+    path_levels,
+    stored_value,
+    unescaped,
+)
 from evenkeel.operators.descriptions import TABLE, integer_columns
 from evenkeel.operators.joins import balanced_join, measured
 
@@ -50,9 +58,8 @@ def latest_by_type(partitions: DataFrame, descriptions: DataFrame) -> DataFrame:
     names = F.lower(F.regexp_replace("partition_path", "=[^/]*", ""))
     paths = partitions.select(*TABLE, "partition_path", names.alias("names"))
     integers = measured(_integer_depths(paths, descriptions), "integer_depths")
-    ranked = balanced_join(paths, integers, [*TABLE, "names"], "left").select(
-        *TABLE, "partition_path", F.transform(path_levels("partition_path"), _level_rank).alias("ranks")
-    )
+    values = F.transform(path_levels("partition_path"), stored_value)
+    ranked = balanced_join(paths, integers, [*TABLE, "names"], "left").withColumn("ranks", F.transform(values, _rank))
     # Arrays compare level by level, and a path that ends early sorts before its extensions.
     candidate = F.when(F.forall("ranks", F.isnotnull), F.struct("ranks", "partition_path"))
     latest = F.max("candidate")["partition_path"]
@@ -78,13 +85,12 @@ def _integer_depths(paths: DataFrame, descriptions: DataFrame) -> DataFrame:
     )
 
 
-def _level_rank(level: Column, depth: Column) -> Column:
-    """What a level is ordered by, or null if it is unusable. Null sorts first, so numbers precede texts."""
-    stored, text = stored_value(level), level_value(level)
+def _rank(stored: Column, depth: Column) -> Column:
+    """What a level's value is ordered by, or null if it is unusable. Null sorts first, so numbers precede texts."""
 
-    def rank(text: Column, number: Column) -> Column:
+    def pair(text: Column, number: Column) -> Column:
         return F.struct(text.cast("string").alias("text"), number.cast("long").alias("number"))
 
-    as_number = F.when(stored.rlike(_INTEGER), rank(F.lit(None), stored))
-    as_text = F.when(text.isNotNull(), rank(text, F.lit(None)))
+    as_number = F.when(stored.rlike(_INTEGER), pair(F.lit(None), stored))
+    as_text = F.when(stored != NULL_PARTITION, pair(unescaped(stored), F.lit(None)))
     return F.when(F.array_contains("integer_depths", depth), as_number).otherwise(as_text)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import hash_code, named
+from evenkeel.functions.keys import hash_code, named, quote
 from evenkeel.functions.skew import QUARTILES, SKEW_THRESHOLD, is_skewed, quartile_skewness
 from evenkeel.functions.text import finite, parse_number
 from evenkeel.operators import summaries
-from evenkeel.operators.columns import column_name, column_numbers, require_columns, stack
+from evenkeel.operators.columns import column_name, column_numbers, require_columns, stack, with_group_columns
 from evenkeel.operators.encoding import rank_dictionary
 from evenkeel.operators.ordering import describe, with_positions
 from evenkeel.operators.sizing import SAMPLE_RATIO, SAMPLE_SEED, sample_rows
@@ -36,7 +36,7 @@ def with_skew_flags(statistics: DataFrame, threshold: float = SKEW_THRESHOLD) ->
 
 def as_profile(statistics: DataFrame, by: Sequence[str] = (), threshold: float = SKEW_THRESHOLD) -> DataFrame:
     """Statistics in the column order of a profile, with their flags."""
-    return with_skew_flags(statistics.select(*map(named, by), "column_name", *STATISTICS), threshold)
+    return with_skew_flags(statistics.select(*map(quote, by), "column_name", *STATISTICS), threshold)
 
 
 def skewed_columns(profile: DataFrame) -> list[str]:
@@ -52,7 +52,7 @@ def with_code_blocks(values: DataFrame) -> DataFrame:
 
 def describe_columns(values: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``describe`` stacked columns. Without ``by``, a column keeps its row even if it has no values."""
-    expected = None if by else column_numbers(values.sparkSession, columns)
+    expected = None if by else column_numbers(values.sparkSession, len(columns))
     return describe(values, [*by, "column_no"], expected).withColumn("column_name", column_name(columns))
 
 
@@ -70,11 +70,18 @@ def profile_keys(
     quartiles read them once and lie within 0.1% of the true ranks.
     """
     require_columns(frame, columns)
-    if quartiles == "sketch":
-        return as_profile(summaries.statistics(summaries.summarize(frame, columns, by)), by, threshold)
-    if quartiles != "exact":
+    rows, groups = with_group_columns(frame, by)
+    if quartiles == "exact":
+        statistics = describe_columns(_stacked_codes(rows, columns, [*groups]), columns, [*groups])
+    elif quartiles == "sketch":
+        statistics = summaries.statistics(summaries.summarize(rows, columns, [*groups]))
+    else:
         raise InputError(f"quartiles must be 'exact' or 'sketch', not {quartiles!r}")
+    return as_profile(statistics, [*groups], threshold).withColumnsRenamed(groups)
 
+
+def _stacked_codes(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The hash code of every key, in the form that ``describe`` takes."""
     cells = [F.when(named(column).isNotNull(), hash_code(column)) for column in columns]
     values = stack(frame, cells, "_code", by).withColumns(
         {
@@ -83,7 +90,7 @@ def profile_keys(
             "nulls": F.isnull("_code").cast("int"),
         }
     )
-    return as_profile(describe_columns(with_code_blocks(values), columns, by), by, threshold)
+    return with_code_blocks(values)
 
 
 def profile_key_ranks(frame: DataFrame, columns: Sequence[str], threshold: float = SKEW_THRESHOLD) -> DataFrame:
@@ -107,7 +114,7 @@ def profile_measures(frame: DataFrame, columns: Sequence[str], threshold: float
     require_columns(frame, columns)
     numbers = [
         parse_number(field.name) if isinstance(field.dataType, StringType) else finite(field.name)
-        for field in frame.select(*map(named, columns)).schema
+        for field in frame.select(*map(quote, columns)).schema
     ]
     counts = stack(frame, numbers, "value").groupBy("column_no", "value").count()
     values = with_positions(counts, "column_no", "value").withColumns(

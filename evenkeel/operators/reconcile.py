@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import COMPOSITE_KEY, named
+from evenkeel.functions.keys import COMPOSITE_KEY, named, quote
 from evenkeel.operators.grouping import distinct_keys, require_groupable, with_composite_key
 from evenkeel.operators.joins import balanced_join
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, source_columns, unique_names
@@ -17,7 +17,7 @@ def count_differences(first: DataFrame, second: DataFrame, names: tuple[str, str
     """The distinct rows that occur a different number of times in two frames, with both counts."""
     tagged = first.withColumn("_is_first", F.lit(True)).unionByName(second.withColumn("_is_first", F.lit(False)))
     return (
-        tagged.groupBy(*map(named, first.columns))
+        tagged.groupBy(*map(quote, first.columns))
         .agg(F.count_if("_is_first").alias(names[0]), F.count_if(~F.col("_is_first")).alias(names[1]))
         .where(named(names[0]) != named(names[1]))
     )
@@ -35,10 +35,10 @@ def composite_join_errors(
     if any(lookup.how != "left" for lookup in lookups):
         raise InputError("only left lookups can be reconciled")
     keys = source_columns(lookups)
-    rows = with_composite_key(base.select(*map(named, unique_names([*keep, *keys]))), keys)
+    rows = with_composite_key(base.select(*map(quote, unique_names([*keep, *keys]))), keys)
     combinations = materialize(with_composite_key(distinct_keys(base, keys), keys), "combinations")
     shared = combinations.groupBy(COMPOSITE_KEY).count().where("count > 1").drop("count")
-    suspects = balanced_join(rows, shared, [COMPOSITE_KEY]).select(*map(named, keep)).distinct()
+    suspects = balanced_join(rows, shared, [COMPOSITE_KEY]).select(*map(quote, keep)).distinct()
     rows = balanced_join(rows, materialize(suspects, "suspects"), keep)
 
     outputs = [name for lookup in lookups for name in lookup.added_columns]

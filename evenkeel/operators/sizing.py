@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import named, quote
 from evenkeel.operators.columns import require_columns, total
 
 GIB = 2**30
@@ -29,7 +29,7 @@ def _check_ratio(ratio: float) -> None:
         raise InputError(f"the sample ratio must be above 0 and at most 1, not {ratio}")
 
 
-def _row_bytes(columns: Sequence[str]) -> Column:
+def row_bytes(columns: Sequence[str]) -> Column:
     """The UTF-8 length of a row's non-null values, joined by one separator byte."""
     return F.octet_length(F.concat_ws("|", *(named(column).cast("string") for column in columns))).cast("long")
 
@@ -40,14 +40,14 @@ def sample_rows(
     """Keep each row with probability ``ratio``; a seed repeats its draw over the same files."""
     require_columns(frame, columns)
     _check_ratio(ratio)
-    return frame.select(*map(named, columns)).sample(float(ratio), seed)
+    return frame.select(*map(quote, columns)).sample(float(ratio), seed)
 
 
 def measure_size(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The exact number of bytes that the columns take as text, per ``by`` group."""
     require_columns(frame, columns)
-    sizes = frame.select(*map(named, by), _row_bytes(columns).alias("_bytes"))
-    return sizes.groupBy(*map(named, by)).agg(
+    sizes = frame.select(*map(quote, by), row_bytes(columns).alias("_bytes"))
+    return sizes.groupBy(*map(quote, by)).agg(
         F.count("*").alias("row_count"),
         total("_bytes").alias("key_bytes"),
         F.max("_bytes").alias("max_row_bytes"),
@@ -69,9 +69,9 @@ def estimate_size(
     """
     require_columns(frame, columns)
     _check_ratio(ratio)
-    sizes = frame.select(*map(named, by), F.when(F.rand(seed) < ratio, _row_bytes(columns)).alias("_bytes"))
+    sizes = frame.select(*map(quote, by), F.when(F.rand(seed) < ratio, row_bytes(columns)).alias("_bytes"))
     estimate = F.round(total("_bytes") / ratio).cast("long")
-    return sizes.groupBy(*map(named, by)).agg(
+    return sizes.groupBy(*map(quote, by)).agg(
         F.count("_bytes").alias("sample_rows"), estimate.alias("est_bytes"), (estimate / GIB).alias("est_gb")
     )
 

@@ -56,14 +56,14 @@ def summarize(
     """One summary per group and column of a table of any size."""
     parts = accumulate(with_merge_lane(frame), columns, [*by, "_lane"], sketch_size)
     if not by:
-        every_column = column_numbers(frame.sparkSession, columns).select(column_name(columns))
+        every_column = column_numbers(frame.sparkSession, len(columns)).select(column_name(columns))
         parts = parts.unionByName(every_column, allowMissingColumns=True)
     return merge(parts, by)
 
 
 def merge(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries into one per group and column."""
-    groups = [*map(named, by), "column_name"]
+    groups = [*map(quote, by), "column_name"]
     whole_group = Window.partitionBy(*groups)
     n = F.col("n")
     common_mean = F.try_divide(F.sum(n * F.col("mean")).over(whole_group), F.sum(n).over(whole_group))

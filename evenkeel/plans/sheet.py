@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import SheetError
+from evenkeel.functions.text import condition
 from evenkeel.operators.joins import JOIN_TYPES
 from evenkeel.operators.lookups import Lookup, unique_names
 from evenkeel.operators.sheets import CELLS, clean_sheets
@@ -138,7 +139,7 @@ def _row_faults(row: SheetRow, base: str, tables: Mapping[str, DataFrame]) -> It
             yield f"{table} has no column {column}"
     if row.where and row.is_lookup(base) and row.table in tables:
         try:
-            tables[row.table].alias(row.table).where(row.where)
+            tables[row.table].alias(row.table).where(condition(row.where))
         except AnalysisException as error:
             yield f"the filter {row.where!r} is not valid for {row.table} ({error.getCondition()})"
 

@@ -48,7 +48,7 @@ def _greatest(partitions: DataFrame) -> Partition | None:
 
 def latest_slice(frame: DataFrame, columns: Sequence[str]) -> Slice:
     """The latest slice of a frame whose partition columns are plain columns, found by scanning only those."""
-    partition = _greatest(frame.select(*map(named, columns)).distinct())
+    partition = _greatest(frame.select(*map(quote, columns)).distinct())
     return Slice(partition, frame.limit(0) if partition is None else in_partition(frame, partition))
 
 
@@ -71,12 +71,7 @@ class Database:
         return f"{quote(self.name)}.{quote(table)}"
 
     def __getitem__(self, table: str) -> DataFrame:
-        try:
-            return self.spark.table(self.qualified(table))
-        except AnalysisException as error:
-            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
-                raise InputError(f"database {self.name} has no table {table}") from None
-            raise
+        return self.spark.table(self._existing(table))
 
     def __contains__(self, table: str) -> bool:
         try:
@@ -84,10 +79,15 @@ class Database:
         except AnalysisException:
             return False
 
+    def _existing(self, table: str) -> str:
+        if table not in self:
+            raise InputError(f"database {self.name} has no table {table}")
+        return self.qualified(table)
+
     def partition_columns(self, table: str) -> list[str]:
         """The columns that a table is partitioned by, outermost first."""
         # Unlike Catalog.listColumns, describing a table runs no Spark job.
-        lines = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()]
+        lines = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self._existing(table)}").collect()]
         section = dropwhile(lambda line: line != PARTITION_HEADING, lines)
         return [line for line in section if not line.startswith("# ")]
 
@@ -131,7 +131,7 @@ class Database:
         if columns is None:
             return rows
         require_columns(rows, columns, f"{self.name}.{table}")
-        return rows.select(*map(named, columns))
+        return rows.select(*map(quote, columns))
 
 
 @dataclass(frozen=True)

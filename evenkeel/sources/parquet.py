@@ -1,12 +1,12 @@
 """Plain Parquet folders, replaced whole or one partition at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import quote
 from evenkeel.sources import files
 
 
@@ -18,22 +18,28 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the partitions that occur in ``rows`` and leave all others as they are."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy=list(columns)
-    )
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
-def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
-    """Each stored value of the outermost partition column, as text, with its folder's name."""
-    levels = ((name, *map(unquote, name.partition("=")[::2])) for name in files.list_names(spark, path))
-    return {value: name for name, level, value in levels if level.lower() == column.lower()}
+def replace_listed_partitions(rows: DataFrame, path: str, column: str, values: Collection[str]) -> None:
+    """Like ``replace_partitions``, but a listed partition is also replaced if ``rows`` has nothing for it."""
+    spark = rows.sparkSession
+    stored = [f"{path}/{name}" for value, name in partition_folders(spark, path, column).items() if value in values]
+    earlier_files = {folder: files.list_names(spark, folder) for folder in stored}
+    replace_partitions(rows, path, [column])
+    for folder, names in earlier_files.items():
+        if files.list_names(spark, folder) == names:
+            empty_frame(spark, rows.drop(column).schema).write.parquet(folder, mode="overwrite")
 
 
-def empty_partitions(like: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
-    """Replace stored partitions with no rows, which ``replace_partitions`` cannot express."""
-    stored = partition_folders(like.sparkSession, path, column)
-    for value in stored.keys() & set(values):
-        like.drop(column).limit(0).write.parquet(f"{path}/{stored[value]}", mode="overwrite")
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Each stored value of the outermost partition column, as text, with its folder's name."""
+    folders = {}
+    for name in files.list_names(spark, path):
+        level, _, value = name.partition("=")
+        if unquote(level).lower() == column.lower():
+            folders[unquote(value)] = name
+    return folders
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -49,4 +55,4 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if not files.exists(spark, path):
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+    return spark.read.schema(schema).parquet(path).select(*map(quote, schema.names))

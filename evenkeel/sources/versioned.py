@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import named, quote
 from evenkeel.functions.paths import NULL_PARTITION
 from evenkeel.sources.files import Journal, child, list_names
 from evenkeel.sources.parquet import empty_frame, partition_folders
@@ -55,10 +55,13 @@ class VersionedTable:
             return empty_frame(self.spark, schema)
         paths = [f"{self._data}/{folders[label]}" for label in sorted(wanted)]
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
-        return rows.select(*map(named, schema.names))
+        return rows.select(*map(quote, schema.names))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Add or replace the partitions that occur in ``rows``, and drop any others that are listed."""
+        version = self._journal.latest()
+        if version and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
+            raise InputError(f"the columns {rows.schema.simpleString()} are not those of the table in {self._data}")
         # Named like a partition level, so that one scan can span the folders of many writes.
         write = f"write_id=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._data}/{write}", partitionBy=self.partition_column)

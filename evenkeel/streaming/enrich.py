@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import named
+from evenkeel.functions.keys import quote
 from evenkeel.operators.grouping import distinct_keys, require_groupable
 from evenkeel.operators.joins import without_keys
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, result_schema, source_columns, unique_names
@@ -35,7 +35,7 @@ class EnrichStream:
         if any(lookup.keeps_dimension for lookup in self.lookups):
             raise InputError("a stream never knows that a dimension row stays unmatched; use left or inner lookups")
         needed = unique_names([*(self.keep or self.rows.columns), *source_columns(self.lookups)])
-        return start(self.rows.select(*map(named, needed)), self.output, self.write_batch, interval=interval)
+        return start(self.rows.select(*map(quote, needed)), self.output, self.write_batch, interval=interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch, replacing what an earlier attempt at it wrote."""
@@ -65,13 +65,13 @@ class CombinationStream:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         require_groupable(self.lookups)
-        keys = self.rows.select(*map(named, self.columns))
+        keys = self.rows.select(*map(quote, self.columns))
         return start(keys, self.output, self.write_batch, interval=interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch's new combinations, replacing what an earlier attempt at it wrote."""
         combinations = distinct_keys(batch, self.columns)
-        seen = self._stored().where(F.col(BATCH_COLUMN) < batch_id).select(*map(named, self.columns))
+        seen = self._stored().where(F.col(BATCH_COLUMN) < batch_id).select(*map(quote, self.columns))
         new = apply_lookups(without_keys(combinations, seen), self.lookups, self.tables)
         replace_partitions(new.withColumn(BATCH_COLUMN, F.lit(batch_id)), table_path(self.output), [BATCH_COLUMN])
 

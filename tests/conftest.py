@@ -1,13 +1,14 @@
-import uuid
 from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from evenkeel.operators.columns import small_frame
-from evenkeel.sources.catalog import Database, OutputPlace
-from tests import warehouses
-from tests.support import data_dir
+from tests import shops, warehouses
+from tests.support import data_dir, new_place
+
+# Thousands of tiny jobs gain nothing from the JVM's slower, optimizing compiler.
+SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_JOBS_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -37,8 +39,13 @@ def frame(spark):
 @pytest.fixture
 def place(spark, tmp_path):
     """An empty catalog database to save tables to."""
-    folder = str(tmp_path / "tables")
-    return OutputPlace(Database.create(spark, f"test_{uuid.uuid4().hex}", folder), folder)
+    return new_place(spark, tmp_path / "tables")
+
+
+@pytest.fixture(scope="session")
+def shop(spark, tmp_path_factory):
+    """The shop's database, for tests that only read it."""
+    return shops.create(new_place(spark, tmp_path_factory.mktemp("shop")))
 
 
 @pytest.fixture

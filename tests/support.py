@@ -1,19 +1,51 @@
-"""Helpers for comparing results and for looking at plans."""
+"""Helpers for comparing results, looking at plans and files, and stopping jobs midway."""
 
 import math
 import os
+import uuid
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pytest
 
 from evenkeel.freight.warehouse import SCHEMAS
+from evenkeel.sources.catalog import Database, OutputPlace
 
 
 def data_dir(name):
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def new_place(spark, folder):
+    return OutputPlace(Database.create(spark, f"test_{uuid.uuid4().hex}", str(folder)), str(folder))
+
+
+def data_files(folder):
+    """The Parquet files under a folder. Spark never reuses a name, so equal sets mean that nothing was written."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+class Stopped(BaseException):
+    """Stands for the process being killed, so no job handles it."""
+
+
+@contextmanager
+def stopping(owner, name, when=lambda *arguments: True):
+    """Expect the block to be stopped at the first call of ``owner.name`` whose arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def stop(*arguments, **options):
+        if when(*arguments):
+            raise Stopped
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, name, stop)
+        yield
+
+
 def connect(folder):
     """An in-process DuckDB with the warehouse's tables as views."""
     connection = duckdb.connect()

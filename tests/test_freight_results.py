@@ -1,7 +1,10 @@
 """Every freight job whose result is fixed, against the SQL beside it."""
 
+from functools import partial
+
 import pytest
 
+from evenkeel.errors import NoPartitionError
 from evenkeel.freight import (
     catalog,
     keys,
@@ -14,6 +17,7 @@ from evenkeel.freight import (
     upkeep,
     wide_tables,
 )
+from evenkeel.jobs.concurrency import side_by_side
 from tests.support import assert_matches_sql, connect, plan_of, without_broadcast
 
 EXPECTED = {
@@ -37,6 +41,7 @@ EXPECTED = {
     keys.choose_grouping_columns: keys.GROUPING_CHOICE_SQL,
     lookup_checks.lookup_match_rates: lookup_checks.MATCH_RATES_SQL,
     lookup_checks.predict_wide_rows: lookup_checks.WIDE_ROW_COUNTS_SQL,
+    lookup_checks.advise_lookup_routes: lookup_checks.LOOKUP_ROUTES_SQL,
     lookup_checks.unmatched_keys: lookup_checks.UNMATCHED_KEYS_SQL,
     lookup_checks.dimension_duplicate_keys: lookup_checks.DUPLICATE_KEYS_SQL,
     lookup_checks.reconcile_grouped_with_direct: lookup_checks.COMPOSITE_JOIN_ERRORS_SQL,
@@ -88,14 +93,24 @@ def name_of(job):
     return job.__name__
 
 
-@pytest.mark.parametrize("job", EXPECTED, ids=name_of)
-def test_result_matches_sql(spark, warehouse_dir, job):
-    result = job(spark, warehouse_dir)
-    assert_matches_sql(result, connect(warehouse_dir), EXPECTED[job])
+def check(spark, job, folder):
+    result = job(spark, folder)
+    assert_matches_sql(result, connect(folder), EXPECTED[job])
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan_of(result)
 
 
+@pytest.mark.parametrize("job", EXPECTED, ids=name_of)
+def test_result_matches_sql(spark, given_dir, awkward_dir, empty_dir, job):
+    folders = [given_dir, awkward_dir] if job is catalog.read_latest_slice else [given_dir, awkward_dir, empty_dir]
+    side_by_side(spark, [partial(check, spark, job, folder) for folder in folders])
+
+
+def test_reading_the_latest_slice_of_no_claims_is_an_error(spark, empty_dir):
+    with pytest.raises(NoPartitionError, match="fact_claim_daily"):
+        catalog.read_latest_slice(spark, empty_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -110,4 +125,4 @@ def test_result_matches_sql(spark, warehouse_dir, job):
 )
 def test_result_is_the_same_when_no_table_can_be_broadcast(spark, awkward_dir, job):
     with without_broadcast(spark):
-        assert_matches_sql(job(spark, awkward_dir), connect(awkward_dir), EXPECTED[job])
+        check(spark, job, awkward_dir)
