@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
 from evenkeel.jobs.concurrency import side_by_side

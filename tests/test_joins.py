@@ -28,7 +28,8 @@ def test_every_route_gives_the_rows_of_a_plain_join(frame, how):
     left = frame([(key, number % 7) for number, key in enumerate(left_keys)], "key string, a int")
     right = frame([(key, number % 5) for number, key in enumerate(right_keys)], "key string, b int")
     # More pieces than rows leave some pieces empty, which must not yield unmatched rows.
-    pieces = [("both", 3, 4), ("left", 20, 1), ("right", 1, 20), ("left only", 2, 1), ("right only", 1, 2), (None, 5, 5)]
+    pieces = [("both", 3, 4), (None, 5, 5), ("left", 20, 1), ("right", 1, 20)]
+    pieces += [("left only", 2, 1), ("right only", 1, 2)]
     heavy = frame(pieces, "key string, left_pieces int, right_pieces int")
 
     plain = left.join(right, left.key.eqNullSafe(right.key), how).select(F.coalesce(left.key, right.key), "a", "b")

@@ -142,11 +142,12 @@ def _metadata(rng):
 
     values = ["9", "10", "010", "-3", "", "tmp", "1" * 19, "5\n", "a+b%3ac", "%253A", "100%", "%C3%A9", "x=y", "\xe9"]
     levels = [f"{name}={value}" for name in ("yr", "YR", "feed") for value in [*values, "__HIVE_DEFAULT_PARTITION__"]]
+    levels += ["stray", ""]
     partitions, descriptions = [], []
     for db_name in ("one", "One", "two", "db0", "db1"):
         for table_name in TABLES:
             table = {"db_name": [db_name], "table_name": [table_name]}
-            paths = {"/".join(rng.choices([*levels, "stray", ""], k=rng.randint(1, 3))) for _ in range(rng.randint(0, 9))}
+            paths = {"/".join(rng.choices(levels, k=rng.randint(1, 3))) for _ in range(rng.randint(0, 9))}
             for path in sorted(paths):
                 partitions += _rows(
                     rng,
