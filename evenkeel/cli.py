@@ -16,7 +16,7 @@ from evenkeel.errors import InputError
 from evenkeel.functions.skew import SKEW_THRESHOLD
 from evenkeel.jobs import profiling, wide_table
 from evenkeel.jobs.backfill import LOADS_PER_STEP, backfill
-from evenkeel.jobs.nightly import build_all_sheets
+from evenkeel.jobs.nightly import SHEETS_AT_ONCE, build_all_sheets
 from evenkeel.jobs.quarantine import screen_sheets
 from evenkeel.operators import lookup_checks
 from evenkeel.operators.sheets import SHEET_SCHEMA
@@ -215,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--keep", nargs="*", default=(), help="base columns to add to those the sheet selects")
 
     sub = command("nightly", _nightly, "--database", "--sheets", "--output")
-    sub.add_argument("--at-once", type=int, default=8, help="how many sheets to build side by side")
+    sub.add_argument("--at-once", type=int, default=SHEETS_AT_ONCE, help="how many sheets to build side by side")
     sub.add_argument("--rebuild", action="store_true", help="build finished sheets again")
 
     sub = command("backfill", _backfill, *one_sheet, "--output")

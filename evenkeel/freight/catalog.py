@@ -103,7 +103,7 @@ FROM tables
 
 def read_latest_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few columns of the latest day of claims, read through the catalog's partition list."""
-    database = Warehouse(spark, data_dir).as_database([CLAIMS]).database
+    database = Warehouse(spark, data_dir).as_database(CLAIMS).database
     columns = ["claim_id", "shipment_id", "account_no", "reason_code", *PARTITION_COLUMNS[CLAIMS]]
     return database.read_latest(CLAIMS, columns)
 

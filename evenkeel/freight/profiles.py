@@ -7,7 +7,6 @@ from evenkeel.freight.warehouse import CLAIMS, LOAD, SHIPMENT_KEYS, SHIPMENTS, W
 from evenkeel.functions.skew import QUARTILES
 from evenkeel.jobs import profiling
 from evenkeel.operators import encoding, flag_quality, profile
-from evenkeel.sources.catalog import latest_slice
 from evenkeel.sources.files import child
 from evenkeel.sources.scratch import new_folder
 
@@ -20,7 +19,7 @@ _LATEST_CODES = sql.hashed(sql.key_values(sql.LATEST_SHIPMENTS))
 
 def profile_latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the join keys in the latest load, exported as CSV with the skewed list and the size."""
-    place = Warehouse(spark, data_dir).as_database([SHIPMENTS])
+    place = Warehouse(spark, data_dir).as_database(SHIPMENTS)
     return profiling.profile_table(place.database, SHIPMENTS, SHIPMENT_KEYS, child(place.folder, "reports")).profile
 
 
@@ -31,7 +30,7 @@ def find_skewed_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of the sheet ``shipment_wide`` that are skewed in the latest load."""
     warehouse = Warehouse(spark, data_dir)
     sheet = warehouse.sheet("shipment_wide")
-    database = warehouse.as_database([sheet.base_table], only=sheet.key_columns).database
+    database = warehouse.as_database(sheet.base_table, only=sheet.key_columns).database
     return profiling.skewed_sheet_keys(sheet, database).select("column_name", *QUARTILES, "max")
 
 
@@ -44,7 +43,7 @@ WHERE is_skewed AND column_name IN (
 
 def distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-number histogram of each join key in the latest load, with edges from its exported profile."""
-    rows = latest_slice(Warehouse(spark, data_dir)[SHIPMENTS], [LOAD]).rows
+    rows = Warehouse(spark, data_dir).latest_slice(SHIPMENTS).rows
     folder = new_folder(spark, "distribution")
     profiling.export_profile(profile.profile_keys(rows, SHIPMENT_KEYS), child(folder, "profile"))
     return profiling.write_histogram(rows, child(folder, "profile"), folder)

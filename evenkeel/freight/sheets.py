@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.freight import sql_parts as sql
-from evenkeel.freight.warehouse import DB_NAME, LOAD, SHIPMENT_KEYS, SHIPMENTS, Warehouse
+from evenkeel.freight.warehouse import DB_NAME, SHIPMENT_KEYS, SHIPMENTS, Warehouse
 from evenkeel.jobs.quarantine import screen_sheets
 from evenkeel.operators import sheets
 from evenkeel.operators.build_order import build_waves
 from evenkeel.operators.profile import profile_keys, skewed_columns
-from evenkeel.sources.catalog import latest_slice
 from evenkeel.sources.csv_files import read_sheets_csv, write_csv
 from evenkeel.sources.scratch import new_folder
 
@@ -17,7 +16,7 @@ from evenkeel.sources.scratch import new_folder
 def load_join_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheets exported to CSV, loaded from there and cleaned, with each sheet's base table settled."""
     folder = new_folder(spark, "sheets")
-    write_csv(Warehouse(spark, data_dir)["join_spec"], folder)
+    write_csv(Warehouse(spark, data_dir).sheets(), folder)
     return sheets.settle_sheets(read_sheets_csv(spark, folder))
 
 
@@ -27,7 +26,7 @@ SETTLED_SHEETS_SQL = f"SELECT * FROM {sql.SETTLED_SHEETS}"
 def validate_join_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problems of every sheet row; faulty rows are quarantined and faultless sheets accepted."""
     warehouse = Warehouse(spark, data_dir)
-    faulty = screen_sheets(warehouse["join_spec"], warehouse["catalog_descriptions"], new_folder(spark, "screening"))
+    faulty = screen_sheets(warehouse.sheets(), warehouse["catalog_descriptions"], new_folder(spark, "screening"))
     return faulty.select("spec_row", "problem", "db_name", "spec_name")
 
 
@@ -99,7 +98,7 @@ FROM outputs GROUP BY db_name, spec_name, {_LOOKUP_CELLS}
 def split_sheet_by_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row on the shipments as grouped or direct, by the skew of its source in the latest load."""
     warehouse = Warehouse(spark, data_dir)
-    skewed = skewed_columns(profile_keys(latest_slice(warehouse[SHIPMENTS], [LOAD]).rows, SHIPMENT_KEYS))
+    skewed = skewed_columns(profile_keys(warehouse.latest_slice(SHIPMENTS).rows, SHIPMENT_KEYS))
     cleaned = sheets.clean_sheets(warehouse["join_spec"])
     on_shipments = cleaned.where((F.col("db_name") == DB_NAME) & (F.col("base_table") == SHIPMENTS))
     return sheets.with_side(on_shipments, skewed).select("spec_row", "spec_name", "join_column_source", "side")

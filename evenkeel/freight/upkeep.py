@@ -11,7 +11,6 @@ from evenkeel.freight.warehouse import LOAD, SHIPMENTS, Warehouse
 from evenkeel.jobs.refresh import newest_versions, refresh_lookup
 from evenkeel.jobs.upsert import merge_loads
 from evenkeel.operators.lookups import Lookup, apply_lookups
-from evenkeel.sources.catalog import latest_slice
 from evenkeel.sources.scratch import materialize, new_folder
 from evenkeel.sources.versioned import VersionedTable
 
@@ -22,12 +21,12 @@ SEGMENTS_STORED_ON = datetime.date(2025, 11, 28)
 def upsert_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's latest status and charge: a table of the earlier loads, with the latest merged in."""
     warehouse = Warehouse(spark, data_dir)
-    shipments = warehouse[SHIPMENTS].select("shipment_id", LOAD, "status_code", "charge")
-    partition, latest = latest_slice(shipments, [LOAD])
-    earlier = shipments.where(F.col(LOAD) < partition[LOAD]) if partition else shipments
+    keep = ["shipment_id", LOAD, "status_code", "charge"]
+    partition, latest = warehouse.latest_slice(SHIPMENTS)
+    earlier = warehouse[SHIPMENTS].where(F.col(LOAD) < partition[LOAD]) if partition else latest
     table = VersionedTable(spark, new_folder(spark, "standing"), LOAD)
     for loads in (earlier, latest):
-        merge_loads(table, apply_lookups(loads, [status("code_label")], warehouse), "shipment_id")
+        merge_loads(table, apply_lookups(loads, [status("code_label")], warehouse, keep), "shipment_id")
     return table.read()
 
 

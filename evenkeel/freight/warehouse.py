@@ -4,15 +4,14 @@ import math
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.errors import InputError
-from evenkeel.jobs.concurrency import side_by_side
+from evenkeel.operators.columns import require_columns
+from evenkeel.operators.sheets import SHEET_COLUMNS, SHEET_SCHEMA
 from evenkeel.plans.sheet import Sheet, read_sheet
-from evenkeel.sources import files
-from evenkeel.sources.catalog import Database, OutputPlace
+from evenkeel.sources.catalog import Database, OutputPlace, Slice, latest_slice
 from evenkeel.sources.scratch import new_folder
 from evenkeel.streaming.runner import file_stream
 
@@ -55,10 +54,7 @@ DATABASE_SCHEMAS = {
 
 # The join sheets and the catalog exports, which cover all databases of the warehouse.
 METADATA_SCHEMAS = {
-    "join_spec": """
-        spec_row bigint, db_name string, spec_name string, base_table string, join_type string,
-        join_table string, join_column_source string, join_column_target string,
-        final_select_column string, filter_join string""",
+    "join_spec": SHEET_SCHEMA,
     "catalog_partitions": """
         db_name string, table_name string, partition_path string, created_at timestamp_ntz,
         total_bytes bigint""",
@@ -75,44 +71,45 @@ class Warehouse:
 
     spark: SparkSession
     data_dir: str
+    name: str = DB_NAME
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise InputError(f"the warehouse has no table {table}")
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
+    def __contains__(self, table: str) -> bool:
+        return table in DATABASE_SCHEMAS
+
+    def latest_slice(self, table: str) -> Slice:
+        """A table's latest load, straight from its files; all rows if it has no partition columns."""
+        return latest_slice(self[table], PARTITION_COLUMNS.get(table, ()))
+
+    def sheets(self) -> DataFrame:
+        """The rows of all join sheets. A column that the file lacks is an error, not a column of blanks."""
+        require_columns(self.spark.read.parquet(self._path("join_spec")), SHEET_COLUMNS, "join_spec")
+        return self["join_spec"]
+
     def sheet(self, spec_name: str) -> Sheet:
         """One of the carrier's own join sheets."""
-        return read_sheet(self["join_spec"], DB_NAME, spec_name)
+        return read_sheet(self.sheets(), self.name, spec_name)
 
     def new_place(self) -> OutputPlace:
         """An empty catalog database with a folder of its own, so that runs never meet."""
-        folder = new_folder(self.spark, DB_NAME)
-        name = f"{DB_NAME}_{uuid.uuid4().hex[:12]}"
-        return OutputPlace(Database.create(self.spark, name, folder), folder)
+        folder = new_folder(self.spark, self.name)
+        return OutputPlace(Database.create(self.spark, f"{self.name}_{uuid.uuid4().hex[:12]}", folder), folder)
 
-    def as_database(
-        self, bases: Collection[str], others: Collection[str] = (), only: Collection[str] = ()
-    ) -> OutputPlace:
+    def as_database(self, base: str, others: Collection[str] = (), only: Collection[str] = ()) -> OutputPlace:
         """Put tables into a new catalog database, to which a job can also save its results.
 
-        Partition columns are plain columns in the files, so ``bases`` that have any are stored
-        partitioned by them: whole, or with ``only`` the columns that the job reads. All other
-        tables are registered where they lie.
+        Partition columns are plain columns in the files, so ``base`` is stored partitioned by them:
+        whole, or with ``only`` the columns that the job reads. The ``others`` are registered where they lie.
         """
-        place = self.new_place()
-
-        def register(table: str) -> None:
-            rows, levels = self[table], PARTITION_COLUMNS.get(table)
-            if levels and table in bases:
-                unread = set(rows.columns) - {*only, *levels} if only else ()
-                place.save(rows.drop(*unread), table, levels)
-            else:
-                location = files.absolute(self.spark, self._path(table))
-                self.spark.catalog.createTable(place.database.qualified(table), location, "parquet", rows.schema)
-
-        tables = [table for table in DATABASE_SCHEMAS if table in {*bases, *others}]
-        side_by_side(self.spark, [partial(register, table) for table in tables])
+        place, rows, levels = self.new_place(), self[base], PARTITION_COLUMNS.get(base, ())
+        unread = set(rows.columns) - {*only, *levels} if only else ()
+        place.save(rows.drop(*unread), base, levels)
+        for table in (DATABASE_SCHEMAS.keys() & others) - {base}:
+            place.database.register(table, self._path(table), SCHEMAS[table])
         return place
 
     def replay(self, table: str, columns: Iterable[str], batches: int = 3) -> DataFrame:
@@ -125,7 +122,7 @@ class Warehouse:
         file_count = len(rows.inputFiles())
         if file_count < batches:
             folder = new_folder(self.spark, "arrivals")
-            rows_per_file = math.ceil(rows.count() / (4 * batches))
+            rows_per_file = math.ceil(rows.count() / (batches * self.spark.sparkContext.defaultParallelism))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
             file_count = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
         return file_stream(self.spark, folder, rows.schema, math.ceil(file_count / batches))

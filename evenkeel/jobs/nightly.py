@@ -25,14 +25,15 @@ from evenkeel.operators.lookups import source_columns
 from evenkeel.operators.profile import profile_keys, skewed_columns
 from evenkeel.plans.sheet import Sheet, iterate_sheets
 from evenkeel.plans.stages import groupable, split_lookups
-from evenkeel.sources.catalog import Database
+from evenkeel.sources.catalog import LoadedTables
 from evenkeel.sources.files import Journal, child
 from evenkeel.sources.parquet import replace_table
 from evenkeel.sources.scratch import tidy_scratch
 
 log = logging.getLogger(__name__)
 
-# How many sheets are fetched ahead of their builds.
+# How many sheets are built side by side by default, and how many are fetched ahead of their builds.
+SHEETS_AT_ONCE = 8
 SHEETS_IN_HAND = 256
 
 
@@ -52,13 +53,7 @@ _OUTCOME_COLUMNS = "spec_name string, outcome string, row_count long, location s
 
 @tidy_scratch()
 def build_all_sheets(
-    sheets: DataFrame,
-    database: Database,
-    output: str,
-    *,
-    db_name: str | None = None,
-    at_once: int = 8,
-    rebuild: bool = False,
+    sheets: DataFrame, database: LoadedTables, output: str, *, at_once: int = SHEETS_AT_ONCE, rebuild: bool = False
 ) -> DataFrame:
     """Build every sheet of a database, and return one ``Outcome`` row for each.
 
@@ -70,16 +65,14 @@ def build_all_sheets(
     again, so a stopped run resumes and the next night's run starts afresh.
 
     Args:
-        db_name: the ``db_name`` of the sheets, if it differs from the name of ``database``.
         at_once: how many sheets are built side by side.
         rebuild: build finished sheets too, for instance after a dimension was corrected.
     """
-    db_name = db_name or database.name
     run = _Run(database, child(output, "sheets"), at_once, rebuild)
     waiting: dict[str, Sheet] = {}
 
     def independent_sheets() -> Iterator[Sheet]:
-        for sheet in iterate_sheets(sheets, db_name):
+        for sheet in iterate_sheets(sheets, database.name):
             if any(table.startswith(FINAL_PREFIX) for table in sheet.tables):
                 waiting[sheet.name] = sheet
             else:
@@ -87,7 +80,7 @@ def build_all_sheets(
 
     run.build(independent_sheets())
     if waiting:
-        run.build_in_waves(waiting, build_waves(sheets.where(F.col("db_name") == db_name)))
+        run.build_in_waves(waiting, build_waves(sheets.where(F.col("db_name") == database.name)))
 
     report = small_frame(database.spark, sorted(run.outcomes.values()), _OUTCOME_COLUMNS)
     set_aside = report.where(F.col("outcome") != "built").select("spec_name", "outcome", "reason")
@@ -99,7 +92,7 @@ def build_all_sheets(
 class _Run:
     """One night's builds, with the outcome of each sheet so far and the writers of each final table."""
 
-    database: Database
+    database: LoadedTables
     folder: str
     at_once: int
     rebuild: bool

@@ -20,25 +20,30 @@ def merge_loads(table: VersionedTable, rows: DataFrame, key: str) -> None:
     """
     load = table.partition_column
     require_columns(rows, [key, load], "the load")
-    contested = materialize(_contested_keys(rows, table.read(default=rows.schema), key, load), "contested_keys")
-    is_newest = named(load) == F.greatest("_arriving", "_standing")
-    accepted = (
-        balanced_join(rows, contested, [key], "left")
-        .where(F.isnull("_arriving") | is_newest)
-        .drop("_arriving", "_standing")
-        .distinct()
-    )
     if not table.exists():
-        table.replace_partitions(accepted)
+        table.replace_partitions(_newest_rows(rows, _contested_keys(rows, rows.limit(0), key, load), key, load))
         return
 
-    accepted = materialize(accepted, "accepted_rows")
+    contested = _contested_keys(rows, _within_key_range(table.read(), rows, key), key, load)
+    accepted = materialize(_newest_rows(rows, contested, key, load), "accepted_rows")
     outdated = contested.where("_arriving >= _standing")
     if touched := partition_labels(accepted.select(named(load)).union(outdated.select("_standing")), load):
         kept = without_keys(table.read(touched), outdated.select(named(key)))
         table.replace_partitions(kept.unionByName(accepted), touched)
 
 
+def _within_key_range(standing: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
+    """The standing rows that could be corrected. With rising keys, the scan then skips most old files."""
+    least, greatest = arriving.agg(F.min(named(key)), F.max(named(key))).first()
+    return standing.where(named(key).between(least, greatest) | named(key).isNull())
+
+
+def _newest_rows(arriving: DataFrame, contested: DataFrame, key: str, load: str) -> DataFrame:
+    """The distinct arriving rows that no greater load, arriving or standing, supersedes."""
+    is_newest = F.isnull("_arriving") | (named(load) == F.greatest("_arriving", "_standing"))
+    return balanced_join(arriving, contested, [key], "left").where(is_newest).drop("_arriving", "_standing").distinct()
+
+
 def _contested_keys(arriving: DataFrame, standing: DataFrame, key: str, load: str) -> DataFrame:
     """The arriving keys that also stand or come in several loads, with their greatest load on each side.
 
@@ -47,7 +52,7 @@ def _contested_keys(arriving: DataFrame, standing: DataFrame, key: str, load: st
     sightings = arriving.select(named(key), named(load).alias("_arriving")).unionByName(
         standing.select(named(key), named(load).alias("_standing")), allowMissingColumns=True
     )
-    return (
+    contested = (
         sightings.groupBy(named(key))
         .agg(
             F.max("_arriving").alias("_arriving"),
@@ -55,5 +60,5 @@ def _contested_keys(arriving: DataFrame, standing: DataFrame, key: str, load: st
             F.min("_arriving").alias("_earliest"),
         )
         .where("_earliest < _arriving OR (_arriving IS NOT NULL AND _standing IS NOT NULL)")
-        .drop("_earliest")
     )
+    return materialize(contested.drop("_earliest"), "contested_keys")

@@ -10,6 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -97,7 +98,9 @@ def balanced_join(
 
     # Spark cannot broadcast the side that a join preserves, so its unmatched rows are added apart.
     matched = equi_join(left, right, on, "inner" if how == "right" else "left")
-    used_keys = equi_join(left.select(*map(quote, on)), right, on, "left_semi").distinct()
+    # A semi join would be pushed into the branches of an earlier outer join, and there become a nested loop.
+    left_keys, right_keys = (side.select(*map(quote, on)) for side in (left, right))
+    used_keys = equi_join(left_keys, right_keys.distinct(), on).distinct()
     return matched.unionByName(equi_join(right, used_keys, on, "left_anti"), allowMissingColumns=True)
 
 
@@ -171,15 +174,15 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
 
 def _salt(rows: DataFrame, on: Sequence[str], heavy: DataFrame, own: str, other: str) -> DataFrame:
     own_pieces, other_pieces = (F.coalesce(f"{side}_pieces", F.lit(1)) for side in (own, other))
-    # The piece follows from the reading task and one value of the row, never from row order or
-    # chance. A retried task repeats it, and exact copies of a row are still spread.
+    # The piece follows from the reading task and the row's first values, never from row order or
+    # chance, so a retried task repeats it.
     keys = {key.lower() for key in on}
     values = [
         named(field.name)
         for field in rows.schema
         if field.name.lower() not in keys and isinstance(field.dataType, (NumericType, StringType))
     ]
-    spread = F.hash(F.spark_partition_id(), *values[:1])
+    spread = F.hash(F.spark_partition_id(), *values[:2])
     return equi_join(rows, heavy, on, "left").select(
         *map(quote, rows.columns),
         F.when(own_pieces > 1, F.pmod(spread, own_pieces)).otherwise(0).alias(f"_{own}_piece"),
@@ -188,6 +191,19 @@ def _salt(rows: DataFrame, on: Sequence[str], heavy: DataFrame, own: str, other:
     )
 
 
+def with_file_position(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns, led by a ``_position`` if the rows come from Parquet files.
+
+    The position enters a row's salt, so that even exact copies which one task reads are spread.
+    Neighbouring rows share it, which lets it shrink to almost nothing in a shuffle.
+    """
+    try:
+        position = F.shiftright(frame.metadataColumn("_metadata")["row_index"], 8)
+        return frame.select(position.alias("_position"), *map(quote, columns))
+    except AnalysisException:
+        return frame.select(*map(quote, columns))
+
+
 def join_on_key(frames: Sequence[DataFrame], key: str) -> DataFrame:
     """Put frames with one row per key side by side, for the keys that all of them have.
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import MISSING, key_text, named, quote, spelling
-from evenkeel.operators.columns import column_numbers, require_columns, stack, total
+from evenkeel.operators.columns import column_name, column_numbers, require_columns, stack, total
 from evenkeel.operators.grouping import require_groupable
-from evenkeel.operators.joins import balanced_join
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, source_columns
 from evenkeel.operators.sizing import row_bytes
 
@@ -40,16 +39,19 @@ def _dimension_keys(lookups: Sequence[Lookup], tables: Tables) -> DataFrame:
             F.lit(number).alias("column_no"),
             key_text(*lookup.targets).alias("key_value"),
             lookup.passes().alias("passes"),
-            row_bytes([*lookup.targets, *lookup.selected.values()]).alias("bytes"),
+            row_bytes([key_text(*lookup.targets), *lookup.selected.values()]).alias("bytes"),
         )
         for number, lookup in enumerate(lookups)
     ]
     return reduce(DataFrame.union, sides)
 
 
-def _per_lookup(values: Sequence) -> Column:
-    """The value, out of one for each lookup, that belongs to a row's ``column_no``."""
-    return F.get(F.lit(list(values)), F.col("column_no"))
+def _source_name(lookups: Sequence[Lookup]) -> Column:
+    return column_name([lookup.sources[0] for lookup in lookups])
+
+
+def _table_name(lookups: Sequence[Lookup]) -> Column:
+    return column_name([lookup.table for lookup in lookups]).alias("join_table")
 
 
 def match_rates(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +68,7 @@ def match_rates(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
         .groupBy(
             F.col("column_no").alias("lookup_no"),
             *map(quote, by),
-            _per_lookup([lookup.table for lookup in lookups]).alias("join_table"),
+            _table_name(lookups),
         )
         .agg(
             F.sum(rows).alias("base_rows"),
@@ -148,8 +150,8 @@ def advise_routes(
         .when(F.col("top_share") >= hot_percent / 100, "split")
         .otherwise("shuffle")
     )
-    join_table = _per_lookup([lookup.table for lookup in lookups]).alias("join_table")
-    return sides.select(F.col("column_no").alias("lookup_no"), join_table, *sides.columns[1:], route.alias("route"))
+    lookup_no = F.col("column_no").alias("lookup_no")
+    return sides.select(lookup_no, _table_name(lookups), *sides.columns[1:], route.alias("route"))
 
 
 def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, partition_column: str) -> DataFrame:
@@ -174,7 +176,7 @@ def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, part
         .join(spellings.distinct(), ["column_no", "spelling"], "left")
         .select(
             F.col("column_no").alias("lookup_no"),
-            _per_lookup([lookup.sources[0] for lookup in lookups]).alias("column_name"),
+            _source_name(lookups),
             "key_value",
             "row_count",
             "first_load",
@@ -185,9 +187,15 @@ def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, part
 
 def missed_rows(base: DataFrame, lookups: Sequence[Lookup], missed: DataFrame) -> DataFrame:
     """The base rows behind a stored ``missed_keys`` result, once for each lookup that misses them."""
-    rows = _base_keys(base.withColumn("_row", F.struct("*")), lookups, ["_row"])
-    causes = missed.select(F.col("lookup_no").alias("column_no"), "key_value", "column_name", "cause")
-    return balanced_join(rows, causes, _KEY).select("_row.*", "column_name", "cause")
+    names = [f"_cause_{number}" for number in range(len(lookups))]
+    causes = {name: missed.where(F.col("lookup_no") == number) for number, name in enumerate(names)}
+    searches = [Lookup(name, lookup.source, "key_value", {name: "cause"}) for name, lookup in zip(names, lookups)]
+    rows = apply_lookups(base, searches, causes).dropna("all", subset=names)
+    return (
+        stack(rows, [F.col(name) for name in names], "cause", base.columns)
+        .where(F.isnotnull("cause"))
+        .select(*map(quote, base.columns), _source_name(lookups), "cause")
+    )
 
 
 def duplicate_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables) -> DataFrame:
@@ -210,7 +218,7 @@ def duplicate_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables) -
     )
     base_rows = F.coalesce("count", F.lit(0))
     return repeated.join(base_counts, _KEY, "left").select(
-        _per_lookup([lookup.table for lookup in lookups]).alias("join_table"),
+        _table_name(lookups),
         "key_value",
         "dim_rows",
         "distinct_rows",

@@ -12,7 +12,7 @@ from evenkeel.errors import InputError
 from evenkeel.functions.keys import key_text, named, quote
 from evenkeel.functions.text import condition
 from evenkeel.operators.columns import require_columns
-from evenkeel.operators.joins import JOIN_TYPES, balanced_join, equi_join, fits_broadcast
+from evenkeel.operators.joins import JOIN_TYPES, balanced_join, equi_join, fits_broadcast, with_file_position
 from evenkeel.sources.scratch import materialize
 
 # A right or full lookup reads the rows before it twice. They are stored after this many, so the
@@ -143,7 +143,7 @@ def apply_lookups(
 
     # Outputs get their real names last, since one may be named like a key that is still needed.
     working_names = {name: f"_output_{position}" for position, name in enumerate(added)}
-    rows = base.select(*map(quote, needed))
+    rows = with_file_position(base, needed)
     outer_lookups = 0
     for lookup in lookups:
         if lookup.keeps_dimension:
@@ -190,7 +190,7 @@ def _join(
     candidates = dimension.where(lookup.passes()).select(*target_keys, *outputs)
     if only_base_keys and not fits_broadcast(candidates) and fits_broadcast(base_keys):
         # A small slice or batch picks its rows out of a large dimension, which is then not shuffled.
-        candidates = materialize(equi_join(candidates, base_keys, on, "left_semi"), "candidates")
+        candidates = materialize(equi_join(candidates, base_keys.distinct(), on, "left_semi"), "candidates")
 
     joined = balanced_join(rows.withColumns(source_keys), candidates, on, lookup.how, left_like=base_keys).drop(*on)
     if lookup.keeps_dimension and lookup.where:

@@ -79,7 +79,7 @@ def _integer_depths(paths: DataFrame, descriptions: DataFrame) -> DataFrame:
     lists = paths.select(*TABLE, "names").distinct()
     levels = lists.select("*", F.posexplode(path_levels("names")).alias("depth", "column_name"))
     return (
-        levels.join(integer_columns(descriptions), [*TABLE, "column_name"], "left_semi")
+        balanced_join(levels, measured(integer_columns(descriptions), "integer_columns"), [*TABLE, "column_name"])
         .groupBy(*TABLE, "names")
         .agg(F.collect_list("depth").alias("integer_depths"))
     )

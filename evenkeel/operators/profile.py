@@ -40,8 +40,8 @@ def as_profile(statistics: DataFrame, by: Sequence[str] = (), threshold: float =
 
 
 def skewed_columns(profile: DataFrame) -> list[str]:
-    """The names that a profile flags, sorted; at most one for each profiled column."""
-    return sorted(profile.where("is_skewed").agg(F.collect_set("column_name")).first()[0])
+    """The sorted names that are flagged in the profile of one slice, which has a row per column."""
+    return sorted(name for (name,) in profile.where("is_skewed").select("column_name").collect())
 
 
 def with_code_blocks(values: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _check_ratio(ratio: float) -> None:
         raise InputError(f"the sample ratio must be above 0 and at most 1, not {ratio}")
 
 
-def row_bytes(columns: Sequence[str]) -> Column:
+def row_bytes(columns: Sequence[str | Column]) -> Column:
     """The UTF-8 length of a row's non-null values, joined by one separator byte."""
     return F.octet_length(F.concat_ws("|", *(named(column).cast("string") for column in columns))).cast("long")
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,19 @@ class Slice(NamedTuple):
     rows: DataFrame
 
 
+class LoadedTables(Protocol):
+    """A named set of tables that are loaded in partitions, whether or not a catalog lists them."""
+
+    spark: SparkSession
+    name: str
+
+    def __getitem__(self, table: str) -> DataFrame: ...
+
+    def __contains__(self, table: str) -> bool: ...
+
+    def latest_slice(self, table: str) -> Slice: ...
+
+
 def in_partition(frame: DataFrame, partition: Partition) -> DataFrame:
     """The rows of one partition. Values are cast to the columns' types, so the scan is pruned."""
     for column, value in partition.items():
@@ -48,7 +61,7 @@ def _greatest(partitions: DataFrame) -> Partition | None:
 
 def latest_slice(frame: DataFrame, columns: Sequence[str]) -> Slice:
     """The latest slice of a frame whose partition columns are plain columns, found by scanning only those."""
-    partition = _greatest(frame.select(*map(quote, columns)).distinct())
+    partition = _greatest(frame.select(*map(quote, columns)).distinct()) if columns else {}
     return Slice(partition, frame.limit(0) if partition is None else in_partition(frame, partition))
 
 
@@ -66,6 +79,11 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION {location}")
         return cls(spark, name)
 
+    def register(self, table: str, path: str, columns: str) -> None:
+        """Make Parquet files with the declared columns a table, without moving or reading them."""
+        location = sql_string(files.absolute(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet LOCATION {location}")
+
     def qualified(self, table: str) -> str:
         """A table's full name, quoted for SQL."""
         return f"{quote(self.name)}.{quote(table)}"

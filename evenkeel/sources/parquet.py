@@ -43,8 +43,8 @@ def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str,
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows."""
-    return spark.range(0).select().to(schema.toNullable())
+    """A frame that Spark knows to have no rows, so that joins with it are planned away."""
+    return spark.range(1).select().to(schema.toNullable()).limit(0)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -42,7 +42,8 @@ def assert_profiles(row, rows):
     mean = sum(values) / len(values)
     stddev = math.sqrt(sum((value - mean) ** 2 for value in values) / (len(values) - 1)) if len(values) > 1 else None
     assert (row["min"], row["max"]) == (min(values), max(values))
-    assert (row.mean, row.stddev) == pytest.approx((mean, stddev), rel=1e-9)
+    assert row.mean == pytest.approx(mean, rel=1e-9)
+    assert row.stddev == (None if stddev is None else pytest.approx(stddev, rel=1e-9))
     assert_near_quartiles(row, values, len(values) / 1000 + 1)
 
 
@@ -138,7 +139,8 @@ def test_estimated_hot_keys_miss_none_and_add_no_light_one(spark, warehouse_dir,
 def test_dry_run_statements_build_the_wide_table(spark, warehouse_dir):
     steps = wide_tables.dry_run_stage_sql(spark, warehouse_dir).orderBy("step_no").collect()
     assert [step.stage for step in steps] in (["grouped", "keyed", "final"], ["final"])
-    database = Warehouse(spark, warehouse_dir).as_database([], DATABASE_SCHEMAS).database
+    database = Warehouse(spark, warehouse_dir).as_database(SHIPMENTS, DATABASE_SCHEMAS).database
     for step in steps:
         spark.sql(step.statement.replace("`freight`", database.name))
-    assert_matches_sql(database["final_opti_shipment"], connect(warehouse_dir), wide_tables.WIDE_SHIPMENTS_SQL)
+    in_sheet_order = f"SELECT * EXCLUDE account_segment, account_segment FROM ({wide_tables.WIDE_SHIPMENTS_SQL})"
+    assert_matches_sql(database["final_opti_shipment"], connect(warehouse_dir), in_sheet_order)

@@ -2,9 +2,10 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
-from evenkeel.errors import NoPartitionError
+from evenkeel.errors import InputError, NoPartitionError
 from evenkeel.freight import (
     catalog,
     keys,
@@ -106,6 +107,13 @@ def test_result_matches_sql(spark, given_dir, awkward_dir, empty_dir, job):
     side_by_side(spark, [partial(check, spark, job, folder) for folder in folders])
 
 
+def test_a_sheet_file_without_a_column_is_rejected(spark, given_dir, tmp_path):
+    rows = pq.read_table(f"{given_dir}/join_spec.parquet").drop_columns("filter_join")
+    pq.write_table(rows, tmp_path / "join_spec.parquet")
+    with pytest.raises(InputError, match="no column filter_join"):
+        wide_tables.build_wide_table(spark, str(tmp_path))
+
+
 def test_reading_the_latest_slice_of_no_claims_is_an_error(spark, empty_dir):
     with pytest.raises(NoPartitionError, match="fact_claim_daily"):
         catalog.read_latest_slice(spark, empty_dir)

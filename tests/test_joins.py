@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
 from evenkeel.operators import joins
+from evenkeel.operators.lookups import Lookup, apply_lookups
+from evenkeel.sources.parquet import replace_table
 from tests.support import bag, plan_of, settings, without_broadcast
 
 
@@ -52,6 +54,14 @@ def test_exact_copies_of_one_row_are_spread_too(spark, lopsided):
         assert largest_task_share(joins.balanced_join(copies, dimension, ["key"], "full")) < 1 / 4
 
 
+def test_copies_that_lie_in_one_file_are_spread_by_every_lookup_of_a_chain(spark, lopsided, output):
+    base, dimension = lopsided
+    copies = replace_table(base.select("key").coalesce(1), output)
+    lookups = [Lookup("labels", "key", "key", {name: "label"}) for name in ("first", "second")]
+    with without_broadcast(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(apply_lookups(copies, lookups, {"labels": dimension})) < 1 / 4
+
+
 def test_a_retried_task_sends_rows_where_it_did_before_whatever_their_order(spark, lopsided):
     base, dimension = lopsided
     heavy = joins.find_heavy_keys(base, dimension, ["key"])
