@@ -41,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"evenkeel {args.command}")
     spark = SparkSession.getActiveSession() or (builder.enableHiveSupport() if args.hive else builder).getOrCreate()
     try:
+        if args.tables:
+            Database.from_folder(spark, args.database, args.tables)
         with tidy_scratch():
             return args.run(spark, args) or 0
     except (InputError, AnalysisException) as error:
@@ -141,7 +143,7 @@ def _check_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build every sheet of a database; the exit status is 1 if a valid sheet failed."""
     database = Database(spark, args.database)
-    report = build_all_sheets(_sheets(spark, args), database, args.output, at_once=args.at_once, rebuild=args.rebuild)
+    report = build_all_sheets(_sheets(spark, args), database, args.output, night=args.night, at_once=args.at_once)
     _show(report.drop("build_id"))
     return 0 if report.where("outcome = 'failed'").isEmpty() else 1
 
@@ -186,9 +188,11 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, tables=None)
         for option in options:
             sub.add_argument(option, required=True, help=shared[option])
+        if "--database" in options:
+            sub.add_argument("--tables", help="a folder of Parquet tables to open as that database")
         if "--sheets" in options:
             sub.add_argument("--format", choices=SHEET_FORMATS, help="of the sheets; by default their suffix, or csv")
         return sub
@@ -216,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("nightly", _nightly, "--database", "--sheets", "--output")
     sub.add_argument("--at-once", type=int, default=SHEETS_AT_ONCE, help="how many sheets to build side by side")
-    sub.add_argument("--rebuild", action="store_true", help="build finished sheets again")
+    sub.add_argument("--night", help="the name of the run to start or resume; by default today's date")
 
     sub = command("backfill", _backfill, *one_sheet, "--output")
     sub.add_argument("--partition-column", required=True, help="the column that names a row's load")

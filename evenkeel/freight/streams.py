@@ -6,13 +6,14 @@ from evenkeel.freight import sql_parts as sql
 from evenkeel.freight.dimensions import active_product, current_account, depot, service
 from evenkeel.freight.warehouse import LOAD, SHIPMENT_KEYS, SHIPMENTS, Warehouse
 from evenkeel.operators.lookups import source_columns
-from evenkeel.sources.scratch import new_folder
+from evenkeel.sources.scratch import new_folder, tidy_scratch
 from evenkeel.streaming.enrich import CombinationStream, EnrichStream
 from evenkeel.streaming.monitors import HotKeyStream, ProfileStream
 
 WATCHED_KEYS = ("account_no", "product_code", "origin_depot")
 
 
+@tidy_scratch()
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving shipments of active products with segment, transit days and product group, stored by load."""
     warehouse = Warehouse(spark, data_dir)
@@ -37,6 +38,7 @@ JOIN dim_product p ON {sql.same_key("s.product_code", "p.product_code")} AND is_
 """
 
 
+@tidy_scratch()
 def stream_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's key profile and skew flags, published anew after every batch."""
     arriving = Warehouse(spark, data_dir).replay(SHIPMENTS, [LOAD, *SHIPMENT_KEYS])
@@ -45,6 +47,7 @@ def stream_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read()
 
 
+@tidy_scratch()
 def stream_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, products and origins with at least 2% of a day's bookings, late rows included."""
     arriving = Warehouse(spark, data_dir).replay(SHIPMENTS, ["booked_at", *WATCHED_KEYS])
@@ -62,6 +65,7 @@ QUALIFY 50 * row_count >= day_rows
 """
 
 
+@tidy_scratch()
 def stream_key_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouped table of origin, service and promotion, extended by each batch's new combinations."""
     warehouse = Warehouse(spark, data_dir)

@@ -12,7 +12,7 @@ from evenkeel.operators.columns import require_columns
 from evenkeel.operators.sheets import SHEET_COLUMNS, SHEET_SCHEMA
 from evenkeel.plans.sheet import Sheet, read_sheet
 from evenkeel.sources.catalog import Database, OutputPlace, Slice, latest_slice
-from evenkeel.sources.scratch import new_folder
+from evenkeel.sources.scratch import intermediate_folder, new_folder
 from evenkeel.streaming.runner import file_stream
 
 DB_NAME = "freight"
@@ -121,7 +121,7 @@ class Warehouse:
         folder = self._path(table)
         file_count = len(rows.inputFiles())
         if file_count < batches:
-            folder = new_folder(self.spark, "arrivals")
+            folder = intermediate_folder(self.spark, "arrivals")
             rows_per_file = math.ceil(rows.count() / (batches * self.spark.sparkContext.defaultParallelism))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
             file_count = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())

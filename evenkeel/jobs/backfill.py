@@ -34,7 +34,8 @@ def backfill(
 
     The table has all base columns and the sheet's outputs, and is partitioned like the base. Finished
     loads are recorded in ``output/progress``. Writing a load replaces its partition, so one that a stop
-    left half-written adds no extra rows, and other partitions are never touched.
+    left half-written adds no extra rows, and other partitions are never touched. After an edit to the
+    sheet, no load counts as finished.
 
     Args:
         rebuild: finished loads to build again, as text. They must still be in the base.
@@ -54,15 +55,19 @@ def backfill(
         raise InputError(f"{sheet.base_table} has no load {', '.join(unknown)}")
 
     journal, path = Journal(base.sparkSession, child(output, "progress")), child(output, "table")
-    finished = set((journal.latest() or {}).get("finished", ()))
-    if finished & rebuild:
+    progress = journal.latest() or {"sheet": sheet.fingerprint, "finished": []}
+    finished = set(progress["finished"]) - rebuild if progress["sheet"] == sheet.fingerprint else set()
+
+    def record() -> None:
+        journal.append({"sheet": sheet.fingerprint, "finished": sorted(finished)})
+
+    if finished != set(progress["finished"]):
         # Recorded first, so that a stopped rebuild is taken up by the next run.
-        finished -= rebuild
-        journal.append({"finished": sorted(finished)})
+        record()
     for step in batched(sorted(loads - finished), loads_per_step):
         _write_loads(base, layout, tables, partition_column, step, path)
         finished.update(step)
-        journal.append({"finished": sorted(finished)})
+        record()
         log.info("sheet %s: finished loads %s to %s", sheet.name, step[0], step[-1])
 
     wide = read_table(base.sparkSession, path, result_schema(base, layout.lookups, tables))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import key_text, quote
+from evenkeel.operators.columns import require_free_name
 from evenkeel.operators.frequency import keys_above_share
 from evenkeel.operators.grouping import require_groupable
-from evenkeel.operators.joins import fits_broadcast
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups
 from evenkeel.sources.files import child
 from evenkeel.sources.parquet import replace_table
@@ -35,10 +35,11 @@ def split_lookup_by_key(
     to broadcast, and then the hot rows are never shuffled, however large the dimension is.
     """
     require_groupable([lookup])
+    require_free_name(base, "route")
     if len(lookup.sources) > 1 or hot_percent < SMALLEST_HOT_PERCENT:
         raise InputError(f"a split needs a single key column and a share of {SMALLEST_HOT_PERCENT}% or more")
     counts = replace_table(keys_above_share(base, *lookup.sources, hot_percent), child(output, "hot_keys"))
-    hot_keys = counts.agg(F.collect_list("key_value")).first()[0]
+    hot_keys = [row.key_value for row in counts.collect()]
 
     keep = list(base.columns if keep is None else keep)
     is_hot = key_text(*lookup.sources).isin(hot_keys)
@@ -48,7 +49,7 @@ def split_lookup_by_key(
     def look_up(rows: DataFrame, candidates: DataFrame) -> DataFrame:
         return apply_lookups(rows, [replace(lookup, where=None)], {lookup.table: candidates}, [*keep, "route"])
 
-    if not hot_keys or fits_broadcast(dimension):
+    if not hot_keys or lookup.is_small(tables):
         joined = look_up(routed, dimension)
     else:
         has_hot_key = key_text(*lookup.targets).isin(hot_keys)

@@ -1,11 +1,11 @@
 """The nightly run: the wide table of every sheet of a database."""
 
-import hashlib
 import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -26,7 +26,7 @@ from evenkeel.operators.profile import profile_keys, skewed_columns
 from evenkeel.plans.sheet import Sheet, iterate_sheets
 from evenkeel.plans.stages import groupable, split_lookups
 from evenkeel.sources.catalog import LoadedTables
-from evenkeel.sources.files import Journal, child
+from evenkeel.sources.files import Journal, child, exists
 from evenkeel.sources.parquet import replace_table
 from evenkeel.sources.scratch import tidy_scratch
 
@@ -53,7 +53,7 @@ _OUTCOME_COLUMNS = "spec_name string, outcome string, row_count long, location s
 
 @tidy_scratch()
 def build_all_sheets(
-    sheets: DataFrame, database: LoadedTables, output: str, *, at_once: int = SHEETS_AT_ONCE, rebuild: bool = False
+    sheets: DataFrame, database: LoadedTables, output: str, *, night: str | None = None, at_once: int = SHEETS_AT_ONCE
 ) -> DataFrame:
     """Build every sheet of a database, and return one ``Outcome`` row for each.
 
@@ -61,14 +61,15 @@ def build_all_sheets(
     their table names. A sheet that looks up another's final table is built after it. Sheets that cannot
     be built go to ``output/quarantine`` with the reason, and don't stop the others.
 
-    A sheet that was finished from the same cells, latest partition and final tables is not built
-    again, so a stopped run resumes and the next night's run starts afresh.
+    A sheet that was finished in the same night, from the same cells, latest partition and final tables,
+    is not built again. A stopped run therefore resumes, and the next night's run starts afresh.
 
     Args:
+        night: a name for this run, by default today's date. Repeat it to resume after midnight, or
+            choose a new one to build everything again, for instance after a dimension was corrected.
         at_once: how many sheets are built side by side.
-        rebuild: build finished sheets too, for instance after a dimension was corrected.
     """
-    run = _Run(database, child(output, "sheets"), at_once, rebuild)
+    run = _Run(database, child(output, "sheets"), night or date.today().isoformat(), at_once)
     waiting: dict[str, Sheet] = {}
 
     def independent_sheets() -> Iterator[Sheet]:
@@ -94,8 +95,8 @@ class _Run:
 
     database: LoadedTables
     folder: str
+    night: str
     at_once: int
-    rebuild: bool
     outcomes: dict[str, Outcome] = field(default_factory=dict)
     writers: dict[str, set[str]] = field(default_factory=dict)
 
@@ -147,19 +148,23 @@ class _Run:
     def _build(self, sheet: Sheet, tables: dict[str, DataFrame]) -> Outcome:
         partition, base = self.database.latest_slice(sheet.base_table)
         needed = {writer for table in tables for writer in self.writers.get(table, ())} & self.outcomes.keys()
-        inputs = [row[1:] for row in sheet.rows], partition, [self.outcomes[name].build_id for name in sorted(needed)]
-        digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
+        inputs = {
+            "night": self.night,
+            "sheet": sheet.fingerprint,
+            "partition": partition,
+            "builds": {name: self.outcomes[name].build_id for name in needed},
+        }
 
         folder = child(self.folder, sheet.name)
         location = child(folder, stage_names(sheet.base_table).final_table)
         journal = Journal(self.database.spark, child(folder, "progress"))
         state = journal.latest() or {}
-        if self.rebuild or state.get("finished") != digest:
+        if state.get("inputs") != inputs or not exists(self.database.spark, location):
             if state:
                 # The old table is about to be replaced, so it must not count as finished after a stop.
                 journal.append({})
             row_count = _save_tables(sheet, base, tables, folder).count()
-            state = {"finished": digest, "row_count": row_count, "build_id": uuid.uuid4().hex}
+            state = {"inputs": inputs, "row_count": row_count, "build_id": uuid.uuid4().hex}
             journal.append(state)
         return Outcome(sheet.name, "built", state["row_count"], location, state["build_id"])
 

@@ -24,6 +24,12 @@ def require_columns(frame: DataFrame, columns: Sequence[str], what: str = "the i
         raise InputError(f"{what} has no column {', '.join(lacking)}")
 
 
+def require_free_name(frame: DataFrame, name: str) -> None:
+    """Reject a frame that has a column of its own under a name which is about to be added."""
+    if name.lower() in map(str.lower, frame.columns):
+        raise InputError(f"the column name {name} is needed for the result; rename the input's column")
+
+
 def with_group_columns(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
     """Copy the ``by`` columns under names that no working column has; also return the renaming back."""
     groups = {f"_group_{number}": column for number, column in enumerate(by)}

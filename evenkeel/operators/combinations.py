@@ -1,6 +1,6 @@
 """Which key columns are worth grouping together, and where their composite key is ambiguous."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from evenkeel.sources.scratch import materialize
 # Each further column doubles the number of sets; ``choose_grouping`` handles longer lists.
 MOST_COMPARED_COLUMNS = 10
 
+# Candidates with up to this many times the values of the smallest are counted in the same pass.
+CHEAP_CANDIDATE_FACTOR = 10
+
 
 def composite_collisions(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The composite keys that several value combinations share, with the ``cause``.
@@ -47,7 +50,7 @@ def compare_groupings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     require_columns(frame, columns)
     if len(columns) > MOST_COMPARED_COLUMNS:
         raise InputError(f"{len(columns)} columns have too many sets; at most {MOST_COMPARED_COLUMNS} are compared")
-    first, *others = keys = [f"key_{number}" for number in range(len(columns))]
+    first, *others = keys = _key_names(columns)
     finest = frame.groupBy(*(key_text(column).alias(key) for column, key in zip(columns, keys))).count()
     finest = materialize(finest, "combinations")
 
@@ -57,23 +60,9 @@ def compare_groupings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     local = finest.join(crowded, first, "left_anti").repartition(width, first)
     without_first = finest.groupBy(*others).agg(F.sum("count").alias("count"))
     spread = finest.join(crowded, first, "left_semi").unionByName(without_first, allowMissingColumns=True)
-
-    def sizes(combinations: DataFrame) -> DataFrame:
-        # Keys are never null, so null marks a column that is not in the set.
-        subsets = combinations.withColumn("subset", F.explode(F.lit(list(range(2 ** len(others))))))
-        kept = [F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(key)).alias(key) for bit, key in enumerate(others)]
-        names = [F.when(F.isnotnull(key), column) for column, key in zip(columns, keys)]
-        return (
-            subsets.where(F.isnotnull(first) | (F.col("subset") > 0))
-            .groupBy(first, *kept)
-            .agg(F.sum("count").alias("size"))
-            .groupBy(F.concat_ws(",", *names).alias("column_set"))
-            .agg(F.count("*").alias("combinations"), F.max("size").alias("max_rows"), F.sum("size").alias("n"))
-        )
-
     return (
-        sizes(local)
-        .union(sizes(spread))
+        _set_sizes(local, columns)
+        .union(_set_sizes(spread, columns))
         .groupBy("column_set")
         .agg(
             F.sum("combinations").alias("combinations"),
@@ -83,6 +72,29 @@ def compare_groupings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _key_names(columns: Sequence[str]) -> list[str]:
+    return [f"key_{number}" for number in range(len(columns))]
+
+
+def _set_sizes(combinations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count combinations under every subset of the later columns, together with the first where they have it.
+
+    This is a cube that leaves the first column alone, so that Spark still knows the rows to be
+    partitioned by it. Keys are never null, so null marks a column that is not in the set.
+    """
+    first, *others = keys = _key_names(columns)
+    subsets = combinations.withColumn("subset", F.explode(F.lit(list(range(2 ** len(others))))))
+    kept = [F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(key)).alias(key) for bit, key in enumerate(others)]
+    names = [F.when(F.isnotnull(key), column) for column, key in zip(columns, keys)]
+    return (
+        subsets.where(F.isnotnull(first) | (F.col("subset") > 0))
+        .groupBy(first, *kept)
+        .agg(F.sum("count").alias("size"))
+        .groupBy(F.concat_ws(",", *names).alias("column_set"))
+        .agg(F.count("*").alias("combinations"), F.max("size").alias("max_rows"), F.sum("size").alias("n"))
+    )
+
+
 def choose_grouping(frame: DataFrame, candidates: Sequence[str], min_rows_per_combination: int = 10) -> DataFrame:
     """Add, step by step, the candidate that keeps the number of key combinations smallest.
 
@@ -91,28 +103,36 @@ def choose_grouping(frame: DataFrame, candidates: Sequence[str], min_rows_per_co
     Spark, which returns one number per candidate.
     """
     require_columns(frame, candidates)
-    row_count = frame.count()
-    alone = _count_combinations(frame, [], candidates) if row_count else {}
-    chosen, steps, at_least = [], [], dict(alone)
-    while at_least:
-        if chosen:
-            # Candidates with few values are counted first. Adding a column never lowers a count, so
-            # any other that was already beyond the best of them has lost without a large shuffle.
-            fewest = min(alone[column] for column in at_least)
-            counts = _count_combinations(frame, chosen, [c for c in at_least if alone[c] <= 10 * fewest])
-            rivals = [c for c in at_least if c not in counts and at_least[c] <= min(counts.values())]
-            at_least |= counts | _count_combinations(frame, chosen, rivals)
-        best = min(at_least, key=lambda column: (at_least[column], column))
-        combinations = at_least.pop(best)
+    row_count, steps = frame.count(), []
+    for column, combinations in _greedy_order(frame, candidates) if row_count else ():
         accepted = combinations * min_rows_per_combination <= row_count
-        chosen.append(best)
-        steps.append((len(chosen), best, combinations, accepted))
+        steps.append((len(steps) + 1, column, combinations, accepted))
         if not accepted:
             break
     columns = "step_no int, column_name string, combinations long, accepted boolean"
     return small_frame(frame.sparkSession, steps, columns)
 
 
+def _greedy_order(frame: DataFrame, candidates: Sequence[str]) -> Iterator[tuple[str, int]]:
+    """Each next best candidate, with the number of combinations that it and the earlier ones have.
+
+    Adding a column never lowers a count, so a candidate's last count is a lower bound for its next.
+    Candidates with few values are cheap to count and usually win. The others are only counted again
+    if their bound doesn't rule them out, which spares most of the large shuffles.
+    """
+    alone = _count_combinations(frame, [], candidates)
+    bounds, chosen = dict(alone), []
+    while bounds:
+        if chosen:
+            cheap_up_to = CHEAP_CANDIDATE_FACTOR * min(alone[column] for column in bounds)
+            counts = _count_combinations(frame, chosen, [column for column in bounds if alone[column] <= cheap_up_to])
+            rivals = [column for column in bounds if column not in counts and bounds[column] <= min(counts.values())]
+            bounds |= counts | _count_combinations(frame, chosen, rivals)
+        best = min(bounds, key=lambda column: (bounds[column], column))
+        chosen.append(best)
+        yield best, bounds.pop(best)
+
+
 def _count_combinations(frame: DataFrame, chosen: Sequence[str], candidates: Sequence[str]) -> dict[str, int]:
     if not candidates:
         return {}

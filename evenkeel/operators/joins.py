@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -98,9 +98,7 @@ def balanced_join(
 
     # Spark cannot broadcast the side that a join preserves, so its unmatched rows are added apart.
     matched = equi_join(left, right, on, "inner" if how == "right" else "left")
-    # A semi join would be pushed into the branches of an earlier outer join, and there become a nested loop.
-    left_keys, right_keys = (side.select(*map(quote, on)) for side in (left, right))
-    used_keys = equi_join(left_keys, right_keys.distinct(), on).distinct()
+    used_keys = left.select(*map(quote, on)).distinct()
     return matched.unionByName(equi_join(right, used_keys, on, "left_anti"), allowMissingColumns=True)
 
 
@@ -115,31 +113,46 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that would overfill a task, with their ``left_pieces`` and ``right_pieces``.
 
-    Every such key holds more than one piece's share of all rows, so there are fewer than
-    ``PIECES_PER_PARTITION`` of them per shuffle partition, whatever the size of the data.
-    The list is fetched once, so that both sides of a join and every retried task see the same one.
+    Such a key holds more than one piece's share of the input rows or of the joined rows. There are
+    thus fewer than twice ``PIECES_PER_PARTITION`` of them per shuffle partition, whatever the size of
+    the data. The list is fetched once, so that both sides and every retried task see the same one.
     """
+    counts = _sampled_counts(left, right, on)
+    piece_count = PIECES_PER_PARTITION * shuffle_width(left.sparkSession)
+
+    def piece_of(rows: str) -> Column:
+        return F.greatest(counts.select(F.expr(f"sum({rows})")).scalar() / piece_count, F.lit(MIN_SAMPLED_PIECE))
+
+    def pieces(side: str, is_larger: str) -> Column:
+        # Too many pairs are spread by cutting the larger side, since the other one is copied.
+        needed = f"greatest(1, _{side} / _input_piece, if({is_larger}, _pairs / _joined_piece, 0))"
+        return F.expr(f"int(ceil({needed}))").alias(f"{side}_pieces")
+
+    heavy = (
+        counts.withColumn("_input_piece", piece_of("_left + _right"))
+        .withColumn("_joined_piece", piece_of("_left + _right + _pairs"))
+        .select(*map(quote, on), pieces("left", "_left >= _right"), pieces("right", "_right > _left"))
+        .where("left_pieces > 1 OR right_pieces > 1")
+    )
+    return left.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
+
+
+def _sampled_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per key, the sampled rows on the ``_left`` and ``_right``, and its ``_pairs`` on the same scale."""
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:
         keys = side.select(*map(quote, on), F.lit(is_left).alias("_is_left"))
         return keys.sample(SAMPLE_FRACTION, SAMPLE_SEED)
 
-    counts = (
+    # A key that was drawn only once on a side may well be unique there, and then multiplies nothing.
+    pairs = F.expr(f"if(least(_left, _right) > 1, double(_left) * _right / {SAMPLE_FRACTION}, 0)")
+    return (
         sample(left, True)
         .unionByName(sample(right, False))
         .groupBy(*map(quote, on))
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
+        .withColumn("_pairs", pairs)
     )
-    sampled_rows = counts.select(F.sum(F.col("_left") + F.col("_right"))).scalar()
-    piece_count = PIECES_PER_PARTITION * shuffle_width(left.sparkSession)
-    piece = F.greatest(sampled_rows / piece_count, F.lit(MIN_SAMPLED_PIECE))
-    heavy = counts.withColumn("_piece", piece).where(F.greatest("_left", "_right") > F.col("_piece"))
-    pieces = [
-        F.greatest(F.ceil(F.col(f"_{side}") / F.col("_piece")), F.lit(1)).cast("int").alias(f"{side}_pieces")
-        for side in ("left", "right")
-    ]
-    heavy = heavy.select(*map(quote, on), *pieces)
-    return left.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, heavy_keys: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def composite_join_errors(
     combinations = materialize(with_composite_key(distinct_keys(base, keys), keys), "combinations")
     shared = combinations.groupBy(COMPOSITE_KEY).count().where("count > 1").drop("count")
     suspects = balanced_join(rows, shared, [COMPOSITE_KEY]).select(*map(quote, keep)).distinct()
-    rows = balanced_join(rows, materialize(suspects, "suspects"), keep)
+    rows = materialize(balanced_join(rows, materialize(suspects, "suspects"), keep), "suspect_rows")
 
     outputs = [name for lookup in lookups for name in lookup.added_columns]
     by_composite = Lookup("keyed", COMPOSITE_KEY, COMPOSITE_KEY, outputs)

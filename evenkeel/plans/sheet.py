@@ -1,5 +1,6 @@
 """One join sheet, read into the lookups that it describes."""
 
+import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, count, groupby, islice
@@ -80,6 +81,11 @@ class Sheet:
         """Every table that a row names, as its base or to look up."""
         return unique_names([table for row in self.rows for table in (row.base_table, row.table) if table])
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest of the cleaned cells, which renumbering or re-padding the rows doesn't change."""
+        return hashlib.sha256(repr([row[1:] for row in self.rows]).encode()).hexdigest()
+
     def layout(self, keep: Sequence[str] = ()) -> Layout:
         """Group the rows into lookups, after the base columns ``keep``.
 

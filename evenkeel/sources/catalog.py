@@ -1,6 +1,7 @@
 """Catalog tables: finding a table's latest partition, reading it, and saving results."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile
@@ -18,6 +19,8 @@ from evenkeel.sources import files
 
 log = logging.getLogger(__name__)
 
+_TABLE_ENTRY = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*(\.parquet)?")
+
 # A partition: each partition column with its value as text, outermost first.
 Partition = Mapping[str, str]
 
@@ -79,10 +82,30 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION {location}")
         return cls(spark, name)
 
-    def register(self, table: str, path: str, columns: str) -> None:
-        """Make Parquet files with the declared columns a table, without moving or reading them."""
+    @classmethod
+    def from_folder(cls, spark: SparkSession, name: str, folder: str) -> "Database":
+        """A database with a table for each ``<table>`` folder or ``<table>.parquet`` in ``folder``.
+
+        This opens a folder of Parquet tables where there is no metastore. Tables that the database
+        already has are left as they are.
+        """
+        entries = [entry for entry in files.list_names(spark, folder) if _TABLE_ENTRY.fullmatch(entry)]
+        if not entries:
+            raise InputError(f"there is no table in {folder}")
+        database = cls.create(spark, name, folder)
+        for entry in entries:
+            table = entry.removesuffix(".parquet")
+            if table not in database:
+                database.register(table, f"{folder}/{entry}")
+                if database.partition_columns(table):
+                    spark.catalog.recoverPartitions(database.qualified(table))
+        return database
+
+    def register(self, table: str, path: str, columns: str | None = None) -> None:
+        """Make Parquet files a table where they lie. Declaring the ``columns`` spares opening one of them."""
         location = sql_string(files.absolute(self.spark, path))
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet LOCATION {location}")
+        declared = f"({columns})" if columns else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {declared} USING parquet LOCATION {location}")
 
     def qualified(self, table: str) -> str:
         """A table's full name, quoted for SQL."""

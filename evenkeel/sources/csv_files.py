@@ -13,6 +13,7 @@ from evenkeel.operators.sheets import CELLS, SHEET, SHEET_COLUMNS
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

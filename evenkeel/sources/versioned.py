@@ -10,9 +10,13 @@ from pyspark.sql.types import StructType
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import named, quote
 from evenkeel.functions.paths import NULL_PARTITION
+from evenkeel.operators.columns import require_free_name
 from evenkeel.sources.files import Journal, child, list_names
 from evenkeel.sources.parquet import empty_frame, partition_folders
 
+# A write's folder is named like a partition level, so that one scan can span the folders of many writes.
+_WRITE_LEVEL = "write_id"
+
 
 def partition_labels(rows: DataFrame, column: str) -> list[str]:
     """The partitions that rows fall into, as the texts under which they are stored."""
@@ -62,8 +66,8 @@ class VersionedTable:
         version = self._journal.latest()
         if version and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
             raise InputError(f"the columns {rows.schema.simpleString()} are not those of the table in {self._data}")
-        # Named like a partition level, so that one scan can span the folders of many writes.
-        write = f"write_id=w{uuid.uuid4().hex}"
+        require_free_name(rows, _WRITE_LEVEL)
+        write = f"{_WRITE_LEVEL}=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._data}/{write}", partitionBy=self.partition_column)
         dropped = set(partitions)
         folders = {label: folder for label, folder in self._current_folders().items() if label not in dropped}

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import quote
+from evenkeel.operators.columns import require_free_name
 from evenkeel.operators.grouping import distinct_keys, require_groupable
 from evenkeel.operators.joins import without_keys
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, result_schema, source_columns, unique_names
@@ -34,8 +35,12 @@ class EnrichStream:
         """Start or resume the stream."""
         if any(lookup.keeps_dimension for lookup in self.lookups):
             raise InputError("a stream never knows that a dimension row stays unmatched; use left or inner lookups")
-        needed = unique_names([*(self.keep or self.rows.columns), *source_columns(self.lookups)])
-        return start(self.rows.select(*map(quote, needed)), self.output, self.write_batch, interval=interval)
+        kept = self.rows.columns if self.keep is None else self.keep
+        if self.partition_column not in kept:
+            raise InputError(f"the partition column {self.partition_column} must be among the kept columns")
+        needed = self.rows.select(*map(quote, unique_names([*kept, *source_columns(self.lookups)])))
+        require_free_name(needed, BATCH_COLUMN)
+        return start(needed, self.output, self.write_batch, interval=interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch, replacing what an earlier attempt at it wrote."""
@@ -66,6 +71,7 @@ class CombinationStream:
         """Start or resume the stream."""
         require_groupable(self.lookups)
         keys = self.rows.select(*map(quote, self.columns))
+        require_free_name(keys, BATCH_COLUMN)
         return start(keys, self.output, self.write_batch, interval=interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -44,6 +44,11 @@ def test_rebuilding_one_load_leaves_the_others_untouched(tables, output):
     assert widened(dearer, output, rebuild=["9"]) == Counter([(1, "Oslo", 20)]) + WIDE_SALES
 
 
+def test_an_edited_sheet_is_built_for_all_loads_again(tables, output):
+    backfill(sheet(OPEN_CITY), tables, "day", output)
+    assert widened(tables, output) == DAY_9 + WIDE_SALES
+
+
 def test_a_rebuilt_load_can_end_up_without_rows(tables, output):
     backfill(SHEET, tables, "day", output)
     closed = tables | {"dim_store": tables["dim_store"].where("store = 'west'")}

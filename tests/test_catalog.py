@@ -3,7 +3,7 @@
 import pytest
 
 from evenkeel.errors import InputError, NoPartitionError
-from evenkeel.sources.catalog import latest_slice
+from evenkeel.sources.catalog import Database, latest_slice
 from tests import shops
 from tests.support import bag, plan_of
 
@@ -50,6 +50,17 @@ def test_unknown_tables_and_columns_are_named(shop):
         shop.read_latest("dim_item", ["item", "colour"])
 
 
+def test_a_folder_of_parquet_tables_opens_as_a_database(spark, frame, tmp_path):
+    rows = frame([(1, 9), (2, 10)], "id int, day int")
+    rows.write.parquet(str(tmp_path / "events"), partitionBy="day")
+    rows.write.parquet(str(tmp_path / "days.parquet"))
+    (tmp_path / "notes.txt").write_text("not a table")
+    database = Database.from_folder(spark, "lake", str(tmp_path))
+    assert bag(database.read_latest("events")) == {(2, 10): 1} and bag(database.read_latest("days")) == bag(rows)
+    with pytest.raises(InputError, match="no table in"):
+        Database.from_folder(spark, "pond", str(tmp_path / "nowhere"))
+
+
 def test_saving_again_replaces_rows_and_columns(frame, place):
     place.save(frame([(1, 1), (2, 2)], "id int, day int"), "events", ["day"])
     assert bag(place.save(frame([("a", 1)], "name string, day int"), "events", ["day"])) == {("a", 1): 1}

@@ -81,6 +81,13 @@ def test_only_keys_that_would_overfill_a_task_are_heavy(lopsided):
     assert heavy.key is None and heavy.left_pieces >= 8 and heavy.right_pieces == 1
 
 
+def test_a_key_that_is_light_on_both_sides_is_cut_if_it_yields_many_pairs(spark):
+    left = spark.range(200_000).selectExpr("if(id % 100 = 0, -1, id) AS key")
+    right = spark.range(200_000).selectExpr("if(id % 400 = 0, -1, id) AS key")
+    (heavy,) = joins.find_heavy_keys(left, right, ["key"]).collect()
+    assert heavy.key == -1 and heavy.left_pieces >= 8 and heavy.right_pieces == 1
+
+
 @pytest.mark.parametrize("how", joins.JOIN_TYPES)
 def test_a_small_side_is_broadcast_even_if_the_join_preserves_it(lopsided, how):
     base, dimension = lopsided

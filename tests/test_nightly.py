@@ -11,9 +11,9 @@ ITEMS = [("dim_item", None, "dim_item", None, None, "price", None)]
 SALES_BY_CITY = [("dim_store", "INNER", "final_opti_sales", "city", "city", "sale_id", None)]
 
 
-def run(database, output, rebuild=False, **sheets):
+def run(database, output, night="monday", **sheets):
     rows = sheet_rows(database.spark, database.name, **sheets)
-    return {row.spec_name: row for row in build_all_sheets(rows, database, output, rebuild=rebuild).collect()}
+    return {row.spec_name: row for row in build_all_sheets(rows, database, output, night=night).collect()}
 
 
 def test_broken_sheets_are_set_aside_and_the_others_built(spark, shop, output):
@@ -51,11 +51,11 @@ def test_after_a_stop_only_the_unfinished_sheet_is_built(spark, shop, output):
     assert finished < data_files(output) and half_written and half_written.isdisjoint(data_files(output))
 
 
-def test_a_sheet_is_built_again_for_a_new_load_for_new_cells_or_on_demand(spark, place, output):
+def test_a_sheet_is_built_again_for_a_new_night_a_new_load_or_new_cells(spark, place, output):
     database = shops.create(place)
     first = run(database, output, sales=[SALE_ID])["sales"]
     assert run(database, output, sales=[SALE_ID])["sales"] == first
-    assert run(database, output, sales=[SALE_ID], rebuild=True)["sales"].build_id != first.build_id
+    assert run(database, output, sales=[SALE_ID], night="tuesday")["sales"].build_id != first.build_id
     spark.sql(f"INSERT INTO {database.qualified(SALES)} VALUES (10, 'west', 'ink', 11)")
     assert run(database, output, sales=[SALE_ID])["sales"].row_count == 1
     assert run(database, output, sales=[SALE_ID, PRICE])["sales"].row_count == 2

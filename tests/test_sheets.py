@@ -1,5 +1,6 @@
 """Reading sheets from files, and turning them into lookups and build waves."""
 
+import random
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -61,7 +62,10 @@ def test_nothing_is_grouped_from_the_first_outer_lookup_on():
 
 
 def test_cells_survive_a_csv_file(spark, output):
-    rows = sheet_rows(spark, "shop", sales=[(*UNTIDY_PRICE[:6], "name IN ('a,b', \"c\\\")\r\nOR price > 1 "), SALE_ID])
+    # Junk cells, made up from the characters that CSV treats specially.
+    rng, characters = random.Random(1), ['"', ",", "\n", "\r", "\r\n", "\\", "#", " ", "\0", "'", "\xe9"]
+    junk = [["".join(rng.choices(characters, k=rng.randint(1, 4))) for _ in CELLS] for _ in range(2000)]
+    rows = sheet_rows(spark, "shop", sales=[SALE_ID, *junk])
     write_csv(rows.select(*reversed(rows.columns)), output)
     assert bag(read_sheets_csv(spark, output)) == bag(rows)
 

@@ -122,6 +122,10 @@ def test_a_stream_with_an_interval_keeps_running(shop, sales, arrive, output):
         query.stop()
 
 
-def test_a_stream_cannot_keep_unmatched_dimension_rows(shop, sales, output):
+def test_a_stream_that_could_not_be_stored_is_refused_at_its_start(shop, sales, output):
     with pytest.raises(InputError, match="left or inner"):
         EnrichStream(sales, [Lookup("dim_item", "item", "item", how="full")], shop, "load", output).start()
+    with pytest.raises(InputError, match="among the kept columns"):
+        EnrichStream(sales, [PRICE], shop, "load", output, keep=["item"]).start()
+    with pytest.raises(InputError, match="batch_id"):
+        EnrichStream(sales.withColumnRenamed("sold_at", "batch_id"), [PRICE], shop, "load", output).start()
