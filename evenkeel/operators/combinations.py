@@ -9,8 +9,7 @@ from evenkeel.errors import InputError
 from evenkeel.functions.keys import COMPOSITE_KEY, composite_key, key_text, named, quote
 from evenkeel.operators.columns import require_columns, small_frame, stack
 from evenkeel.operators.frequency import keys_above_share
-from evenkeel.operators.joins import shuffle_width
-from evenkeel.sources.scratch import materialize
+from evenkeel.operators.joins import PIECES_PER_PARTITION, shuffle_width
 
 # Each further column doubles the number of sets; ``choose_grouping`` handles longer lists.
 MOST_COMPARED_COLUMNS = 10
@@ -42,28 +41,33 @@ def composite_collisions(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def compare_groupings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every non-empty set of the columns, how many key combinations it has and how full they are.
 
-    The table is read once and reduced to its finest combinations. These are partitioned by the first
-    column, so that all sets with that column are counted without a further shuffle; list the column
-    with the most values first. Values of it that would overfill a task take the ordinary route of a
-    shuffle by all keys, as do the sets without it.
+    A plain cube would shuffle each row once per set. Here rows are shuffled once, by the first column,
+    and all sets with that column are counted in place; list the column with the most values first.
+    Values of it that would overfill a task take the route of a plain cube, as do the sets without it.
     """
     require_columns(frame, columns)
     if len(columns) > MOST_COMPARED_COLUMNS:
         raise InputError(f"{len(columns)} columns have too many sets; at most {MOST_COMPARED_COLUMNS} are compared")
-    first, *others = keys = _key_names(columns)
-    finest = frame.groupBy(*(key_text(column).alias(key) for column, key in zip(columns, keys))).count()
-    finest = materialize(finest, "combinations")
+    first, *others = keys = [f"key_{number}" for number in range(len(columns))]
+    rows = frame.select(*(key_text(column).alias(key) for column, key in zip(columns, keys)))
 
-    # There are at most as many crowded values as shuffle partitions.
+    # There are only a few crowded values per shuffle partition, whatever the size of the data.
     width = shuffle_width(frame.sparkSession)
-    crowded = F.broadcast(keys_above_share(finest, first, 100 / width).select(F.col("key_value").alias(first)))
-    local = finest.join(crowded, first, "left_anti").repartition(width, first)
-    without_first = finest.groupBy(*others).agg(F.sum("count").alias("count"))
-    spread = finest.join(crowded, first, "left_semi").unionByName(without_first, allowMissingColumns=True)
+    crowded = keys_above_share(rows, first, 100 / (PIECES_PER_PARTITION * width))
+    crowded, is_crowded = F.broadcast(crowded.select("key_value")), F.col(first) == F.col("key_value")
+    in_place = rows.join(crowded, is_crowded, "left_anti").repartition(width, first).withColumn("count", F.lit(1))
+    # Every combination counts without its first key, and a crowded one also with it.
+    spread = (
+        rows.join(crowded, is_crowded, "left")
+        .groupBy("key_value", *others)
+        .count()
+        .withColumn(first, F.explode(F.array_distinct(F.array("key_value", F.lit(None)))))
+    )
+    names = [F.when(F.col(key), column) for column, key in zip(columns, keys)]
     return (
-        _set_sizes(local, columns)
-        .union(_set_sizes(spread, columns))
-        .groupBy("column_set")
+        _set_sizes(in_place, keys)
+        .union(_set_sizes(spread, keys))
+        .groupBy(F.concat_ws(",", *names).alias("column_set"))
         .agg(
             F.sum("combinations").alias("combinations"),
             F.max("max_rows").alias("max_rows"),
@@ -72,25 +76,20 @@ def compare_groupings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _key_names(columns: Sequence[str]) -> list[str]:
-    return [f"key_{number}" for number in range(len(columns))]
-
-
-def _set_sizes(combinations: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count combinations under every subset of the later columns, together with the first where they have it.
+def _set_sizes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count combinations under every subset of the later keys; in the result, each key says if it is in the set.
 
-    This is a cube that leaves the first column alone, so that Spark still knows the rows to be
-    partitioned by it. Keys are never null, so null marks a column that is not in the set.
+    This is a cube that leaves the first key alone, so that Spark still knows the rows to be
+    partitioned by it. Keys are never null, so null marks one that is left out.
     """
-    first, *others = keys = _key_names(columns)
-    subsets = combinations.withColumn("subset", F.explode(F.lit(list(range(2 ** len(others))))))
+    first, *others = keys
     kept = [F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(key)).alias(key) for bit, key in enumerate(others)]
-    names = [F.when(F.isnotnull(key), column) for column, key in zip(columns, keys)]
     return (
-        subsets.where(F.isnotnull(first) | (F.col("subset") > 0))
+        counts.withColumn("subset", F.explode(F.lit(list(range(2 ** len(others))))))
+        .where(F.isnotnull(first) | (F.col("subset") > 0))
         .groupBy(first, *kept)
         .agg(F.sum("count").alias("size"))
-        .groupBy(F.concat_ws(",", *names).alias("column_set"))
+        .groupBy(*(F.isnotnull(key).alias(key) for key in keys))
         .agg(F.count("*").alias("combinations"), F.max("size").alias("max_rows"), F.sum("size").alias("n"))
     )
 
@@ -116,26 +115,32 @@ def choose_grouping(frame: DataFrame, candidates: Sequence[str], min_rows_per_co
 def _greedy_order(frame: DataFrame, candidates: Sequence[str]) -> Iterator[tuple[str, int]]:
     """Each next best candidate, with the number of combinations that it and the earlier ones have.
 
-    Adding a column never lowers a count, so a candidate's last count is a lower bound for its next.
-    Candidates with few values are cheap to count and usually win. The others are only counted again
-    if their bound doesn't rule them out, which spares most of the large shuffles.
+    Candidates with few values are cheap to count and usually win. Any other is only counted if no lower
+    bound rules it out, which spares most large shuffles. Its count at an earlier step is such a bound,
+    since adding a column never lowers a count, and the number of its distinct hashes is a closer one.
     """
-    alone = _count_combinations(frame, [], candidates)
+    keys = frame.select(*(key_text(column).alias(column) for column in candidates))
+    alone = _count_combinations(keys, [], candidates)
     bounds, chosen = dict(alone), []
     while bounds:
         if chosen:
             cheap_up_to = CHEAP_CANDIDATE_FACTOR * min(alone[column] for column in bounds)
-            counts = _count_combinations(frame, chosen, [column for column in bounds if alone[column] <= cheap_up_to])
-            rivals = [column for column in bounds if column not in counts and bounds[column] <= min(counts.values())]
-            bounds |= counts | _count_combinations(frame, chosen, rivals)
+            cheap = _count_combinations(keys, chosen, [column for column in bounds if alone[column] <= cheap_up_to])
+            bounds |= cheap
+            for tighten in (_count_hashes, _count_combinations):
+                rivals = [column for column in bounds if column not in cheap and bounds[column] <= min(cheap.values())]
+                if rivals:
+                    bounds |= tighten(keys, chosen, rivals)
         best = min(bounds, key=lambda column: (bounds[column], column))
         chosen.append(best)
         yield best, bounds.pop(best)
 
 
-def _count_combinations(frame: DataFrame, chosen: Sequence[str], candidates: Sequence[str]) -> dict[str, int]:
-    if not candidates:
-        return {}
-    keys = frame.select(*(key_text(column).alias(column) for column in [*chosen, *candidates]))
+def _count_combinations(keys: DataFrame, chosen: Sequence[str], candidates: Sequence[str]) -> dict[str, int]:
     distinct = stack(keys, [named(column) for column in candidates], "_candidate", chosen).distinct()
     return {candidates[number]: count for number, count in distinct.groupBy("column_no").count().collect()}
+
+
+def _count_hashes(keys: DataFrame, chosen: Sequence[str], candidates: Sequence[str]) -> dict[str, int]:
+    hashes = keys.select(*(F.xxhash64(*map(quote, [*chosen, column])).alias(column) for column in candidates))
+    return _count_combinations(hashes, [], candidates)

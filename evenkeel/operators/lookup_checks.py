@@ -160,11 +160,8 @@ def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, part
     The cause is ``filtered`` if only dimension rows that fail the filter have the key, ``spelling``
     if the dimension has it in another case or padding, and ``absent`` otherwise.
     """
-    base_counts = (
-        _base_keys(base, lookups, [partition_column])
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("row_count"), F.min(named(partition_column)).alias("first_load"))
-    )
+    # Spark sorts rows to find a least text, so that is left until only missed keys remain.
+    base_counts = _base_keys(base, lookups, [partition_column]).groupBy(*_KEY, named(partition_column)).count()
     dimension = _dimension_keys(lookups, tables)
     known = dimension.groupBy(*_KEY).agg(F.count_if("passes").alias("partners"))
     spellings = dimension.select("column_no", spelling("key_value").alias("spelling"), F.lit(True).alias("is_spelled"))
@@ -172,6 +169,8 @@ def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, part
     return (
         base_counts.join(known, _KEY, "left")
         .where(F.coalesce("partners", F.lit(0)) == 0)
+        .groupBy(*_KEY, "partners")
+        .agg(F.sum("count").alias("row_count"), F.min(named(partition_column)).alias("first_load"))
         .withColumn("spelling", spelling("key_value"))
         .join(spellings.distinct(), ["column_no", "spelling"], "left")
         .select(

@@ -38,6 +38,11 @@ def test_every_set_of_columns_is_counted(table, rows):
     assert bag(compare_groupings(table, COLUMNS)) == Counter(expected)
 
 
+def test_a_single_column_is_its_only_set(table, rows):
+    counts = sizes(rows, ["a"])
+    assert compare_groupings(table, ["a"]).collect() == [("a", len(counts), max(counts), len(rows) / len(counts))]
+
+
 def test_a_column_with_many_values_is_chosen_if_it_adds_the_fewest_combinations(table, rows):
     chosen, expected = [], []
     while not expected or expected[-1][3]:
