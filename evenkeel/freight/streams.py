@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.freight import sql_parts as sql
 from evenkeel.freight.dimensions import active_product, current_account, depot, service
 from evenkeel.freight.warehouse import LOAD, SHIPMENT_KEYS, SHIPMENTS, Warehouse
+from evenkeel.operators.joins import estimated_bytes, shuffle_width
 from evenkeel.operators.lookups import source_columns
 from evenkeel.sources.scratch import new_folder, tidy_scratch
 from evenkeel.streaming.enrich import CombinationStream, EnrichStream
@@ -12,6 +13,9 @@ from evenkeel.streaming.monitors import HotKeyStream, ProfileStream
 
 WATCHED_KEYS = ("account_no", "product_code", "origin_depot")
 
+# Exact key counts get one state partition for this much of the table, and at least one per core.
+TABLE_BYTES_PER_STATE_PARTITION = 128 * 2**20
+
 
 @tidy_scratch()
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +54,16 @@ def stream_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy_scratch()
 def stream_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, products and origins with at least 2% of a day's bookings, late rows included."""
-    arriving = Warehouse(spark, data_dir).replay(SHIPMENTS, ["booked_at", *WATCHED_KEYS])
-    stream = HotKeyStream(arriving, WATCHED_KEYS, "booked_at", new_folder(spark, "daily_hot_keys"), hot_percent=2)
+    warehouse = Warehouse(spark, data_dir)
+    by_size = estimated_bytes(warehouse[SHIPMENTS]) // TABLE_BYTES_PER_STATE_PARTITION
+    stream = HotKeyStream(
+        warehouse.replay(SHIPMENTS, ["booked_at", *WATCHED_KEYS]),
+        WATCHED_KEYS,
+        "booked_at",
+        new_folder(spark, "daily_hot_keys"),
+        hot_percent=2,
+        state_partitions=min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_width(spark)),
+    )
     stream.start().awaitTermination()
     return stream.read().withColumnRenamed("day", "booked_day")
 

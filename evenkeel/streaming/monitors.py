@@ -1,7 +1,6 @@
 """Watching arriving rows for skew: a running key profile, and the hot keys of each day."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +34,12 @@ class ProfileStream:
     columns: Sequence[str]
     partition_column: str
     output: str
+    state_partitions: int | None = 8
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        return start(self._profiles(), self.output, self.write_batch, mode="update", interval=interval)
+        profiles, settings = self._profiles(), _partitions(self.state_partitions)
+        return start(profiles, self.output, self.write_batch, mode="update", interval=interval, settings=settings)
 
     def write_batch(self, profiles: DataFrame, batch_id: int) -> None:
         """Publish the profiles of the partitions that a batch added rows to."""
@@ -62,6 +63,7 @@ class HotKeyStream:
 
     Exact counts per day and key are the stream's state. A key's share can only rise in a batch that
     brings rows of it, so each batch looks only at the keys that it updated and those hot before.
+    The state has ``state_partitions`` parts, by default the session's shuffle width, fixed at the first start.
     """
 
     rows: DataFrame
@@ -69,13 +71,14 @@ class HotKeyStream:
     time_column: str
     output: str
     hot_percent: float = 2
+    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
         if not 0 < self.hot_percent <= 100:
             raise InputError(f"the share must be above 0 and at most 100 percent, not {self.hot_percent}")
-        with _state_on_disk(self.rows.sparkSession):
-            return start(self._counts(), self.output, self.write_batch, mode="update", interval=interval)
+        settings = _state_on_disk(self.rows.sparkSession) | _partitions(self.state_partitions)
+        return start(self._counts(), self.output, self.write_batch, mode="update", interval=interval, settings=settings)
 
     def write_batch(self, updated: DataFrame, batch_id: int) -> None:
         """Publish the hot keys, given the counts that a batch has raised."""
@@ -115,17 +118,14 @@ class HotKeyStream:
         return VersionedTable(self.rows.sparkSession, table_path(self.output), "column_name")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a stream started here keep its state in RocksDB, unless the session has chosen a store.
+def _partitions(count: int | None) -> dict[str, str]:
+    """Every state partition writes files in every batch, and Spark never merges the small ones."""
+    return {"spark.sql.shuffle.partitions": str(count)} if count else {}
+
+
+def _state_on_disk(spark: SparkSession) -> dict[str, str]:
+    """The settings that keep state in RocksDB, as far as the session hasn't made them itself.
 
     The default store holds all state on the heap, and exact counts grow with the number of keys.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}

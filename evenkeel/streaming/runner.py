@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and running a batch function over it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +31,12 @@ def start(
     *,
     mode: str = "append",
     interval: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream.
 
     It looks for new files at every ``interval``, such as ``"5 minutes"``. Without one, it works
-    through the files that are there and stops.
+    through the files that are there and stops. ``settings`` are session settings for this stream alone.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -43,4 +45,22 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", child(output, "checkpoint"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.foreachBatch(run_batch).trigger(**trigger).start()
+    # A stream copies its session's settings as it starts, so they are only changed for that moment.
+    with session_settings(stream.sparkSession, settings or {}):
+        return writer.foreachBatch(run_batch).trigger(**trigger).start()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

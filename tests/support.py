@@ -12,6 +12,7 @@ import pytest
 
 from evenkeel.freight.warehouse import SCHEMAS
 from evenkeel.sources.catalog import Database, OutputPlace
+from evenkeel.streaming.runner import session_settings
 
 
 def data_dir(name):
@@ -90,21 +91,6 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def without_broadcast(spark):
     """Treat every table as too large to broadcast."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -7,7 +7,8 @@ from evenkeel.errors import InputError
 from evenkeel.operators import joins
 from evenkeel.operators.lookups import Lookup, apply_lookups
 from evenkeel.sources.parquet import replace_table
-from tests.support import bag, plan_of, settings, without_broadcast
+from evenkeel.streaming.runner import session_settings
+from tests.support import bag, plan_of, without_broadcast
 
 
 @pytest.fixture
@@ -42,14 +43,14 @@ def test_every_route_gives_the_rows_of_a_plain_join(frame, how):
 @pytest.mark.parametrize("how", joins.JOIN_TYPES)
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, lopsided, how):
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
-    with without_broadcast(spark), settings(spark, unaided):
+    with without_broadcast(spark), session_settings(spark, unaided):
         assert largest_task_share(joins.equi_join(*lopsided, ["key"], how)) > 1 / 3
         assert largest_task_share(joins.balanced_join(*lopsided, ["key"], how)) < 1 / 7
 
 
 def test_exact_copies_of_one_row_are_spread_too(spark, lopsided):
     base, dimension = lopsided
-    with without_broadcast(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with without_broadcast(spark), session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         copies = base.repartition(32).select("key")
         assert largest_task_share(joins.balanced_join(copies, dimension, ["key"], "full")) < 1 / 4
 
@@ -58,7 +59,7 @@ def test_copies_that_lie_in_one_file_are_spread_by_every_lookup_of_a_chain(spark
     base, dimension = lopsided
     copies = replace_table(base.select("key").coalesce(1), output)
     lookups = [Lookup("labels", "key", "key", {name: "label"}) for name in ("first", "second")]
-    with without_broadcast(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with without_broadcast(spark), session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(apply_lookups(copies, lookups, {"labels": dimension})) < 1 / 4
 
 
@@ -71,7 +72,7 @@ def test_a_retried_task_sends_rows_where_it_did_before_whatever_their_order(spar
         return bag(joined.select("id", F.spark_partition_id()))
 
     keep_order = {"spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.EliminateSorts"}
-    with without_broadcast(spark), settings(spark, keep_order | {"spark.sql.adaptive.enabled": "false"}):
+    with without_broadcast(spark), session_settings(spark, keep_order | {"spark.sql.adaptive.enabled": "false"}):
         assert places(base) == places(base.sortWithinPartitions(F.desc("id")))
 
 
@@ -104,7 +105,7 @@ def test_a_side_is_hashed_only_while_each_task_can_hold_its_part(spark, lopsided
 
 def test_an_aggregate_of_a_large_table_can_be_broadcast_once_it_is_measured(spark, lopsided):
     totals = lopsided[0].groupBy(F.expr("id % 2 AS parity")).count()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert not joins.fits_broadcast(totals)
         assert joins.fits_broadcast(joins.measured(totals, "totals"))
 
@@ -112,7 +113,7 @@ def test_an_aggregate_of_a_large_table_can_be_broadcast_once_it_is_measured(spar
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_without_keys_treats_null_as_a_key_and_ignores_repeats(spark, frame, threshold):
     rows = frame([("a", 1), ("b", 2), ("b", 2), (None, 3)], "key string, value int")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert bag(joins.without_keys(rows, frame([("a",), ("a",), (None,)], "key string"))) == {("b", 2): 2}
 
 

@@ -12,8 +12,9 @@ from evenkeel.operators import lookup_checks
 from evenkeel.operators.grouping import grouped_table, join_back
 from evenkeel.operators.joins import JOIN_TYPES
 from evenkeel.operators.lookups import Lookup, apply_lookups, result_schema
+from evenkeel.streaming.runner import session_settings
 from tests import brute_force
-from tests.support import bag, plan_of, settings, without_broadcast
+from tests.support import bag, plan_of, without_broadcast
 
 KEYS = [None, "MISSING", "", "a", "A", "a_b", "b_c", "c", "1"]
 
@@ -99,7 +100,7 @@ def test_filter_and_columns_reach_the_scan_of_the_dimension(shop):
 
 def test_a_small_base_picks_its_rows_from_a_large_dimension_without_a_shuffle(spark, frame):
     tables = {"large": spark.range(100_000).selectExpr("id", "-id AS label")}
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         found = apply_lookups(frame([(5,), (-1,)], "key long"), [Lookup("large", "key", "id", ["label"])], tables)
         assert bag(found) == {(5, -5): 1, (-1, None): 1}
         assert "Exchange hashpartitioning" not in plan_of(found)

@@ -10,14 +10,15 @@ from evenkeel.errors import InputError
 from evenkeel.jobs.concurrency import side_by_side
 from evenkeel.sources import files, scratch
 from evenkeel.sources.versioned import VersionedTable
-from tests.support import bag, settings, stopping
+from evenkeel.streaming.runner import session_settings
+from tests.support import bag, stopping
 
 
 @pytest.fixture
 def scratch_names(spark, tmp_path):
     """Lists the purposes of the folders in a scratch space of the test's own."""
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             yield lambda: sorted(path.name.split("-")[0] for path in tmp_path.glob("evenkeel/*/*"))
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -111,6 +112,14 @@ def test_a_key_is_hot_only_while_it_holds_its_share_of_the_day(spark, sales, arr
     assert list_names(spark, scratch_root(spark)) == scratch
 
 
+def test_state_settings_hold_for_the_stream_and_leave_the_session_as_it_was(spark, sales, arrive, output):
+    before = spark.conf.getAll
+    arrive("01", ["pen"])
+    catch_up(HotKeyStream(sales, ["item"], "sold_at", output, state_partitions=3))
+    assert len(list(Path(output).glob("checkpoint/state/0/*/1.changelog"))) == 3
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_with_an_interval_keeps_running(shop, sales, arrive, output):
     stream = CombinationStream(sales, ["item"], [PRICE], shop, output)
     arrive("01", ["pen"])
