@@ -1,36 +1,36 @@
 """The command line: ``python -m evenkeel <command> --help`` describes each job."""
 
 import argparse
-import importlib
-import inspect
 import logging
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from evenkeel import freight
+from evenkeel import commands
+from evenkeel.commands import SHEET_FORMATS
 from evenkeel.errors import InputError
+from evenkeel.freight import freight_jobs
 from evenkeel.functions.skew import SKEW_THRESHOLD
-from evenkeel.jobs import profiling, wide_table
-from evenkeel.jobs.backfill import LOADS_PER_STEP, backfill
-from evenkeel.jobs.nightly import SHEETS_AT_ONCE, build_all_sheets
-from evenkeel.jobs.quarantine import screen_sheets
-from evenkeel.operators import lookup_checks
-from evenkeel.operators.sheets import SHEET_SCHEMA
+from evenkeel.jobs.backfill import LOADS_PER_STEP
+from evenkeel.jobs.nightly import SHEETS_AT_ONCE
 from evenkeel.operators.sizing import CONTAINER_LIMIT_GB, SAMPLE_RATIO
-from evenkeel.plans.sheet import Sheet, read_sheet
-from evenkeel.sources.catalog import Database, OutputPlace
-from evenkeel.sources.csv_files import read_sheets_csv
-from evenkeel.sources.files import child
-from evenkeel.sources.parquet import replace_table
+from evenkeel.sources.catalog import Database
 from evenkeel.sources.scratch import tidy_scratch
-from evenkeel.sources.workbooks import read_sheets_xlsx
+from evenkeel.streaming.monitors import HotKeyStream
 
-SHEET_FORMATS = ("csv", "xlsx", "parquet", "json", "table")
-SHOWN_ROWS = 100
+# The required options that several commands share, with their help.
+SHARED_OPTIONS = {
+    "--database": "the catalog database",
+    "--table": "the table in that database",
+    "--columns": "the key columns",
+    "--partition-column": "the column that names a row's load",
+    "--sheets": "a file, folder or table of join sheets",
+    "--sheet": "the name of one sheet; for a workbook, its file name without .xlsx",
+    "--arrivals": "the folder in which new Parquet files of the table arrive",
+    "--output": "the folder under which results are written",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,188 +50,73 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
-def freight_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of ``(spark, data_dir)`` in ``evenkeel.freight``, by name."""
-    modules = [importlib.import_module(f"{freight.__name__}.{m.name}") for m in pkgutil.iter_modules(freight.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
-
-
-def _sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    suffix = args.sheets.rstrip("/").rpartition(".")[2].lower()
-    sheet_format = args.format or (suffix if suffix in SHEET_FORMATS else "csv")
-    if sheet_format == "csv":
-        return read_sheets_csv(spark, args.sheets)
-    if sheet_format == "xlsx":
-        if not args.database:
-            raise InputError("workbooks don't say which database they are for; give --database")
-        return read_sheets_xlsx(spark, args.sheets, args.database)
-    if sheet_format == "table":
-        return spark.table(args.sheets)
-    return spark.read.load(args.sheets, sheet_format, schema=SHEET_SCHEMA if sheet_format == "json" else None)
-
-
-def _sheet(spark: SparkSession, args: argparse.Namespace) -> Sheet:
-    return read_sheet(_sheets(spark, args), args.database, args.sheet)
-
-
-def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=120)
-
-
-def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Profile the key columns of a table's latest partition and export the results as CSV."""
-    reports = profiling.profile_table(
-        Database(spark, args.database),
-        args.table,
-        args.columns,
-        args.output,
-        sample_ratio=args.sample_ratio,
-        limit_gb=args.limit_gb,
-        quartiles=args.quartiles,
-        threshold=args.threshold,
-    )
-    _show(reports.profile)
-
-
-def _histogram(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count a table's latest partition between the edges of an exported profile."""
-    rows = Database(spark, args.database).read_latest(args.table)
-    _show(profiling.write_histogram(rows, args.profile, args.output))
-
-
-def _skewed_keys(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Name the source columns of a sheet that are skewed."""
-    _show(profiling.skewed_sheet_keys(_sheet(spark, args), Database(spark, args.database)))
-
-
-def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build a sheet's stage tables and wide table for the latest partition."""
-    place = OutputPlace(Database(spark, args.output_database or args.database), args.output)
-    wide = wide_table.build_wide_table(
-        _sheet(spark, args),
-        Database(spark, args.database),
-        place,
-        skewed=args.skewed,
-        keep=args.keep,
-        keep_unmatched=args.keep_unmatched,
-    )
-    print(f"built {wide.count()} rows")
-
-
-def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the SQL that would build a sheet's tables."""
-    database = Database(spark, args.database)
-    for step in wide_table.dry_run(_sheet(spark, args), database, skewed=args.skewed, keep=args.keep):
-        print(f"{step.statement};\n")
-
-
-def _check_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show what a sheet's lookups would match and cost on the latest partition, without building anything."""
-    sheet, database = _sheet(spark, args), Database(spark, args.database)
-    lookups, base = sheet.layout().lookups, database.latest_slice(sheet.base_table).rows
-    _show(lookup_checks.match_rates(base, lookups, database).orderBy("lookup_no"))
-    _show(lookup_checks.advise_routes(base, lookups, database).orderBy("lookup_no"))
-    if not any(lookup.keeps_dimension for lookup in lookups):
-        _show(lookup_checks.predict_rows(base, lookups, database))
-
-
-def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build every sheet of a database; the exit status is 1 if a valid sheet failed."""
-    database = Database(spark, args.database)
-    report = build_all_sheets(_sheets(spark, args), database, args.output, night=args.night, at_once=args.at_once)
-    _show(report.drop("build_id"))
-    return 0 if report.where("outcome = 'failed'").isEmpty() else 1
-
-
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build a sheet's wide table for every unfinished load."""
-    wide = backfill(
-        _sheet(spark, args),
-        Database(spark, args.database),
-        args.partition_column,
-        args.output,
-        rebuild=args.rebuild,
-        loads_per_step=args.loads_per_step,
-    )
-    print(f"the table has {wide.count()} rows")
-
-
-def _check_sheets(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check sheets against exported table descriptions; the exit status is 1 if any row is faulty."""
-    faulty = screen_sheets(_sheets(spark, args), spark.read.parquet(args.descriptions), args.output)
-    _show(faulty.groupBy("problem").count())
-    return 0 if faulty.isEmpty() else 1
-
-
-def _freight(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the freight warehouse's jobs on a folder of its tables."""
-    result = freight_jobs()[args.job](spark, args.data)
-    _show(replace_table(result, child(args.output, args.job)) if args.output else result)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("evenkeel", description="Find skewed join keys and build wide tables.")
     parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
-    commands = parser.add_subparsers(dest="command", required=True)
-    shared = {
-        "--database": "the catalog database",
-        "--table": "the table in that database",
-        "--sheets": "a file, folder or table of join sheets",
-        "--sheet": "the name of one sheet; for a workbook, its file name without .xlsx",
-        "--output": "the folder under which results are written",
-    }
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run, tables=None)
         for option in options:
-            sub.add_argument(option, required=True, help=shared[option])
+            nargs = "+" if option == "--columns" else None
+            sub.add_argument(option, required=True, nargs=nargs, help=SHARED_OPTIONS[option])
         if "--database" in options:
             sub.add_argument("--tables", help="a folder of Parquet tables to open as that database")
         if "--sheets" in options:
             sub.add_argument("--format", choices=SHEET_FORMATS, help="of the sheets; by default their suffix, or csv")
+        if "--arrivals" in options:
+            sub.add_argument("--interval", help="keep looking this often, such as '5 minutes', instead of once")
         return sub
 
-    sub = command("profile", _profile, "--database", "--table", "--output")
-    sub.add_argument("--columns", nargs="+", required=True, help="the key columns")
+    table_keys = ("--database", "--table", "--columns")
+    sub = command("profile", commands.run_profile, *table_keys, "--output")
     sub.add_argument("--sample-ratio", type=float, default=SAMPLE_RATIO, help="for the size estimate")
     sub.add_argument("--limit-gb", type=float, default=CONTAINER_LIMIT_GB, help="the most memory per executor")
     sub.add_argument("--quartiles", choices=("exact", "sketch"), default="exact")
     sub.add_argument("--threshold", type=float, default=SKEW_THRESHOLD, help="the skewness above which to flag")
 
-    sub = command("histogram", _histogram, "--database", "--table", "--output")
+    sub = command("histogram", commands.run_histogram, "--database", "--table", "--output")
     sub.add_argument("--profile", required=True, help="the CSV that the profile command wrote")
 
+    command("history", commands.run_history, *table_keys, "--partition-column", "--output")
+    command("watch-profile", commands.run_watch_profile, *table_keys, "--partition-column", "--arrivals", "--output")
+    sub = command("watch-hot-keys", commands.run_watch_hot_keys, *table_keys, "--arrivals", "--output")
+    sub.add_argument("--time-column", required=True, help="the column that says which day a row belongs to")
+    sub.add_argument("--hot-percent", type=float, default=HotKeyStream.hot_percent, help="the least share of a day")
+
     one_sheet = ("--database", "--sheets", "--sheet")
-    command("skewed-keys", _skewed_keys, *one_sheet)
-    command("check-lookups", _check_lookups, *one_sheet)
+    command("skewed-keys", commands.run_skewed_keys, *one_sheet)
+    command("check-lookups", commands.run_check_lookups, *one_sheet)
 
-    build = command("build", _build, *one_sheet, "--output")
+    build = command("build", commands.run_build, *one_sheet, "--output")
     build.add_argument("--output-database", help="where the tables are registered; by default --database")
     build.add_argument("--keep-unmatched", action="store_true", help="grouped inner lookups drop no base row")
-    for sub in (build, command("dry-run", _dry_run, *one_sheet)):
+    for sub in (build, command("dry-run", commands.run_dry_run, *one_sheet)):
         sub.add_argument("--skewed", nargs="*", help="the columns to group, instead of profiling")
         sub.add_argument("--keep", nargs="*", default=(), help="base columns to add to those the sheet selects")
 
-    sub = command("nightly", _nightly, "--database", "--sheets", "--output")
+    sub = command("nightly", commands.run_nightly, "--database", "--sheets", "--output")
     sub.add_argument("--at-once", type=int, default=SHEETS_AT_ONCE, help="how many sheets to build side by side")
     sub.add_argument("--night", help="the name of the run to start or resume; by default today's date")
 
-    sub = command("backfill", _backfill, *one_sheet, "--output")
-    sub.add_argument("--partition-column", required=True, help="the column that names a row's load")
+    sub = command("backfill", commands.run_backfill, *one_sheet, "--partition-column", "--output")
     sub.add_argument("--rebuild", nargs="*", default=(), help="finished loads to build again")
     sub.add_argument("--loads-per-step", type=int, default=LOADS_PER_STEP, help="how many loads share one Spark job")
 
-    sub = command("check-sheets", _check_sheets, "--sheets", "--output")
+    sub = command("merge", commands.run_merge, *one_sheet, "--partition-column", "--output")
+    sub.add_argument("--key", required=True, help="the column by which a later load corrects an earlier one")
+
+    sub = command("refresh", commands.run_refresh, *one_sheet, "--partition-column", "--output")
+    sub.add_argument("--dimension", required=True, help="the table that has changed")
+
+    command("stream", commands.run_stream, *one_sheet, "--partition-column", "--arrivals", "--output")
+
+    sub = command("check-sheets", commands.run_check_sheets, "--sheets", "--output")
     sub.add_argument("--descriptions", required=True, help="a Parquet export of the tables' descriptions")
     sub.add_argument("--database", help="the database that workbooks are for")
 
-    sub = command("freight", _freight)
+    sub = command("freight", commands.run_freight)
     sub.add_argument("job", choices=sorted(freight_jobs()), metavar="job", help="one of: %(choices)s")
     sub.add_argument("--data", required=True, help="the folder with one <table>.parquet per table")
     sub.add_argument("--output", help="a folder under which to keep the result")

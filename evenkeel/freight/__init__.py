@@ -1,7 +1,25 @@
 """The library's jobs as set up for one warehouse, that of a parcel carrier.
 
-Every public function here takes ``(spark, data_dir)``, where ``data_dir`` holds one
+Every job here takes ``(spark, data_dir)``, where ``data_dir`` holds one
 ``<table>.parquet`` per table, and returns a DataFrame. Whatever it writes goes to a new folder under
 ``spark.checkpoint.dir``. A constant ending in ``_SQL`` beside a function states its result in plain
 DuckDB SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def freight_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of ``(spark, data_dir)`` in this package's modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.errors import InputError, SheetError
+from evenkeel.errors import InputError
 from evenkeel.functions.keys import named, quote
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.lookups import Tables, apply_lookups, result_schema
@@ -46,9 +46,7 @@ def backfill(
         raise InputError(f"a step must hold at least one load, not {loads_per_step}")
     base = tables[sheet.base_table]
     require_columns(base, [partition_column], sheet.base_table)
-    layout = sheet.layout(base.columns)
-    if any(lookup.keeps_dimension for lookup in layout.lookups):
-        raise SheetError(f"sheet {sheet.name} has a right or full lookup, whose extra rows belong to no load")
+    layout = sheet.layout_per_load(base.columns)
 
     loads, rebuild = _loads(base, partition_column), set(rebuild)
     if unknown := sorted(rebuild - loads):

@@ -10,6 +10,13 @@ from evenkeel.sources.scratch import materialize, tidy_scratch
 from evenkeel.sources.versioned import VersionedTable, partition_labels
 
 
+def unmerged_loads(table: VersionedTable, base: DataFrame) -> DataFrame:
+    """The base's rows from the table's greatest load on, which may have grown since; all rows at first."""
+    load = named(table.partition_column)
+    newest = table.read(default=base.schema).agg(F.max(load)).first()[0]
+    return base if newest is None else base.where(load >= newest)
+
+
 @tidy_scratch()
 def merge_loads(table: VersionedTable, rows: DataFrame, key: str) -> None:
     """Merge whole loads, so that each key keeps only the distinct rows of its greatest load.

@@ -116,6 +116,13 @@ class Sheet:
         ]
         return Layout(base_columns, lookups, list(first_rows.values()), unique_names(columns))
 
+    def layout_per_load(self, keep: Sequence[str]) -> Layout:
+        """The ``layout`` of a table that is built load by load, which right and full lookups rule out."""
+        layout = self.layout(keep)
+        if any(lookup.keeps_dimension for lookup in layout.lookups):
+            raise SheetError(f"sheet {self.name} has a right or full lookup, whose extra rows belong to no load")
+        return layout
+
     def check(self, tables: Mapping[str, DataFrame], *, lookups_only: bool = False) -> None:
         """Reject the sheet, with all its faults, if any row names what ``tables`` lack.
 

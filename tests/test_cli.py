@@ -4,6 +4,7 @@ import pytest
 
 from evenkeel.cli import main
 from evenkeel.sources.csv_files import write_csv
+from tests import shops
 from tests.shops import OPEN_CITY, PRICE, SALE_ID, SALES, WIDE_SALES, sheet_rows
 from tests.support import bag, data_dir
 
@@ -35,7 +36,8 @@ def test_profile_and_histogram(spark, run, shop, output):
 
 
 def test_skewed_keys(run, sheets):
-    assert "column_name" in run(f"skewed-keys {sheets} --sheet wide")
+    report = run(f"skewed-keys {sheets} --sheet wide")
+    assert "store" in report and "item" not in report
 
 
 def test_build(run, sheets, place):
@@ -70,6 +72,48 @@ def test_backfill(run, sheets, output):
     assert "8 rows" in run(f"backfill {sheets} --sheet wide --partition-column day --output {output}")
 
 
+def test_merge_catches_up_on_missed_loads_and_refresh_applies_a_dimension(spark, frame, run, place, tmp_path, output):
+    database = shops.create(place)
+    write_csv(sheet_rows(spark, database.name, cities=[(SALES, "LEFT", *OPEN_CITY[2:])]), str(tmp_path / "sheets"))
+    options = f"--database {database.name} --sheets {tmp_path}/sheets --sheet cities --partition-column day"
+    assert "9 rows" in run(f"merge {options} --key sale_id --output {output}")
+    spark.sql(f"INSERT INTO {database.qualified(SALES)} VALUES (10, 'west', 'ink', 11), (1, 'west', 'pen', 12)")
+    assert "10 rows" in run(f"merge {options} --key sale_id --output {output}")
+
+    place.save(frame([*shops.STORE_ROWS[:-1], ("west", "Galway", True)], shops.STORE_COLUMNS), "dim_store")
+    assert "2 rows changed in city" in run(f"refresh {options} --dimension dim_store --output {output}")
+    assert "doesn't look up dim_item" in run(f"refresh {options} --dimension dim_item --output {output}", status=2)
+
+
+@pytest.fixture
+def arrivals(shop, tmp_path):
+    shop[SALES].write.parquet(str(tmp_path / "arrivals"))
+    return f"--arrivals {tmp_path}/arrivals --partition-column day"
+
+
+def test_stream_adds_nothing_when_it_is_run_again(run, sheets, arrivals, output):
+    for _ in range(2):
+        assert "8 rows" in run(f"stream {sheets} --sheet wide {arrivals} --output {output}")
+
+
+def test_watch_profile(run, shop, arrivals, output):
+    options = f"--database {shop.name} --table {SALES} --columns store {arrivals} --output {output}"
+    assert run(f"watch-profile {options}").count("store") == 2
+
+
+def test_watch_hot_keys_of_a_table_in_a_folder(spark, run, tmp_path, output):
+    visits = spark.range(10).selectExpr("if(id < 6, 'home', string(id)) AS page", "DATE '2025-12-01' AS seen_on")
+    visits.write.parquet(f"{tmp_path}/site/visits")
+    table = f"--database site --tables {tmp_path}/site --table visits --arrivals {tmp_path}/site/visits"
+    report = run(f"watch-hot-keys {table} --columns page --time-column seen_on --hot-percent 50 --output {output}")
+    assert report.count("2025-12-01") == 1 and "home" in report
+
+
+def test_history(spark, run, shop, output):
+    run(f"history --database {shop.name} --table {SALES} --columns store --partition-column day --output {output}")
+    assert bag(spark.read.parquet(f"{output}/history").select("day", "column_name", "n")) == {(10, "store", 7): 1}
+
+
 def test_check_sheets_fails_on_faulty_rows(run, output):
     folder = data_dir("sf0.001")
     inputs = f"--sheets {folder}/join_spec.parquet --descriptions {folder}/catalog_descriptions.parquet"
