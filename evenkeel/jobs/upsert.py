@@ -48,7 +48,8 @@ def _within_key_range(standing: DataFrame, arriving: DataFrame, key: str) -> Dat
 def _newest_rows(arriving: DataFrame, contested: DataFrame, key: str, load: str) -> DataFrame:
     """The distinct arriving rows that no greater load, arriving or standing, supersedes."""
     is_newest = F.isnull("_arriving") | (named(load) == F.greatest("_arriving", "_standing"))
-    return balanced_join(arriving, contested, [key], "left").where(is_newest).drop("_arriving", "_standing").distinct()
+    marked = balanced_join(arriving.distinct(), contested, [key], "left", left_like=arriving)
+    return marked.where(is_newest).drop("_arriving", "_standing")
 
 
 def _contested_keys(arriving: DataFrame, standing: DataFrame, key: str, load: str) -> DataFrame:

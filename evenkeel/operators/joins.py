@@ -205,11 +205,13 @@ def _salt(rows: DataFrame, on: Sequence[str], heavy: DataFrame, own: str, other:
 
 
 def with_file_position(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns, led by a ``_position`` if the rows come from Parquet files.
+    """The columns, led by a ``_position`` if the rows come from Parquet files or have one already.
 
     The position enters a row's salt, so that even exact copies which one task reads are spread.
     Neighbouring rows share it, which lets it shrink to almost nothing in a shuffle.
     """
+    if "_position" in frame.columns:
+        return frame.select("_position", *(quote(column) for column in columns if column != "_position"))
     try:
         position = F.shiftright(frame.metadataColumn("_metadata")["row_index"], 8)
         return frame.select(position.alias("_position"), *map(quote, columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import COMPOSITE_KEY, named, quote
 from evenkeel.operators.grouping import distinct_keys, require_groupable, with_composite_key
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.joins import balanced_join, with_file_position
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, source_columns, unique_names
 from evenkeel.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def composite_join_errors(
     if any(lookup.how != "left" for lookup in lookups):
         raise InputError("only left lookups can be reconciled")
     keys = source_columns(lookups)
-    rows = with_composite_key(base.select(*map(quote, unique_names([*keep, *keys]))), keys)
+    rows = with_composite_key(with_file_position(base, unique_names([*keep, *keys])), keys)
     combinations = materialize(with_composite_key(distinct_keys(base, keys), keys), "combinations")
     shared = combinations.groupBy(COMPOSITE_KEY).count().where("count > 1").drop("count")
     suspects = balanced_join(rows, shared, [COMPOSITE_KEY]).select(*map(quote, keep)).distinct()

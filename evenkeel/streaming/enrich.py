@@ -11,7 +11,7 @@ from evenkeel.errors import InputError
 from evenkeel.functions.keys import quote
 from evenkeel.operators.columns import require_free_name
 from evenkeel.operators.grouping import distinct_keys, require_groupable
-from evenkeel.operators.joins import without_keys
+from evenkeel.operators.joins import with_file_position, without_keys
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, result_schema, source_columns, unique_names
 from evenkeel.sources.parquet import read_table, replace_partitions
 from evenkeel.streaming.runner import BATCH_COLUMN, start, table_path
@@ -35,23 +35,27 @@ class EnrichStream:
         """Start or resume the stream."""
         if any(lookup.keeps_dimension for lookup in self.lookups):
             raise InputError("a stream never knows that a dimension row stays unmatched; use left or inner lookups")
-        kept = self.rows.columns if self.keep is None else self.keep
-        if self.partition_column not in kept:
+        if self.partition_column not in self._kept:
             raise InputError(f"the partition column {self.partition_column} must be among the kept columns")
-        needed = self.rows.select(*map(quote, unique_names([*kept, *source_columns(self.lookups)])))
+        # A batch no longer knows its files, so positions are taken beforehand.
+        needed = with_file_position(self.rows, unique_names([*self._kept, *source_columns(self.lookups)]))
         require_free_name(needed, BATCH_COLUMN)
         return start(needed, self.output, self.write_batch, interval=interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch, replacing what an earlier attempt at it wrote."""
-        wide = apply_lookups(batch, self.lookups, self.tables, self.keep).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        wide = apply_lookups(batch, self.lookups, self.tables, self._kept).withColumn(BATCH_COLUMN, F.lit(batch_id))
         replace_partitions(wide, table_path(self.output), [self.partition_column, BATCH_COLUMN])
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        schema = result_schema(self.rows, self.lookups, self.tables, self.keep)
+        schema = result_schema(self.rows, self.lookups, self.tables, self._kept)
         return read_table(self.rows.sparkSession, table_path(self.output), schema)
 
+    @property
+    def _kept(self) -> Sequence[str]:
+        return self.rows.columns if self.keep is None else self.keep
+
 
 @dataclass(frozen=True)
 class CombinationStream:
