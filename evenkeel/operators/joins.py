@@ -33,6 +33,9 @@ MIN_SAMPLED_PIECE = 10
 # a side with at most this many stored bytes per task.
 HASHED_BYTES_PER_TASK = 4 * 2**20
 
+# The number of hash buckets of a ``prefilter``, and so the most rows that it broadcasts.
+PREFILTER_BUCKETS = 2**21
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size by which Spark itself decides whether to broadcast a frame; no job is run."""
@@ -110,6 +113,17 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return marked.where(F.col("_listed").isNull()).drop("_listed")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose key is not in ``keys``, a frame of key columns only.
+
+    Every row whose key is listed stays, and so do others that share a hash bucket with one. An exact join
+    must follow. The keys need the same types on both sides, and the filter weakens as they fill the buckets.
+    """
+    bucket = F.pmod(F.xxhash64(*map(named, keys.columns)), F.lit(PREFILTER_BUCKETS))
+    used = keys.select(bucket.alias("_used_bucket")).distinct()
+    return rows.join(F.broadcast(used), bucket == used["_used_bucket"], "left_semi")
+
+
 def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that would overfill a task, with their ``left_pieces`` and ``right_pieces``.
 

@@ -9,7 +9,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PLAIN_NAME = re.compile(r"[a-z0-9][a-z0-9_]{0,99}")
-_ENTRY_NAME = re.compile(r"([0-9]+)\.json")
 
 
 def child(folder: str, name: str) -> str:
@@ -50,6 +49,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, in place of any that has the name."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class Journal:
     """A folder of numbered JSON records, of which the highest is the current state.
 
@@ -60,34 +79,31 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._seen = 0
 
     def latest(self) -> dict | None:
         """The current record, or None before the first."""
         number = self._last_number()
-        if not number:
-            return None
-        file_system, location = locate(self._spark, self._path(number))
-        stream = file_system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(read_bytes(self._spark, self._path(number))) if number else None
 
     def append(self, record: dict) -> None:
         """Make ``record`` the current one."""
-        file_system, draft = locate(self._spark, f"{self._folder}/_draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record, indent=1, sort_keys=True).encode())
-        finally:
-            stream.close()
-        _, target = locate(self._spark, self._path(self._last_number() + 1))
-        if not file_system.rename(draft, target):
+        draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
+        write_bytes(self._spark, draft, json.dumps(record, indent=1, sort_keys=True).encode())
+        file_system, target = locate(self._spark, self._path(self._last_number() + 1))
+        if not file_system.rename(locate(self._spark, draft)[1], target):
             raise OSError(f"could not add {target.toString()}; is another job writing there?")
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"
 
     def _last_number(self) -> int:
-        matches = map(_ENTRY_NAME.fullmatch, list_names(self._spark, self._folder))
-        return max((int(match[1]) for match in matches if match), default=0)
+        """Numbers have no gaps, so the last is found by doubling and halving steps, without listing the folder."""
+        step = 1
+        while exists(self._spark, self._path(self._seen + step)):
+            self._seen += step
+            step *= 2
+        while step := step // 2:
+            if exists(self._spark, self._path(self._seen + step)):
+                self._seen += step
+        return self._seen
