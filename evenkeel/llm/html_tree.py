@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML's elements, by the part they play in a page's layout.
@@ -16,9 +16,8 @@ CONTAINER_TAGS = frozenset(
     "article aside body center details dialog div fieldset footer form header main menu nav search section td".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD_TAGS = frozenset(
-    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
-)
+UNREAD_TAGS = frozenset("audio button canvas label object select svg template video".split())
+RAW_TEXT_TAGS = frozenset("iframe noscript script style textarea title".split())
 # The open elements that a start tag ends, innermost first. Any block-level tag also ends a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -43,6 +42,17 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# A comment, a tag with its slash, name and attributes, or a declaration. Each may be cut off by the end of the page,
+# so no match is ever retried. The standard library's parser raises errors, or takes quadratic time, on such pages.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <(?:[!?/][^>]*+>?|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"(?=</{tag}\b)|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
 # Python refuses to convert numbers of thousands of digits. Eight are already beyond the last character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -81,33 +91,42 @@ class _OpenTag(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """Read any text as HTML. Tags may be unclosed, stray or nested to any depth."""
-    builder = _TreeBuilder()
-    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
-    builder.close()
+    html = _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        (slash, tag, attributes), position = markup.groups(""), markup.end()
+        tag, is_empty = tag.lower(), attributes.endswith("/")
+        if slash:
+            builder.end(tag)
+        elif tag in RAW_TEXT_TAGS:
+            position = position if is_empty else _RAW_TEXT_END[tag].search(html, position).end()
+        elif tag and not (is_empty and tag in UNREAD_TAGS):
+            builder.start(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+    builder.add_text(html[position:])
+    builder.end_block()
     return builder.page
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.page = Page([Element("")], [])
         self._stack = [_OpenTag("", self.page.elements[0], False, False)]
         self._open = Counter()
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         is_block = tag in PROSE_TAGS or tag in CONTAINER_TAGS
         if is_block:
             for implied in ("p", *IMPLIED_ENDS.get(tag, ())):
                 if self._stack[-1].element.tag == implied:
-                    self.handle_endtag(implied)
-            self._end_block()
+                    self.end(implied)
+            self.end_block()
         elif tag == "br":
             self._break_line()
         if tag in VOID_TAGS:
             return
 
-        attributes = {name: value or "" for name, value in attrs}
         words, outer = _name_words(attributes), self._stack[-1]
         element, is_unread = outer.element, outer.is_unread or tag in UNREAD_TAGS or _is_hidden(attributes)
         if is_block:
@@ -118,37 +137,33 @@ class _TreeBuilder(HTMLParser):
         self._stack.append(_OpenTag(tag, element, outer.in_link or (tag == "a" and "href" in attributes), is_unread))
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         closed = None
         while self._open[tag] and closed != tag:
             if self._stack[-1].element is not self._stack[-2].element:
-                self._end_block()
+                self.end_block()
             closed = self._stack.pop().tag
             self._open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].is_unread:
-            self._pieces.append(data)
-            self._after_break &= data.isspace()
+    def add_text(self, source: str) -> None:
+        if source and not self._stack[-1].is_unread:
+            self._pieces.append(text := unescape(source))
+            self._after_break &= text.isspace()
             if self._stack[-1].in_link:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def end_block(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            self.page.blocks.append(Block(text, min(self._link_chars, len(text)), self._stack[-1].element))
+        self._pieces, self._link_chars = [], 0
 
     def _break_line(self) -> None:
         """One line break is white space; two in a row part paragraphs."""
         if self._after_break:
-            self._end_block()
+            self.end_block()
         self._pieces.append(" ")
         self._after_break = True
 
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.page.blocks.append(Block(text, min(self._link_chars, len(text)), self._stack[-1].element))
-        self._pieces, self._link_chars = [], 0
-
 
 def _name_words(attributes: dict[str, str]) -> frozenset[str]:
     names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
