@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
@@ -30,6 +31,10 @@ VECTOR_OVERHEAD = 32
 # The cells that a search remembers per query, to tell whether a link was already counted from its other end.
 REMEMBERED_CELLS = 16
 
+_FINDINGS = pa.schema(
+    {"digest": pa.string(), **dict.fromkeys(["vec_id", "copies", "n_links", "root"], pa.int64()), "recall": pa.float64()}
+)
+
 
 @dataclass(frozen=True)
 class RecallAudit:
@@ -122,10 +127,7 @@ def _search_all_shards(vectors: DataFrame, threshold: float, shard_bytes: int, a
         .withColumn("task", (F.col("meeting") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "meeting", "length")
-        .applyInArrow(
-            lambda meeting: _search_meeting(meeting, threshold, audit),
-            "digest string, vec_id long, copies long, n_links long, root long, recall double",
-        )
+        .applyInArrow(lambda meeting: _search_meeting(meeting, threshold, audit), from_arrow_schema(_FINDINGS))
     )
 
 
@@ -165,6 +167,9 @@ def _search_meeting(meeting: pa.Table, threshold: float, audit: RecallAudit) ->
     """Search two shards with each other's vectors, or one with its own. A link counts if either end finds it."""
     meeting = meeting.sort_by([("shard", "ascending"), ("digest", "ascending")])
     _, starts, sizes = np.unique(meeting["shard"].to_numpy(), return_index=True, return_counts=True)
+    if len(starts) == 1 and meeting["partner"][0] != meeting["shard"][0]:
+        # The other shard has no vector of this length.
+        return _FINDINGS.empty_table()
     shards = [(start, _load_graph(meeting.slice(start, size))) for start, size in zip(starts, sizes)]
     tally = _Tally(meeting["copies"].to_numpy(), np.concatenate([start + graph.leaders for start, graph in shards]))
     recalls = []
