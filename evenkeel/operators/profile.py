@@ -29,9 +29,6 @@ FLAGS = ("iqr_skewness", "is_skewed")
 # Hash codes fall into 513 ordered blocks of at most 2^22 distinct codes each.
 CODE_BLOCK_BITS = 22
 
-# A larger sample pins its quartiles down so closely that a sketch's own error would matter.
-MOST_SKETCHED_SAMPLE_ROWS = 1_000_000
-
 
 def with_skew_flags(statistics: DataFrame, threshold: float = SKEW_THRESHOLD) -> DataFrame:
     """Add ``iqr_skewness`` and ``is_skewed`` to rows that have quartiles and a maximum."""
@@ -135,12 +132,8 @@ def profile_measures(frame: DataFrame, columns: Sequence[str], threshold: float
 def profile_sample(
     frame: DataFrame, columns: Sequence[str], ratio: float = SAMPLE_RATIO, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """A quick verdict on key columns from a sample of the rows; the columns are read only once."""
-    sample = sample_rows(frame, columns, ratio, seed)
-    if frame.count() * ratio <= MOST_SKETCHED_SAMPLE_ROWS:
-        profile = profile_keys(sample, columns, quartiles="sketch")
-    else:
-        profile = profile_keys(materialize(sample, "sample"), columns)
+    """A quick verdict on key columns from the exact quartiles of a sample; the columns are read only once."""
+    profile = profile_keys(materialize(sample_rows(frame, columns, ratio, seed), "sample"), columns)
     return profile.select("column_name", F.col("n").alias("sample_rows"), *QUARTILES, "max", *FLAGS)
 
 

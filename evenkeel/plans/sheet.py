@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, count, groupby, islice
+from itertools import chain, count, groupby
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -16,9 +16,6 @@ from evenkeel.operators.joins import JOIN_TYPES
 from evenkeel.operators.lookups import Lookup, unique_names
 from evenkeel.operators.sheets import CELLS, clean_sheets
 
-# Every different row is a column or a join of one query. A sheet with more is rejected, never cut.
-MOST_SHEET_ROWS = 10_000
-
 
 class SheetRow(NamedTuple):
     """A cleaned row of a sheet, under the least ``spec_row`` at which it occurs."""
@@ -64,8 +61,6 @@ class Sheet:
     @property
     def base_table(self) -> str:
         """The table to widen; a sheet that doesn't name exactly one is rejected."""
-        if len(self.rows) > MOST_SHEET_ROWS:
-            raise SheetError(f"sheet {self.name} has more than {MOST_SHEET_ROWS} different rows")
         bases = unique_names([row.base_table for row in self.rows if row.base_table])
         if len(bases) != 1:
             raise SheetError(f"sheet {self.name} must name one base table, not [{', '.join(bases)}]")
@@ -158,10 +153,21 @@ def _row_faults(row: SheetRow, base: str, tables: Mapping[str, DataFrame]) -> It
 
 
 def _different_rows(sheets: DataFrame, db_name: str) -> DataFrame:
-    """Repeated rows are merged in Spark, so a sheet is as small as the query that it describes."""
+    """Rows that differ only in cells without effect are merged in Spark, so only what shapes the query is fetched.
+
+    A row that joins nothing has no use for a filter, and one without a table has none for that table's columns.
+    """
+    has_table = F.isnotnull("join_table")
+    joins = F.expr("join_table IS DISTINCT FROM base_table AND join_column_source IS NOT NULL")
+    effective = {
+        "join_column_target": has_table,
+        "final_select_column": has_table,
+        "filter_join": has_table & joins & F.isnotnull("join_column_target"),
+    }
     return (
         clean_sheets(sheets)
         .where(F.col("db_name") == db_name)
+        .withColumns({cell: F.when(counts, F.col(cell)) for cell, counts in effective.items()})
         .groupBy("spec_name", *CELLS)
         .agg(F.min("spec_row").alias("spec_row"))
         .select("spec_name", "spec_row", *CELLS)
@@ -170,7 +176,7 @@ def _different_rows(sheets: DataFrame, db_name: str) -> DataFrame:
 
 def read_sheet(sheets: DataFrame, db_name: str, spec_name: str) -> Sheet:
     """Pick one sheet out of a frame of raw sheet rows."""
-    rows = _different_rows(sheets, db_name).where(F.col("spec_name") == spec_name).take(MOST_SHEET_ROWS + 1)
+    rows = _different_rows(sheets, db_name).where(F.col("spec_name") == spec_name).collect()
     if not rows:
         raise SheetError(f"database {db_name} has no sheet {spec_name}")
     return Sheet(spec_name, tuple(SheetRow(*row[1:]) for row in sorted(rows, key=lambda row: row.spec_row)))
@@ -180,4 +186,4 @@ def iterate_sheets(sheets: DataFrame, db_name: str) -> Iterator[Sheet]:
     """All sheets of a database by name, fetched as they are needed."""
     rows = _different_rows(sheets, db_name).orderBy("spec_name", "spec_row").toLocalIterator()
     for name, sheet_rows in groupby(rows, key=lambda row: row.spec_name):
-        yield Sheet(name, tuple(SheetRow(*row[1:]) for row in islice(sheet_rows, MOST_SHEET_ROWS + 1)))
+        yield Sheet(name, tuple(SheetRow(*row[1:]) for row in sheet_rows))
