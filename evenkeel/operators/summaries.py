@@ -27,12 +27,10 @@ def with_merge_lane(frame: DataFrame) -> DataFrame:
     return frame.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))
 
 
-def accumulate(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str], sketch_size: int = SKETCH_SIZE
-) -> DataFrame:
-    """One summary per group and column from a single aggregate, which also works on a stream."""
+def in_lanes(frame: DataFrame, columns: Sequence[str], by: Sequence[str], sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """One partial summary per group, ``_lane`` and column."""
     require_columns(frame, columns)
-    groups = [named(column) for column in by]
+    groups = [named(column) for column in [*by, "_lane"]]
     codes = {f"_code_{number}": hash_code(column) for number, column in enumerate(columns)}
     summaries = [
         F.expr(f"""struct(
@@ -46,7 +44,7 @@ def accumulate(
             kll_sketch_agg_bigint({code}, {sketch_size:d}) AS sketch)""")
         for column, code in zip(columns, codes)
     ]
-    wide = frame.withColumns(codes).groupBy(*groups).agg(F.array(*summaries).alias("_summaries"))
+    wide = with_merge_lane(frame).withColumns(codes).groupBy(*groups).agg(F.array(*summaries).alias("_summaries"))
     return wide.select(*groups, F.inline("_summaries"))
 
 
@@ -54,7 +52,7 @@ def summarize(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
     """One summary per group and column of a table of any size."""
-    parts = accumulate(with_merge_lane(frame), columns, [*by, "_lane"], sketch_size)
+    parts = in_lanes(frame, columns, by, sketch_size)
     if not by:
         every_column = column_numbers(frame.sparkSession, len(columns)).select(column_name(columns))
         parts = parts.unionByName(every_column, allowMissingColumns=True)

@@ -42,6 +42,14 @@ class VersionedTable:
         """Whether a first version has been completed."""
         return self._journal.latest() is not None
 
+    def notes(self) -> dict:
+        """What the jobs that write the table have recorded with its current version, such as their progress."""
+        return (self._journal.latest() or {}).get("notes", {})
+
+    def add_notes(self, **notes) -> None:
+        """Add or replace notes of an existing table without changing its rows."""
+        self._journal.append(self._journal.latest() | {"notes": self.notes() | notes})
+
     def read(self, partitions: Iterable[str] | None = None, default: StructType | None = None) -> DataFrame:
         """The current version, or only the partitions with the given ``partition_labels``.
 
@@ -61,8 +69,8 @@ class VersionedTable:
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
         return rows.select(*map(quote, schema.names))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Add or replace the partitions that occur in ``rows``, and drop any others that are listed."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = (), **notes) -> None:
+        """Add or replace the partitions that occur in ``rows``, drop any others that are listed, and add notes."""
         version = self._journal.latest()
         if version and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
             raise InputError(f"the columns {rows.schema.simpleString()} are not those of the table in {self._data}")
@@ -72,7 +80,7 @@ class VersionedTable:
         dropped = set(partitions)
         folders = {label: folder for label, folder in self._current_folders().items() if label not in dropped}
         folders |= {label: f"{write}/{name}" for label, name in self._folders_of(write).items()}
-        self._journal.append({"schema": rows.schema.jsonValue(), "partitions": folders})
+        self._journal.append({"schema": rows.schema.jsonValue(), "partitions": folders, "notes": self.notes() | notes})
 
     def unused_folders(self) -> list[str]:
         """Partition folders outside the current version, for a retention job to expire."""

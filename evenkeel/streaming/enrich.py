@@ -14,8 +14,11 @@ from evenkeel.operators.grouping import distinct_keys, require_groupable
 from evenkeel.operators.joins import with_file_position, without_keys
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, result_schema, source_columns, unique_names
 from evenkeel.sources.parquet import read_table, replace_partitions
+from evenkeel.sources.versioned import VersionedTable
 from evenkeel.streaming.runner import BATCH_COLUMN, start, table_path
 
+_TIER = "compaction_tier"
+
 
 @dataclass(frozen=True)
 class EnrichStream:
@@ -63,6 +66,7 @@ class CombinationStream:
 
     The table itself is the record of what was seen. A batch is reduced to its distinct combinations
     before any shuffle, whereas streaming deduplication would send all rows of a hot one to one task.
+    Batches are compacted into tiers like the digits of a binary counter, so a million of them lie in twenty folders.
     """
 
     rows: DataFrame
@@ -75,20 +79,28 @@ class CombinationStream:
         """Start or resume the stream."""
         require_groupable(self.lookups)
         keys = self.rows.select(*map(quote, self.columns))
-        require_free_name(keys, BATCH_COLUMN)
+        require_free_name(keys, _TIER)
         return start(keys, self.output, self.write_batch, interval=interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one batch's new combinations, replacing what an earlier attempt at it wrote."""
-        combinations = distinct_keys(batch, self.columns)
-        seen = self._stored().where(F.col(BATCH_COLUMN) < batch_id).select(*map(quote, self.columns))
-        new = apply_lookups(without_keys(combinations, seen), self.lookups, self.tables)
-        replace_partitions(new.withColumn(BATCH_COLUMN, F.lit(batch_id)), table_path(self.output), [BATCH_COLUMN])
+        """Add one batch's new combinations, unless an earlier attempt at it already has."""
+        table = self._table()
+        if table.notes().get("batch_id") == batch_id:
+            return
+        seen = self.read().select(*map(quote, self.columns))
+        new = apply_lookups(without_keys(distinct_keys(batch, self.columns), seen), self.lookups, self.tables)
+        tier = (batch_id ^ (batch_id + 1)).bit_length() - 1
+        absorbed = [str(lower) for lower in range(tier + 1)]
+        rows = new.unionByName(self._stored(absorbed)).withColumn(_TIER, F.lit(tier))
+        table.replace_partitions(rows.hint("rebalance"), absorbed, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """All combinations so far, with their matches."""
-        return self._stored().drop(BATCH_COLUMN)
+        return self._stored()
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, tiers: Sequence[str] | None = None) -> DataFrame:
         schema = result_schema(distinct_keys(self.rows, self.columns), self.lookups, self.tables)
-        return read_table(self.rows.sparkSession, table_path(self.output), schema.add(BATCH_COLUMN, "long"))
+        return self._table().read(tiers, default=schema).drop(_TIER)
+
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.rows.sparkSession, table_path(self.output), _TIER)

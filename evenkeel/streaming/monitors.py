@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
-from evenkeel.functions.keys import key_text, named
+from evenkeel.functions.keys import key_text, named, quote
 from evenkeel.operators import summaries
 from evenkeel.operators.columns import column_name, require_columns, stack
+from evenkeel.operators.lookups import unique_names
 from evenkeel.operators.profile import as_profile
+from evenkeel.sources.parquet import empty_frame
 from evenkeel.sources.scratch import materialize
-from evenkeel.sources.versioned import VersionedTable
+from evenkeel.sources.versioned import VersionedTable, partition_labels
 from evenkeel.streaming.runner import start, table_path
 
 _STATE_ON_DISK = {
@@ -28,30 +30,39 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class ProfileStream:
-    """Keeps each partition's key profile current; its state is one bounded summary per partition and column."""
+    """Keeps each partition's key profile current.
+
+    The published table holds one bounded summary per partition and column. A batch is summarized in lanes, so no
+    task gathers a partition, and is merged with the summaries of only those partitions that it adds rows to.
+    """
 
     rows: DataFrame
     columns: Sequence[str]
     partition_column: str
     output: str
-    state_partitions: int | None = 8
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        profiles, settings = self._profiles(), _partitions(self.state_partitions)
-        return start(profiles, self.output, self.write_batch, mode="update", interval=interval, settings=settings)
-
-    def write_batch(self, profiles: DataFrame, batch_id: int) -> None:
-        """Publish the profiles of the partitions that a batch added rows to."""
-        self._table().replace_partitions(profiles)
+        require_columns(self.rows, self.columns)
+        needed = self.rows.select(*map(quote, unique_names([self.partition_column, *self.columns])))
+        return start(needed, self.output, self.write_batch, interval=interval)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish the profiles that a batch changes, unless an earlier attempt at it already has."""
+        table, by = self._table(), [self.partition_column]
+        if table.notes().get("batch_id") == batch_id:
+            return
+        parts = materialize(summaries.in_lanes(batch, self.columns, by), "lanes")
+        earlier = table.read(partition_labels(parts, self.partition_column), default=parts.schema)
+        merged = summaries.merge(parts.unionByName(earlier, allowMissingColumns=True), by)
+        table.replace_partitions(merged, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The profiles as last published."""
-        return self._table().read(default=self._profiles().schema)
-
-    def _profiles(self) -> DataFrame:
         by = [self.partition_column]
-        return as_profile(summaries.statistics(summaries.accumulate(self.rows, self.columns, by)), by)
+        no_rows = empty_frame(self.rows.sparkSession, self.rows.schema)
+        stored = self._table().read(default=summaries.summarize(no_rows, self.columns, by).schema)
+        return as_profile(summaries.statistics(stored), by)
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self.rows.sparkSession, table_path(self.output), self.partition_column)

@@ -1,7 +1,6 @@
 """Reading a folder as a stream, and running a batch function over it."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +8,18 @@ from pyspark.sql.types import StructType
 
 from evenkeel.sources.files import child
 from evenkeel.sources.scratch import tidy_scratch
+from evenkeel.sources.sessions import moved_to, private_session
 
 # The innermost partition column of an appended table. A batch that is run again replaces its own rows.
 BATCH_COLUMN = "batch_id"
+BYTES_PER_BATCH = 2**36
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there later. A batch takes at least one whole file."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def table_path(output: str) -> str:
@@ -43,24 +46,8 @@ def start(
         with tidy_scratch():
             write_batch(batch, batch_id)
 
+    if settings:
+        stream = moved_to(private_session(stream.sparkSession, settings), stream)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", child(output, "checkpoint"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # A stream copies its session's settings as it starts, so they are only changed for that moment.
-    with session_settings(stream.sparkSession, settings or {}):
-        return writer.foreachBatch(run_batch).trigger(**trigger).start()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return writer.foreachBatch(run_batch).trigger(**trigger).start()

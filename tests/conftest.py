@@ -1,3 +1,4 @@
+import os
 from functools import partial
 
 import pytest
@@ -61,6 +62,12 @@ def given_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dirs():
+    """The copy of the tables with nulls and repeats, if it lies beside the others."""
+    return [folder for folder in [data_dir("odd")] if os.path.isdir(folder)]
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return warehouses.write_awkward(tmp_path_factory.mktemp("awkward"))

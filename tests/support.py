@@ -12,10 +12,11 @@ import pytest
 
 from evenkeel.freight.warehouse import SCHEMAS
 from evenkeel.sources.catalog import Database, OutputPlace
-from evenkeel.streaming.runner import session_settings
 
 
 def data_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -91,6 +92,51 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that after the block holds the physical plan of every query that ran in it, writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    yield plans
+    executions = map(store.execution, range(before + 1, last_id() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes the tasks of an action write to shuffles."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+
+@contextmanager
+def session_settings(spark, values):
+    """Change settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def without_broadcast(spark):
     """Treat every table as too large to broadcast."""
     return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})

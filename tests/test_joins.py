@@ -7,8 +7,7 @@ from evenkeel.errors import InputError
 from evenkeel.operators import joins
 from evenkeel.operators.lookups import Lookup, apply_lookups
 from evenkeel.sources.parquet import replace_table
-from evenkeel.streaming.runner import session_settings
-from tests.support import bag, plan_of, without_broadcast
+from tests.support import bag, plan_of, session_settings, without_broadcast
 
 
 @pytest.fixture

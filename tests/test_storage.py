@@ -10,8 +10,7 @@ from evenkeel.errors import InputError
 from evenkeel.jobs.concurrency import side_by_side
 from evenkeel.sources import files, scratch
 from evenkeel.sources.versioned import VersionedTable
-from evenkeel.streaming.runner import session_settings
-from tests.support import bag, stopping
+from tests.support import bag, session_settings, stopping
 
 
 @pytest.fixture
@@ -95,3 +94,13 @@ def test_rows_with_other_columns_are_refused(frame, table):
 def test_a_table_that_was_never_written_cannot_be_read(spark, output):
     with pytest.raises(InputError, match="no version"):
         VersionedTable(spark, output, "load").read()
+
+
+@pytest.mark.parametrize("records", [1, 2, 1023, 1024, 3000])
+def test_a_long_journal_is_read_with_a_few_probes(spark, tmp_path, monkeypatch, records):
+    for number in range(1, records + 1):
+        (tmp_path / f"{number:08d}.json").write_text(f'{{"number": {number}}}')
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(files, "list_names")
+    assert files.Journal(spark, str(tmp_path)).latest() == {"number": records} and len(probes) < 25

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -9,8 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from evenkeel.errors import InputError
+from evenkeel.jobs.concurrency import side_by_side
+from evenkeel.operators import summaries
 from evenkeel.operators.lookups import Lookup
 from evenkeel.sources.files import list_names
 from evenkeel.sources.scratch import scratch_root
@@ -18,7 +22,7 @@ from evenkeel.streaming.enrich import CombinationStream, EnrichStream
 from evenkeel.streaming.monitors import HotKeyStream, ProfileStream
 from evenkeel.streaming.runner import file_stream
 from tests import brute_force
-from tests.support import bag
+from tests.support import bag, session_settings
 
 PRICE = Lookup("dim_item", "item", "item", ["price"])
 
@@ -85,8 +89,23 @@ def test_a_combination_is_added_exactly_once(shop, sales, arrive, output):
     assert bag(catch_up(stream)) == Counter([("pen", 2), ("MISSING", None), ("ink", 5), ("ink", 6)])
 
 
+def test_combinations_of_many_batches_are_compacted(shop, frame, sales, output):
+    stream = CombinationStream(sales, ["item"], [PRICE], shop, output)
+    for batch_id in range(6):
+        stream.write_batch(frame([("pen",), (f"new {batch_id}",)], "item string"), batch_id)
+    assert stream.read().count() == 7 and len(stream.read().inputFiles()) == 2
+
+
+def test_one_load_is_summarized_by_several_tasks(spark):
+    load = spark.range(0, 400, 1, 16).selectExpr("'01' AS load", "string(id) AS item")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows_by_task = summaries.in_lanes(load, ["item"], ["load"]).selectExpr("spark_partition_id()", "n").collect()
+    assert len({task for task, _ in rows_by_task}) > 3 and {rows for _, rows in rows_by_task} == {25}
+
+
 def test_running_profile_counts_every_row_exactly_once(sales, arrive, output):
     stream = ProfileStream(sales, ["item"], "load", output)
+    assert stream.read().isEmpty()
     arrive("01", ["pen", None])
     assert bag(catch_up(stream).select("load", "n")) == {("01", 2): 1}
     arrive("01", ["pen"])
@@ -112,12 +131,14 @@ def test_a_key_is_hot_only_while_it_holds_its_share_of_the_day(spark, sales, arr
     assert list_names(spark, scratch_root(spark)) == scratch
 
 
-def test_state_settings_hold_for_the_stream_and_leave_the_session_as_it_was(spark, sales, arrive, output):
-    before = spark.conf.getAll
+def test_streams_that_start_together_keep_their_settings_to_themselves(spark, sales, arrive, output, monkeypatch):
+    before, seen, start = spark.conf.getAll, [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: seen.append(spark.conf.getAll) or start(writer))
     arrive("01", ["pen"])
-    catch_up(HotKeyStream(sales, ["item"], "sold_at", output, state_partitions=3))
-    assert len(list(Path(output).glob("checkpoint/state/0/*/1.changelog"))) == 3
-    assert spark.conf.getAll == before
+    streams = [HotKeyStream(sales, ["item"], "sold_at", f"{output}/{n}", state_partitions=n) for n in (1, 2, 3)]
+    side_by_side(spark, [partial(catch_up, stream) for stream in streams])
+    assert [len(list(Path(stream.output).glob("checkpoint/state/0/*/1.changelog"))) for stream in streams] == [1, 2, 3]
+    assert [*seen, spark.conf.getAll] == [before] * 4
 
 
 def test_a_stream_with_an_interval_keeps_running(shop, sales, arrive, output):
