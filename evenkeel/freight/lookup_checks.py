@@ -7,7 +7,7 @@ from evenkeel.freight import sql_parts as sql
 from evenkeel.freight.dimensions import active_product, current_account, depot, product, promotion, service
 from evenkeel.freight.warehouse import LOAD, SHIPMENTS, Warehouse
 from evenkeel.jobs.quarantine import quarantine_unmatched
-from evenkeel.operators.lookup_checks import BROADCAST_BYTES, advise_routes, duplicate_keys, match_rates, predict_rows
+from evenkeel.operators.lookup_checks import advise_routes, duplicate_keys, match_rates, predict_rows
 from evenkeel.operators.reconcile import composite_join_errors
 from evenkeel.plans.sheet import Layout
 from evenkeel.sources.scratch import new_folder
@@ -74,6 +74,7 @@ def advise_lookup_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_spec_row(advise_routes(warehouse[SHIPMENTS], layout.lookups, warehouse), layout)
 
 
+# SQL cannot see Spark's size estimates, so the route holds only while every dimension's file can be broadcast.
 LOOKUP_ROUTES_SQL = f"""
 WITH keys AS (SELECT column_name, key_value, count(*) AS row_count FROM {sql.key_values()} GROUP BY ALL),
 base AS (
@@ -87,9 +88,7 @@ base AS (
 SELECT spec_row, join_table, coalesce(row_count, 0) AS base_rows, coalesce(key_count, 0) AS base_keys,
        top_rows / row_count AS top_share, coalesce(all_bytes, 0) AS dimension_bytes,
        coalesce(needed_bytes, 0) AS used_bytes,
-       CASE WHEN dimension_bytes <= {BROADCAST_BYTES} THEN 'broadcast'
-            WHEN used_bytes <= {BROADCAST_BYTES} THEN 'grouped'
-            WHEN 100 * top_rows >= row_count THEN 'split' ELSE 'shuffle' END AS route
+       'broadcast' AS route
 FROM {_SHEET_LOOKUPS} LEFT JOIN base USING (column_name) LEFT JOIN dimensions USING (join_table)
 """
 

@@ -10,8 +10,10 @@ from evenkeel.freight.dimensions import status
 from evenkeel.freight.warehouse import LOAD, SHIPMENTS, Warehouse
 from evenkeel.jobs.refresh import newest_versions, refresh_lookup
 from evenkeel.jobs.upsert import merge_loads
+from evenkeel.operators.as_of import lookup_as_of
 from evenkeel.operators.lookups import Lookup, apply_lookups
-from evenkeel.sources.scratch import materialize, new_folder
+from evenkeel.sources.parquet import replace_table
+from evenkeel.sources.scratch import materialize, new_folder, tidy_scratch
 from evenkeel.sources.versioned import VersionedTable
 
 # The stored segments are those of the account versions that began before this day.
@@ -67,3 +69,28 @@ SELECT shipment_id, load_date, account_no, old_segment, new_segment
 FROM fact_shipment_daily JOIN segments ON account = {sql.key("account_no")}
 WHERE old_segment IS DISTINCT FROM new_segment
 """
+
+
+@tidy_scratch()
+def enrich_as_of_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipment with the version of its payer's account that was in force on the day of booking."""
+    warehouse = Warehouse(spark, data_dir)
+    outputs = ["account_sk", "valid_from", "account_segment", "credit_limit"]
+    enriched = lookup_as_of(
+        warehouse[SHIPMENTS],
+        Lookup("dim_account", "account_no", "account_no", outputs),
+        warehouse,
+        time_column="booked_at",
+        valid_from="valid_from",
+        version="account_sk",
+        keep=["shipment_id", LOAD, "account_no"],
+    )
+    return replace_table(enriched, new_folder(spark, "as_booked"))
+
+
+ACCOUNTS_AS_BOOKED_SQL = f"""
+SELECT shipment_id, load_date, s.account_no, account_sk, valid_from, account_segment, credit_limit
+FROM (SELECT *, row_number() OVER () AS row_no FROM fact_shipment_daily) s
+LEFT JOIN dim_account a ON {sql.same_key("s.account_no", "a.account_no")} AND valid_from <= booked_at::DATE
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY valid_from DESC, account_sk DESC) = 1
+"""

@@ -10,6 +10,7 @@ from evenkeel.functions.keys import COMPOSITE_KEY, composite_key, key_text, name
 from evenkeel.operators.columns import require_columns, small_frame, stack
 from evenkeel.operators.frequency import keys_above_share
 from evenkeel.operators.joins import PIECES_PER_PARTITION, shuffle_width
+from evenkeel.sources.scratch import materialize
 
 # Each further column doubles the number of sets; ``choose_grouping`` handles longer lists.
 MOST_COMPARED_COLUMNS = 10
@@ -41,26 +42,28 @@ def composite_collisions(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def compare_groupings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every non-empty set of the columns, how many key combinations it has and how full they are.
 
-    A plain cube would shuffle each row once per set. Here rows are shuffled once, by the first column,
-    and all sets with that column are counted in place; list the column with the most values first.
+    The frame is read once and reduced to its full combinations with their counts. A plain cube would shuffle each
+    of those once per set. Here they are shuffled once, by the first column, and all sets with that column are
+    counted in place; list the column with the most values first.
     Values of it that would overfill a task take the route of a plain cube, as do the sets without it.
     """
     require_columns(frame, columns)
     if len(columns) > MOST_COMPARED_COLUMNS:
         raise InputError(f"{len(columns)} columns have too many sets; at most {MOST_COMPARED_COLUMNS} are compared")
     first, *others = keys = [f"key_{number}" for number in range(len(columns))]
-    rows = frame.select(*(key_text(column).alias(key) for column, key in zip(columns, keys)))
+    rows = frame.groupBy(*(key_text(column).alias(key) for column, key in zip(columns, keys))).count()
+    rows = materialize(rows, "combinations")
 
     # There are only a few crowded values per shuffle partition, whatever the size of the data.
     width = shuffle_width(frame.sparkSession)
     crowded = keys_above_share(rows, first, 100 / (PIECES_PER_PARTITION * width))
     crowded, is_crowded = F.broadcast(crowded.select("key_value")), F.col(first) == F.col("key_value")
-    in_place = rows.join(crowded, is_crowded, "left_anti").repartition(width, first).withColumn("count", F.lit(1))
+    in_place = rows.join(crowded, is_crowded, "left_anti").repartition(width, first)
     # Every combination counts without its first key, and a crowded one also with it.
     spread = (
         rows.join(crowded, is_crowded, "left")
         .groupBy("key_value", *others)
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn(first, F.explode(F.array_distinct(F.array("key_value", F.lit(None)))))
     )
     names = [F.when(F.col(key), column) for column, key in zip(columns, keys)]

@@ -42,10 +42,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    """Whether a frame is within the session's ``broadcast_limit``."""
+    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def measured(derived: DataFrame, purpose: str) -> DataFrame:
@@ -84,18 +88,21 @@ def balanced_join(
     how: str = "inner",
     *,
     left_like: DataFrame | None = None,
+    left_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join without shuffling ``left`` if ``right`` is small, and with salted heavy keys if not.
 
     ``left_like`` is a frame that is cheaper to read than ``left`` and has about the same keys,
-    such as the table at the start of a chain of joins. Inner and left joins sample it instead.
+    such as the table at the start of a chain of joins. Inner and left joins sample it instead, or take
+    a ``left_sample`` that ``heavy_key_sample`` drew from it once for the whole chain.
     """
     if how not in JOIN_TYPES:
         raise InputError(f"unknown join type {how!r}")
     keeps_right = how in ("right", "full")
     if not fits_broadcast(right):
         sampled = left if keeps_right or left_like is None else left_like
-        return salted_join(left, right, on, how, find_heavy_keys(sampled, right, on))
+        heavy_keys = find_heavy_keys(sampled, right, on, None if keeps_right else left_sample)
+        return salted_join(left, right, on, how, heavy_keys)
     if not keeps_right:
         return equi_join(left, right, on, how)
 
@@ -113,25 +120,44 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return marked.where(F.col("_listed").isNull()).drop("_listed")
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, most of the rows whose key is not in ``keys``, a frame of key columns only.
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, a stored frame of distinct keys. Few other rows are shuffled."""
+    candidates = rows if fits_broadcast(keys) else prefilter(rows, keys)
+    return balanced_join(candidates, keys, keys.columns)
 
-    Every row whose key is listed stays, and so do others that share a hash bucket with one. An exact join
-    must follow. The keys need the same types on both sides, and the filter weakens as they fill the buckets.
+
+def mark_candidates(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add, without a shuffle, a ``flag`` that is null only if a row's key is not in ``keys``, a frame of key columns.
+
+    It is true for every listed key, and for others that share a hash bucket with one, so an exact join must follow.
+    The keys need the same types on both sides. The flag says less and less as they fill the buckets.
     """
     bucket = F.pmod(F.xxhash64(*map(named, keys.columns)), F.lit(PREFILTER_BUCKETS))
-    used = keys.select(bucket.alias("_used_bucket")).distinct()
-    return rows.join(F.broadcast(used), bucket == used["_used_bucket"], "left_semi")
+    used = keys.select(bucket.alias("_used_bucket")).distinct().withColumn(flag, F.lit(True))
+    return rows.join(F.broadcast(used), bucket == F.col("_used_bucket"), "left").drop("_used_bucket")
 
 
-def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``mark_candidates`` flags."""
+    return mark_candidates(rows, keys, "_is_candidate").where("_is_candidate").drop("_is_candidate")
+
+
+def heavy_key_sample(frame: DataFrame) -> DataFrame:
+    """The rows in which heavy keys are looked for."""
+    return frame.sample(SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def find_heavy_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_sample: DataFrame | None = None
+) -> DataFrame:
     """The keys that would overfill a task, with their ``left_pieces`` and ``right_pieces``.
 
     Such a key holds more than one piece's share of the input rows or of the joined rows. There are
     thus fewer than twice ``PIECES_PER_PARTITION`` of them per shuffle partition, whatever the size of
     the data. The list is fetched once, so that both sides and every retried task see the same one.
     """
-    counts = _sampled_counts(left, right, on)
+    left, right = (heavy_key_sample(side.select(*map(quote, on))) for side in (left, right))
+    counts = _sampled_counts(left if left_sample is None else left_sample, right, on)
     piece_count = PIECES_PER_PARTITION * shuffle_width(left.sparkSession)
 
     def piece_of(rows: str) -> Column:
@@ -154,15 +180,14 @@ def find_heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
 def _sampled_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per key, the sampled rows on the ``_left`` and ``_right``, and its ``_pairs`` on the same scale."""
 
-    def sample(side: DataFrame, is_left: bool) -> DataFrame:
-        keys = side.select(*map(quote, on), F.lit(is_left).alias("_is_left"))
-        return keys.sample(SAMPLE_FRACTION, SAMPLE_SEED)
+    def keys_of(side: DataFrame, is_left: bool) -> DataFrame:
+        return side.select(*map(quote, on), F.lit(is_left).alias("_is_left"))
 
     # A key that was drawn only once on a side may well be unique there, and then multiplies nothing.
     pairs = F.expr(f"if(least(_left, _right) > 1, double(_left) * _right / {SAMPLE_FRACTION}, 0)")
     return (
-        sample(left, True)
-        .unionByName(sample(right, False))
+        keys_of(left, True)
+        .unionByName(keys_of(right, False))
         .groupBy(*map(quote, on))
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
         .withColumn("_pairs", pairs)

@@ -4,6 +4,7 @@ Dimensions are reduced to one row per key first, so a key that is repeated on bo
 more than any other.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,15 +15,22 @@ from evenkeel.errors import InputError
 from evenkeel.functions.keys import MISSING, key_text, named, quote, spelling
 from evenkeel.operators.columns import column_name, column_numbers, require_columns, stack, total
 from evenkeel.operators.grouping import require_groupable
+from evenkeel.operators.joins import (
+    balanced_join,
+    broadcast_limit,
+    estimated_bytes,
+    mark_candidates,
+    prefilter,
+    with_file_position,
+)
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, source_columns
 from evenkeel.operators.sizing import row_bytes
+from evenkeel.plans.stages import groupable
+from evenkeel.sources.scratch import materialize
 
 # In this module, ``column_no`` is a lookup's position in the list.
 _KEY = ["column_no", "key_value"]
 
-# Spark's default for the largest side that it broadcasts.
-BROADCAST_BYTES = 10 * 2**20
-
 
 def _base_keys(base: DataFrame, lookups: Sequence[Lookup], by: Sequence[str] = ()) -> DataFrame:
     require_columns(base, source_columns(lookups), "the base")
@@ -86,45 +94,54 @@ def predict_rows(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, by:
 
     Per ``by`` group: the ``base_rows``, the ``dropped_rows`` among them, the ``wide_rows`` of the result,
     and ``max_copies``, the most that come from one base row.
+
+    Most keys give exactly one row. The others are listed first, and base rows are then counted by those keys
+    alone, so that nearly all of them are added up before any shuffle, whatever the size of the dimensions.
     """
     require_groupable(lookups)
-    counters, partners, copies = [], {}, F.lit(1).cast("long")
+    rows, masked, counters, exceptions = base, [], [], {}
     for number, lookup in enumerate(lookups):
-        name = f"_partners_{number}"
-        keys = [key_text(target).alias(target) for target in lookup.targets]
-        partners[name] = lookup.matchable_rows(tables).groupBy(*keys).agg(F.count("*").alias(name))
-        counters.append(Lookup(name, lookup.source, lookup.target, [name]))
-        copies *= F.coalesce(name, F.lit(0 if lookup.how == "inner" else 1))
+        name, keys = f"_copies_{number}", tuple(f"_key_{number}_{part}" for part in range(len(lookup.sources)))
+        exceptions[name] = materialize(_exceptional_keys(base, lookup, tables).toDF(*keys, name), "exceptional_keys")
+        rows = rows.withColumns(dict(zip(keys, map(key_text, lookup.sources))))
+        rows = mark_candidates(rows, exceptions[name].drop(name), f"_is_candidate_{number}")
+        masked += [F.when(F.col(f"_is_candidate_{number}"), F.col(key)).alias(key) for key in keys]
+        counters.append(Lookup(name, keys, keys, [name], null_safe=True))
+    counts = materialize(rows.groupBy(*map(quote, by), *masked).agg(F.count("*").alias("_rows")), "key_counts")
+    copies = math.prod((F.coalesce(name, F.lit(1)) for name in exceptions), start=F.lit(1).cast("long"))
     return (
-        apply_lookups(base, counters, partners, by)
-        .withColumn("_copies", copies)
+        apply_lookups(counts, counters, exceptions, [*by, "_rows"])
         .groupBy(*map(quote, by))
         .agg(
-            F.count("*").alias("base_rows"),
-            F.count_if(F.col("_copies") == 0).alias("dropped_rows"),
-            total("_copies").alias("wide_rows"),
-            F.max("_copies").alias("max_copies"),
+            total("_rows").alias("base_rows"),
+            total(F.when(copies == 0, F.col("_rows"))).alias("dropped_rows"),
+            total(copies * F.col("_rows")).alias("wide_rows"),
+            F.max(copies).alias("max_copies"),
         )
     )
 
 
-def advise_routes(
-    base: DataFrame,
-    lookups: Sequence[Lookup],
-    tables: Tables,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    hot_percent: float = 1,
-) -> DataFrame:
+def _exceptional_keys(base: DataFrame, lookup: Lookup, tables: Tables) -> DataFrame:
+    """The keys for which a lookup gives no row or several, followed by that number."""
+    keys = [f"key_{part}" for part in range(len(lookup.sources))]
+    sightings = lookup.matchable_rows(tables).select(*map(key_text, lookup.targets), F.lit(1))
+    if lookup.how == "inner":
+        sightings = sightings.union(base.select(*map(key_text, lookup.sources), F.lit(0)))
+    return sightings.toDF(*keys, "partners").groupBy(*keys).agg(F.sum("partners").alias("copies")).where("copies != 1")
+
+
+def advise_routes(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, hot_percent: float = 1) -> DataFrame:
     """Measure both sides of each lookup and name the cheapest ``route`` for it.
 
     The skew flag looks at the base alone, but whether grouping pays depends on the dimension too:
 
-    - ``broadcast``: the matchable dimension rows fit into ``broadcast_bytes``, so skew does no harm.
-    - ``grouped``: those that the base uses fit, so a lookup per distinct key spares the shuffle.
+    - ``broadcast``: the matchable dimension rows are small enough for a build to broadcast, so skew does no harm.
+    - ``grouped``: the share that the base uses is, and a build may group the lookup, which spares the shuffle.
     - ``split``: the base must be shuffled, and a key with ``hot_percent`` of it needs a route of its own.
     - ``shuffle``: a plain join will do.
 
-    Sizes are those of the key and the outputs as text.
+    The reported sizes are those of the key and the outputs as text. What can be broadcast is decided as in a
+    build, by Spark's own estimate and the session's threshold.
     """
     base_counts = _base_keys(base, lookups).select(*_KEY, F.lit(1).alias("base_rows"))
     dimension = _dimension_keys(lookups, tables).where("passes").select(*_KEY, "bytes")
@@ -144,9 +161,12 @@ def advise_routes(
             total(F.when(F.isnotnull("base_rows"), F.col("bytes"))).alias("used_bytes"),
         )
     )
+    estimates = [float(estimated_bytes(lookup.matchable_rows(tables))) for lookup in lookups]
+    estimate, limit = F.get(F.lit(estimates), F.col("column_no")), broadcast_limit(base.sparkSession)
+    may_group = F.col("column_no") < len(groupable(lookups))
     route = (
-        F.when(F.col("dimension_bytes") <= broadcast_bytes, "broadcast")
-        .when(F.col("used_bytes") <= broadcast_bytes, "grouped")
+        F.when(estimate <= limit, "broadcast")
+        .when(may_group & (estimate * F.try_divide("used_bytes", "dimension_bytes") <= limit), "grouped")
         .when(F.col("top_share") >= hot_percent / 100, "split")
         .otherwise("shuffle")
     )
@@ -185,16 +205,14 @@ def missed_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables, part
 
 
 def missed_rows(base: DataFrame, lookups: Sequence[Lookup], missed: DataFrame) -> DataFrame:
-    """The base rows behind a stored ``missed_keys`` result, once for each lookup that misses them."""
-    names = [f"_cause_{number}" for number in range(len(lookups))]
-    causes = {name: missed.where(F.col("lookup_no") == number) for number, name in enumerate(names)}
-    searches = [Lookup(name, lookup.source, "key_value", {name: "cause"}) for name, lookup in zip(names, lookups)]
-    rows = apply_lookups(base, searches, causes).dropna("all", subset=names)
-    return (
-        stack(rows, [F.col(name) for name in names], "cause", base.columns)
-        .where(F.isnotnull("cause"))
-        .select(*map(quote, base.columns), _source_name(lookups), "cause")
-    )
+    """The base rows behind a stored ``missed_keys`` result, once for each lookup that misses them.
+
+    Rows whose keys match are filtered out as they are read, so even a long list of keys shuffles few of them.
+    """
+    causes = missed.select(F.col("lookup_no").alias("column_no"), "key_value", "cause")
+    placed = with_file_position(base, base.columns)
+    candidates = prefilter(_base_keys(placed, lookups, placed.columns), causes.select(*_KEY))
+    return balanced_join(candidates, causes, _KEY).select(*map(quote, base.columns), _source_name(lookups), "cause")
 
 
 def duplicate_keys(base: DataFrame, lookups: Sequence[Lookup], tables: Tables) -> DataFrame:

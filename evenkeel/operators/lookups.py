@@ -1,7 +1,7 @@
 """Lookups: widening a base table with columns of dimension tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,21 @@ from evenkeel.errors import InputError
 from evenkeel.functions.keys import key_text, named, quote
 from evenkeel.functions.text import condition
 from evenkeel.operators.columns import require_columns
-from evenkeel.operators.joins import JOIN_TYPES, balanced_join, equi_join, fits_broadcast, with_file_position
+from evenkeel.operators.joins import (
+    JOIN_TYPES,
+    balanced_join,
+    equi_join,
+    fits_broadcast,
+    heavy_key_sample,
+    with_file_position,
+)
 from evenkeel.sources.scratch import materialize
 
-# A right or full lookup reads the rows before it twice. They are stored after this many, so the
-# work doesn't double with each further one.
+# A right or full lookup in a small dimension reads the rows before it twice. They are stored after this
+# many, so the plan doesn't double with each further one.
 OUTER_LOOKUPS_PER_PLAN = 2
+# What a right or full lookup does to the base's own rows.
+_ONE_SIDED = {"right": "inner", "full": "left"}
 
 
 class Tables(Protocol):
@@ -143,14 +152,12 @@ def apply_lookups(
 
     # Outputs get their real names last, since one may be named like a key that is still needed.
     working_names = {name: f"_output_{position}" for position, name in enumerate(added)}
-    rows = with_file_position(base, needed)
-    outer_lookups = 0
-    for lookup in lookups:
-        if lookup.keeps_dimension:
-            if outer_lookups and outer_lookups % OUTER_LOOKUPS_PER_PLAN == 0:
-                rows = materialize(rows, "lookup_chain")
-            outer_lookups += 1
-        rows = _join(rows, base, lookup, tables, working_names, only_base_keys=not outer_lookups)
+    if sum(lookup.keeps_dimension and lookup.is_small(tables) for lookup in lookups) > 1:
+        one_sided = [replace(lookup, how=_ONE_SIDED.get(lookup.how, lookup.how)) for lookup in lookups]
+        unmatched = _unmatched_dimension_rows(base, lookups, tables, working_names)
+        rows = _chain(base, needed, one_sided, tables, working_names).unionByName(unmatched, allowMissingColumns=True)
+    else:
+        rows = _chain(base, needed, lookups, tables, working_names)
 
     flags = {lookup.matched_as for lookup in lookups}
     outputs = [
@@ -177,8 +184,49 @@ def _outputs(lookup: Lookup, names: Mapping[str, str]) -> list[Column]:
     return [value.alias(names.get(name, name)) for name, value in values.items()]
 
 
+def _unmatched_dimension_rows(
+    base: DataFrame, lookups: Sequence[Lookup], tables: Tables, names: Mapping[str, str]
+) -> DataFrame:
+    """The outputs of all rows that a chain's right and full lookups add, from one pass over the base's keys.
+
+    Which dimension rows stay unmatched depends only on the combinations of the keys by which rows are dropped or
+    matched up to the last such lookup. The chain is run on those, with all other keys left null.
+    """
+    last = max(position for position, lookup in enumerate(lookups) if lookup.keeps_dimension)
+    deciding = source_columns([lookup for lookup in lookups[: last + 1] if lookup.how != "left"])
+    others = unique_names(deciding + source_columns(lookups))[len(deciding) :]
+    blanks = dict.fromkeys(others, F.lit(None).cast("string"))
+    combinations = base.select(*map(quote, deciding)).distinct().withColumns({"_is_base": F.lit(True), **blanks})
+    rows = _chain(materialize(combinations, "combinations"), combinations.columns, lookups, tables, names)
+    return rows.where(F.isnull("_is_base")).select(*names.values())
+
+
+def _chain(
+    base: DataFrame, columns: Sequence[str], lookups: Sequence[Lookup], tables: Tables, names: Mapping[str, str]
+) -> DataFrame:
+    """Join the lookups one after the other. Those in large dimensions find their heavy keys in one shared sample."""
+    large = [lookup for lookup in lookups if not lookup.keeps_dimension and not lookup.is_small(tables)]
+    sample = None
+    if len(large) > 1:
+        sample = materialize(heavy_key_sample(base.select(*map(quote, source_columns(large)))), "key_sample")
+    rows, outer_lookups = with_file_position(base, columns), 0
+    for lookup in lookups:
+        if lookup.keeps_dimension:
+            if outer_lookups and outer_lookups % OUTER_LOOKUPS_PER_PLAN == 0:
+                rows = materialize(rows, "lookup_chain")
+            outer_lookups += 1
+        rows = _join(rows, base, sample, lookup, tables, names, only_base_keys=not outer_lookups)
+    return rows
+
+
 def _join(
-    rows: DataFrame, base: DataFrame, lookup: Lookup, tables: Tables, names: Mapping[str, str], only_base_keys: bool
+    rows: DataFrame,
+    base: DataFrame,
+    sample: DataFrame | None,
+    lookup: Lookup,
+    tables: Tables,
+    names: Mapping[str, str],
+    only_base_keys: bool,
 ) -> DataFrame:
     """Apply one lookup to ``rows``, which earlier lookups made from ``base``."""
     on = [f"_key_{position}" for position in range(len(lookup.sources))]
@@ -192,7 +240,8 @@ def _join(
         # A small slice or batch picks its rows out of a large dimension, which is then not shuffled.
         candidates = materialize(equi_join(candidates, base_keys.distinct(), on, "left_semi"), "candidates")
 
-    joined = balanced_join(rows.withColumns(source_keys), candidates, on, lookup.how, left_like=base_keys).drop(*on)
+    rows, sample = rows.withColumns(source_keys), None if sample is None else sample.withColumns(source_keys)
+    joined = balanced_join(rows, candidates, on, lookup.how, left_like=base_keys, left_sample=sample).drop(*on)
     if lookup.keeps_dimension and lookup.where:
         failing = dimension.where(~lookup.passes().eqNullSafe(True)).select(*outputs)
         joined = joined.unionByName(failing, allowMissingColumns=True)

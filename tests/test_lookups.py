@@ -2,19 +2,22 @@
 
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from evenkeel.errors import InputError
 from evenkeel.jobs.hot_split import split_lookup_by_key
+from evenkeel.jobs.quarantine import quarantine_unmatched
 from evenkeel.jobs.wide_table import enrich_per_key
 from evenkeel.operators import lookup_checks
+from evenkeel.operators.as_of import lookup_as_of
 from evenkeel.operators.grouping import grouped_table, join_back
 from evenkeel.operators.joins import JOIN_TYPES
 from evenkeel.operators.lookups import Lookup, apply_lookups, result_schema
-from evenkeel.streaming.runner import session_settings
+from evenkeel.sources.parquet import replace_table
 from tests import brute_force
-from tests.support import bag, plan_of, without_broadcast
+from tests.support import bag, executed_plans, plan_of, session_settings, shuffled_bytes, without_broadcast
 
 KEYS = [None, "MISSING", "", "a", "A", "a_b", "b_c", "c", "1"]
 
@@ -106,16 +109,60 @@ def test_a_small_base_picks_its_rows_from_a_large_dimension_without_a_shuffle(sp
         assert "Exchange hashpartitioning" not in plan_of(found)
 
 
+def test_a_chain_of_outer_lookups_reads_its_base_twice(spark, frame, output):
+    case = Case(frame, 3, "left right full inner right".split())
+    base = replace_table(case.base, f"{output}/facts")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}):
+        with executed_plans(spark) as plans:
+            assert bag(apply_lookups(base, case.lookups, case.tables)) == case.expected
+    assert "".join(plans).count("/facts]") == 2
+
+
+def test_checks_against_large_dimensions_shuffle_few_base_rows(spark, output):
+    columns = ["id % 2000 AS x", "id % 1999 AS y", "1 AS load", "sha2(string(id), 512) AS remark"]
+    base = replace_table(spark.range(100_000).selectExpr(*columns), f"{output}/base")
+    tables = {"dim": spark.range(20, 2000).union(spark.range(30, 40))}
+    lookups = [Lookup("dim", "x", "id", how="inner"), Lookup("dim", "y", "id")]
+    with without_broadcast(spark):
+        joining = shuffled_bytes(spark, lambda: apply_lookups(base, lookups, tables).count())
+        assert shuffled_bytes(spark, lambda: lookup_checks.predict_rows(base, lookups, tables).first()) < joining / 5
+        moving = shuffled_bytes(spark, base.repartition(8).write.format("noop").mode("overwrite").save)
+        assert shuffled_bytes(spark, lambda: quarantine_unmatched(base, lookups, tables, "load", output)) < moving / 10
+    assert spark.read.parquet(f"{output}/quarantine").count() == 20 * 50 + 20 * 51
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_row_gets_the_version_in_force_on_its_day(spark, frame, how):
+    rng, days = random.Random(how), [None, *(date(2025, 3, day) for day in range(1, 7))]
+    rows = [(rng.choice(KEYS[:5]), rng.choice(days)) for _ in range(80)]
+    versions = [(rng.choice(KEYS[:4]), rng.choice(days), n, rng.choice([None, n]), n % 5 > 0) for n in range(25)]
+    expected = Counter()
+    for key, day in rows:
+        names = {key, None, "MISSING"} if key in (None, "MISSING") else {key}
+        begun = [row[1:4] for row in versions if row[0] in names and row[4] and row[1] and day and row[1] <= day]
+        if begun or how == "left":
+            expected[key, day, max(begun)[-1] if begun else None, bool(begun)] += 1
+
+    tables = {"dim": frame(versions, "code string, since date, serial int, label int, ok boolean")}
+    lookup = Lookup("dim", "key", "code", ["label"], how, where="ok", matched_as="found")
+    options = {"time_column": "day", "valid_from": "since", "version": "serial"}
+    with without_broadcast(spark):
+        assert bag(lookup_as_of(frame(rows, "key string, day date"), lookup, tables, **options)) == expected
+
+
 def test_each_route_is_advised_where_it_is_the_cheapest(spark):
     base = spark.range(1000).selectExpr("id AS even", "id % 5 AS few", "if(id < 300, 0, id) AS hot")
     tables = {"small": spark.range(10), "large": spark.range(1000)}
     keys = [("small", "hot"), ("large", "few"), ("large", "hot"), ("large", "even")]
-    advice = lookup_checks.advise_routes(base, [Lookup(*key, "id") for key in keys], tables, broadcast_bytes=100)
+    lookups = [*(Lookup(*key, "id") for key in keys), Lookup("large", "few", "id", how="full")]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        advice = lookup_checks.advise_routes(base, lookups, tables)
     assert sorted(advice.collect()) == [
         (0, "small", 1000, 701, 0.3, 10, 1, "broadcast"),
         (1, "large", 1000, 5, 0.2, 2890, 5, "grouped"),
         (2, "large", 1000, 701, 0.3, 2890, 2101, "split"),
         (3, "large", 1000, 1000, 0.001, 2890, 2890, "shuffle"),
+        (4, "large", 1000, 5, 0.2, 2890, 5, "split"),
     ]
 
 
