@@ -1,10 +1,20 @@
 """Sizes of the shipments' key columns, and sizing advice for every table in the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.freight.warehouse import LOAD, SHIPMENT_KEYS, SHIPMENTS, Warehouse
 from evenkeel.operators import sizing
 
+# The executor memory and overhead settings of each kind of container; None is a setting left unset.
+CONTAINERS = {
+    "default": (None, None),
+    "small": ("7g", "1024"),
+    "medium": ("20480m", "2560"),
+    "large": ("96G", None),
+    "unreadable": ("plenty", "1024"),
+}
+
 
 def partition_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many bytes the key columns take in each load."""
@@ -31,7 +41,8 @@ def estimate_slice_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memory, shuffle width and column batch size for each table, by its latest measured partition."""
-    return sizing.with_tuning_advice(sizing.latest_measured_size(Warehouse(spark, data_dir)["catalog_partitions"]))
+    sizes = sizing.latest_measured_size(Warehouse(spark, data_dir)["catalog_partitions"])
+    return sizing.with_tuning_advice(sizes, limit_gb=sizing.CONTAINER_LIMIT_GB)
 
 
 TUNING_ADVICE_SQL = """
@@ -46,6 +57,29 @@ QUALIFY partition_path = max(partition_path) OVER (PARTITION BY db_name, table_n
 """
 
 
+def infer_memory_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limit that each kind of container's settings imply, and each table's memory advice within it."""
+    limits = [
+        F.struct(F.lit(name).alias("container"), F.lit(sizing.container_limit_gb(*settings)).alias("limit_gb"))
+        for name, settings in CONTAINERS.items()
+    ]
+    sizes = sizing.latest_measured_size(Warehouse(spark, data_dir)["catalog_partitions"])
+    advice = sizing.with_tuning_advice(sizes.select("*", F.inline(F.array(*limits))), limit_gb=F.col("limit_gb"))
+    return advice.select(
+        "db_name", "table_name", "container", "size_gb", "limit_gb", "executor_memory_gb", "overhead_mb"
+    )
+
+
+CONTAINER_ADVICE_SQL = f"""
+SELECT * EXCLUDE (heap), floor(heap)::INT AS executor_memory_gb, floor((limit_gb - heap) * 1024)::INT AS overhead_mb
+FROM (SELECT db_name, table_name, container, size_gb, gb::DOUBLE AS limit_gb,
+             least(0.75 * limit_gb, greatest(4, ceil(1.2 * size_gb))) AS heap
+      FROM ({TUNING_ADVICE_SQL}),
+           (VALUES ('default', 4.5), ('small', 8), ('medium', 22.5), ('large', 96.5), ('unreadable', 52))
+           AS containers(container, gb))
+"""
+
+
 def forecast_partition_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's partition growth per day, and its expected partition size in thirty days."""
     return sizing.forecast_size(Warehouse(spark, data_dir)["catalog_partitions"], days_ahead=30)

@@ -14,7 +14,7 @@ from evenkeel.operators import summaries
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.histogram import quartile_histogram
 from evenkeel.operators.profile import FIVE_NUMBERS, profile_keys, with_flag_changes, with_skew_flags
-from evenkeel.operators.sizing import CONTAINER_LIMIT_GB, SAMPLE_RATIO, estimate_size, with_tuning_advice
+from evenkeel.operators.sizing import SAMPLE_RATIO, estimate_size, with_tuning_advice
 from evenkeel.plans.sheet import Sheet
 from evenkeel.sources.catalog import Database
 from evenkeel.sources.csv_files import read_profile_csv, write_csv
@@ -46,14 +46,15 @@ def profile_table(
     output: str,
     *,
     sample_ratio: float = SAMPLE_RATIO,
-    limit_gb: float = CONTAINER_LIMIT_GB,
+    limit_gb: float | None = None,
     quartiles: str = "exact",
     threshold: float = SKEW_THRESHOLD,
 ) -> TableProfile:
     """Profile the key columns of a table's latest partition.
 
     Three CSV folders are written under ``output``: the ``profile``, its ``skewed`` rows, and the
-    slice's ``size`` as estimated from a sample, with launch settings to suit it.
+    slice's ``size`` as estimated from a sample, with launch settings to suit it within ``limit_gb`` per executor,
+    which defaults to what the session's executors have.
     """
     rows = database.latest_slice(table).rows
     require_columns(rows, columns, f"{database.name}.{table}")

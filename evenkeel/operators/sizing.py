@@ -1,8 +1,9 @@
 """How large a slice is, how large it will be, and what a job over it should be given."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
@@ -15,6 +16,7 @@ SAMPLE_SEED = 42
 
 # The sizing rules: memory in GB per GB of data, shuffle width, and columns per batch by size in GB.
 CONTAINER_LIMIT_GB = 52
+DEFAULT_MEMORY, DEFAULT_OVERHEAD = "4096m", "512"
 HEAP_SHARE_OF_CONTAINER = 0.75
 MIN_MEMORY_GB = 4
 MEMORY_PER_GB = {"executor_memory_gb": 1.2, "driver_memory_gb": 0.1}
@@ -76,15 +78,34 @@ def estimate_size(
     )
 
 
+def container_limit_gb(memory: str | None, overhead: str | None) -> float:
+    """The memory that an executor with these settings takes in all; ``CONTAINER_LIMIT_GB`` if one can't be read.
+
+    Each is a whole number of GB (``g``) or of MB (``m``, or no unit), or None for its default.
+    """
+    settings = (DEFAULT_MEMORY if memory is None else memory, DEFAULT_OVERHEAD if overhead is None else overhead)
+    sizes = [re.fullmatch(r"([0-9]+)(?:([gm])b?)?", setting.strip().lower()) for setting in settings]
+    if not all(sizes):
+        return float(CONTAINER_LIMIT_GB)
+    return sum(int(size[1]) / (1 if size[2] == "g" else 1024) for size in sizes)
+
+
+def session_limit_gb(spark: SparkSession) -> float:
+    """The ``container_limit_gb`` of the running session's executors."""
+    return container_limit_gb(*(spark.conf.get(f"spark.executor.{name}", None) for name in ("memory", "memoryOverhead")))
+
+
 def with_tuning_advice(
-    sizes: DataFrame, size_column: str = "size_gb", limit_gb: float = CONTAINER_LIMIT_GB
+    sizes: DataFrame, size_column: str = "size_gb", limit_gb: float | Column | None = None
 ) -> DataFrame:
     """Add suggested launch settings to rows that give a size in GB.
 
-    ``limit_gb`` is the most memory that one executor's container may take. The settings are only
-    reported: memory cannot be changed in a running session.
+    ``limit_gb`` is the most memory that one executor's container may take, by default that of the session's
+    executors. The settings are only reported: memory cannot be changed in a running session.
     """
-    if limit_gb <= 0:
+    if limit_gb is None:
+        limit_gb = session_limit_gb(sizes.sparkSession)
+    if not isinstance(limit_gb, Column) and limit_gb <= 0:
         raise InputError(f"the memory limit must be positive, not {limit_gb}")
     size = named(size_column)
     memory = {

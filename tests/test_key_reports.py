@@ -9,7 +9,7 @@ import pytest
 from evenkeel.errors import InputError
 from evenkeel.operators import frequency, sizing, sketches
 from evenkeel.operators.combinations import choose_grouping, compare_groupings
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, session_settings
 
 COLUMNS = ["a", "b", "c", "d"]
 
@@ -82,6 +82,16 @@ def test_tuning_advice_respects_the_container_limit(frame):
     assert sorted(advice.collect()) == [(0.5, 4, 12288, 4, 100, 10), (100.0, 12, 4096, 10, 400, 2)]
 
 
+def test_without_a_limit_the_advice_fits_the_sessions_executors(spark, frame):
+    def advice(**options):
+        return sizing.with_tuning_advice(frame([(100.0,)], "size_gb double"), **options).first()[1:3]
+
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.executor.memory": "7g", "spark.executor.memoryOverhead": "1024"}):
+            assert advice() == (6, 2048) and advice(limit_gb=16) == (12, 4096)
+    assert advice() == (3, 1152)
+
+
 @pytest.mark.parametrize(
     ("report", "argument"),
     [(frequency.top_keys, 0), (frequency.bucket_balance, 0), (sketches.estimate_hot_keys, 2), (sizing.sample_rows, 2)],
