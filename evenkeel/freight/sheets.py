@@ -8,6 +8,7 @@ from evenkeel.freight.warehouse import DB_NAME, SHIPMENT_KEYS, SHIPMENTS, Wareho
 from evenkeel.jobs.quarantine import screen_sheets
 from evenkeel.operators import sheets
 from evenkeel.operators.build_order import build_waves
+from evenkeel.operators.impact import change_impact
 from evenkeel.operators.profile import profile_keys, skewed_columns
 from evenkeel.sources.csv_files import read_sheets_csv, write_csv
 from evenkeel.sources.scratch import new_folder
@@ -140,3 +141,25 @@ SELECT db_name, spec_name, final_table,
               sheet_count)::INT AS wave
 FROM sheets s
 """
+
+
+def table_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every table that sheets read, the sheets to rebuild when it changes, and how many steps away they are."""
+    return change_impact(Warehouse(spark, data_dir)["join_spec"])
+
+
+# No shortest walk has more steps than its database has final tables, plus one.
+CHANGE_IMPACT_SQL = f"""
+WITH RECURSIVE reads AS MATERIALIZED (
+    SELECT *, count(DISTINCT writes) OVER (PARTITION BY db_name) AS final_tables
+    FROM (SELECT DISTINCT db_name, spec_name, unnest([base_table, join_table]) AS table_name,
+                 'final_opti_' || {sql.tag("sheet_base")} AS writes FROM {sql.SETTLED_SHEETS})
+    WHERE table_name IS NOT NULL
+), walks AS (
+    SELECT db_name, table_name, spec_name, writes, 1 AS steps FROM reads
+    UNION
+    SELECT w.db_name, w.table_name, r.spec_name, r.writes, steps + 1
+    FROM walks w JOIN reads r ON r.db_name = w.db_name AND r.table_name = w.writes WHERE steps <= final_tables
+)
+SELECT db_name, table_name, spec_name, min(steps) AS distance FROM walks GROUP BY ALL
+"""
