@@ -15,7 +15,7 @@ from evenkeel.freight import freight_jobs
 from evenkeel.functions.skew import SKEW_THRESHOLD
 from evenkeel.jobs.backfill import LOADS_PER_STEP
 from evenkeel.jobs.nightly import SHEETS_AT_ONCE
-from evenkeel.operators.sizing import CONTAINER_LIMIT_GB, SAMPLE_RATIO
+from evenkeel.operators.sizing import SAMPLE_RATIO
 from evenkeel.sources.catalog import Database
 from evenkeel.sources.scratch import tidy_scratch
 from evenkeel.streaming.monitors import HotKeyStream
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     table_keys = ("--database", "--table", "--columns")
     sub = command("profile", commands.run_profile, *table_keys, "--output")
     sub.add_argument("--sample-ratio", type=float, default=SAMPLE_RATIO, help="for the size estimate")
-    sub.add_argument("--limit-gb", type=float, default=CONTAINER_LIMIT_GB, help="the most memory per executor")
+    sub.add_argument("--limit-gb", type=float, help="the most memory per executor; by default the session's")
     sub.add_argument("--quartiles", choices=("exact", "sketch"), default="exact")
     sub.add_argument("--threshold", type=float, default=SKEW_THRESHOLD, help="the skewness above which to flag")
 
@@ -91,14 +91,16 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", commands.run_build, *one_sheet, "--output")
     build.add_argument("--output-database", help="where the tables are registered; by default --database")
-    build.add_argument("--keep-unmatched", action="store_true", help="grouped inner lookups drop no base row")
     for sub in (build, command("dry-run", commands.run_dry_run, *one_sheet)):
+        sub.add_argument("--keep-unmatched", action="store_true", help="grouped inner lookups drop no base row")
         sub.add_argument("--skewed", nargs="*", help="the columns to group, instead of profiling")
         sub.add_argument("--keep", nargs="*", default=(), help="base columns to add to those the sheet selects")
 
     sub = command("nightly", commands.run_nightly, "--database", "--sheets", "--output")
     sub.add_argument("--at-once", type=int, default=SHEETS_AT_ONCE, help="how many sheets to build side by side")
-    sub.add_argument("--night", help="the name of the run to start or resume; by default today's date")
+    sub.add_argument("--night", help="the name of the run to start or resume; by default the unfinished one")
+
+    command("impact", commands.run_impact, "--database", "--sheets", "--table")
 
     sub = command("backfill", commands.run_backfill, *one_sheet, "--partition-column", "--output")
     sub.add_argument("--rebuild", nargs="*", default=(), help="finished loads to build again")

@@ -3,6 +3,7 @@
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
 from evenkeel.freight import freight_jobs
@@ -10,12 +11,13 @@ from evenkeel.jobs import profiling, wide_table
 from evenkeel.jobs.backfill import backfill
 from evenkeel.jobs.nightly import build_all_sheets
 from evenkeel.jobs.quarantine import screen_sheets
-from evenkeel.jobs.refresh import refresh_lookup
-from evenkeel.jobs.upsert import merge_loads, unmerged_loads
+from evenkeel.jobs.refresh import rebuild_changed_keys
+from evenkeel.jobs.upsert import merge_new_loads
 from evenkeel.operators import lookup_checks
-from evenkeel.operators.lookups import apply_lookups
+from evenkeel.operators.impact import change_impact
 from evenkeel.operators.sheets import SHEET_SCHEMA
 from evenkeel.plans.sheet import Sheet, read_sheet
+from evenkeel.plans.statements import as_block
 from evenkeel.sources.catalog import Database, OutputPlace
 from evenkeel.sources.csv_files import read_sheets_csv
 from evenkeel.sources.files import child
@@ -27,7 +29,7 @@ from evenkeel.streaming.monitors import HotKeyStream, ProfileStream
 from evenkeel.streaming.runner import file_stream
 
 SHEET_FORMATS = ("csv", "xlsx", "parquet", "json", "table")
-SHOWN_ROWS = 100
+PREVIEWED_ROWS = 20
 
 
 def _sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -48,8 +50,10 @@ def _sheet(spark: SparkSession, args: argparse.Namespace) -> Sheet:
     return read_sheet(_sheets(spark, args), args.database, args.sheet)
 
 
-def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=120)
+def _show(report: DataFrame) -> None:
+    """Print all of a report. Its rows stand for columns, lookups, loads or sheets, never for a table's rows."""
+    rows = report.toArrow()
+    report.sparkSession.createDataFrame(rows, report.schema).show(len(rows), truncate=False)
 
 
 def run_profile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,10 +104,16 @@ def run_build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the SQL that would build a sheet's tables."""
-    database = Database(spark, args.database)
-    for step in wide_table.dry_run(_sheet(spark, args), database, skewed=args.skewed, keep=args.keep):
-        print(f"{step.statement};\n")
+    """Print an SQL script that would build a sheet's tables, and can be run again."""
+    options = {"skewed": args.skewed, "keep": args.keep, "keep_unmatched": args.keep_unmatched}
+    steps = wide_table.dry_run(_sheet(spark, args), Database(spark, args.database), **options)
+    print(as_block(step.statement for step in steps))
+
+
+def run_impact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the sheets to rebuild when a table changes, nearest first."""
+    impact = change_impact(_sheets(spark, args).where(F.col("db_name") == args.database))
+    _show(impact.where(F.col("table_name") == args.table.lower()).orderBy("distance", "spec_name"))
 
 
 def run_check_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,12 +126,11 @@ def run_check_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(lookup_checks.predict_rows(base, lookups, database))
 
 
-def run_nightly(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build every sheet of a database; the exit status is 1 if a valid sheet failed."""
+def run_nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build every sheet of a database, or resume a run that didn't finish."""
     database = Database(spark, args.database)
     report = build_all_sheets(_sheets(spark, args), database, args.output, night=args.night, at_once=args.at_once)
     _show(report.drop("build_id"))
-    return 0 if report.where("outcome = 'failed'").isEmpty() else 1
 
 
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,23 +151,19 @@ def _standing_table(spark: SparkSession, args: argparse.Namespace) -> VersionedT
 
 
 def run_merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Widen the loads from a standing table's newest one on, and merge them into it."""
+    """Widen every load that a standing table lacks, and merge it in."""
     sheet, database, table = _sheet(spark, args), Database(spark, args.database), _standing_table(spark, args)
-    rows = unmerged_loads(table, database[sheet.base_table])
-    merge_loads(table, apply_lookups(rows, sheet.layout_per_load(rows.columns).lookups, database), args.key)
-    print(f"the table has {table.read().count()} rows")
+    base = database[sheet.base_table]
+    loads = merge_new_loads(table, base, sheet.layout_per_load(base.columns).lookups, database, args.key)
+    print(f"merged {len(loads)} loads; the table has {table.read().count()} rows")
 
 
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the changes of one dimension to a standing table."""
-    database, table = Database(spark, args.database), _standing_table(spark, args)
-    sheet = _sheet(spark, args)
-    layout = sheet.layout(database[sheet.base_table].columns)
-    lookups = [lookup for lookup in layout.lookups if lookup.table == args.dimension.lower()]
-    if not lookups:
-        raise InputError(f"sheet {sheet.name} doesn't look up {args.dimension}")
-    for lookup in lookups:
-        print(f"{refresh_lookup(table, lookup, database).count()} rows changed in {', '.join(lookup.selected)}")
+    sheet, database, table = _sheet(spark, args), Database(spark, args.database), _standing_table(spark, args)
+    base = database[sheet.base_table]
+    changed = rebuild_changed_keys(table, base, sheet.layout_per_load(base.columns).lookups, database, args.dimension)
+    print(f"the rows of {changed} keys changed")
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,4 +201,7 @@ def run_check_sheets(spark: SparkSession, args: argparse.Namespace) -> int:
 def run_freight(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the freight warehouse's jobs on a folder of its tables."""
     result = freight_jobs()[args.job](spark, args.data)
-    _show(replace_table(result, child(args.output, args.job)) if args.output else result)
+    if args.output:
+        result = replace_table(result, child(args.output, args.job))
+    result.show(PREVIEWED_ROWS, truncate=120)
+    print(f"the whole result is in {child(args.output, args.job)}" if args.output else "give --output to keep all rows")

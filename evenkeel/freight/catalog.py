@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.freight import sql_parts as sql
 from evenkeel.freight.warehouse import CLAIMS, PARTITION_COLUMNS, Warehouse
 from evenkeel.operators import descriptions, partitions
+from evenkeel.sources.scratch import materialize
 
 
 def discover_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +104,9 @@ FROM tables
 
 def read_latest_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few columns of the latest day of claims, read through the catalog's partition list."""
-    database = Warehouse(spark, data_dir).as_database(CLAIMS).database
     columns = ["claim_id", "shipment_id", "account_no", "reason_code", *PARTITION_COLUMNS[CLAIMS]]
-    return database.read_latest(CLAIMS, columns)
+    with Warehouse(spark, data_dir).as_database(CLAIMS) as database:
+        return materialize(database.read_latest(CLAIMS, columns), "latest_claims")
 
 
 LATEST_CLAIMS_SQL = f"""

@@ -10,6 +10,7 @@ from evenkeel.functions.names import stage_names
 from evenkeel.jobs.hot_split import split_lookup_by_key
 from evenkeel.jobs.wide_table import enrich_per_key, save_grouped_stages
 from evenkeel.operators.lookups import Lookup, apply_lookups
+from evenkeel.sources.catalog import OutputPlace
 from evenkeel.sources.scratch import new_folder
 
 
@@ -149,8 +150,8 @@ def grouped_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
         service("service_name", how="inner"),
         promotion("code_label"),
     ]
-    place = warehouse.new_place()
-    return save_grouped_stages(warehouse[SHIPMENTS], lookups, warehouse, place.save, stage_names(SHIPMENTS))
+    place = OutputPlace.new(spark, "grouped_lookups")
+    return save_grouped_stages(warehouse[SHIPMENTS], lookups, warehouse, place, stage_names(SHIPMENTS))
 
 
 KEYED_TABLE_SQL = f"""

@@ -8,7 +8,7 @@ from evenkeel.functions.skew import QUARTILES
 from evenkeel.jobs import profiling
 from evenkeel.operators import encoding, flag_quality, profile
 from evenkeel.sources.files import child
-from evenkeel.sources.scratch import new_folder
+from evenkeel.sources.scratch import materialize, new_folder
 
 CLAIM_KEYS = ("shipment_id", "courier_id", "severity", "filed_on", "reason_code")
 MEASURES = ("weight_kg", "charge", "declared_value")
@@ -19,8 +19,8 @@ _LATEST_CODES = sql.hashed(sql.key_values(sql.LATEST_SHIPMENTS))
 
 def profile_latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the join keys in the latest load, exported as CSV with the skewed list and the size."""
-    place = Warehouse(spark, data_dir).as_database(SHIPMENTS)
-    return profiling.profile_table(place.database, SHIPMENTS, SHIPMENT_KEYS, child(place.folder, "reports")).profile
+    with Warehouse(spark, data_dir).as_database(SHIPMENTS) as database:
+        return profiling.profile_table(database, SHIPMENTS, SHIPMENT_KEYS, new_folder(spark, "reports")).profile
 
 
 LATEST_PROFILE_SQL = sql.profile(_LATEST_CODES)
@@ -30,8 +30,9 @@ def find_skewed_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of the sheet ``shipment_wide`` that are skewed in the latest load."""
     warehouse = Warehouse(spark, data_dir)
     sheet = warehouse.sheet("shipment_wide")
-    database = warehouse.as_database(sheet.base_table, only=sheet.key_columns).database
-    return profiling.skewed_sheet_keys(sheet, database).select("column_name", *QUARTILES, "max")
+    with warehouse.as_database(sheet.base_table) as database:
+        skewed = profiling.skewed_sheet_keys(sheet, database).select("column_name", *QUARTILES, "max")
+        return materialize(skewed, "skewed_keys")
 
 
 SKEWED_SHEET_KEYS_SQL = f"""

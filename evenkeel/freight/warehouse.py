@@ -1,19 +1,21 @@
 """The carrier's tables, and how they are opened as files, as a catalog database or as a stream."""
 
 import math
-import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.errors import InputError
 from evenkeel.operators.columns import require_columns
+from evenkeel.operators.joins import estimated_bytes
 from evenkeel.operators.sheets import SHEET_COLUMNS, SHEET_SCHEMA
 from evenkeel.plans.sheet import Sheet, read_sheet
 from evenkeel.sources.catalog import Database, OutputPlace, Slice, latest_slice
-from evenkeel.sources.scratch import intermediate_folder, new_folder
-from evenkeel.streaming.runner import file_stream
+from evenkeel.sources.parquet import partition_folders
+from evenkeel.sources.scratch import intermediate_folder
+from evenkeel.streaming.runner import BYTES_PER_BATCH, file_stream
 
 DB_NAME = "freight"
 SHIPMENTS = "fact_shipment_daily"
@@ -94,23 +96,21 @@ class Warehouse:
         """One of the carrier's own join sheets."""
         return read_sheet(self.sheets(), self.name, spec_name)
 
-    def new_place(self) -> OutputPlace:
-        """An empty catalog database with a folder of its own, so that runs never meet."""
-        folder = new_folder(self.spark, self.name)
-        return OutputPlace(Database.create(self.spark, f"{self.name}_{uuid.uuid4().hex[:12]}", folder), folder)
+    @contextmanager
+    def as_database(self, base: str, others: Collection[str] = ()) -> Iterator[Database]:
+        """Tables as a catalog database that lasts for a block.
 
-    def as_database(self, base: str, others: Collection[str] = (), only: Collection[str] = ()) -> OutputPlace:
-        """Put tables into a new catalog database, to which a job can also save its results.
-
-        Partition columns are plain columns in the files, so ``base`` is stored partitioned by them:
-        whole, or with ``only`` the columns that the job reads. The ``others`` are registered where they lie.
+        Where the partition columns of ``base`` are plain columns in its files, a partitioned copy is stored for that
+        time. Otherwise it is registered where it lies, like the ``others``.
         """
-        place, rows, levels = self.new_place(), self[base], PARTITION_COLUMNS.get(base, ())
-        unread = set(rows.columns) - {*only, *levels} if only else ()
-        place.save(rows.drop(*unread), base, levels)
-        for table in (DATABASE_SCHEMAS.keys() & others) - {base}:
-            place.database.register(table, self._path(table), SCHEMAS[table])
-        return place
+        levels = PARTITION_COLUMNS.get(base, ())
+        with OutputPlace.temporary(self.spark, self.name) as place:
+            if levels and not self._stored_levels(base):
+                place.save(self[base], base, levels)
+            for table in DATABASE_SCHEMAS.keys() & {base, *others}:
+                if table not in place.database:
+                    place.database.register(table, self._path(table), SCHEMAS[table], self._stored_levels(table))
+            yield place.database
 
     def replay(self, table: str, columns: Iterable[str], batches: int = 3) -> DataFrame:
         """Columns of a table as a stream of files that arrive in several batches.
@@ -119,13 +119,17 @@ class Warehouse:
         """
         rows = self[table].select(*columns)
         folder = self._path(table)
-        file_count = len(rows.inputFiles())
-        if file_count < batches:
+        if len(rows.inputFiles()) < batches:
             folder = intermediate_folder(self.spark, "arrivals")
             rows_per_file = math.ceil(rows.count() / (batches * self.spark.sparkContext.defaultParallelism))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-            file_count = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return file_stream(self.spark, folder, rows.schema, math.ceil(file_count / batches))
+        # Whole files rarely fill a batch, so each may take a little more than its share.
+        share = estimated_bytes(self.spark.read.schema(rows.schema).parquet(folder)) / (batches - 0.5)
+        return file_stream(self.spark, folder, rows.schema, min(math.ceil(share), BYTES_PER_BATCH))
+
+    def _stored_levels(self, table: str) -> tuple[str, ...]:
+        levels = PARTITION_COLUMNS.get(table, ())
+        return levels if levels and partition_folders(self.spark, self._path(table), levels[0]) else ()
 
     def _path(self, table: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{table}.parquet"

@@ -12,6 +12,7 @@ from evenkeel.functions.keys import named, quote
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.lookups import Tables, apply_lookups, result_schema
 from evenkeel.plans.sheet import Layout, Sheet
+from evenkeel.sources.catalog import in_loads
 from evenkeel.sources.files import Journal, child
 from evenkeel.sources.parquet import read_table, replace_listed_partitions
 from evenkeel.sources.scratch import tidy_scratch
@@ -82,8 +83,5 @@ def _loads(base: DataFrame, column: str) -> set[str]:
 
 @tidy_scratch()
 def _write_loads(base: DataFrame, layout: Layout, tables: Tables, column: str, loads: Sequence[str], path: str) -> None:
-    load = named(column)
-    (field,) = base.select(load).schema
-    rows = base.where(load.isin([F.lit(value).cast(field.dataType) for value in loads]))
-    wide = apply_lookups(rows, layout.lookups, tables).select(*map(quote, layout.columns))
+    wide = apply_lookups(in_loads(base, column, loads), layout.lookups, tables).select(*map(quote, layout.columns))
     replace_listed_partitions(wide, path, column, loads)

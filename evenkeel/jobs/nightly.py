@@ -1,11 +1,11 @@
 """The nightly run: the wide table of every sheet of a database."""
 
 import logging
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import date
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 from evenkeel.errors import InputError, SheetError
 from evenkeel.functions.names import FINAL_PREFIX, stage_names
 from evenkeel.jobs.concurrency import side_by_side
-from evenkeel.jobs.wide_table import save_stages
+from evenkeel.jobs.wide_table import choose_sides, save_stages
 from evenkeel.operators.build_order import build_waves
 from evenkeel.operators.columns import small_frame
-from evenkeel.operators.lookups import source_columns
-from evenkeel.operators.profile import profile_keys, skewed_columns
 from evenkeel.plans.sheet import Sheet, iterate_sheets
-from evenkeel.plans.stages import groupable, split_lookups
 from evenkeel.sources.catalog import LoadedTables
 from evenkeel.sources.files import Journal, child, exists
-from evenkeel.sources.parquet import replace_table
+from evenkeel.sources.parquet import TableFolder, replace_table
 from evenkeel.sources.scratch import tidy_scratch
 
 log = logging.getLogger(__name__)
@@ -36,9 +33,12 @@ log = logging.getLogger(__name__)
 SHEETS_AT_ONCE = 8
 SHEETS_IN_HAND = 256
 
+# The SQL standard's class of errors that an expression raises on a value, such as a cast of text to a number.
+_DATA_EXCEPTION = re.compile(r"SQLSTATE: 22")
+
 
 class Outcome(NamedTuple):
-    """What became of a sheet: ``built``, ``rejected`` as it is written, or ``failed`` on its data."""
+    """What became of a sheet: ``built``, or ``rejected`` with a reason."""
 
     spec_name: str
     outcome: str
@@ -59,17 +59,20 @@ def build_all_sheets(
 
     A sheet's tables go to a folder of its own under ``output/sheets``, since sheets on one base share
     their table names. A sheet that looks up another's final table is built after it. Sheets that cannot
-    be built go to ``output/quarantine`` with the reason, and don't stop the others.
+    be built as they are written go to ``output/quarantine`` with the reason, and don't stop the others. Any other
+    error, such as a full disk, is raised once the other sheets are done, and leaves the run unfinished.
 
-    A sheet that was finished in the same night, from the same cells, latest partition and final tables,
-    is not built again. A stopped run therefore resumes, and the next night's run starts afresh.
+    An unfinished run is resumed by the next call, whenever that comes. A sheet that the run has already built
+    from the same cells, latest partition and final tables is then not built again.
 
     Args:
-        night: a name for this run, by default today's date. Repeat it to resume after midnight, or
-            choose a new one to build everything again, for instance after a dimension was corrected.
+        night: the name of a run to resume, or a new name to build everything again.
         at_once: how many sheets are built side by side.
     """
-    run = _Run(database, child(output, "sheets"), night or date.today().isoformat(), at_once)
+    runs = Journal(database.spark, child(output, "runs"))
+    night = night or (runs.latest() or {}).get("unfinished") or uuid.uuid4().hex
+    runs.append({"unfinished": night})
+    run = _Run(database, child(output, "sheets"), night, at_once)
     waiting: dict[str, Sheet] = {}
 
     def independent_sheets() -> Iterator[Sheet]:
@@ -86,24 +89,28 @@ def build_all_sheets(
     report = small_frame(database.spark, sorted(run.outcomes.values()), _OUTCOME_COLUMNS)
     set_aside = report.where(F.col("outcome") != "built").select("spec_name", "outcome", "reason")
     replace_table(set_aside, child(output, "quarantine"))
+    if run.errors:
+        raise ExceptionGroup(f"could not build {', '.join(sorted(run.errors))}", list(run.errors.values()))
+    runs.append({"finished": night})
     return report
 
 
 @dataclass
 class _Run:
-    """One night's builds, with the outcome of each sheet so far and the writers of each final table."""
+    """One night's builds, with the outcome or error of each sheet so far and the writers of each final table."""
 
     database: LoadedTables
     folder: str
     night: str
     at_once: int
     outcomes: dict[str, Outcome] = field(default_factory=dict)
+    errors: dict[str, Exception] = field(default_factory=dict)
     writers: dict[str, set[str]] = field(default_factory=dict)
 
     def build(self, sheets: Iterable[Sheet]) -> None:
         for batch in batched(sheets, SHEETS_IN_HAND):
             attempts = [partial(self._attempt, sheet) for sheet in batch]
-            for outcome in side_by_side(self.database.spark, attempts, self.at_once):
+            for outcome in filter(None, side_by_side(self.database.spark, attempts, self.at_once)):
                 self.outcomes[outcome.spec_name] = outcome
 
     def build_in_waves(self, sheets: Mapping[str, Sheet], order: DataFrame) -> None:
@@ -119,7 +126,7 @@ class _Run:
             self.build(waves[wave])
 
     @tidy_scratch()
-    def _attempt(self, sheet: Sheet) -> Outcome:
+    def _attempt(self, sheet: Sheet) -> Outcome | None:
         try:
             tables = self._tables_of(sheet)
             sheet.check(tables)
@@ -128,8 +135,11 @@ class _Run:
             log.warning("rejected: %s", error)
             return Outcome(sheet.name, "rejected", reason=str(error))
         except (PySparkException, Py4JJavaError) as error:
-            log.error("sheet %s failed: %s", sheet.name, error)
-            return Outcome(sheet.name, "failed", reason=str(error))
+            log.error("sheet %s: %s", sheet.name, error)
+            if any(row.where for row in sheet.rows) and _DATA_EXCEPTION.search(str(error)):
+                return Outcome(sheet.name, "rejected", reason=f"a filter of sheet {sheet.name} fails on a row: {error}")
+            self.errors[sheet.name] = error
+            return None
 
     def _tables_of(self, sheet: Sheet) -> dict[str, DataFrame]:
         """The tables that a sheet names and that exist; tonight's final tables go before the catalog's."""
@@ -137,8 +147,8 @@ class _Run:
         for table in [sheet.base_table, *sheet.tables]:
             writers = self.writers.get(table, set()) - {sheet.name}
             if writers and table != sheet.base_table:
-                writer = self.outcomes[min(writers)]
-                if len(writers) > 1 or writer.outcome != "built":
+                writer = self.outcomes.get(min(writers))
+                if len(writers) > 1 or not writer or writer.outcome != "built":
                     raise SheetError(f"sheet {sheet.name} needs {table}, which is not built by exactly one sheet")
                 tables[table] = self.database.spark.read.parquet(writer.location)
             elif table not in tables and table in self.database:
@@ -175,11 +185,5 @@ def _save_tables(sheet: Sheet, base: DataFrame, tables: dict[str, DataFrame], fo
     if not layout.columns:
         # A sheet that selects nothing only filters its base, and a table needs columns.
         layout = sheet.layout(base.columns)
-    # Grouping saves nothing for a dimension that is broadcast, so only the keys of the others are profiled.
-    large = [lookup for lookup in groupable(layout.lookups) if not lookup.is_small(tables)]
-    skewed = skewed_columns(profile_keys(base, source_columns(large))) if large else []
-
-    def save(rows: DataFrame, table: str) -> DataFrame:
-        return replace_table(rows, child(folder, table))
-
-    return save_stages(base, layout, split_lookups(layout.lookups, skewed), tables, save, stage_names(sheet.base_table))
+    sides, output = choose_sides(base, layout.lookups), TableFolder(base.sparkSession, folder)
+    return save_stages(base, layout, sides, tables, output, stage_names(sheet.base_table))

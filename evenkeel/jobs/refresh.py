@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import key_text, named, quote
+from evenkeel.jobs.upsert import standing_rows
 from evenkeel.operators.columns import require_columns
+from evenkeel.operators.joins import with_keys, without_keys
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups
-from evenkeel.sources.scratch import materialize
+from evenkeel.sources.catalog import in_loads
+from evenkeel.sources.scratch import materialize, tidy_scratch
 from evenkeel.sources.versioned import VersionedTable, partition_labels
 
 
@@ -27,7 +31,7 @@ def refresh_lookup(table: VersionedTable, lookup: Lookup, tables: Tables) -> Dat
     They come as they were, with the new value of each output as ``new_<output>``. The dimension must
     have one matchable row per key. It is compared with the table's distinct keys and values; rows
     meet only the changed keys, and only partitions that hold one are rewritten. If nothing differs,
-    nothing is written.
+    nothing is written. ``rebuild_changed_keys`` handles all other lookups, but needs the base.
     """
     if lookup.how != "left" or lookup.matched_as:
         raise InputError("only the outputs of a left lookup can be refreshed in place")
@@ -52,3 +56,50 @@ def refresh_lookup(table: VersionedTable, lookup: Lookup, tables: Tables) -> Dat
         patched = apply_lookups(table.read(touched), [patch], patches).withColumns(current)
         table.replace_partitions(patched.select(*map(quote, stored.columns)))
     return changed
+
+
+@tidy_scratch()
+def rebuild_changed_keys(
+    table: VersionedTable, base: DataFrame, lookups: Sequence[Lookup], tables: Tables, dimension: str
+) -> int:
+    """Apply a dimension's changes to a table of ``merge_new_loads``, and return how many of its keys changed.
+
+    A change may add, drop or multiply rows, or bring back an earlier load's row. The keys that it can affect are
+    therefore widened and merged anew from the base. Only partitions in which the result differs are rewritten.
+    """
+    changed = [lookup for lookup in lookups if lookup.table == dimension.lower()]
+    if not changed:
+        raise InputError(f"the table doesn't look up {dimension}")
+    stored, notes, load = table.read(), table.notes(), table.partition_column
+    if "loads" not in notes:
+        raise InputError("the table has no record of its loads; merge into it once before refreshing it")
+    key, base = notes["key"], in_loads(base, load, notes["loads"])
+
+    suspects = reduce(DataFrame.union, [_suspect_keys(stored, base, lookup, tables, key) for lookup in changed])
+    suspects = materialize(suspects.distinct(), "suspect_keys")
+    widened = materialize(apply_lookups(with_keys(base, suspects), lookups, tables), "widened_rows")
+    rebuilt = materialize(standing_rows(widened, key, load), "rebuilt_rows")
+    differing = _in_only_one(with_keys(stored, suspects), rebuilt).select(named(key), named(load))
+    differing = materialize(differing, "differing_rows")
+    if touched := partition_labels(differing, load):
+        rows = without_keys(table.read(touched), suspects).unionByName(in_loads(rebuilt, load, touched))
+        table.replace_partitions(rows, touched)
+    return differing.select(named(key)).distinct().count()
+
+
+def _suspect_keys(stored: DataFrame, base: DataFrame, lookup: Lookup, tables: Tables, key: str) -> DataFrame:
+    """The ``key`` of each base row for whose source value the table holds other outputs than the lookup now gives."""
+    sources = [lookup.key(source).alias(source) for source in lookup.sources]
+    values = materialize(base.select(*sources).distinct(), "source_values")
+    held = stored.select(*sources, *map(quote, lookup.added_columns))
+    outdated = _in_only_one(held, apply_lookups(values, [lookup], tables)).select(*map(quote, lookup.sources))
+    outdated = outdated.toDF(*(f"_source_{number}" for number in range(len(sources))))
+    rows = base.select(named(key), *sources).toDF(key, *outdated.columns)
+    return with_keys(rows, materialize(outdated.distinct(), "outdated_values")).select(named(key))
+
+
+def _in_only_one(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The distinct rows that one of two frames has and the other lacks."""
+    both = first.withColumn("_side", F.lit(1)).unionByName(second.withColumn("_side", F.lit(2)))
+    sides = both.groupBy(*map(quote, first.columns)).agg(F.bit_or("_side").alias("_side"))
+    return sides.where("_side < 3").drop("_side")

@@ -1,20 +1,43 @@
 """Merging loads into a standing table in which a later load corrects an earlier one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.errors import InputError
 from evenkeel.functions.keys import named
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.joins import balanced_join, without_keys
+from evenkeel.operators.lookups import Lookup, Tables, apply_lookups
+from evenkeel.sources.catalog import in_loads
 from evenkeel.sources.scratch import materialize, tidy_scratch
 from evenkeel.sources.versioned import VersionedTable, partition_labels
 
 
-def unmerged_loads(table: VersionedTable, base: DataFrame) -> DataFrame:
-    """The base's rows from the table's greatest load on, which may have grown since; all rows at first."""
+@tidy_scratch()
+def merge_new_loads(
+    table: VersionedTable, base: DataFrame, lookups: Sequence[Lookup], tables: Tables, key: str
+) -> list[str]:
+    """Widen and merge each load of the base that is new, however late, or has grown; return those loads.
+
+    The table's notes record its ``key``, and its merged ``loads`` with the number of base rows that each had.
+    """
     load = named(table.partition_column)
-    newest = table.read(default=base.schema).agg(F.max(load)).first()[0]
-    return base if newest is None else base.where(load >= newest)
+    sizes = dict(base.groupBy(load).count().select(load.cast("string"), "count").collect())
+    if None in sizes:
+        raise InputError(f"the base has rows without a {table.partition_column}, which belong to no load")
+    merged = table.notes().get("loads", {})
+    pending = sorted(name for name, size in sizes.items() if merged.get(name) != size)
+    if pending or not merged:
+        merge_loads(table, apply_lookups(in_loads(base, table.partition_column, pending), lookups, tables), key)
+        table.add_notes(key=key, loads=merged | sizes)
+    return pending
+
+
+def standing_rows(rows: DataFrame, key: str, load: str) -> DataFrame:
+    """For each key, the distinct rows of its greatest load."""
+    return _newest_rows(rows, _contested_keys(rows, rows.limit(0), key, load), key, load)
 
 
 @tidy_scratch()
@@ -28,7 +51,7 @@ def merge_loads(table: VersionedTable, rows: DataFrame, key: str) -> None:
     load = table.partition_column
     require_columns(rows, [key, load], "the load")
     if not table.exists():
-        table.replace_partitions(_newest_rows(rows, _contested_keys(rows, rows.limit(0), key, load), key, load))
+        table.replace_partitions(standing_rows(rows, key, load))
         return
 
     contested = _contested_keys(rows, _within_key_range(table.read(), rows, key), key, load)

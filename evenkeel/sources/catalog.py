@@ -2,7 +2,9 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import dropwhile
 from typing import NamedTuple, Protocol
@@ -16,6 +18,8 @@ from evenkeel.functions.keys import named, quote, sql_string
 from evenkeel.functions.paths import PARTITION_HEADING, level_value, path_levels
 from evenkeel.operators.columns import require_columns
 from evenkeel.sources import files
+from evenkeel.sources.parquet import empty_frame
+from evenkeel.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +57,12 @@ def in_partition(frame: DataFrame, partition: Partition) -> DataFrame:
     return frame
 
 
+def in_loads(frame: DataFrame, column: str, loads: Iterable[str]) -> DataFrame:
+    """The rows whose partition column has one of the values, which are given as text."""
+    (field,) = frame.select(named(column)).schema
+    return frame.where(named(column).isin([F.lit(load).cast(field.dataType) for load in loads]))
+
+
 def _greatest(partitions: DataFrame) -> Partition | None:
     """The greatest row without a null; levels compare in their own types, so day 10 beats day 9."""
     levels = [named(column) for column in partitions.columns]
@@ -97,15 +107,16 @@ class Database:
             table = entry.removesuffix(".parquet")
             if table not in database:
                 database.register(table, f"{folder}/{entry}")
-                if database.partition_columns(table):
-                    spark.catalog.recoverPartitions(database.qualified(table))
         return database
 
-    def register(self, table: str, path: str, columns: str | None = None) -> None:
-        """Make Parquet files a table where they lie. Declaring the ``columns`` spares opening one of them."""
+    def register(self, table: str, path: str, columns: str | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Make Parquet files a table where they lie. Declaring ``columns`` and partitions spares opening a file."""
         location = sql_string(files.absolute(self.spark, path))
         declared = f"({columns})" if columns else ""
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {declared} USING parquet LOCATION {location}")
+        levels = f"PARTITIONED BY ({', '.join(map(quote, partition_by))})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {declared} USING parquet {levels} LOCATION {location}")
+        if partition_by or (not columns and self.partition_columns(table)):
+            self.spark.catalog.recoverPartitions(self.qualified(table))
 
     def qualified(self, table: str) -> str:
         """A table's full name, quoted for SQL."""
@@ -182,6 +193,22 @@ class OutputPlace:
     database: Database
     folder: str
 
+    @classmethod
+    def new(cls, spark: SparkSession, purpose: str) -> "OutputPlace":
+        """An empty database with a folder of its own in the scratch space, so that runs never meet."""
+        folder = new_folder(spark, purpose)
+        return cls(Database.create(spark, f"{purpose}_{uuid.uuid4().hex[:12]}", folder), folder)
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["OutputPlace"]:
+        """A ``new`` place that is dropped after a block. The files of tables that were only registered stay."""
+        place = cls.new(spark, purpose)
+        try:
+            yield place
+        finally:
+            spark.sql(f"DROP DATABASE {quote(place.database.name)} CASCADE")
+
     def save(self, frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a Parquet table, also a half-written one, and return it as read back."""
         spark = self.database.spark
@@ -197,3 +224,8 @@ class OutputPlace:
             # Spark takes a partitioned table without statistics to be too large to broadcast.
             spark.sql(f"ANALYZE TABLE {self.database.qualified(table)} COMPUTE STATISTICS NOSCAN")
         return self.database[table]
+
+    def clear(self, table: str) -> None:
+        """Leave a table, if there is one, with its columns and no rows."""
+        if table in self.database:
+            self.save(empty_frame(self.database.spark, self.database[table].schema), table)

@@ -1,6 +1,7 @@
 """Plain Parquet folders, replaced whole or one partition at a time."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,24 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class TableFolder:
+    """A folder with one subfolder per table, for tables that no catalog lists."""
+
+    spark: SparkSession
+    folder: str
+
+    def save(self, frame: DataFrame, table: str) -> DataFrame:
+        """Create or replace a table, and return it as read back."""
+        return replace_table(frame, files.child(self.folder, table))
+
+    def clear(self, table: str) -> None:
+        """Leave a table, if there is one, with its columns and no rows."""
+        path = files.child(self.folder, table)
+        if any(name.endswith(".parquet") for name in files.list_names(self.spark, path)):
+            self.save(empty_frame(self.spark, self.spark.read.parquet(path).schema), table)
+
+
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace the partitions that occur in ``rows`` and leave all others as they are."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(columns))

@@ -37,11 +37,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def intermediate_folder(spark: SparkSession, purpose: str) -> str:
-    """A ``new_folder`` that an enclosing ``tidy_scratch`` removes again."""
+    """An unused path that an enclosing ``tidy_scratch`` removes again, or else the end of the application."""
     path = new_folder(spark, purpose)
     if (made := _intermediates.get()) is not None:
         made.append((spark, path))
-    return path
+        return path
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{path}/rows"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

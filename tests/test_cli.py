@@ -68,6 +68,11 @@ def test_nightly(run, sheets, output):
     assert "built" in report and "rejected" in report
 
 
+def test_impact_prints_every_sheet_however_many(spark, run, tmp_path):
+    write_csv(sheet_rows(spark, "shop", **{f"sheet_{number}": [PRICE] for number in range(150)}), f"{tmp_path}/sheets")
+    assert run(f"impact --database shop --sheets {tmp_path}/sheets --table DIM_ITEM").count("sheet_") == 150
+
+
 def test_backfill(run, sheets, output):
     assert "8 rows" in run(f"backfill {sheets} --sheet wide --partition-column day --output {output}")
 
@@ -81,7 +86,7 @@ def test_merge_catches_up_on_missed_loads_and_refresh_applies_a_dimension(spark,
     assert "10 rows" in run(f"merge {options} --key sale_id --output {output}")
 
     place.save(frame([*shops.STORE_ROWS[:-1], ("west", "Galway", True)], shops.STORE_COLUMNS), "dim_store")
-    assert "2 rows changed in city" in run(f"refresh {options} --dimension dim_store --output {output}")
+    assert "the rows of 2 keys changed" in run(f"refresh {options} --dimension dim_store --output {output}")
     assert "doesn't look up dim_item" in run(f"refresh {options} --dimension dim_item --output {output}", status=2)
 
 

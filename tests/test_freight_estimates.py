@@ -139,8 +139,13 @@ def test_estimated_hot_keys_miss_none_and_add_no_light_one(spark, warehouse_dir,
 def test_dry_run_statements_build_the_wide_table(spark, warehouse_dir):
     steps = wide_tables.dry_run_stage_sql(spark, warehouse_dir).orderBy("step_no").collect()
     assert [step.stage for step in steps] in (["grouped", "keyed", "final"], ["final"])
-    database = Warehouse(spark, warehouse_dir).as_database(SHIPMENTS, DATABASE_SCHEMAS).database
-    for step in steps:
-        spark.sql(step.statement.replace("`freight`", database.name))
     in_sheet_order = f"SELECT * EXCLUDE account_segment, account_segment FROM ({wide_tables.WIDE_SHIPMENTS_SQL})"
-    assert_matches_sql(database["final_opti_shipment"], connect(warehouse_dir), in_sheet_order)
+    with Warehouse(spark, warehouse_dir).as_database(SHIPMENTS, DATABASE_SCHEMAS) as database:
+        for step in steps:
+            spark.sql(step.statement.replace("`freight`", database.name))
+        assert_matches_sql(database["final_opti_shipment"], connect(warehouse_dir), in_sheet_order)
+
+
+def test_the_rehearsed_script_makes_the_tables_of_the_build_with_given_flags(spark, warehouse_dir):
+    stages = wide_tables.dry_run_given_flags(spark, warehouse_dir)
+    assert_matches_sql(stages.drop("statement"), connect(warehouse_dir), wide_tables.ROUTE_STAGE_SIZES_SQL)

@@ -1,7 +1,11 @@
 """Building all sheets of a database."""
 
+from pathlib import Path
+
+import pytest
+
 from evenkeel.jobs.nightly import build_all_sheets
-from evenkeel.sources.files import Journal
+from evenkeel.sources.files import Journal, list_names
 from tests import shops
 from tests.shops import OPEN_CITY, PRICE, SALE_ID, SALES, WIDE_SALES, sheet_rows
 from tests.support import bag, data_files, stopping, without_broadcast
@@ -23,26 +27,57 @@ def test_broken_sheets_are_set_aside_and_the_others_built(spark, shop, output):
         "wide": ("built", 7),
         "prices": ("built", 8),
         "typo": ("rejected", None),
-        "bad_data": ("failed", None),
+        "bad_data": ("rejected", None),
     }
     assert bag(spark.read.parquet(report["wide"].location)) == WIDE_SALES
     reasons = {row.spec_name: row.reason for row in spark.read.parquet(f"{output}/quarantine").collect()}
     assert reasons.keys() == {"typo", "bad_data"} and "no column cost" in reasons["typo"]
 
 
-def test_skewed_keys_are_grouped_when_their_dimensions_are_large(spark, frame, place, output):
+def test_the_same_tables_are_written_at_any_broadcast_threshold_and_none_goes_stale(spark, frame, place, output):
     database = shops.create(place)
     sales = [(number, None, "pen", 1) for number in range(9)] + [(9, "north", "pen", 1)]
     place.save(frame(sales, shops.SALE_COLUMNS), SALES, ["day"])
+
+    def tables(folder):
+        names = set(list_names(spark, f"{folder}/sheets/wide")) - {"progress"}
+        return {name: spark.read.parquet(f"{folder}/sheets/wide/{name}").count() for name in names}
+
+    run(database, f"{output}/small", wide=WIDE)
     with without_broadcast(spark):
-        assert run(database, output, wide=WIDE)["wide"].row_count == 10
-    assert spark.read.parquet(f"{output}/sheets/wide/vw_sales_group_by").count() == 2
+        run(database, f"{output}/large", wide=WIDE)
+    expected = {"vw_sales_group_by": 2, "final_join_sales": 2, "final_opti_sales": 10}
+    assert tables(f"{output}/small") == tables(f"{output}/large") == expected
+
+    run(database, f"{output}/small", wide=[SALE_ID, PRICE])
+    assert tables(f"{output}/small") == expected | {"vw_sales_group_by": 0, "final_join_sales": 0}
+
+
+def test_a_storage_error_is_raised_after_the_other_sheets_and_the_next_call_resumes(shop, output):
+    # A file stands where the sheet's folder belongs.
+    obstacle = Path(output, "sheets", "wide")
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    with pytest.raises(ExceptionGroup, match="could not build wide"):
+        run(shop, output, night=None, wide=WIDE, items=ITEMS)
+    finished = data_files(f"{output}/sheets/items")
+    obstacle.unlink()
+
+    report = run(shop, output, night=None, wide=WIDE, items=ITEMS)
+    assert report["wide"].row_count == 7 and finished and finished == data_files(f"{output}/sheets/items")
+    assert run(shop, output, night=None, items=ITEMS)["items"].build_id != report["items"].build_id
+
+
+def test_a_sheet_of_twelve_thousand_rows_is_built(shop, output):
+    notes = [(SALES, None, None, None, None, f"note {number}", None) for number in range(6000)]
+    drafts = [(*PRICE[:4], None, None, f"price > {number}") for number in range(6000)]
+    assert run(shop, output, long=[*notes, *drafts, PRICE])["long"].row_count == 8
 
 
 def test_after_a_stop_only_the_unfinished_sheet_is_built(spark, shop, output):
     run(shop, output, items=ITEMS)
     finished = data_files(f"{output}/sheets")
-    with stopping(Journal, "append"):
+    with stopping(Journal, "append", when=lambda journal, record: "build_id" in record):
         run(shop, output, items=ITEMS, wide=WIDE)
     half_written = data_files(f"{output}/sheets") - finished
 
@@ -71,3 +106,8 @@ def test_sheets_in_a_circle_are_rejected(shop, output):
     report = run(shop, output, by_city=SALES_BY_CITY, wide=[*WIDE, back], items=ITEMS)
     assert [name for name, row in report.items() if row.outcome == "built"] == ["items"]
     assert "circle" in report["wide"].reason
+
+
+def test_a_sheet_that_needs_a_rejected_one_is_set_aside(shop, output):
+    report = run(shop, output, by_city=SALES_BY_CITY, wide=[(*OPEN_CITY[:5], "town", None)])
+    assert report["by_city"].outcome == "rejected" and "final_opti_sales" in report["by_city"].reason
