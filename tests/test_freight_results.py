@@ -19,7 +19,7 @@ from evenkeel.freight import (
     wide_tables,
 )
 from evenkeel.jobs.concurrency import side_by_side
-from tests.support import assert_matches_sql, connect, plan_of, without_broadcast
+from tests.support import assert_matches_sql, connect, executed_plans, without_broadcast
 
 EXPECTED = {
     catalog.discover_partition_columns: catalog.PARTITION_COLUMNS_SQL,
@@ -73,19 +73,23 @@ EXPECTED = {
     sheets.distinct_lookups: sheets.SHEET_LOOKUPS_SQL,
     sheets.split_sheet_by_skew: sheets.SHEET_SIDES_SQL,
     sheets.sheet_build_order: sheets.BUILD_WAVES_SQL,
+    sheets.table_change_impact: sheets.CHANGE_IMPACT_SQL,
     sizes.partition_size_report: sizes.KEY_BYTES_SQL,
     sizes.tuning_advice: sizes.TUNING_ADVICE_SQL,
+    sizes.infer_memory_limit: sizes.CONTAINER_ADVICE_SQL,
     sizes.forecast_partition_size: sizes.SIZE_FORECAST_SQL,
     streams.stream_enrich: streams.ENRICHED_ARRIVALS_SQL,
     streams.stream_hot_keys: streams.DAILY_HOT_KEYS_SQL,
     streams.stream_key_combinations: streams.LOOKED_UP_COMBINATIONS_SQL,
     upkeep.upsert_wide_table: upkeep.LATEST_STATUSES_SQL,
     upkeep.refresh_after_dimension_change: upkeep.SEGMENT_CHANGES_SQL,
+    upkeep.enrich_as_of_booking: upkeep.ACCOUNTS_AS_BOOKED_SQL,
     wide_tables.build_wide_table: wide_tables.WIDE_SHIPMENTS_SQL,
     wide_tables.build_wide_table_given_flags: wide_tables.SHIPMENT_ROUTES_SQL,
     wide_tables.build_claim_wide_table: wide_tables.WIDE_CLAIMS_SQL,
     wide_tables.lookup_chain_outer: wide_tables.DEPOT_COVERAGE_SQL,
     wide_tables.run_all_sheets: wide_tables.SHEET_OUTCOMES_SQL,
+    wide_tables.build_dependent_sheets: wide_tables.COURIER_CLAIMS_SQL,
     wide_tables.backfill_wide_table: wide_tables.WIDE_HISTORY_SQL,
 }
 
@@ -95,16 +99,16 @@ def name_of(job):
 
 
 def check(spark, job, folder):
-    result = job(spark, folder)
-    assert_matches_sql(result, connect(folder), EXPECTED[job])
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan_of(result)
+    assert_matches_sql(job(spark, folder), connect(folder), EXPECTED[job])
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=name_of)
-def test_result_matches_sql(spark, given_dir, awkward_dir, empty_dir, job):
-    folders = [given_dir, awkward_dir] if job is catalog.read_latest_slice else [given_dir, awkward_dir, empty_dir]
-    side_by_side(spark, [partial(check, spark, job, folder) for folder in folders])
+def test_result_matches_sql(spark, given_dir, odd_dirs, awkward_dir, empty_dir, job):
+    folders = [given_dir, *odd_dirs, awkward_dir] + [empty_dir] * (job is not catalog.read_latest_slice)
+    with executed_plans(spark) as plans:
+        side_by_side(spark, [partial(check, spark, job, folder) for folder in folders])
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert plans and not any(operator in plan for plan in plans)
 
 
 def test_a_sheet_file_without_a_column_is_rejected(spark, given_dir, tmp_path):
