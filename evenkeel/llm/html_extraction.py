@@ -5,7 +5,7 @@ each further one. A container's score is discounted by its link density. The bes
 those of its siblings that continue it.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -33,8 +33,10 @@ COMMAS = ",，、،"
 FULL_PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
 MOST_LENGTH_POINTS = 3
-# The factor for a container whose tag or name says that it is the content.
+# The factors for a container that holds a title or is named as the content, and for the points in a thread of posts.
 CONTENT_BONUS = 2
+THREAD_PENALTY = 0.1
+LONGEST_BYLINE = 60
 # The share of the best score that a sibling needs.
 SIBLING_SHARE = 0.25
 # A group of blocks with more of its text in links is a menu.
@@ -52,6 +54,7 @@ def main_text(html: str) -> str:
     top = _whole_article(page, best)
     siblings = (element for element in page.elements[1:] if element.parent is top.parent)
     chosen = {top, *(other for other in siblings if _continues(top, other, scores[other] / scores[best]))}
+    chosen.update(_title_before(page, top))
 
     kept = set()
     for element in page.elements:
@@ -72,8 +75,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     and no rows give no rows. Other columns are kept, null or not, unless named ``text``.
     """
     require_columns(pages, ["html"])
-    text = map_column(pages.sparkSession, whole_text("html"), lambda html: map(main_text, html.to_pylist()), pa.string())
-    return pages.withColumn("text", text)
+
+    def main_texts(html: pa.Array) -> Iterable[str]:
+        return map(main_text, html.to_pylist())
+
+    return pages.withColumn("text", map_column(pages.sparkSession, whole_text("html"), main_texts, pa.string()))
 
 
 def _subtree_totals(page: Page, amounts: Iterable[tuple[Element, float]]) -> Counter[Element]:
@@ -150,20 +156,47 @@ def _container_scores(page: Page, density: dict[Element, float]) -> Counter[Elem
     for element in page.elements:
         nearest[element] = nearest[element.parent] if element.tag in PROSE_TAGS else element
 
-    scores = Counter()
+    scores, in_thread = Counter(), _subtrees(page, _posts(page).__contains__)
+    titled = {nearest[block.owner] for block in page.blocks if block.owner.tag == "h1"}
     for block in page.blocks:
-        container, points = nearest[block.owner], _points(block)
+        container, points = nearest[block.owner], _points(block) * (THREAD_PENALTY if block.owner in in_thread else 1)
         for share in ANCESTOR_SHARES:
             scores[container] += share * points
             if (container := nearest[container.parent]) is None:
                 break
     for container in scores:
-        scores[container] *= (1 - density[container]) * (CONTENT_BONUS if _is_named_content(container) else 1)
+        is_content = container.tag in ("article", "main") or not container.words.isdisjoint(CONTENT_WORDS)
+        is_content |= container in titled and not _is_page_level(container)
+        scores[container] *= (1 - density[container]) * (CONTENT_BONUS if is_content else 1)
     return scores
 
 
-def _is_named_content(element: Element) -> bool:
-    return element.tag in ("article", "main") or not element.words.isdisjoint(CONTENT_WORDS)
+def _posts(page: Page) -> set[Element]:
+    """Reader comments that no name gives away: an element's several containers all open with a like byline."""
+    blocks, opening = _subtree_totals(page, ((block.owner, 1) for block in page.blocks)), {}
+    for block in page.blocks:
+        element = block.owner
+        while element and element not in opening:
+            opening[element], element = block, element.parent
+
+    def is_post(element: Element) -> bool:
+        text, _, owner = opening[element]
+        is_byline = len(text) <= LONGEST_BYLINE and owner.tag not in ("h1", "h2", "h3") and text[-1] not in ".!?"
+        return is_byline and blocks[element] > 1
+
+    def is_thread(family: list[Element]) -> bool:
+        shapes = {(element.tag, opening[element].owner.tag) for element in family}
+        return len(family) > 1 and len(shapes) == 1 and all(map(is_post, family))
+
+    families = defaultdict(list)
+    for element in opening:
+        if element.tag in ("div", "li", "article"):
+            families[element.parent].append(element)
+    return {post for family in filter(is_thread, families.values()) for post in family}
+
+
+def _is_page_level(element: Element) -> bool:
+    return element.tag in ("", "body")
 
 
 def _whole_article(page: Page, best: Element) -> Element:
@@ -185,4 +218,12 @@ def _continues(top: Element, sibling: Element, score_share: float) -> bool:
     if top.tag in ("article", "main"):
         return is_alike and score_share >= SIBLING_SHARE
     is_next_part = is_alike and (top.tag == "section" or bool(top.classes))
-    return is_next_part or sibling.tag in PROSE_TAGS or score_share >= SIBLING_SHARE
+    is_loose_prose = sibling.tag in PROSE_TAGS and not _is_page_level(top.parent)
+    return is_next_part or is_loose_prose or score_share >= SIBLING_SHARE
+
+
+def _title_before(page: Page, top: Element) -> list[Element]:
+    """The title that stands right before a container, unless that opens with a heading of its own."""
+    inside, owners = _subtrees(page, lambda element: element is top), [block.owner for block in page.blocks]
+    first = next(position for position, owner in enumerate(owners) if owner in inside)
+    return [owner for owner in owners[first - 1 : first] if owner.tag == "h1" and owners[first].tag not in HEADINGS]

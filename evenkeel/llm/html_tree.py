@@ -127,6 +127,9 @@ class _TreeBuilder:
         if tag in VOID_TAGS:
             return
 
+        if tag in HEADINGS:
+            # A heading's id only repeats its text, for links to point at.
+            attributes.pop("id", None)
         words, outer = _name_words(attributes), self._stack[-1]
         element, is_unread = outer.element, outer.is_unread or tag in UNREAD_TAGS or _is_hidden(attributes)
         if is_block:

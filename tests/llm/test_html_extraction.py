@@ -24,6 +24,8 @@ LAYOUTS = {
     "named": f"""<div id=cookieNotice>{OTHER}</div><div class="post tag-social">{STORY}</div>
         <div class=sidebar-left>{OTHER * 9}</div><section id=comments>{f"<article>{OTHER * 3}</article>" * 9}</section>""",
     "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}{OTHER}</div></div><div>{OTHER}</div>",
+    "unnamed comments": f"<div><div>{STORY}</div><div>{f'<div><b>ann</b> wrote:{OTHER}</div>' * 20}</div></div>",
+    "title apart": f"{OTHER}<div>{TITLE}</div><div>{''.join(PARAGRAPHS)}</div><p>All rights reserved.</p>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>All rights reserved.</table>",
     "clutter inside": f"""<article><header>{TITLE}<p>By someone</p></header>{PARAGRAPHS[0]}<div class="ad-slot">{OTHER}
         </div><div>{LINKS}</div><form><label>Name</label>{OTHER}</form>{"".join(PARAGRAPHS[1:])}
