@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
 from evenkeel.functions.keys import named, quote

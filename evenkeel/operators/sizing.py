@@ -92,7 +92,8 @@ def container_limit_gb(memory: str | None, overhead: str | None) -> float:
 
 def session_limit_gb(spark: SparkSession) -> float:
     """The ``container_limit_gb`` of the running session's executors."""
-    return container_limit_gb(*(spark.conf.get(f"spark.executor.{name}", None) for name in ("memory", "memoryOverhead")))
+    memory, overhead = (spark.conf.get(key, None) for key in ("spark.executor.memory", "spark.executor.memoryOverhead"))
+    return container_limit_gb(memory, overhead)
 
 
 def with_tuning_advice(

@@ -91,7 +91,8 @@ def test_faulty_sheet_rows_are_quarantined_and_faultless_sheets_accepted(run):
     }
     expect(faulty, *((row, problem, "db", "bad") for row in problems for problem in problems[row]))
     assert bag(side_table(faulty, "quarantine")["spec_row", "join_table"]) == {(3, "dim"): 4, (4, "gone"): 4}
-    expect(side_table(faulty, "accepted").select(*SHEET_COLUMNS[2:]), ("good", "fact", "INNER", "dim", "k", "k", "v", None))
+    accepted = side_table(faulty, "accepted").select(*SHEET_COLUMNS[2:])
+    expect(accepted, ("good", "fact", "INNER", "dim", "k", "k", "v", None))
 
 
 REPETITIVE_SHEET = spec(
@@ -232,7 +233,8 @@ BOOKINGS = table(
 
 def test_match_rates(run):
     row = ("shipment_wide", SHIPMENTS, None, "DIM_ACCOUNT", "account_no", "account_no", None, "is_current = 'Y'")
-    rates = run(lookup_checks.lookup_match_rates, BOOKINGS, dim_account=ACCOUNTS, join_spec=spec(row, db_name="freight"))
+    sheet = spec(row, db_name="freight")
+    rates = run(lookup_checks.lookup_match_rates, BOOKINGS, dim_account=ACCOUNTS, join_spec=sheet)
     expect(rates, (1, "1", "dim_account", 4, 2, 1, 1, 3, 0.5), (1, "2", "dim_account", 1, 0, 0, 0, 0, 0.0))
 
 
