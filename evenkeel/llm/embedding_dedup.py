@@ -31,9 +31,8 @@ VECTOR_OVERHEAD = 32
 # The cells that a search remembers per query, to tell whether a link was already counted from its other end.
 REMEMBERED_CELLS = 16
 
-_FINDINGS = pa.schema(
-    {"digest": pa.string(), **dict.fromkeys(["vec_id", "copies", "n_links", "root"], pa.int64()), "recall": pa.float64()}
-)
+_WHOLE_NUMBERS = dict.fromkeys(["vec_id", "copies", "n_links", "root"], pa.int64())
+_FINDINGS = pa.schema({"digest": pa.string(), **_WHOLE_NUMBERS, "recall": pa.float64()})
 
 
 @dataclass(frozen=True)

@@ -175,9 +175,10 @@ def keep_identified(docs: DataFrame, classifier: LanguageClassifier, least_score
 def _verdict(docs: DataFrame, classifier: LanguageClassifier) -> Column:
     """A struct of ``lang`` and ``score``. The broadcast weights have one row per hash place, whatever the corpus."""
     require_columns(docs, ["text"])
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(classifier)
     result_type = pa.struct({"lang": pa.string(), "score": pa.float64()})
-    return map_column(docs.sparkSession, whole_text(), lambda texts: shared.value.predict(texts.to_pylist()), result_type)
+    return map_column(spark, whole_text(), lambda texts: shared.value.predict(texts.to_pylist()), result_type)
 
 
 def _sample(labelled: DataFrame, size: int, chars: int) -> list[tuple[str, str]]:

@@ -22,7 +22,7 @@ def planted(seed, loose=1500, width=48):
     rng = np.random.default_rng(seed)
     base = rng.normal(size=(loose, width))
     pairs = base[:150] + rng.normal(size=(150, width)) * rng.uniform(0.05, 0.45, (150, 1))
-    tight, wide = (base[at] + rng.normal(size=(size, width)) * noise for at, size, noise in [(200, 600, 0.06), (201, 200, 0.2)])
+    tight, wide = base[200] + rng.normal(size=(600, width)) * 0.06, base[201] + rng.normal(size=(200, width)) * 0.2
     chain = [math.cos(step / 4) * base[203] + math.sin(step / 4) * base[204] for step in range(12)]
     return rng.permutation(np.vstack([base, pairs, tight, wide, [base[202]] * 40, [base[200]] * 3, chain]))
 
@@ -77,8 +77,9 @@ def test_odd_vectors_and_clashing_columns(frame):
 
 
 def test_the_threshold_is_applied_in_double_precision(frame):
-    rows = [(0, [1.0, 0.0])] + [(n, [c, sign * math.sqrt(1 - c * c)]) for n, c, sign in [(1, 0.95 + 1e-12, 1), (2, 0.95 - 1e-12, -1)]]
-    assert sorted(row[:3] for row in embedding_groups(frame(rows, COLUMNS)).collect()) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+    angles = [0, math.acos(0.95 + 1e-12), -math.acos(0.95 - 1e-12)]
+    vectors = frame([(number, [math.cos(angle), math.sin(angle)]) for number, angle in enumerate(angles)], COLUMNS)
+    assert sorted(row[:3] for row in embedding_groups(vectors).collect()) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
 
 
 def test_no_vectors(frame):

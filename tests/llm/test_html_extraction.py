@@ -22,7 +22,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{OTHER}</header><nav>{LINKS}</nav><main><article>{STORY}</article>
         <aside>{OTHER * 9}</aside></main><footer>{OTHER}</footer>""",
     "named": f"""<div id=cookieNotice>{OTHER}</div><div class="post tag-social">{STORY}</div>
-        <div class=sidebar-left>{OTHER * 9}</div><section id=comments>{f"<article>{OTHER * 3}</article>" * 9}</section>""",
+        <div class=sidebar-left>{OTHER * 9}</div>
+        <section id=comments>{f"<article>{OTHER * 3}</article>" * 9}</section>""",
     "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}{OTHER}</div></div><div>{OTHER}</div>",
     "unnamed comments": f"<div><div>{STORY}</div><div>{f'<div><b>ann</b> wrote:{OTHER}</div>' * 20}</div></div>",
     "title apart": f"{OTHER}<div>{TITLE}</div><div>{''.join(PARAGRAPHS)}</div><p>All rights reserved.</p>",

@@ -42,7 +42,7 @@ def test_sources_reach_their_weights_with_poisson_counts(spark):
 
 
 def test_weights_are_shares_of_bytes_and_a_temperature_damps_large_sources(frame):
-    docs = frame([(1, "x" * 899, "web"), (2, "é" * 49, "books"), (3, None, "books")], "doc_id int, text string, source string")
+    docs = frame([("x" * 899, "web"), ("é" * 49, "books"), (None, "books")], "text string, source string")
     rates = {source: rest for source, *rest in repetition_rates(docs, temperature=2).collect()}
     assert rates == {"web": pytest.approx([900, 0.75, 750 / 900]), "books": pytest.approx([100, 0.25, 2.5])}
 

@@ -31,7 +31,8 @@ PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda item: 14 <= len(digits(item)) <= 19 and passes_luhn(item)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda item: 10 <= len(digits(item)) <= 15),
 }
-FRAGMENTS = [*"@.+- ()a0_:\n\x00é\U0001f600٣", "1.", "255.", "256", "10.0.0.1", "a@b.c", "+1 555", "4111 1111 ", "00000000"]
+FRAGMENTS = [*"@.+- ()a0_:\n\x00é\U0001f600٣"]
+FRAGMENTS += ["1.", "255.", "256", "10.0.0.1", "a@b.c", "+1 555", "4111 1111 ", "00000000"]
 
 
 def by_patterns(text):
