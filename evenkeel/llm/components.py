@@ -32,8 +32,8 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     """Each ``node`` from which links lead to a smaller id, with the smallest such id as its ``component_id``.
 
     ``links`` has two columns of integer ids, in either order. Repeats, loops and links with a null are ignored.
-    Tasks first reduce their own links to stars. Then, in stored rounds, every node moves to its least neighbour's
-    least neighbour and hands over its other neighbours, until only stars remain. Paths halve in each round.
+    Tasks first reduce their own links to stars. Then, in stored passes, every node moves to its least neighbour's
+    least neighbour and hands over its other neighbours, until only stars remain. Paths halve in each pass.
     """
     first, second = (F.col(name).cast("long") for name in links.columns)
     edges = links.where(first != second).select(first.alias("node"), second.alias("parent"))

@@ -47,7 +47,7 @@ class RecallAudit:
     sample_size: int = 200
 
     def choose_beam(self, graph: SmallWorld, queries: np.ndarray, threshold: float) -> tuple[int, float]:
-        """The narrowest beam that passes, or that holds the whole graph, and its recall."""
+        """The narrowest beam that passes, and its recall. One that holds the whole graph misses nothing."""
         random = np.random.default_rng(0)
         real = random.choice(queries, min(self.sample_size, len(queries)), replace=False)
         sample = np.vstack([real, _turned(random.choice(graph.vectors, self.sample_size), threshold, random)])

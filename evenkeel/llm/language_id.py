@@ -114,7 +114,7 @@ def fit_language_classifier(
 
     Args:
         sample_size: the most documents to learn from, shared equally among the languages. They are drawn by a hash
-            of id and text, and one window of each reaches the driver.
+            of id and text, and one window of each is fetched.
         landmarks: how many of those windows span the regressions.
         ridge: the penalty on the regressions' norm.
     """

@@ -19,6 +19,9 @@ DEGREE = 16
 CELL_COSINE = 0.985
 BUILD_BEAM = 48
 UPPER_BEAM = 2
+# A walk sorts its beam at every step. Beyond both this width and the square root of the graph's size, it is
+# cheaper to take all nodes into the beam at once.
+WIDE_BEAM = 64
 QUERIES_PER_WALK = 256
 MEMBERS_PER_PRODUCT = 512
 # Walks compute in single precision; only the final comparison is in double.
@@ -136,15 +139,21 @@ class RangeSearch:
     def cells(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query's row and a node whose cell may hold a match.
 
-        A beam that is full of such nodes may have cut off others, so it is doubled until it has room to spare.
+        A beam that is full of such nodes may have cut off others, so it is doubled until it has room to spare
+        or holds the whole graph.
         """
         found, rows = [], np.arange(len(queries))
-        while len(rows):
+        while len(rows) and beam <= max(WIDE_BEAM, math.sqrt(len(self._members))):
             nodes, cosines = self._graph.nearest(queries[rows], beam)
             is_full = cosines[:, -1] >= self._reach.min()
             hits = (cosines >= self._reach[nodes]) & ~is_full[:, None]
             found.append((rows[np.nonzero(hits)[0]], nodes[hits]))
             rows, beam = rows[is_full], 2 * beam
+        if len(rows):
+            leaders = np.unique(self._graph.leaders)
+            for nodes in np.array_split(leaders, math.ceil(len(leaders) / MEMBERS_PER_PRODUCT)):
+                asker, node = np.nonzero(queries[rows] @ self._graph.vectors[nodes].T >= self._reach[nodes])
+                found.append((rows[asker], nodes[node]))
         return tuple(map(np.concatenate, zip(*found)))
 
     def verify(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -166,13 +175,17 @@ def _best(count: int, scores: np.ndarray, *companions: np.ndarray) -> list[np.nd
 
 
 def _connect(layer: np.ndarray, strengths: np.ndarray, new: np.ndarray, cosines: np.ndarray, nodes: np.ndarray) -> None:
-    """Link new nodes to their chosen neighbours, each of which keeps its strongest links back."""
-    is_link = cosines > -np.inf
+    """Link new nodes to their chosen neighbours, each of which keeps its strongest links back.
+
+    A link's strength is its cosine less the new node's best. By plain cosines, outlying nodes would lose every link
+    that leads to them.
+    """
+    is_link, relative = cosines > -np.inf, cosines - cosines.max(axis=1, keepdims=True)
     layer[new, : nodes.shape[1]] = np.where(is_link, nodes, new[:, None])
     chosen = np.unique(nodes[is_link])
     owners = np.concatenate([np.repeat(chosen, DEGREE), nodes[is_link]])
     choosers = np.concatenate([layer[chosen, DEGREE:].ravel(), new[np.nonzero(is_link)[0]]])
-    strength = np.concatenate([strengths[chosen].ravel(), cosines[is_link]])
+    strength = np.concatenate([strengths[chosen].ravel(), relative[is_link]])
     order = np.lexsort((-strength, owners))
     strongest = order[np.flatnonzero(run_starts(owners[order]))[:, None] + np.arange(DEGREE)]
     layer[chosen, DEGREE:], strengths[chosen] = choosers[strongest], strength[strongest]

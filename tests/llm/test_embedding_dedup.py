@@ -57,6 +57,17 @@ def test_the_audit_widens_the_beam_until_fresh_queries_are_found(graph):
     assert found <= expected and len({row for row, _ in expected - found}) < 0.05 * len(queries)
 
 
+def test_the_audit_passes_in_the_end_even_if_the_graph_has_lost_its_links(graph):
+    broken = SmallWorld(graph.vectors, graph.leaders, [np.zeros_like(layer) for layer in graph.layers])
+    assert RecallAudit().choose_beam(broken, graph.vectors, 0.95) == (128, pytest.approx(1))
+
+
+def test_a_query_finds_all_of_a_crowd_that_is_far_larger_than_its_beam():
+    crowd = unit(1 + np.random.default_rng(4).normal(size=(700, 200)) * 0.17)
+    search = RangeSearch(SmallWorld.build(crowd), 0.95)
+    assert sum(len(members) for _, members in search.verify(crowd[:5], *search.cells(crowd[:5], FIRST_BEAM))) == 3500
+
+
 def test_odd_vectors_and_clashing_columns(frame):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [
