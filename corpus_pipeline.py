@@ -1,9 +1,14 @@
-"""From raw documents to shuffled token ids, in five stages that each read what the one before has stored.
+"""From raw documents to a mixed corpus of token ids, in five stages that each read what the one before stored.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, whatever further ones
 it has. No rows give no rows. The operators' docstrings say more about nulls, long texts and repeated rows.
+
+Run it as ``python corpus_pipeline.py <folder with documents.parquet> <output folder>``, or with ``spark-submit``.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +18,8 @@ from evenkeel.llm.language_id import fit_language_classifier, keep_identified
 from evenkeel.llm.minhash_dedup import drop_near_duplicates
 from evenkeel.llm.mixing import mix_sources
 from evenkeel.llm.pii import redact_personal_data
-from evenkeel.sources.scratch import materialize
+from evenkeel.sources.files import Journal, child
+from evenkeel.sources.scratch import new_folder, tidy_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +46,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``. A null or empty text has none."""
+    """Replace each row's text by its ``token_ids`` and ``n_tokens``. A null or empty text has none.
+
+    Rows keep their shuffled order, except that long texts, which are encoded in pieces, follow the others.
+    """
     return encode_documents(docs, load_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -53,9 +62,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``, storing each result under ``spark.checkpoint.dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``, and return the last one's result as read back.
+
+    Each attempt at a stage writes a new folder under ``output``, and ``output/progress`` names the finished ones.
+    A run that was stopped so resumes with its first unfinished stage.
+    """
+    docs, journal = read_table(spark, sf_dir, "documents"), Journal(spark, child(output, "progress"))
+    progress = journal.latest() or {}
+    if progress.get("input") != sf_dir:
+        progress = {"input": sf_dir}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if name not in progress:
+            progress[name] = f"{name}_{uuid.uuid4().hex[:12]}"
+            with tidy_scratch():
+                stage(spark, docs, sf_dir).write.parquet(child(output, progress[name]))
+            journal.append(progress)
+        docs = spark.read.parquet(child(output, progress[name]))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``build`` in a new folder under ``spark.checkpoint.dir``."""
+    return build(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into a mixed corpus of token ids.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; name it again to resume")
+    args = parser.parse_args()
+    tokens = build(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data, args.output)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
