@@ -2,10 +2,11 @@
 
 import corpus_pipeline
 from evenkeel.llm.bpe import decode_documents
+from evenkeel.sources.files import Journal, list_names
 from evenkeel.sources.scratch import materialize
 from tests.llm import samples
 from tests.llm.samples import DOCUMENT_COLUMNS, edited, prose
-from tests.support import bag
+from tests.support import bag, stopping
 
 CLEAN = [(100 + n, prose(f"clean {n}", 80, lang), lang, "web", 0) for n, lang in enumerate(["aa", "bb", "cc"] * 20)]
 PLANTED = [
@@ -37,7 +38,11 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, frame, odd_docume
     assert bag(decoded["doc_id", "text"]) == bag(mixed["doc_id", "text"])
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, frame, tmp_path):
+def test_an_empty_corpus_gives_no_tokens_and_a_stopped_run_resumes(spark, frame, tmp_path, output):
     frame([], DOCUMENT_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    with stopping(Journal, "append", when=lambda journal, progress: "mixing" in progress):
+        corpus_pipeline.build(spark, str(tmp_path), output)
+    result = corpus_pipeline.build(spark, str(tmp_path), output)
     assert result.isEmpty() and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
+    attempts = [name.rsplit("_", 1)[0] for name in list_names(spark, output)]
+    assert attempts == ["bpe", "language_id", "mixing", "mixing", "near_dedup", "pii", "progress"]
