@@ -15,22 +15,25 @@ from evenkeel.operators.columns import total
 from evenkeel.operators.joins import balanced_join, equi_join
 from evenkeel.sources.scratch import materialize
 
+# A block of sorted rows holds at most 2^18 of them, however large its range partition is.
+ROW_BLOCK_BITS = 18
+
 
 def with_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Sort each group by a value that is unique in it, null first, and number its rows from 1.
 
-    Adds ``position``, ``block``, and the block's ``first_position`` and ``first_value``. The sorted
-    rows are stored, because Spark samples the range boundaries anew in every job. Groups must be
-    few: they follow each other in the sort, so the broadcast list of blocks has at most one row
-    per shuffle partition and one more per group.
+    Adds ``position``, an ordered ``block``, and the ``first_position`` and ``first_value`` of the row's
+    range partition. The sorted rows are stored, because Spark samples the range boundaries anew in every
+    job. Groups must be few: they follow each other in the sort, so the broadcast list of ranges has at
+    most one row per shuffle partition and one more per group.
     """
-    ranges = rows.repartitionByRange(group, value).sortWithinPartitions(group, value)
-    numbers = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    ordered = materialize(ranges.withColumns(numbers), "ordered")
+    in_order = rows.repartitionByRange(group, value).sortWithinPartitions(group, value)
+    numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = materialize(in_order.withColumns(numbers), "ordered")
 
-    earlier = F.sum("size").over(Window.partitionBy(group).orderBy("block")) - F.col("size")
-    blocks = (
-        ordered.groupBy(group, "block")
+    earlier = F.sum("size").over(Window.partitionBy(group).orderBy("range")) - F.col("size")
+    ranges = (
+        ordered.groupBy(group, "range")
         .agg(
             F.count("*").alias("size"),
             F.min("serial").alias("first_serial"),
@@ -39,9 +42,10 @@ def with_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
         .withColumn("first_position", earlier + 1)
     )
     return (
-        ordered.join(F.broadcast(blocks), [group, "block"])
+        ordered.join(F.broadcast(ranges), [group, "range"])
         .withColumn("position", F.expr("first_position + serial - first_serial"))
-        .drop("size", "serial", "first_serial")
+        .withColumn("block", F.shiftright("serial", ROW_BLOCK_BITS))
+        .drop("range", "size", "serial", "first_serial")
     )
 
 
