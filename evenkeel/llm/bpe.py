@@ -7,16 +7,17 @@ the tokens beyond such an agreement cannot change, and the result is the encodin
 """
 
 import json
-import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import tiktoken
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -27,13 +28,17 @@ from evenkeel.llm.workers import map_column
 from evenkeel.operators.columns import require_columns
 
 TOKEN_IDS = pa.list_(pa.int32())
-CACHED_WORDS = 2**18
+PIECE_CHARS = 2**15
+# How byte-level BPE splits a text into words, within which it merges.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Whether the tokenizer starts a word at a character depends on no more than this many bytes on either side.
 WORD_CONTEXT_BYTES = 16
-# No token spans a change to white space. Python alone counts the separators 1C to 1F as white space.
-_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
+# tiktoken gives the ids of the tokenizers library five times as fast, but its pattern matcher overflows on a run
+# of a million spaces. Longer texts than this, which only grown windows are, go to the slower library.
+FAST_ENCODER_CHARS = 2**19
 # The bytes that stand for themselves in a byte-level vocabulary. The others, in order, are written from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_FULL_PRECISION = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]")
 
 
 @dataclass(frozen=True)
@@ -44,33 +49,26 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str) -> Self:
-        """Read a tokenizer that encodes text as it is: no normalizer, no added space, no random merges."""
+        """Read a tokenizer that encodes text as it is, and whose merges follow from the order of its tokens."""
         with open(path, encoding="utf-8") as file:
-            definition = file.read()
-        settings = json.loads(definition)
-        splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-        is_byte_bpe = model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        alters_text = settings["normalizer"] or splitter.get("add_prefix_space") or model.get("dropout")
-        spans_space = any(
-            token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
-            for token in settings["added_tokens"]
-        )
-        if not is_byte_bpe or alters_text or spans_space:
+            vocabulary = cls(file.read())
+        if not vocabulary._is_plain():
             raise InputError(f"{path} is not a plain byte-level BPE tokenizer")
-        return cls(definition)
+        return vocabulary
 
     def __reduce__(self):
-        """Only the definition travels to the executors; each builds its own tables and cache."""
+        """Only the definition travels to the executors; each builds its own tables."""
         return type(self), (self.definition,)
 
     def encode(self, text: str) -> np.ndarray:
         """A text's token ids. Special tokens in the text are recognized, and none is added."""
-        return np.frombuffer(b"".join(map(self._encode_word, _SPACED_WORD.findall(text))), np.int32)
+        if len(text) > FAST_ENCODER_CHARS:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return self._fast_encoder.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
-    def decode(self, ids: pa.Array) -> str:
-        """The text of token ids. Null and unknown ids are skipped; bytes that are not UTF-8 become U+FFFD."""
-        numbers = ids.fill_null(-1).to_numpy()
-        return self._bytes(numbers[(numbers >= 0) & (numbers < len(self._token_bytes))]).decode(errors="replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids. Unknown ids are skipped; bytes that are not UTF-8 become U+FFFD."""
+        return self._bytes(ids[(ids >= 0) & (ids < len(self._token_bytes))]).decode(errors="replace")
 
     def concatenate(self, pieces: Sequence[np.ndarray]) -> np.ndarray:
         """The encoding of a text, from the encodings of its consecutive pieces."""
@@ -98,6 +96,22 @@ class ByteBpe:
             position += direction
         return position
 
+    def _is_plain(self) -> bool:
+        settings = json.loads(self.definition)
+        splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+        if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+            return False
+        if settings["normalizer"] or splitter["add_prefix_space"] or model.get("dropout"):
+            return False
+        if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
+            return False
+        if any(longer.startswith(token) for token, longer in pairwise(sorted(self._special_tokens))):
+            return False
+        # With merges in the order of their ids, and every token the encoding of itself, ids can serve as ranks.
+        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+        ordinary = model["vocab"].keys() - self._special_tokens.keys()
+        return merged == sorted(merged) and all(len(self._tokenizer.model.tokenize(token)) == 1 for token in ordinary)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -106,94 +120,113 @@ class ByteBpe:
         return tokenizer
 
     @cached_property
-    def _encode_word(self) -> Callable[[str], bytes]:
-        def encode_word(word: str) -> bytes:
-            return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
-
-        return lru_cache(CACHED_WORDS)(encode_word)
+    def _fast_encoder(self) -> tiktoken.Encoding:
+        special = self._special_tokens
+        reserved = {b"", *map(str.encode, special)}
+        ranks = {token: rank for rank, token in enumerate(self._token_bytes.to_pylist()) if token not in reserved}
+        return tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     @cached_property
-    def _special_tokens(self) -> dict[int, bytes]:
-        return {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+    def _special_tokens(self) -> dict[str, int]:
+        return {token["content"]: token["id"] for token in json.loads(self.definition)["added_tokens"]}
 
     @cached_property
     def _margin(self) -> int:
         """So many agreeing tokens reach past whatever a cut can disturb, a severed special token included."""
-        return WORD_CONTEXT_BYTES + max(map(len, self._special_tokens.values()), default=0) + 2
+        return WORD_CONTEXT_BYTES + max((len(token.encode()) for token in self._special_tokens), default=0) + 2
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
         hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
         byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
-        spelled = {
-            number: self._special_tokens.get(number) or bytes(map(byte_of.get, token))
-            for token, number in self._tokenizer.get_vocab().items()
-        }
+        spelled = {number: token.encode() for token, number in self._special_tokens.items()}
+        for token, number in json.loads(self.definition)["model"]["vocab"].items():
+            spelled[number] = spelled.get(number) or bytes(map(byte_of.get, token))
         return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary())
 
 
-def encode_documents(docs: DataFrame, vocabulary: ByteBpe, piece_chars: int = 2**15) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: ByteBpe, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Replace ``text`` by ``token_ids``, exactly those that the ``tokenizers`` library gives for the whole text.
 
     Texts of up to ``piece_chars`` code points are encoded where they lie. Only longer ones are cut and shuffled.
     A null or empty text has no tokens. Repeated rows stay, and no rows give no rows. Other columns are kept,
     null or not, unless named ``token_ids``.
     """
-    require_columns(docs, ["text"])
-    if piece_chars < 1:
-        raise InputError("a piece needs at least one character")
-    codec = _Codec(docs.sparkSession, vocabulary)
-    others = F.struct(*map(named, docs.drop("text", "token_ids").columns))
-    rows, is_long = docs.select(others.alias("row"), whole_text().alias("text")), F.length("text") > piece_chars
-    short = rows.where(~is_long).select("row", codec.encode(F.col("text")).alias("token_ids"))
-    return short.unionByName(_encode_in_pieces(rows.where(is_long), codec, piece_chars)).select("row.*", "token_ids")
+    return map_encodings(docs, vocabulary, "token_ids", lambda _, ids: ids, TOKEN_IDS, piece_chars)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add the ``text`` of each row's ``token_ids``, as ``ByteBpe.decode`` gives it; a null list is an empty text.
+    """Add the ``text`` that ``ByteBpe.decode`` gives for ``token_ids``. A null list is empty; null ids are skipped.
 
     Rows are independent and not shuffled. Other columns are kept, unless named ``text``.
     """
     require_columns(encoded, ["token_ids"])
-    ids = F.coalesce("token_ids", F.array())
-    return encoded.withColumn("text", _Codec(encoded.sparkSession, vocabulary).decode(ids))
 
+    def decode(bpe: ByteBpe, ids: pa.ListScalar) -> str:
+        return bpe.decode(ids.values.fill_null(-1).to_numpy())
+
+    for_each = _for_each(encoded, vocabulary)
+    return encoded.withColumn("text", for_each(F.coalesce("token_ids", F.array()), decode, pa.string()))
+
+
+def map_encodings(
+    docs: DataFrame,
+    vocabulary: ByteBpe,
+    name: str,
+    function: Callable[[ByteBpe, np.ndarray], object],
+    result_type: pa.DataType,
+    piece_chars: int = PIECE_CHARS,
+) -> DataFrame:
+    """Like ``encode_documents``, but the column ``name`` holds a function of the vocabulary and a text's ids.
+
+    The function runs where the ids are made, so a job that only counts or checks them never moves them.
+    """
+    require_columns(docs, ["text"])
+    if piece_chars < 1:
+        raise InputError("a piece needs at least one character")
 
-class _Codec:
-    """A vocabulary's methods as column functions. What is broadcast is the tokenizer file."""
+    def from_text(bpe: ByteBpe, text: pa.StringScalar) -> object:
+        return function(bpe, bpe.encode(text.as_py()))
 
-    def __init__(self, spark: SparkSession, vocabulary: ByteBpe):
-        self._spark, self._shared = spark, spark.sparkContext.broadcast(vocabulary)
+    def from_pieces(bpe: ByteBpe, pieces: pa.ListScalar) -> object:
+        return function(bpe, bpe.concatenate([ids.values.to_numpy() for ids in pieces]))
 
-    def encode(self, text: Column) -> Column:
-        return self._each(text, lambda bpe, text: bpe.encode(text.as_py()), TOKEN_IDS)
+    for_each = _for_each(docs, vocabulary)
+    others = F.struct(*map(named, docs.drop("text", name).columns))
+    rows, is_long = docs.select(others.alias("row"), whole_text().alias("text")), F.length("text") > piece_chars
+    short = rows.where(~is_long).select("row", for_each(F.col("text"), from_text, result_type).alias("result"))
+    encoded_piece = for_each(F.col("piece"), lambda bpe, text: bpe.encode(text.as_py()), TOKEN_IDS)
+    long = (
+        _gathered(_pieces(rows.where(is_long), piece_chars).withColumn("piece", encoded_piece))
+        .withColumn("result", for_each(F.col("pieces"), from_pieces, result_type))
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    return short.union(long.select("row", "result")).select("row.*", F.col("result").alias(name))
 
-    def decode(self, ids: Column) -> Column:
-        return self._each(ids, lambda bpe, ids: bpe.decode(ids.values), pa.string())
 
-    def concatenate(self, pieces: Column) -> Column:
-        return self._each(pieces, lambda bpe, row: bpe.concatenate([ids.values.to_numpy() for ids in row]), TOKEN_IDS)
+def _for_each(docs: DataFrame, vocabulary: ByteBpe) -> Callable[[Column, Callable, pa.DataType], Column]:
+    """A way to call a function with the vocabulary and each value of a column. The tokenizer file is broadcast."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def _each(self, column: Column, function: Callable, result_type: pa.DataType) -> Column:
-        shared = self._shared
+    def for_each(column: Column, function: Callable, result_type: pa.DataType) -> Column:
+        def results(values: pa.Array) -> list:
+            return [function(shared.value, value) for value in values]
 
-        def results(values: pa.Array) -> Iterator:
-            return (function(shared.value, value) for value in values)
+        return map_column(docs.sparkSession, column, results, result_type)
 
-        return map_column(self._spark, column, results, result_type)
+    return for_each
 
 
-def _encode_in_pieces(rows: DataFrame, codec: _Codec, piece_chars: int) -> DataFrame:
-    """Halve texts into pieces, encode those across the cluster, and concatenate them again.
+def _pieces(rows: DataFrame, piece_chars: int) -> DataFrame:
+    """Halve texts until their pieces are short enough, and spread those over the cluster.
 
-    A row is known by its content, which a retried task reproduces. Repeated rows are so encoded once, and a task
-    never gathers more than the pieces of one text.
+    A row is known by its content, which a retried task reproduces. Repeated rows so share their pieces, and a task
+    never gathers more than those of one text.
     """
     halvings = F.ceil(F.log2(F.length("text") / piece_chars))
     piece = F.format_string("(?s).{1,%d}+", F.ceil(F.length("text") / F.pow(2, halvings)))
-    identity = F.concat(F.sha2(F.to_json("row"), 256), F.sha2("text", 256))
-    pieces = (
-        rows.withColumn("identity", identity)
+    return (
+        rows.withColumn("identity", F.concat(F.sha2(F.to_json("row", _FULL_PRECISION), 256), F.sha2("text", 256)))
         .select("identity", "row", F.posexplode(F.regexp_extract_all("text", piece, 0)).alias("piece_no", "piece"))
         .groupBy("identity", "piece_no")
         .agg(
@@ -201,15 +234,12 @@ def _encode_in_pieces(rows: DataFrame, codec: _Codec, piece_chars: int) -> DataF
             F.first("piece").alias("piece"),
             F.count("*").alias("copies"),
         )
-        .withColumn("piece", codec.encode(F.col("piece")))
     )
-    texts = pieces.groupBy("identity").agg(
+
+
+def _gathered(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("identity").agg(
         F.first("row", ignorenulls=True).alias("row"),
         F.sort_array(F.collect_list(F.struct("piece_no", "piece")))["piece"].alias("pieces"),
         F.max("copies").alias("copies"),
     )
-    return (
-        texts.withColumn("token_ids", codec.concatenate(F.col("pieces")))
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row", "token_ids")
-    )

@@ -8,12 +8,13 @@ DuckDB SQL; the tests compare the two.
 import hashlib
 import os
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
-from evenkeel.llm.bpe import ByteBpe, decode_documents, encode_documents
+from evenkeel.llm.bpe import ByteBpe, map_encodings
 from evenkeel.llm.embedding_dedup import embedding_groups
 from evenkeel.llm.expressions import stored_size, whole_text
 from evenkeel.llm.html_extraction import extract_main_text
@@ -23,7 +24,6 @@ from evenkeel.llm.minhash_dedup import near_duplicate_groups
 from evenkeel.llm.mixing import mix_sources
 from evenkeel.llm.pii import find_personal_data
 from evenkeel.llm.sharding import ShardTree, shard_documents
-from evenkeel.llm.workers import map_column
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # The kinds of personal data that are recognized by their form alone, without a cue.
@@ -129,18 +129,14 @@ FROM split LEFT JOIN scored USING (doc_id) GROUP BY doc_id"""
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report its token count and digests of the ids and the text."""
-    vocabulary = load_vocabulary()
-    encoded = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
 
-    def digests(rows: pa.Array) -> list[str]:
-        return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows]
+    def report(vocabulary: ByteBpe, ids: np.ndarray) -> tuple[int, str, str]:
+        decoded = vocabulary.decode(ids).encode()
+        return len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
-    return decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        map_column(spark, F.col("token_ids"), digests, pa.string()).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    columns = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return map_encodings(docs, load_vocabulary(), "report", report, columns).select("doc_id", "report.*")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
