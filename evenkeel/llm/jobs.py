@@ -17,6 +17,7 @@ from evenkeel.errors import InputError
 from evenkeel.llm.bpe import ByteBpe, map_encodings
 from evenkeel.llm.embedding_dedup import embedding_groups
 from evenkeel.llm.expressions import stored_size, whole_text
+from evenkeel.llm.fingerprints import fingerprint_documents
 from evenkeel.llm.html_extraction import extract_main_text
 from evenkeel.llm.language_id import fit_language_classifier, identify_languages
 from evenkeel.llm.lm_scoring import score_documents
@@ -57,12 +58,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter are ``held_out`` from learning, to measure the accuracy on."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     classifier = fit_language_classifier(docs.where("NOT held_out"))
     return identify_languages(docs, classifier).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of 128 bytes."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's group of near duplicates, at a cosine of 0.95."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
