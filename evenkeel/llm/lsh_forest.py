@@ -21,7 +21,6 @@ from xxhash import xxh3_128_digest, xxh32_intdigest
 from evenkeel.llm.fingerprints import likeness
 from evenkeel.llm.words import run_starts, shingle_sets
 from evenkeel.llm.workers import map_column, regroup
-from evenkeel.operators.joins import balanced_join
 from evenkeel.sources.scratch import materialize
 
 # A signature packs this many MinHash values into each long, and its sketch keeps a few bits of each.
@@ -36,7 +35,7 @@ ENTRIES_PER_STEP = 2**17
 _SIGNATURE = pa.struct(
     {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.list_(pa.int64()), "sketch": pa.list_(pa.int64())}
 )
-# A row is either a pair of neighbours, or a document in a region whose pairs were not all listed.
+# A row is a pair of neighbours, or a single document of a crowded region. Only crowded regions are named.
 _FINDINGS = pa.schema(dict.fromkeys(["doc_id", "other_id", "region", "stretch", "size"], pa.int64()))
 
 
@@ -44,7 +43,8 @@ class Candidates(NamedTuple):
     """What a forest finds.
 
     Attributes:
-        pairs: ``doc_id``, a candidate ``other_id`` and their ``estimate``; a bounded number per ``doc_id``.
+        pairs: ``doc_id``, a candidate ``other_id``, their ``estimate``, and whether they met ``in_crowd``.
+            Their number per ``doc_id`` is bounded.
         crowded: ``doc_id`` and ``region``, for the regions that hold further pairs.
     """
 
@@ -61,7 +61,7 @@ class LshForest:
     seed: int = 0
 
     def sign(self, texts: DataFrame, shingle_words: int) -> DataFrame:
-        """Each ``doc_id`` with its ``n_shingles``, the ``digest`` of its whole set, its ``signature`` and ``sketch``."""
+        """Each ``doc_id`` with its ``n_shingles``, the ``digest`` of its set, its ``signature`` and ``sketch``."""
         numbers = range(HASHES_PER_LONG * self.trees)
         permutations = np.array([xxh32_intdigest(b"%d" % number, self.seed) | 1 for number in numbers], np.uint32)
 
@@ -81,10 +81,17 @@ class LshForest:
             .sortWithinPartitions("region", "twig", "doc_id")
         )
         findings = materialize(entries.mapInArrow(self._walk, from_arrow_schema(_FINDINGS)), "forest")
-        crowded = findings.where("other_id IS NULL")
-        pairs = findings.where("other_id IS NOT NULL").select("doc_id", "other_id").union(_hubs(crowded))
-        pairs = materialize(pairs.where("doc_id != other_id").distinct(), "neighbours")
-        return Candidates(self._plausible(pairs, signed, threshold), crowded.select("doc_id", "region"))
+        crowded, sketches = findings.where("other_id IS NULL"), signed.select("doc_id", "sketch")
+        variance = (1 - threshold) * (threshold + 1 / (2**SKETCH_BITS - 1)) / (HASHES_PER_LONG * self.trees)
+        pairs = (
+            _neighbours(findings.where("other_id IS NOT NULL"), sketches)
+            .unionByName(_hubs(crowded, sketches))
+            .where(F.col("estimate") >= threshold - SKETCH_TOLERANCE * math.sqrt(variance))
+            .where("doc_id != other_id")
+            .groupBy("doc_id", "other_id")
+            .agg(F.max("estimate").alias("estimate"), F.max("in_crowd").alias("in_crowd"))
+        )
+        return Candidates(pairs, crowded.select("doc_id", "region"))
 
     def _walk(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in regroup(batches, ENTRIES_PER_STEP):
@@ -93,6 +100,12 @@ class LshForest:
             differing = (twigs ^ np.roll(twigs, 1)).view(np.uint64)
             shared = ~run_starts(regions) * (1 + sum(differing >> shift == 0 for shift in range(0, 64, HASH_BITS)))
 
+            # The first and last regions may go on in another step or task, so they count as crowded too.
+            region = np.cumsum(shared == 0) - 1
+            sizes, stretch = np.bincount(region)[region], ids[shared == 0][region]
+            crowd = (sizes > self.leaf_size) | (region == 0) | (region == region[-1])
+            yield _findings(doc_id=ids[crowd], region=regions[crowd], stretch=stretch[crowd], size=sizes[crowd])
+
             in_same_leaf = np.zeros(len(ids), bool)
             for level in range(1, HASHES_PER_LONG + 2):
                 subtree = np.cumsum(shared < level)
@@ -100,21 +113,8 @@ class LshForest:
             leaf = np.cumsum(~in_same_leaf)
             for gap in range(1, max(self.leaf_size, 2)):
                 left = np.flatnonzero(shared[1:] if gap == 1 else leaf[gap:] == leaf[:-gap])
-                yield _findings(doc_id=ids[np.r_[left, left + gap]], other_id=ids[np.r_[left + gap, left]])
-
-            # The first and last regions may go on in another step or task.
-            region = np.cumsum(shared == 0) - 1
-            sizes, stretch = np.bincount(region)[region], ids[shared == 0][region]
-            crowd = (sizes > self.leaf_size) | (region == 0) | (region == region[-1])
-            yield _findings(doc_id=ids[crowd], region=regions[crowd], stretch=stretch[crowd], size=sizes[crowd])
-
-    def _plausible(self, pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-        sketches = signed.select("doc_id", "sketch")
-        joined = balanced_join(pairs, sketches.toDF("other_id", "other_sketch"), ["other_id"]).join(sketches, "doc_id")
-        estimate = likeness(F.col("sketch"), F.col("other_sketch"), SKETCH_BITS)
-        variance = (1 - threshold) * (threshold + 1 / (2**SKETCH_BITS - 1)) / (HASHES_PER_LONG * self.trees)
-        estimates = joined.select("doc_id", "other_id", estimate.alias("estimate"))
-        return estimates.where(F.col("estimate") >= threshold - SKETCH_TOLERANCE * math.sqrt(variance))
+                first, second = np.sort([ids[left], ids[left + gap]], axis=0)
+                yield _findings(doc_id=first, other_id=second, region=pa.array(regions[left], mask=~crowd[left]))
 
 
 def _signature(shingles: np.ndarray, permutations: np.ndarray) -> tuple:
@@ -134,12 +134,30 @@ def _findings(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([columns.get(name, nulls) for name in _FINDINGS.names], schema=_FINDINGS)
 
 
-def _hubs(crowded: DataFrame) -> DataFrame:
+def _neighbours(met: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each pair with its estimate, in both directions. A document has few neighbours, so no join key is hot."""
+    both_ways = F.expr("array(struct(doc_id, other_id), struct(other_id AS doc_id, doc_id AS other_id))")
+    return (
+        met.groupBy("doc_id", "other_id")
+        .agg((F.count("region") > 0).alias("in_crowd"))
+        .join(sketches, "doc_id")
+        .join(sketches.toDF("other_id", "other_sketch"), "other_id")
+        .withColumn("estimate", likeness(F.col("sketch"), F.col("other_sketch"), SKETCH_BITS))
+        .select(F.inline(both_ways), "estimate", "in_crowd")
+    )
+
+
+def _hubs(crowded: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pair each document with the one in its stretch of a region that lies in the fullest regions overall.
 
     That is the original of a family of edited copies, or the barest holder of a shared passage: the likeliest
     partner of all the others, though rarely their neighbour. A stretch is the part of a region within one step.
     """
-    weighed = crowded.withColumn("weight", F.sum("size").over(Window.partitionBy("doc_id")))
-    hub = F.max(F.struct("weight", "doc_id")).over(Window.partitionBy("region", "stretch"))["doc_id"]
-    return weighed.select("doc_id", hub.alias("other_id"))
+    weighed = crowded.join(sketches, "doc_id").withColumn("weight", F.sum("size").over(Window.partitionBy("doc_id")))
+    hub = F.max(F.struct("weight", "doc_id", "sketch")).over(Window.partitionBy("region", "stretch"))
+    return weighed.withColumn("hub", hub).select(
+        "doc_id",
+        F.col("hub.doc_id").alias("other_id"),
+        likeness(F.col("sketch"), F.col("hub.sketch"), SKETCH_BITS).alias("estimate"),
+        F.lit(True).alias("in_crowd"),
+    )

@@ -2,12 +2,13 @@
 
 Documents with equal shingle sets are first reduced to one. An LSH forest proposes candidates among the rest. Each
 document's likeliest candidates are confirmed first, which connects large families of copies with few comparisons.
-All other candidates that still lie in different components follow, together with an exact search of the crowded
-regions, in which the forest lists only some pairs. No candidate is dropped for being one too many.
+Whatever is still apart after that is settled exactly: a small region by confirming its other pairs, and a crowded
+one, of which the forest lists only some, by prefix filtering. No candidate is lost for being one too many.
 """
 
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,23 +77,17 @@ def _near_links(signed: DataFrame, texts: DataFrame, threshold: float, words: in
     """Enough confirmed links between different sets to connect every component."""
     candidates, crowded = forest.search(signed, threshold)
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("estimate"), "other_id"))
-    candidates = materialize(candidates.select("doc_id", "other_id", rank.alias("rank")), "candidates")
+    candidates = candidates.withColumn("is_first", rank <= FIRST_CANDIDATES).where("is_first OR NOT in_crowd")
+    candidates = materialize(candidates.select("doc_id", "other_id", "is_first"), "candidates")
     involved = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
     texts = materialize(prefilter(texts, involved.union(crowded.select("doc_id"))), "candidate_texts")
 
-    likeliest = materialize(_unordered(candidates.where(F.col("rank") <= FIRST_CANDIDATES)), "pairs")
+    likeliest = materialize(_unordered(candidates.where("is_first")), "pairs")
     components = connected_components(_confirmed(likeliest, texts, threshold, words))
 
-    others = with_component(candidates, "other_id", components, "other_component")
+    others = with_component(candidates.where("NOT is_first"), "other_id", components, "other_component")
     others = with_component(others, "doc_id", components).where("component_id != other_component")
-    shingles = map_column(
-        texts.sparkSession,
-        F.col("text"),
-        lambda batch: (hashes.view("int64") for hashes in shingle_sets(batch, words)),
-        pa.list_(pa.int64()),
-    )
-    sets = texts.join(_unsettled(crowded, components), "doc_id").withColumn("shingles", shingles).drop("text")
-    bridges = bridging_pairs(materialize(sets, "crowded_sets"), threshold)
+    bridges = _crowd_bridges(crowded, components, texts, threshold, words)
     remaining = _unordered(others.select("doc_id", "other_id").union(bridges))
     remaining = materialize(remaining.join(likeliest, ["doc_id", "other_id"], "left_anti"), "pairs")
     return components.union(_confirmed(remaining, texts, threshold, words))
@@ -103,12 +98,23 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
-def _unsettled(crowded: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents, with their components, of the crowded regions that are not yet within one component."""
+def _crowd_bridges(
+    crowded: DataFrame, components: DataFrame, texts: DataFrame, threshold: float, words: int
+) -> DataFrame:
+    """All pairs that may link different components, among the crowded regions that hold several."""
     members = materialize(with_component(crowded, "doc_id", components), "crowds")
     regions = members.groupBy("region").agg((F.min("component_id") < F.max("component_id")).alias("is_split"))
     split = materialize(regions.where("is_split").select("region"), "split_regions")
-    return balanced_join(members, split, ["region"]).select("doc_id", "component_id").distinct()
+    if split.isEmpty():
+        return components.limit(0)
+
+    def hashes(batch: pa.Array) -> list[np.ndarray]:
+        return [shingles.view(np.int64) for shingles in shingle_sets(batch, words)]
+
+    unsettled = balanced_join(members, split, ["region"]).select("doc_id", "component_id").distinct()
+    shingles = map_column(texts.sparkSession, F.col("text"), hashes, pa.list_(pa.int64()))
+    sets = texts.join(unsettled, "doc_id").withColumn("shingles", shingles).drop("text")
+    return bridging_pairs(materialize(sets, "crowded_sets"), threshold)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, words: int) -> DataFrame:

@@ -22,15 +22,16 @@ def bridging_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     def suffices(overlap: Column, total_size: Column) -> Column:
         return overlap * (1 + threshold) >= total_size * threshold - 1e-6
 
-    holders = sets.select("doc_id", "component_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    holders = sets.selectExpr("doc_id", "component_id", "size(shingles) AS size", "explode(shingles) AS key")
     shared = (
         holders.groupBy("key")
         .agg(F.count("*").alias("frequency"), (F.min("component_id") < F.max("component_id")).alias("bridges"))
         .where("bridges")
         .drop("bridges")
     )
+    # Both sides come straight from stored tables, so adaptive execution splits the partition of a common shingle.
     prefixes = materialize(
-        balanced_join(holders, materialize(shared, "shared_shingles"), ["key"])
+        holders.join(materialize(shared, "shared_shingles"), "key")
         .groupBy("doc_id", "component_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "key")))["key"].alias("keys"))
         .withColumn("shared", F.size("keys"))
