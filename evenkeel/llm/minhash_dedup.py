@@ -1,16 +1,19 @@
 """Group and drop near-duplicate documents.
 
-Documents with equal shingle sets are first reduced to one. An LSH forest proposes candidates among the rest. Each
-document's likeliest candidates are confirmed first, which connects large families of copies with few comparisons.
-Whatever is still apart after that is settled exactly: a small region by confirming its other pairs, and a crowded
-one, of which the forest lists only some, by prefix filtering. No candidate is lost for being one too many.
+Documents with equal shingle sets are first reduced to one. An LSH forest proposes candidates among the rest, which
+are confirmed on their full sets in three passes. Each pass looks only at pairs that are not connected yet, so a
+family of copies costs a few comparisons per member, and no candidate is lost for being one too many.
+
+1. Each document's likeliest candidates.
+2. All other pairs of small regions, and from crowded regions the likeliest between each two components.
+3. All pairs of crowded regions that an exact prefix filter cannot rule out.
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
@@ -25,6 +28,7 @@ from evenkeel.operators.joins import balanced_join, prefilter
 from evenkeel.sources.scratch import materialize
 
 FIRST_CANDIDATES = 2
+_ENDS = ["doc_id", "other_id"]
 
 
 def near_duplicate_groups(
@@ -77,25 +81,42 @@ def _near_links(signed: DataFrame, texts: DataFrame, threshold: float, words: in
     """Enough confirmed links between different sets to connect every component."""
     candidates, crowded = forest.search(signed, threshold)
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("estimate"), "other_id"))
-    candidates = candidates.withColumn("is_first", rank <= FIRST_CANDIDATES).where("is_first OR NOT in_crowd")
-    candidates = materialize(candidates.select("doc_id", "other_id", "is_first"), "candidates")
-    involved = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-    texts = materialize(prefilter(texts, involved.union(crowded.select("doc_id"))), "candidate_texts")
+    candidates = candidates.withColumn("is_first", rank <= FIRST_CANDIDATES).groupBy(*_unordered())
+    candidates = candidates.agg(*(F.max(name).alias(name) for name in ("is_first", "estimate", "in_crowd")))
+    candidates = materialize(candidates, "candidates")
+    involved = candidates.select(F.explode(F.array(*_ENDS)).alias("doc_id")).union(crowded.select("doc_id"))
+    texts = materialize(prefilter(texts, involved), "candidate_texts")
+
+    first = candidates.where("is_first").select(*_ENDS)
+    components = connected_components(_confirmed(first, texts, threshold, words))
 
-    likeliest = materialize(_unordered(candidates.where("is_first")), "pairs")
-    components = connected_components(_confirmed(likeliest, texts, threshold, words))
+    second = materialize(_between_components(candidates.where("NOT is_first"), components), "pairs")
+    if not second.isEmpty():
+        components = connected_components(components.union(_confirmed(second, texts, threshold, words)))
 
-    others = with_component(candidates.where("NOT is_first"), "other_id", components, "other_component")
-    others = with_component(others, "doc_id", components).where("component_id != other_component")
     bridges = _crowd_bridges(crowded, components, texts, threshold, words)
-    remaining = _unordered(others.select("doc_id", "other_id").union(bridges))
-    remaining = materialize(remaining.join(likeliest, ["doc_id", "other_id"], "left_anti"), "pairs")
-    return components.union(_confirmed(remaining, texts, threshold, words))
+    third = materialize(bridges.select(*_unordered()).subtract(first.union(second)), "pairs")
+    return components if third.isEmpty() else components.union(_confirmed(third, texts, threshold, words))
+
+
+def _unordered() -> list[Column]:
+    return [F.least(*_ENDS).alias("doc_id"), F.greatest(*_ENDS).alias("other_id")]
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    ends = ("doc_id", "other_id")
-    return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+def _between_components(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """Of the candidates that are still apart, all from small regions, and one from crowds per pair of components.
+
+    The sides of the joins are stored tables, so adaptive execution splits the partition of a hub.
+    """
+    for end in _ENDS:
+        candidates = candidates.join(components.toDF(end, f"{end}_component"), end, "left")
+    sides = F.sort_array(F.array(*(F.coalesce(f"{end}_component", end) for end in _ENDS)))
+    return (
+        candidates.where(sides[0] != sides[1])
+        .groupBy(sides, F.when(~F.col("in_crowd"), F.array(*_ENDS)))
+        .agg(F.max(F.struct("estimate", *_ENDS)).alias("likeliest"))
+        .select(*(f"likeliest.{end}" for end in _ENDS))
+    )
 
 
 def _crowd_bridges(
@@ -106,7 +127,7 @@ def _crowd_bridges(
     regions = members.groupBy("region").agg((F.min("component_id") < F.max("component_id")).alias("is_split"))
     split = materialize(regions.where("is_split").select("region"), "split_regions")
     if split.isEmpty():
-        return components.limit(0)
+        return components.limit(0).toDF(*_ENDS)
 
     def hashes(batch: pa.Array) -> list[np.ndarray]:
         return [shingles.view(np.int64) for shingles in shingle_sets(batch, words)]

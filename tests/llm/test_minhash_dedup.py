@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from evenkeel.llm import jobs
+from evenkeel.llm import jobs, minhash_dedup
 from evenkeel.llm.lsh_forest import LshForest
 from evenkeel.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
 from evenkeel.llm.prefix_filter import bridging_pairs
@@ -64,6 +64,20 @@ def test_candidates_grow_with_a_family_and_not_with_its_square(documents):
     assert size < found.pairs.count() < 40 * size and found.crowded.select("doc_id").distinct().count() > 0.99 * size
 
 
+def test_families_without_an_original_take_few_comparisons_per_member(documents, monkeypatch):
+    compared, confirm = [], minhash_dedup._confirmed
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(minhash_dedup, "_confirmed", counting)
+    scattered = [edited(prose("scattered", 150), 1, seed) for seed in range(900)]
+    two_branches = [f"{edited(prose('branches', 200), seed % 2 * 3, 1)} tail{seed}" for seed in range(600)]
+    assert near_duplicate_groups(documents(scattered + two_branches)).where("kept").count() == 2
+    assert sum(compared) < 4 * 1500
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.75])
 def test_the_prefix_filter_misses_no_link_between_components(frame, threshold):
     rng = random.Random(threshold)
