@@ -158,10 +158,11 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
     )
 
 
-def keep_identified(docs: DataFrame, classifier: LanguageClassifier, least_score: float = 0.2) -> DataFrame:
+def keep_identified(docs: DataFrame, classifier: LanguageClassifier, least_score: float = 0.35) -> DataFrame:
     """The rows, unchanged, whose text ``identify_languages`` gives a language with at least this score.
 
-    Null and letterless texts always go. A classifier that learned nothing has no ground to reject any other.
+    Prose in a learned language scores near 1, and random letters about a quarter. Null and letterless texts
+    always go. A classifier that learned nothing has no ground to reject any other.
     """
     if not classifier.languages:
         return docs.where(F.col("text").rlike(HAS_LETTER))

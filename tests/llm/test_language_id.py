@@ -1,5 +1,8 @@
 """The string kernel against sets of n-grams, and the classifier by its accuracy on texts that it never saw."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 
@@ -55,6 +58,7 @@ def test_the_model_does_not_depend_on_partitioning(labelled, classifier):
 
 def test_texts_without_a_known_language_are_rejected_in_one_python_pass(documents, classifier):
     texts = [prose("a", 30), prose("b", 3, "cc"), None, "", "123 -- 456", "совсем другой язык " * 20]
+    texts.append("".join(random.Random(0).choices(string.ascii_lowercase + "    ", k=2000)))
     kept = keep_identified(samples.with_columns(documents(texts).repartition(2), "score"), classifier)
     assert plan_of(kept).count("ArrowEvalPython") == 1
     assert bag(kept.select("doc_id", "score")) == {(0, "score"): 1, (1, "score"): 1}
