@@ -7,7 +7,7 @@ fingerprints is corrected for the bits that agree by chance (Li and König, 2010
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from evenkeel.operators.columns import require_columns
 
 # Hashes are odd numbers below this, and the borders between bins are even, so one sort can hold both.
 HASH_RANGE = 2**62
-# SQL has no loop that ends early. This many probes are tried one by one, and only then all others at once.
+# SQL has no loop that ends early. This many probes are tried one by one; the rest are settled at once.
 UNROLLED_PROBES = 12
 
 
@@ -43,7 +43,8 @@ class Fingerprinter:
     def fingerprint(self, text: Column) -> Column:
         """The packed bits of a text that is not null, as an array of longs."""
         words = F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), lambda word: F.xxhash64(word))
-        return let(self._bin_minima(let(words, self._shingle_hashes)), self._packed)
+        minima = self._bin_minima(let(words, self._shingle_hashes))
+        return let(minima, lambda minima: let(F.filter(minima, F.isnotnull), partial(self._packed, minima)))
 
     def _shingle_hashes(self, words: Column) -> Column:
         def shingle_hash(start: Column) -> Column:
@@ -61,29 +62,29 @@ class Fingerprinter:
         )
         return F.transform(followers, lambda value: F.when(value.bitwiseAND(1) == 1, F.shiftright(value, 1)))
 
-    def _densified(self, minima: Column, bin_no: Column) -> Column:
-        """A bin's least hash, or a borrowed one.
+    def _densified(self, minima: Column, filled: Column, bin_no: Column) -> Column:
+        """A bin's least hash, or that of the first filled bin in its probe sequence.
 
-        The probes' stride is odd, so they reach every bin. A borrowed hash is mixed with the bin's number:
+        After the unrolled probes, the sequence visits all bins in hashed order. Its first hit there is found among
+        the ``filled`` bins, which are few whenever it comes to that. A borrowed hash is mixed with the bin's number:
         otherwise the few hashes of two short texts would agree by chance in many bins at once.
         """
 
-        def borrowed(walk: Column) -> Column:
-            start, stride = walk.bitwiseAND(self.bins - 1), F.shiftrightunsigned(walk, 40).bitwiseOR(1)
+        def probe(attempt: int) -> Column:
+            return minima[F.hash(bin_no, F.lit(attempt)).bitwiseAND(self.bins - 1)]
 
-            def probe(attempt: Column | int) -> Column:
-                return F.get(minima, (start + stride * attempt).bitwiseAND(self.bins - 1).cast("int"))
+        def visit(least: Column) -> Column:
+            lender = F.shiftright(least, HASH_RANGE.bit_length() - self.bins.bit_length() - 1)
+            return F.struct(F.xxhash64(bin_no, lender).alias("turn"), least.alias("least"))
 
-            every_probe = F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), probe)
-            return F.coalesce(*map(probe, range(UNROLLED_PROBES)), F.filter(every_probe, F.isnotnull)[0])
+        borrowed = F.coalesce(*map(probe, range(UNROLLED_PROBES)), F.array_min(F.transform(filled, visit))["least"])
+        return F.coalesce(minima[bin_no], F.xxhash64(bin_no, borrowed))
 
-        return F.coalesce(minima[bin_no], F.xxhash64(bin_no, let(F.xxhash64(F.lit(self.seed), bin_no), borrowed)))
-
-    def _packed(self, minima: Column) -> Column:
+    def _packed(self, minima: Column, filled: Column) -> Column:
         per_long = 64 // self.bits
 
         def append(packed: Column, bin_no: Column) -> Column:
-            low_bits = self._densified(minima, bin_no).bitwiseAND(2**self.bits - 1)
+            low_bits = self._densified(minima, filled, bin_no).bitwiseAND(2**self.bits - 1)
             return F.shiftleft(packed, self.bits).bitwiseOR(low_bits)
 
         return F.transform(
