@@ -13,7 +13,13 @@ from evenkeel.jobs.concurrency import side_by_side
 from evenkeel.operators import summaries
 from evenkeel.operators.columns import require_columns
 from evenkeel.operators.histogram import quartile_histogram
-from evenkeel.operators.profile import FIVE_NUMBERS, profile_keys, with_flag_changes, with_skew_flags
+from evenkeel.operators.profile import (
+    FIVE_NUMBERS,
+    profile_keys,
+    profile_keys_and_size,
+    with_flag_changes,
+    with_skew_flags,
+)
 from evenkeel.operators.sizing import SAMPLE_RATIO, estimate_size, with_tuning_advice
 from evenkeel.plans.sheet import Sheet
 from evenkeel.sources.catalog import Database
@@ -58,8 +64,12 @@ def profile_table(
     """
     rows = database.latest_slice(table).rows
     require_columns(rows, columns, f"{database.name}.{table}")
-    profile = profile_keys(rows, columns, quartiles=quartiles, threshold=threshold)
-    size = with_tuning_advice(estimate_size(rows, columns, ratio=sample_ratio), "est_gb", limit_gb)
+    if quartiles == "exact":
+        profile, size = profile_keys_and_size(rows, columns, sample_ratio, threshold)
+    else:
+        profile = profile_keys(rows, columns, quartiles=quartiles, threshold=threshold)
+        size = estimate_size(rows, columns, ratio=sample_ratio)
+    size = with_tuning_advice(size, "est_gb", limit_gb)
 
     def report_size() -> DataFrame:
         report = write_csv(size, child(output, "size"))

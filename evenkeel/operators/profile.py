@@ -7,7 +7,7 @@ and fires on any column with very few values. ``evenkeel.operators.flag_quality`
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,7 +19,7 @@ from evenkeel.operators import summaries
 from evenkeel.operators.columns import column_name, column_numbers, require_columns, stack, with_group_columns
 from evenkeel.operators.encoding import rank_dictionary
 from evenkeel.operators.ordering import describe, with_positions
-from evenkeel.operators.sizing import SAMPLE_RATIO, SAMPLE_SEED, sample_rows
+from evenkeel.operators.sizing import SAMPLE_RATIO, SAMPLE_SEED, sample_rows, sampled_bytes, size_estimate
 from evenkeel.sources.scratch import materialize
 
 FIVE_NUMBERS = ("min", *QUARTILES, "max")
@@ -81,9 +81,25 @@ def profile_keys(
     return as_profile(statistics, [*groups], threshold).withColumnsRenamed(groups)
 
 
-def _stacked_codes(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The hash code of every key, in the form that ``describe`` takes."""
-    cells = [F.when(named(column).isNotNull(), hash_code(column)) for column in columns]
+def profile_keys_and_size(
+    frame: DataFrame, columns: Sequence[str], ratio: float = SAMPLE_RATIO, threshold: float = SKEW_THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """The exact ``profile_keys`` and the ``estimate_size`` of the same columns, without a pass for the latter.
+
+    The sizes of the sampled rows are described like one more column. One row per column is fetched.
+    """
+    require_columns(frame, columns)
+    is_size = F.col("column_no") == len(columns)
+    values = _stacked_codes(frame.withColumn("_bytes", sampled_bytes(columns, ratio)), columns, [], F.col("_bytes"))
+    statistics = describe_columns(values.where(~is_size | F.isnotnull("_code")), [*columns, "_bytes"])
+    statistics = frame.sparkSession.createDataFrame(statistics.toArrow(), statistics.schema)
+    size = statistics.where(is_size).select(*size_estimate(F.col("n"), F.expr("coalesce(n * mean, 0)"), ratio))
+    return as_profile(statistics.where(~is_size), threshold=threshold), size
+
+
+def _stacked_codes(frame: DataFrame, columns: Sequence[str], by: Sequence[str], *numbers: Column) -> DataFrame:
+    """The hash code of every key, followed by any further ``numbers``, in the form that ``describe`` takes."""
+    cells = [*(F.when(named(column).isNotNull(), hash_code(column)) for column in columns), *numbers]
     values = stack(frame, cells, "_code", by).withColumns(
         {
             "value": F.coalesce("_code", hash_code(F.lit(None))),

@@ -70,12 +70,20 @@ def estimate_size(
     reported, in the same pass.
     """
     require_columns(frame, columns)
+    sizes = frame.select(*map(quote, by), sampled_bytes(columns, ratio, seed).alias("_bytes"))
+    return sizes.groupBy(*map(quote, by)).agg(*size_estimate(F.count("_bytes"), total("_bytes"), ratio))
+
+
+def sampled_bytes(columns: Sequence[str], ratio: float, seed: int = SAMPLE_SEED) -> Column:
+    """The ``row_bytes`` of a row that is drawn with probability ``ratio``, and null for any other."""
     _check_ratio(ratio)
-    sizes = frame.select(*map(quote, by), F.when(F.rand(seed) < ratio, row_bytes(columns)).alias("_bytes"))
-    estimate = F.round(total("_bytes") / ratio).cast("long")
-    return sizes.groupBy(*map(quote, by)).agg(
-        F.count("_bytes").alias("sample_rows"), estimate.alias("est_bytes"), (estimate / GIB).alias("est_gb")
-    )
+    return F.when(F.rand(seed) < ratio, row_bytes(columns))
+
+
+def size_estimate(sample_rows: Column, sample_bytes: Column, ratio: float) -> list[Column]:
+    """The columns of a size report, from the totals of a sample."""
+    estimate = F.round(sample_bytes / ratio).cast("long")
+    return [sample_rows.alias("sample_rows"), estimate.alias("est_bytes"), (estimate / GIB).alias("est_gb")]
 
 
 def container_limit_gb(memory: str | None, overhead: str | None) -> float:
