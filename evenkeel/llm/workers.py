@@ -1,6 +1,6 @@
 """Running this package's Python code inside Spark tasks, a bounded amount of data at a time."""
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -9,14 +9,11 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from evenkeel.sources import files
-from evenkeel.sources.scratch import new_folder
-
 # Spark hands over tens of megabytes at once. Working arrays are many times the size of their input.
 SLICE_SIZE = 2**21
 
@@ -27,13 +24,12 @@ def ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so that they need not have it installed."""
     if spark.sparkContext in _supplied:
         return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
+    # Spark serves added files to every executor, a later one too, and removes this folder when the application ends.
+    package, archive = Path(__file__).parents[1], Path(SparkFiles.getRootDirectory(), f"library-{uuid.uuid4().hex}.zip")
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(files.absolute(spark, path))
+    spark.sparkContext.addPyFile(archive.as_uri())
     _supplied.add(spark.sparkContext)
 
 
