@@ -114,7 +114,7 @@ def _without_clutter(page: Page) -> Page:
     """Drop the blocks inside elements whose tag or name marks them as clutter, except an article's own headings.
 
     Some sites wrap the whole page in a form, or in an element named after its sidebar. Such a wrapper is told
-    from real clutter by holding the ``main`` element, or the page's title together with its text.
+    from real clutter by holding the ``main`` element, or the page's text and, unless it is a form, its title.
     """
     has_main, has_article, has_title = (_holders(page, tag) for tag in ("main", "article", "h1"))
     paragraphs = _subtree_totals(page, ((block.owner, block.owner.tag == "p") for block in page.blocks))
@@ -125,7 +125,7 @@ def _without_clutter(page: Page) -> Page:
         if not found or element.tag == "body" or element in has_main:
             return frozenset()
         has_text = element in has_article or paragraphs[element] > max(1, paragraphs[page.elements[0]] / 2)
-        return frozenset() if element in has_title and has_text else found
+        return frozenset() if has_text and (element in has_title or found == {"form"}) else found
 
     marked = {element: found for element in page.elements if (found := marks(element))}
     own_headers = {

@@ -39,7 +39,7 @@ CLUTTER_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-social" tell something about an element, not what it is.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIBING_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 

@@ -46,6 +46,11 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}").split("\n") == LINES
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=main-with-sidebar"])
+def test_an_untitled_article_survives_a_misleading_wrapper(wrapper):
+    assert main_text(f"<{wrapper}><div>{LINKS}</div><div>{''.join(PARAGRAPHS)}</div>").split("\n") == LINES[1:]
+
+
 def test_inline_markup_references_and_white_space():
     page = """<article><p> Fish &amp;\n\tch<i>ip</i>s&nbsp;&#x263A;<br>at <a href=/x>Al&#39;s</a>&lt;b&gt;</p>
         <ul><li>one<li>two</ul><table><tr><td>a<td>b</table><p><a href=/y>A linked line</a></p></article>"""
