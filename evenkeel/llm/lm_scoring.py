@@ -7,50 +7,47 @@ fixed factor for each word of context that had to be dropped. The job has three
 2. In each bucket, the blocks' counts add up to that part of the count table, which is joined to their n-grams.
 3. Each block gets the joined counts back, scores its words and sums them per document.
 
-A block sends each n-gram once, so a common one makes no bucket hot. The n-grams of one block and bucket travel as
-one row of sorted, packed columns, at about four bytes each; a row apiece would take several times the corpus.
+There is one count table per n-gram length. A block sends each n-gram once, so a common one makes no bucket hot.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import InputError
+from evenkeel.llm.count_tables import CELLS, Partitioning, joined_counts
 from evenkeel.llm.expressions import stored_size, whole_text
 from evenkeel.llm.words import Words, run_starts
 from evenkeel.llm.workers import ship_library
 from evenkeel.operators.columns import require_columns, total
 
-# A bucket holds about as many n-grams of one length as this many blocks.
-BLOCKS_PER_BUCKET = 3
-# Within its bucket an n-gram is known by a hash of this size. A few in a million share theirs, in any corpus.
-KEYS_PER_BUCKET = 2**40
 # What a document costs a block besides its text.
 ROW_BYTES = 32
 
-_CELLS = pa.schema(
-    {"n": pa.int32(), "bucket": pa.int64(), "block": pa.int64(), "ngrams": pa.binary(), "counts": pa.binary()}
-)
 _SCORES = "n_words long, n_unseen long, n_backoffs long, log10_score double"
 
 
 def score_documents(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4, block_bytes: int = 2**22
+    docs: DataFrame,
+    corpus: DataFrame | None = None,
+    order: int = 3,
+    backoff: float = 0.4,
+    block_bytes: int = 2**22,
+    fan_out: int = 256,
 ) -> DataFrame:
     """Score every whole ``text`` with the n-gram counts of a whole corpus.
 
     Without a ``corpus``, each document is scored against all other rows of ``docs``, so its own n-grams don't vouch
     for it, though those of its copies and of repeated rows do. Contexts end at the start of a text. A word that was
-    never seen backs off once more, to ``1 / (counted words + 1)``.
+    never seen backs off once more, to ``1 / (counted words + 1)``. ``block_bytes`` and ``fan_out`` set the size of
+    tasks and rows, not the result.
 
     Returns:
         For each row, whether its id is null or repeated: ``doc_id``, ``n_words``, ``n_unseen``, ``n_backoffs``, the
@@ -58,21 +55,25 @@ def score_documents(
         perplexity. A text longer than ``block_bytes`` only makes its block larger. No rows give no rows, and other
         columns are ignored.
     """
-    if order < 1 or not 0 < backoff <= 1 or block_bytes < 1:
-        raise InputError("the order and block size must be positive, and the backoff factor above 0 and at most 1")
+    if order < 1 or not 0 < backoff <= 1:
+        raise InputError("the order must be positive, and the backoff factor above 0 and at most 1")
+    if block_bytes < 1 or fan_out < 2:
+        raise InputError("the block size must be positive, and the fan-out at least 2")
     ship_library(docs.sparkSession)
     blocks, block_count = _in_blocks(docs, block_bytes)
     corpus_blocks, corpus_count = (None, 0) if corpus is None else _in_blocks(corpus, block_bytes)
-    model = _Model(order, backoff, math.ceil((block_count + corpus_count) / BLOCKS_PER_BUCKET), corpus is None)
-
-    def exploded(rows: DataFrame, is_counted: bool, is_scored: bool) -> DataFrame:
-        cells = rows.groupBy("block").applyInArrow(lambda block: model.explode(block), from_arrow_schema(_CELLS))
-        return cells.withColumns({"is_counted": F.lit(is_counted), "is_scored": F.lit(is_scored)})
-
-    ngrams = exploded(blocks, is_counted=corpus is None, is_scored=True)
-    if corpus is not None:
-        ngrams = ngrams.union(exploded(corpus_blocks, is_counted=True, is_scored=False))
-    counts = ngrams.groupBy("n", "bucket").applyInArrow(_join_counts, "n int, bucket long, block long, counts binary")
+    partitioning = Partitioning.for_blocks(block_count + corpus_count, fan_out)
+    model = _Model(order, backoff, partitioning, excludes_own_document=corpus is None)
+
+    def exploded(rows: DataFrame, weight: int) -> DataFrame:
+        return rows.groupBy("block").applyInArrow(lambda block: model.explode(block, weight), from_arrow_schema(CELLS))
+
+    if corpus is None:
+        ngrams = exploded(blocks, weight=1)
+    else:
+        counted = exploded(corpus_blocks, weight=1).withColumn("block", F.col("block") + block_count)
+        ngrams = exploded(blocks, weight=0).union(counted)
+    counts = partitioning.join_totals(ngrams).where(F.col("block") < block_count)
     scores = (
         blocks.groupBy("block")
         .cogroup(counts.groupBy("block"))
@@ -98,24 +99,21 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 class _Model:
     order: int
     backoff: float
-    buckets: int
+    partitioning: Partitioning
     excludes_own_document: bool
 
-    def explode(self, block: pa.Table) -> pa.Table:
-        """One row per length and bucket, with the block's distinct n-grams as differences, and their counts."""
-        cells, number = [], block["block"][0].as_py()
+    def explode(self, block: pa.Table, weight: int) -> pa.Table:
+        """The cells of a block's distinct n-grams, with each occurrence counting ``weight`` times."""
+        cells = []
         for n, _, keys in self._ngrams(Words.of(block["text"].combine_chunks())):
             keys, counts = np.unique(keys, return_counts=True)
-            buckets, keys = np.divmod(keys, self._span)
-            for start, end in pairwise([*np.flatnonzero(run_starts(buckets)), len(keys)]):
-                packed = _pack(np.diff(keys[start:end], prepend=0)), _pack(counts[start:end])
-                cells.append(dict(zip(_CELLS.names, (n, buckets[start], number, *packed))))
-        return pa.Table.from_pylist(cells, _CELLS)
+            cells.append(self.partitioning.cells(n, block["block"][0].as_py(), keys, counts * weight))
+        return pa.concat_tables(cells)
 
     def score(self, block: pa.Table, joined: pa.Table) -> pa.Table:
         """The sums for a block's documents, given the corpus's counts of its n-grams."""
         words = Words.of(block["text"].combine_chunks())
-        counts = self._counts_by_word(words, joined.sort_by("bucket"))
+        counts = self._counts_by_word(words, joined)
         context = next(counts)
         scores, matched = 1 / (context + 1), np.zeros(len(context), np.int64)
         for n, count in enumerate(counts, 1):
@@ -137,16 +135,12 @@ class _Model:
             }
         )
 
-    @property
-    def _span(self) -> int:
-        return min(KEYS_PER_BUCKET, 2**63 // self.buckets)
-
     def _ngrams(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length n, the words at which an n-gram ends, and its key. The one 0-gram counts all words."""
         yield 0, np.arange(len(words.hashes)), np.zeros(len(words.hashes), np.int64)
         for n, hashes in enumerate(words.ngram_hashes(self.order), 1):
             ends = np.flatnonzero(words.position >= n - 1)
-            yield n, ends, (hashes[ends] % (self.buckets * self._span)).view(np.int64)
+            yield n, ends, self.partitioning.keys(hashes[ends])
 
     def _counts_by_word(self, words: Words, joined: pa.Table) -> Iterator[np.ndarray]:
         """For each length, the count of the n-gram that ends at each word. Counts come back in the keys' order."""
@@ -155,29 +149,8 @@ class _Model:
             if len(keys):
                 by_key = np.argsort(keys, kind="stable")
                 ends, is_new = ends[by_key], run_starts(keys[by_key])
-                cells = joined["counts"].filter(joined["n"].to_numpy() == n).to_pylist()
-                counts[ends] = np.concatenate([_unpack(cell) for cell in cells])[np.cumsum(is_new) - 1]
+                counts[ends] = joined_counts(joined.filter(joined["table_no"].to_numpy() == n))[np.cumsum(is_new) - 1]
                 if self.excludes_own_document:
                     in_document = np.cumsum(is_new | run_starts(words.text_no[ends]))
                     counts[ends] -= np.bincount(in_document)[in_document]
             yield counts
-
-
-def _join_counts(bucket: pa.Table) -> pa.Table:
-    """Sum a bucket's counted rows into its count table, and look up the n-grams of its scored rows there."""
-    keys = [np.cumsum(_unpack(cell)) for cell in bucket["ngrams"].to_pylist()]
-    sizes = [len(part) for part in keys]
-    entries = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(cell) for cell in bucket["counts"].to_pylist()])
-    count_table = np.bincount(entries, counts * np.repeat(bucket["is_counted"].to_numpy(), sizes))
-    joined = [_pack(count_table[part]) for part in np.split(entries, np.cumsum(sizes)[:-1])]
-    return bucket.select(["n", "bucket", "block"]).append_column("counts", [joined]).filter(bucket["is_scored"])
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers with their bytes grouped by significance, so that unused high bytes cost nothing."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()

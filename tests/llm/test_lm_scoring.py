@@ -30,12 +30,12 @@ def log_score(text, counts, order, backoff=0.4):
     return math.fsum(math.log10(score(tuple(words[max(end - order, 0) : end]))) for end in range(1, len(words) + 1))
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_against_all_others_over_many_blocks(documents, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (3, 2), (5, 3)])
+def test_each_document_is_scored_against_all_others_over_many_blocks_and_levels(documents, order, fan_out):
     texts = [f"{prose(seed % 25, 12)} {prose(seed, seed)}" for seed in range(60)] + ["KA", "ka ka ka ka ka ka ka"]
     counts = ngram_counts(texts, order)
     expected = [(n, log_score(text, counts - ngram_counts([text], order), order)) for n, text in enumerate(texts)]
-    scores = score_documents(documents(texts), order=order, block_bytes=1500)
+    scores = score_documents(documents(texts), order=order, block_bytes=1000, fan_out=fan_out)
     assert_same_rows(scores.select("doc_id", "log10_score").collect(), expected)
 
 
