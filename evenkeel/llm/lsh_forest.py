@@ -36,7 +36,7 @@ _SIGNATURE = pa.struct(
     {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.list_(pa.int64()), "sketch": pa.list_(pa.int64())}
 )
 # A row is a pair of neighbours, or a single document of a crowded region. Only crowded regions are named.
-_FINDINGS = pa.schema(dict.fromkeys(["doc_id", "other_id", "region", "stretch", "size"], pa.int64()))
+_FINDINGS = pa.schema(dict.fromkeys(["doc_id", "other_id", "region", "size"], pa.int64()))
 
 
 class Candidates(NamedTuple):
@@ -81,7 +81,7 @@ class LshForest:
             .sortWithinPartitions("region", "twig", "doc_id")
         )
         findings = materialize(entries.mapInArrow(self._walk, from_arrow_schema(_FINDINGS)), "forest")
-        crowded, sketches = findings.where("other_id IS NULL"), signed.select("doc_id", "sketch")
+        crowded, sketches = findings.where("other_id IS NULL").drop("other_id"), signed.select("doc_id", "sketch")
         variance = (1 - threshold) * (threshold + 1 / (2**SKETCH_BITS - 1)) / (HASHES_PER_LONG * self.trees)
         pairs = (
             _neighbours(findings.where("other_id IS NOT NULL"), sketches)
@@ -102,9 +102,9 @@ class LshForest:
 
             # The first and last regions may go on in another step or task, so they count as crowded too.
             region = np.cumsum(shared == 0) - 1
-            sizes, stretch = np.bincount(region)[region], ids[shared == 0][region]
+            sizes = np.bincount(region)[region]
             crowd = (sizes > self.leaf_size) | (region == 0) | (region == region[-1])
-            yield _findings(doc_id=ids[crowd], region=regions[crowd], stretch=stretch[crowd], size=sizes[crowd])
+            yield _findings(doc_id=ids[crowd], region=regions[crowd], size=sizes[crowd])
 
             in_same_leaf = np.zeros(len(ids), bool)
             for level in range(1, HASHES_PER_LONG + 2):
@@ -142,22 +142,25 @@ def _neighbours(met: DataFrame, sketches: DataFrame) -> DataFrame:
         .agg((F.count("region") > 0).alias("in_crowd"))
         .join(sketches, "doc_id")
         .join(sketches.toDF("other_id", "other_sketch"), "other_id")
-        .withColumn("estimate", likeness(F.col("sketch"), F.col("other_sketch"), SKETCH_BITS))
+        .transform(_with_estimate)
         .select(F.inline(both_ways), "estimate", "in_crowd")
     )
 
 
 def _hubs(crowded: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pair each document with the one in its stretch of a region that lies in the fullest regions overall.
+    """Pair each document with the one in its region that lies in the fullest regions overall.
 
     That is the original of a family of edited copies, or the barest holder of a shared passage: the likeliest
-    partner of all the others, though rarely their neighbour. A stretch is the part of a region within one step.
+    partner of all the others, though rarely their neighbour. The hubs are stored, so that adaptive execution can
+    split a very full region in the join.
     """
-    weighed = crowded.join(sketches, "doc_id").withColumn("weight", F.sum("size").over(Window.partitionBy("doc_id")))
-    hub = F.max(F.struct("weight", "doc_id", "sketch")).over(Window.partitionBy("region", "stretch"))
-    return weighed.withColumn("hub", hub).select(
-        "doc_id",
-        F.col("hub.doc_id").alias("other_id"),
-        likeness(F.col("sketch"), F.col("hub.sketch"), SKETCH_BITS).alias("estimate"),
-        F.lit(True).alias("in_crowd"),
+    weighed = crowded.withColumn("weight", F.sum("size").over(Window.partitionBy("doc_id")))
+    hubs = weighed.groupBy("region").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("other_id"))
+    hubs = materialize(hubs.join(sketches.toDF("other_id", "other_sketch"), "other_id"), "hubs")
+    return _with_estimate(crowded.join(sketches, "doc_id").join(hubs, "region")).select(
+        "doc_id", "other_id", "estimate", F.lit(True).alias("in_crowd")
     )
+
+
+def _with_estimate(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("estimate", likeness(F.col("sketch"), F.col("other_sketch"), SKETCH_BITS))
