@@ -38,21 +38,14 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     first, second = (F.col(name).cast("long") for name in links.columns)
     edges = links.where(first != second).select(first.alias("node"), second.alias("parent"))
     edges = materialize(_local_stars(materialize(edges, "links"), links_per_task), "stars")
-    while True:
+    while not _are_stars(edges):
         least = materialize(edges.groupBy("node").agg(F.min("parent").alias("least")), "least_neighbours")
         known = balanced_join(edges, least, ["node"])
         known = balanced_join(known, least.toDF("parent", "beyond"), ["parent"], "left", left_like=edges)
-        is_least, target = F.col("parent") == F.col("least"), F.coalesce("beyond", "parent")
-        source = F.when(is_least, F.col("node")).otherwise(F.col("least"))
-        stepped = known.select(
-            F.greatest(source, target).alias("node"),
-            F.least(source, target).alias("parent"),
-            (~is_least | F.isnotnull("beyond")).alias("moved"),
-        )
-        stepped = materialize(stepped.distinct(), "links")
-        if stepped.where("moved").isEmpty():
-            return least.toDF("node", "component_id")
-        edges = stepped.where("node != parent").drop("moved")
+        source, target = F.expr("if(parent = least, node, least)"), F.coalesce("beyond", "parent")
+        stepped = known.where(source != target).select(F.greatest(source, target), F.least(source, target))
+        edges = materialize(stepped.toDF("node", "parent").distinct(), "links")
+    return edges.toDF("node", "component_id")
 
 
 def with_component(rows: DataFrame, id_column: str, components: DataFrame, name: str = "component_id") -> DataFrame:
@@ -61,6 +54,13 @@ def with_component(rows: DataFrame, id_column: str, components: DataFrame, name:
     return joined.withColumn(name, F.coalesce(name, id_column))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a parent has just one, and is no parent itself."""
+    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
+    nodes = ends.groupBy("id").agg(F.expr("max(is_child) = 1 AND count(*) > 1").alias("is_unsettled"))
+    return nodes.where("is_unsettled").count() == 0
+
+
 def _local_stars(edges: DataFrame, links_per_task: int) -> DataFrame:
     def stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for links in regroup(batches, links_per_task):
