@@ -52,7 +52,10 @@ def map_column(
     ship_library(spark)
 
     def mapped(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(function(values[part]), result_type) for part in slices(values)])
+        results = pa.concat_arrays([pa.array(function(values[part]), result_type) for part in slices(values)])
+        # A worker outlives its task, and would otherwise sit on the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(mapped, from_arrow_type(result_type)).asNondeterministic()(column)
 
