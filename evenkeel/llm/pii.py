@@ -54,6 +54,17 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DIGITS_OR_QUAD = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_CARD_LAYOUT = re.compile(
+    r"""(?<![0-9.])
+    (?: [0-9]{15,16}
+      | [0-9]{4} (?: (?:-[0-9]{4}){3} | -[0-9]{6}-[0-9]{5} )
+      | [3-6][0-9]{3} (?: (?:[ ][0-9]{4}){3} | [ ][0-9]{6}[ ][0-9]{5} )  # an issuer's digit rules out lists of years
+    )(?![0-9])""",
+    re.VERBOSE,
+)
+_DIGITS_APART = re.compile(r"[0-9][ -][0-9]")
+_LAST_DIGIT_OF_WORD = re.compile(r"[0-9](?=[.)]* )")
+_LONGEST_PHONE = 40
 _COLON_GROUPS = re.compile(r"[\w:]++(?:\.[0-9]++)*+")
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]{1,20}){1,3}\Z")
 _LONGEST_HOUSE_AND_NAME = 72
@@ -84,16 +95,43 @@ def _ip(anchor: _Anchor) -> _Reading:
     return _Reading(*found.span(), len(parts) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in parts))
 
 
+def _is_card(item: str) -> bool:
+    digits = _digits(item)
+    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
+
+
 def _card(anchor: _Anchor) -> _Reading:
     found = _DIGIT_GROUPS.match(anchor.text, anchor.start)
-    digits = _digits(found[0])
-    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return _Reading(*found.span(), 14 <= len(digits) <= 19 and luhn_sum % 10 == 0)
+    return _Reading(*found.span(), _is_card(found[0]))
+
+
+def _card_among_numbers(anchor: _Anchor) -> _Reading | None:
+    """A card number in a usual layout that ``_card`` reads as one with its neighbour, such as an expiry date."""
+    found = _CARD_LAYOUT.match(anchor.text, anchor.start)
+    if not found or not _is_card(found[0]):
+        return None
+    seams = (found.start() - 2, found.end() - 1)
+    return _Reading(*found.span(), any(_DIGITS_APART.match(anchor.text, seam) for seam in seams))
+
+
+def _is_phone(item: str) -> bool:
+    return 10 <= len(_digits(item)) <= 15
 
 
 def _phone(anchor: _Anchor) -> _Reading | None:
     found = _INTERNATIONAL_NUMBER.match(anchor.text, anchor.start)
-    return found and _Reading(*found.span(), 10 <= len(_digits(found[0])) <= 15)
+    return found and _Reading(*found.span(), _is_phone(found[0]))
+
+
+def _phone_before_number(anchor: _Anchor) -> _Reading | None:
+    """Where ``_phone`` runs on into the next number, as many of its whole words as make a phone number."""
+    whole = _phone(anchor)
+    if not whole or whole.valid:
+        return None
+    opening = anchor.text[whole.start : min(whole.end, whole.start + _LONGEST_PHONE)]
+    ends = [digit.end() for digit in _LAST_DIGIT_OF_WORD.finditer(opening) if _is_phone(opening[: digit.end()])]
+    return _Reading(whole.start, whole.start + ends[-1], True) if ends else None
 
 
 def _ipv6(anchor: _Anchor) -> _Reading:
@@ -135,12 +173,15 @@ def _spellings(*cues: str) -> set[str]:
     return {spelling for cue in cues for spelling in (cue, cue.capitalize(), cue.title(), cue.upper())}
 
 
-# Each kind of personal data, with its anchors and its parser.
+# Each kind of personal data, with its anchors and its parser. A card or phone number that had to be told apart from
+# the numbers around it is less certain, and goes by its technical name: "pan" or "msisdn".
 _RULES = {
     "email": (["@"], _email),
     "ip": (string.digits, _ip),
     "card": (string.digits, _card),
     "phone": (["+"], _phone),
+    "pan": (string.digits, _card_among_numbers),
+    "msisdn": (["+"], _phone_before_number),
     "ipv6": ([":"], _ipv6),
     "street": ([" Avenue", " Boulevard", " Drive", " Lane", " Road", " Street"], _street),
     "login": (["://"], _after_cue(r"([^\s/:@]++:[^\s/@]++)@")),

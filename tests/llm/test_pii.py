@@ -57,6 +57,11 @@ def test_base_kinds_are_the_leftmost_valid_matches(text):
         ("Write to ann.lee+x@mail.example.com.", "Write to <EMAIL>."),
         ("from 192.0.2.7, card 4111-1111-1111-1111", "from <IP>, card <CARD>"),
         ("call +1 (555) 010-7788 or tel:555-0100", "call <PHONE> or tel:<DIALLED>"),
+        ("+1 (555) 010-7788 198.51.100.27 called", "<MSISDN> <IP> called"),
+        ("Call +44 20 7946 0123. 15000 did.", "Call <MSISDN>. 15000 did."),
+        ("+1 555 010 7788 4111111111111111", "<MSISDN> <PAN>"),
+        ("4111 1111 1111 1111 12/29", "<PAN> 12/29"),
+        ("in 2024 4111-1111-1111-1111 3782 822463 10005", "in 2024 <PAN> <PAN>"),
         ("root@192.0.2.7 logged in", "<EMAIL> logged in"),
         ("host [2001:db8::8a2e:7334]:80", "host [<IPV6>]:80"),
         ("lives at 221B Old Mill Road, upstairs", "lives at <STREET>, upstairs"),
@@ -76,6 +81,8 @@ def test_each_kind_is_expanded_to_its_boundaries(text, expected):
         "meet @ noon, follow @someone, a@localhost",
         "version 1.2.3 of 300.1.1.1 at 12:30:45, in std::vector and a::b",
         "4111 1111 1111 1112, 1+2 = 3, IBAN DE89 3704 0044 0532 0130 01",
+        " ".join(map(str, range(1900, 2100))),
+        "+12345678901234567890 and 0.4111111111111111 1234",
         "the hotel 1234567 took into account 12 Roads; a token: goodwill; https://example.com:8080/a@b",
     ],
 )
@@ -83,6 +90,10 @@ def test_lookalikes_are_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_a_number_that_stands_alone_is_reported_once():
+    assert [span.kind for span in find_spans("4111 1111 1111 1111 or +1 555 010 7788 then")] == ["card", "phone"]
+
+
 @pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "+1 ", ":", "a:", "://", "://a:", "token=", "tel1", " Road"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
