@@ -118,7 +118,7 @@ def _without_clutter(page: Page) -> Page:
     """
     has_main, has_article, has_title = (_holders(page, tag) for tag in ("main", "article", "h1"))
     paragraphs = _subtree_totals(page, ((block.owner, block.owner.tag == "p") for block in page.blocks))
-    in_article = _subtrees(page, lambda element: element.tag == "article")
+    in_article = _subtrees(page, lambda element: element.tag == ("article" if element in has_article else "main"))
 
     def marks(element: Element) -> frozenset[str]:
         found = (element.words & CLUTTER_WORDS) | (CLUTTER_TAGS & {element.tag})

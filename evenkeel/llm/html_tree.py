@@ -1,7 +1,7 @@
 """A web page as a tree of block-level elements, and the blocks of visible text that they hold."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -34,9 +34,18 @@ CLUTTER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs"
     " comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer"
     " footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager"
-    " pagination popup promo recommended related replies reply respond search share sharing side sidebar signup social"
-    " sponsor sponsored subscribe toolbar topbar widget".split()
+    " pagination paywall popup promo recommended related replies reply respond responses search share sharing side"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The words of place and shape that are run together with those, as in "topnav" or "cookiebar".
+_PLACES = "bottom global left main page right side site sub top user".split()
+_SHAPES = "area bar block box container left links list right slot unit wrap wrapper".split()
+_COMPOUNDS = {
+    compound: word
+    for word in sorted(CLUTTER_WORDS - {"side"})
+    for compound in (*(place + word for place in _PLACES), *(word + shape for shape in _SHAPES))
+    if compound != "subheader"
+}
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-social" tell something about an element, not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
@@ -112,7 +121,8 @@ class _TreeBuilder:
     def __init__(self):
         self.page = Page([Element("")], [])
         self._stack = [_OpenTag("", self.page.elements[0], False, False)]
-        self._open = Counter()
+        # For each tag, the places in the stack where it is open.
+        self._open = defaultdict(list)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
@@ -137,16 +147,21 @@ class _TreeBuilder:
             self.page.elements.append(element)
         elif tag != "html" and not self._open["code"] and not self._open["pre"]:
             is_unread |= not words.isdisjoint(CLUTTER_WORDS)
+        self._open[tag].append(len(self._stack))
         self._stack.append(_OpenTag(tag, element, outer.in_link or (tag == "a" and "href" in attributes), is_unread))
-        self._open[tag] += 1
 
     def end(self, tag: str) -> None:
-        closed = None
-        while self._open[tag] and closed != tag:
+        """Close a tag and all that is open inside it. As in a browser, mere formatting never closes a block."""
+        if not self._open[tag]:
+            return
+        place = self._open[tag][-1]
+        outer, opened = self._stack[place - 1 : place + 1]
+        if opened == outer._replace(tag=tag) and opened.element is not self._stack[-1].element:
+            return
+        while len(self._stack) > place:
             if self._stack[-1].element is not self._stack[-2].element:
                 self.end_block()
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
+            self._open[self._stack.pop().tag].pop()
 
     def add_text(self, source: str) -> None:
         if source and not self._stack[-1].is_unread:
@@ -170,7 +185,8 @@ class _TreeBuilder:
 
 def _name_words(attributes: dict[str, str]) -> frozenset[str]:
     names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
-    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))) if names else ())
+    words = map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))) if names else ()
+    return frozenset(_COMPOUNDS.get(word, word) for word in words)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

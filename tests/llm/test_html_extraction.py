@@ -37,6 +37,10 @@ LAYOUTS = {
     "wrapped": f"<form><div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{OTHER}</div></div></form>",
     "unclosed": f"<head><title>x</title><script>a='</p>'</script><div>{STORY.replace('</p>', '<b>')}<!-- cut",
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br>'.join(LINES)}</div>",
+    "run-together names": f"""<div class=topnav>{OTHER}</div><div>{STORY}<div class=adbox>{OTHER}</div></div>
+        <div id=sidebarright>{OTHER * 9}</div><div id=usercomments>{OTHER * 9}</div><p id=cookiebar>We use them.""",
+    "title in a header": f"<header><h1>Site</h1></header><main><header>{TITLE}</header>{''.join(PARAGRAPHS)}</main>",
+    "misnested formatting": f"<font><b><article>{STORY.replace(',', '</b>,</font>')}</article>{OTHER}",
     "bare": STORY,
 }
 
