@@ -195,7 +195,7 @@ class OutputPlace:
 
     @classmethod
     def new(cls, spark: SparkSession, purpose: str) -> "OutputPlace":
-        """An empty database with a folder of its own in the scratch space, so that runs never meet."""
+        """An empty database with a ``new_folder`` of its own, so that runs never meet."""
         folder = new_folder(spark, purpose)
         return cls(Database.create(spark, f"{purpose}_{uuid.uuid4().hex[:12]}", folder), folder)
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.errors import InputError
 from evenkeel.sources.files import locate
 
+# The session setting for where ready-made jobs deliver their tables. Without it they lie in the scratch space.
+RESULTS_SETTING = "spark.evenkeel.results.dir"
+
 # The folders that were made inside the innermost ``tidy_scratch``; None outside of any.
 _intermediates: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("intermediates", default=None)
 
@@ -32,13 +35,17 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the scratch space that nothing has used before. What is written there stays."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path for a job's results, in the folder that ``RESULTS_SETTING`` names. What is written there stays."""
+    return _unused_path(spark.conf.get(RESULTS_SETTING, None) or scratch_root(spark), purpose)
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def intermediate_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that an enclosing ``tidy_scratch`` removes again, or else the end of the application."""
-    path = new_folder(spark, purpose)
+    path = _unused_path(scratch_root(spark), purpose)
     if (made := _intermediates.get()) is not None:
         made.append((spark, path))
         return path

@@ -1,7 +1,10 @@
 """A Parquet table that can be rewritten from its own rows while it stays readable."""
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +14,22 @@ from evenkeel.errors import InputError
 from evenkeel.functions.keys import named, quote
 from evenkeel.functions.paths import NULL_PARTITION
 from evenkeel.operators.columns import require_free_name
-from evenkeel.sources.files import Journal, child, list_names
+from evenkeel.sources.files import Journal, child, list_names, stored_bytes
 from evenkeel.sources.parquet import empty_frame, partition_folders
 
 # A write's folder is named like a partition level, so that one scan can span the folders of many writes.
-_WRITE_LEVEL = "write_id"
+WRITE_LEVEL = "write_id"
+PARTS_PER_MERGE = 16
+# A folder of this size fills a task on its own, and is never merged.
+SETTLED_BYTES = 2**27
+
+
+class _Part(NamedTuple):
+    """The folder in which one write stored rows of one partition."""
+
+    label: str
+    folder: str
+    size: int
 
 
 def partition_labels(rows: DataFrame, column: str) -> list[str]:
@@ -28,7 +42,7 @@ class VersionedTable:
     """A table partitioned by one column, in which each change appears whole or not at all.
 
     A change writes the partitions that it touches to a new folder. A journal record, added last,
-    says which folder holds each partition; until then readers see the previous version.
+    says which folders hold each partition; until then readers see the previous version.
     Untouched partitions are shared between versions, and nothing is ever overwritten.
     """
 
@@ -61,39 +75,74 @@ class VersionedTable:
             if default is None:
                 raise InputError(f"no version of the table has been written to {self._data}")
             return empty_frame(self.spark, default)
-        schema, folders = StructType.fromJson(version["schema"]), version["partitions"]
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        if not wanted:
+        wanted = None if partitions is None else set(partitions)
+        parts = [part for part in _parts_of(version) if wanted is None or part.label in wanted]
+        return self._scan(parts, StructType.fromJson(version["schema"]))
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = (), **notes) -> None:
+        """Add or replace the partitions that occur in ``rows``, drop any others that are listed, and add notes."""
+        written = self._write(rows)
+        dropped = {*partitions, *(part.label for part in written)}
+        self._commit(rows.schema, [part for part in self._parts() if part.label not in dropped] + written, notes)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows to their partitions, and add notes."""
+        self._commit(rows.schema, self._parts() + self._write(rows), notes)
+
+    def compact(self, parts_per_merge: int = PARTS_PER_MERGE) -> None:
+        """Merge a partition's small folders wherever so many are of like size. The rows stay the same.
+
+        A merged folder is about that many times larger, so a row is rewritten only a few times in its life.
+        """
+        if parts_per_merge < 2:
+            raise InputError("a merge needs at least two folders")
+        parts, alike = self._parts(), defaultdict(list)
+        for part in parts:
+            if part.size < SETTLED_BYTES:
+                alike[part.label, int(math.log(part.size + 1, parts_per_merge))].append(part)
+        if merged := {part for group in alike.values() if len(group) >= parts_per_merge for part in group}:
+            schema = StructType.fromJson(self._journal.latest()["schema"])
+            written = self._write(self._scan(merged, schema).hint("rebalance", named(self.partition_column)))
+            self._commit(schema, [part for part in parts if part not in merged] + written, {})
+
+    def unused_folders(self) -> list[str]:
+        """Partition folders outside the current version, for a retention job to expire."""
+        writes = list_names(self.spark, self._data)
+        written = {folder for write in writes for folder in self._folders_of(write).values()}
+        unused = written - {part.folder for part in self._parts()}
+        return [f"{self._data}/{folder}" for folder in sorted(unused)]
+
+    def _parts(self) -> list[_Part]:
+        return _parts_of(self._journal.latest() or {})
+
+    def _scan(self, parts: Collection[_Part], schema: StructType) -> DataFrame:
+        if not parts:
             return empty_frame(self.spark, schema)
-        paths = [f"{self._data}/{folders[label]}" for label in sorted(wanted)]
+        paths = [f"{self._data}/{part.folder}" for part in sorted(parts)]
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
         return rows.select(*map(quote, schema.names))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = (), **notes) -> None:
-        """Add or replace the partitions that occur in ``rows``, drop any others that are listed, and add notes."""
+    def _write(self, rows: DataFrame) -> list[_Part]:
         version = self._journal.latest()
         if version and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
             raise InputError(f"the columns {rows.schema.simpleString()} are not those of the table in {self._data}")
-        require_free_name(rows, _WRITE_LEVEL)
-        write = f"{_WRITE_LEVEL}=w{uuid.uuid4().hex}"
+        require_free_name(rows, WRITE_LEVEL)
+        write = f"{WRITE_LEVEL}=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._data}/{write}", partitionBy=self.partition_column)
-        dropped = set(partitions)
-        folders = {label: folder for label, folder in self._current_folders().items() if label not in dropped}
-        folders |= {label: f"{write}/{name}" for label, name in self._folders_of(write).items()}
-        self._journal.append({"schema": rows.schema.jsonValue(), "partitions": folders, "notes": self.notes() | notes})
+        return [
+            _Part(label, folder, stored_bytes(self.spark, f"{self._data}/{folder}"))
+            for label, folder in self._folders_of(write).items()
+        ]
 
-    def unused_folders(self) -> list[str]:
-        """Partition folders outside the current version, for a retention job to expire."""
-        written = {
-            f"{write}/{name}"
-            for write in list_names(self.spark, self._data)
-            for name in self._folders_of(write).values()
-        }
-        unused = written - set(self._current_folders().values())
-        return [f"{self._data}/{folder}" for folder in sorted(unused)]
-
-    def _current_folders(self) -> dict[str, str]:
-        return (self._journal.latest() or {}).get("partitions", {})
+    def _commit(self, schema: StructType, parts: list[_Part], notes: dict) -> None:
+        self._journal.append({"schema": schema.jsonValue(), "parts": parts, "notes": self.notes() | notes})
 
     def _folders_of(self, write: str) -> dict[str, str]:
-        return partition_folders(self.spark, f"{self._data}/{write}", self.partition_column)
+        names = partition_folders(self.spark, f"{self._data}/{write}", self.partition_column)
+        return {label: f"{write}/{name}" for label, name in names.items()}
+
+
+def _parts_of(version: dict) -> list[_Part]:
+    """Records from before tables could be appended to name one folder per partition, and no size."""
+    whole = [_Part(label, folder, SETTLED_BYTES) for label, folder in version.get("partitions", {}).items()]
+    return whole + [_Part(*part) for part in version.get("parts", [])]

@@ -13,9 +13,9 @@ from evenkeel.operators.columns import require_free_name
 from evenkeel.operators.grouping import distinct_keys, require_groupable
 from evenkeel.operators.joins import with_file_position, without_keys
 from evenkeel.operators.lookups import Lookup, Tables, apply_lookups, result_schema, source_columns, unique_names
-from evenkeel.sources.parquet import read_table, replace_partitions
-from evenkeel.sources.versioned import VersionedTable
-from evenkeel.streaming.runner import BATCH_COLUMN, start, table_path
+from evenkeel.sources.parquet import partition_folders
+from evenkeel.sources.versioned import PARTS_PER_MERGE, WRITE_LEVEL, VersionedTable
+from evenkeel.streaming.runner import start, table_path
 
 _TIER = "compaction_tier"
 
@@ -24,7 +24,8 @@ _TIER = "compaction_tier"
 class EnrichStream:
     """Widens arriving rows and appends them to a partitioned table.
 
-    Each batch is joined like a table, so its hot keys are salted if a dimension is large.
+    Each batch is joined like a table, so its hot keys are salted if a dimension is large. Small batches are merged
+    ``parts_per_merge`` at a time, so the folders to read grow with the table's size and not with its age.
     """
 
     rows: DataFrame
@@ -33,6 +34,7 @@ class EnrichStream:
     partition_column: str
     output: str
     keep: Sequence[str] | None = None
+    parts_per_merge: int = PARTS_PER_MERGE
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
@@ -40,20 +42,27 @@ class EnrichStream:
             raise InputError("a stream never knows that a dimension row stays unmatched; use left or inner lookups")
         if self.partition_column not in self._kept:
             raise InputError(f"the partition column {self.partition_column} must be among the kept columns")
+        if partition_folders(self.rows.sparkSession, table_path(self.output), self.partition_column):
+            raise InputError(f"{table_path(self.output)} holds a table without versions; give the stream a new output")
         # A batch no longer knows its files, so positions are taken beforehand.
         needed = with_file_position(self.rows, unique_names([*self._kept, *source_columns(self.lookups)]))
-        require_free_name(needed, BATCH_COLUMN)
+        require_free_name(needed, WRITE_LEVEL)
         return start(needed, self.output, self.write_batch, interval=interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one batch, replacing what an earlier attempt at it wrote."""
-        wide = apply_lookups(batch, self.lookups, self.tables, self._kept).withColumn(BATCH_COLUMN, F.lit(batch_id))
-        replace_partitions(wide, table_path(self.output), [self.partition_column, BATCH_COLUMN])
+        """Add one batch, unless an earlier attempt at it already has."""
+        table = self.table()
+        if table.notes().get("batch_id") != batch_id:
+            table.append(apply_lookups(batch, self.lookups, self.tables, self._kept), batch_id=batch_id)
+        table.compact(self.parts_per_merge)
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        schema = result_schema(self.rows, self.lookups, self.tables, self._kept)
-        return read_table(self.rows.sparkSession, table_path(self.output), schema)
+        return self.table().read(default=result_schema(self.rows, self.lookups, self.tables, self._kept))
+
+    def table(self) -> VersionedTable:
+        """The stored table, for reading single partitions and for listing the folders that merges have replaced."""
+        return VersionedTable(self.rows.sparkSession, table_path(self.output), self.partition_column)
 
     @property
     def _kept(self) -> Sequence[str]:

@@ -10,8 +10,6 @@ from evenkeel.sources.files import child
 from evenkeel.sources.scratch import tidy_scratch
 from evenkeel.sources.sessions import moved_to, private_session
 
-# The innermost partition column of an appended table. A batch that is run again replaces its own rows.
-BATCH_COLUMN = "batch_id"
 BYTES_PER_BATCH = 2**36
 
 

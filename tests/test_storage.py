@@ -8,7 +8,7 @@ import pytest
 
 from evenkeel.errors import InputError
 from evenkeel.jobs.concurrency import side_by_side
-from evenkeel.sources import files, scratch
+from evenkeel.sources import files, scratch, versioned
 from evenkeel.sources.versioned import VersionedTable
 from tests.support import bag, session_settings, stopping
 
@@ -34,6 +34,14 @@ def test_a_block_removes_the_intermediate_tables_that_it_made_and_nothing_else(s
     assert scratch_names() == ["earlier", "result"] and earlier.count() == 3
 
 
+def test_results_can_be_delivered_outside_the_scratch_space(spark, scratch_names, tmp_path):
+    with session_settings(spark, {scratch.RESULTS_SETTING: str(tmp_path / "delivered")}), scratch.tidy_scratch():
+        scratch.materialize(spark.range(3), "step").write.parquet(scratch.new_folder(spark, "result"))
+        assert scratch_names() == ["step"]
+    (result,) = (tmp_path / "delivered").iterdir()
+    assert scratch_names() == [] and spark.read.parquet(str(result)).count() == 3
+
+
 def test_a_failed_block_leaves_no_intermediate_table(spark, scratch_names):
     with pytest.raises(InputError), scratch.tidy_scratch():
         scratch.materialize(spark.range(3), "doomed")
@@ -104,3 +112,25 @@ def test_a_long_journal_is_read_with_a_few_probes(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(files, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
     monkeypatch.delattr(files, "list_names")
     assert files.Journal(spark, str(tmp_path)).latest() == {"number": records} and len(probes) < 25
+
+
+def test_only_small_folders_of_like_size_are_merged(spark, output, monkeypatch):
+    table = VersionedTable(spark, output, "load")
+    for rows in (50_000, 1, 1):
+        table.append(spark.range(0, rows, 1, 1).selectExpr("'01' AS load", "xxhash64(id) AS value"))
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "SETTLED_BYTES", 1)
+        table.compact(2)
+    assert table.unused_folders() == []
+    table.compact(2)
+    assert len(table.unused_folders()) == len(table.read().inputFiles()) == 2 and table.read().count() == 50_002
+
+
+def test_a_record_with_one_folder_per_partition_can_be_appended_to(spark, frame, output):
+    rows = frame([("01", 1)], "load string, value int")
+    rows.write.parquet(f"{output}/data/write_id=w0", partitionBy="load")
+    record = {"schema": rows.schema.jsonValue(), "partitions": {"01": "write_id=w0/load=01"}}
+    files.Journal(spark, f"{output}/versions").append(record)
+    table = VersionedTable(spark, output, "load")
+    table.append(rows)
+    assert bag(table.read()) == {("01", 1): 2}

@@ -16,13 +16,13 @@ from evenkeel.errors import InputError
 from evenkeel.jobs.concurrency import side_by_side
 from evenkeel.operators import summaries
 from evenkeel.operators.lookups import Lookup
-from evenkeel.sources.files import list_names
+from evenkeel.sources.files import Journal, list_names
 from evenkeel.sources.scratch import scratch_root
 from evenkeel.streaming.enrich import CombinationStream, EnrichStream
 from evenkeel.streaming.monitors import HotKeyStream, ProfileStream
 from evenkeel.streaming.runner import file_stream
 from tests import brute_force
-from tests.support import bag, session_settings
+from tests.support import bag, session_settings, stopping
 
 PRICE = Lookup("dim_item", "item", "item", ["price"])
 
@@ -79,6 +79,27 @@ def test_enriched_rows_are_appended_exactly_once(shop, sales, arrive, output):
     assert bag(catch_up(stream)) == Counter(expected)
 
 
+def test_small_enriched_batches_are_merged_and_a_stopped_merge_loses_nothing(shop, frame, sales, output):
+    stream = EnrichStream(sales, [PRICE], shop, "load", output, keep=["load", "item"], parts_per_merge=3)
+    batch = frame([("01", "pen"), (None, "pen")], "load string, item string")
+    for batch_id in range(2):
+        stream.write_batch(batch, batch_id)
+    earlier = stream.read()
+    with stopping(Journal, "append", when=lambda journal, version: len(version["parts"]) == 2):
+        stream.write_batch(batch, 2)
+    expected = {("01", "pen", 2): 3, (None, "pen", 2): 3}
+    assert bag(stream.read()) == expected and len(stream.read().inputFiles()) == 6
+    stream.write_batch(batch, 2)
+    assert bag(stream.read()) == expected and len(stream.read().inputFiles()) == 2
+    assert earlier.count() == 4 and len(stream.table().unused_folders()) == 8
+
+
+def test_a_stream_does_not_hide_a_plain_table_in_its_output(shop, frame, sales, output):
+    frame([("01", "pen")], "load string, item string").write.parquet(f"{output}/table", partitionBy="load")
+    with pytest.raises(InputError, match="without versions"):
+        EnrichStream(sales, [PRICE], shop, "load", output).start()
+
+
 def test_a_combination_is_added_exactly_once(shop, sales, arrive, output):
     stream = CombinationStream(sales, ["item"], [PRICE], shop, output)
     arrive("01", ["pen", None])
@@ -157,5 +178,5 @@ def test_a_stream_that_could_not_be_stored_is_refused_at_its_start(shop, sales,
         EnrichStream(sales, [Lookup("dim_item", "item", "item", how="full")], shop, "load", output).start()
     with pytest.raises(InputError, match="among the kept columns"):
         EnrichStream(sales, [PRICE], shop, "load", output, keep=["item"]).start()
-    with pytest.raises(InputError, match="batch_id"):
-        EnrichStream(sales.withColumnRenamed("sold_at", "batch_id"), [PRICE], shop, "load", output).start()
+    with pytest.raises(InputError, match="write_id"):
+        EnrichStream(sales.withColumnRenamed("sold_at", "write_id"), [PRICE], shop, "load", output).start()
