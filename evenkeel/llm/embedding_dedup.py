@@ -4,10 +4,15 @@ Equal vectors are first reduced to one. The rest are dealt into shards by hash,
 graph. Every vector then queries every shard: a task takes two shards and searches each with the other's vectors.
 Before a search, an audit against brute force widens the beam until the recall is high enough. Candidates are
 verified in double precision. A task reports only link counts and a spanning forest, never all pairs of a group.
+
+Shards meet in waves. Each wave's findings are stored and its shuffle is released before the next begins, so the
+executors' disks hold a few copies of the vectors at a time, and a lost executor costs part of one wave.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,8 @@ from evenkeel.llm.small_world import DEGREE, QUERIES_PER_WALK, RangeSearch, Smal
 from evenkeel.llm.workers import ship_library
 from evenkeel.operators.columns import require_columns, total
 from evenkeel.operators.joins import balanced_join, shuffle_width
-from evenkeel.sources.scratch import materialize
+from evenkeel.sources.scratch import intermediate_folder, materialize
+from evenkeel.sources.sessions import moved_to, private_session
 
 FIRST_BEAM = 16
 LEAST_SHARDS = 3
@@ -31,8 +37,10 @@ VECTOR_OVERHEAD = 32
 # The cells that a search remembers per query, to tell whether a link was already counted from its other end.
 REMEMBERED_CELLS = 16
 
+_GRAPH = dict.fromkeys(["shard", "length"], pa.int32())
 _WHOLE_NUMBERS = dict.fromkeys(["vec_id", "copies", "n_links", "root"], pa.int64())
-_FINDINGS = pa.schema({"digest": pa.string(), **_WHOLE_NUMBERS, "recall": pa.float64()})
+_FINDINGS = pa.schema({**_GRAPH, "digest": pa.string(), **_WHOLE_NUMBERS, "recall": pa.float64()})
+_RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -88,12 +96,11 @@ def embedding_groups(
     )
 
     searched = _search_all_shards(materialize(distinct, "distinct_vectors"), threshold, shard_bytes, audit)
-    searched = materialize(searched, "searches")
-    totals = searched.groupBy("digest").agg(
-        F.min("vec_id").alias("original"),
-        (F.sum("n_links") + F.max("copies") - 1).alias("n_links"),
-        F.min("recall").alias("audited_recall"),
+    recalls = searched.groupBy(*_GRAPH).agg(F.min("recall").alias("audited_recall"))
+    totals = searched.groupBy(*_GRAPH, "digest").agg(
+        F.min("vec_id").alias("original"), (F.sum("n_links") + F.max("copies") - 1).alias("n_links")
     )
+    totals = totals.join(recalls, list(_GRAPH)).drop(*_GRAPH)
     counted = balanced_join(rows.drop("embedding"), materialize(totals, "link_counts"), ["digest"], "left")
     counted = materialize(counted.drop("digest"), "counted_vectors")
     components = connected_components(searched.select("vec_id", "root").union(counted.select("vec_id", "original")))
@@ -107,7 +114,7 @@ def embedding_groups(
 
 
 def _search_all_shards(vectors: DataFrame, threshold: float, shard_bytes: int, audit: RecallAudit) -> DataFrame:
-    """One row per distinct vector and shard: its ``n_links`` there, and the ``root`` of its tree in that search."""
+    """The stored findings of all meetings: a vector's ``n_links`` in one, and the ``root`` of its tree there."""
     spark = vectors.sparkSession
     ship_library(spark)
     size = 8 * vectors.select(total(F.size("embedding") + VECTOR_OVERHEAD)).first()[0]
@@ -117,17 +124,36 @@ def _search_all_shards(vectors: DataFrame, threshold: float, shard_bytes: int, a
     graphs = dealt.repartitionById(min(shards, width), "shard").groupBy("shard", "length")
     graphs = materialize(graphs.applyInArrow(_build_graph, graph_schema), "graphs")
 
-    # Meetings are numbered along the triangle of shard pairs, and dealt to the tasks in turn.
-    low, high = F.least("shard", "partner"), F.greatest("shard", "partner").cast("long")
-    tasks = min(shards * (shards + 1) // 2, width)
-    return (
-        graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .withColumn("meeting", F.shiftright(high * (high + 1), 1) + low)
-        .withColumn("task", (F.col("meeting") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "meeting", "length")
-        .applyInArrow(lambda meeting: _search_meeting(meeting, threshold, audit), from_arrow_schema(_FINDINGS))
-    )
+    folder, schema = intermediate_folder(spark, "searches"), from_arrow_schema(_FINDINGS)
+    graphs = moved_to(private_session(spark, _RELEASING_SHUFFLES), graphs)
+    for number, wave in enumerate(meeting_waves(graphs, shards, width)):
+        meetings = wave.groupBy("task", "meeting", "length")
+        findings = meetings.applyInArrow(lambda meeting: _search_meeting(meeting, threshold, audit), schema)
+        findings.write.parquet(f"{folder}/wave={number}")
+    return spark.read.schema(schema).parquet(folder).drop("wave")
+
+
+def meeting_waves(rows: DataFrame, shards: int, width: int) -> Iterator[DataFrame]:
+    """Copies of the rows of each ``shard``, such that it is in one ``meeting`` with every ``partner``, itself included.
+
+    The shards stand in a ring. A wave pairs those that are a certain distance apart, which takes two copies of each
+    row, and covers more distances only to fill ``width`` tasks. Meetings are dealt to a ``task`` in turn.
+    """
+    meetings = shards * (shards + 1) // 2
+    host = F.when(F.col("step") < 0, F.col("partner")).otherwise(F.col("shard"))
+    for distances in batched(range(shards // 2 + 1), math.ceil(width / shards)):
+        steps = sorted({sign * distance for distance in distances for sign in (-1, 1)})
+        tasks = min(len(distances) * shards, width)
+        yield (
+            rows.withColumn("step", F.explode(F.lit(steps)))
+            .withColumn("partner", F.pmod(F.col("shard") + F.col("step"), F.lit(shards)))
+            .withColumn("meeting", F.abs("step").cast("long") * shards + host)
+            # Two shards that stand opposite each other would meet from both sides.
+            .where(F.col("meeting") < meetings)
+            .withColumn("task", (F.col("meeting") % tasks).cast("int"))
+            .drop("step")
+            .repartitionById(tasks, "task")
+        )
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
@@ -163,7 +189,11 @@ def _load_graph(shard: pa.Table) -> SmallWorld:
 
 
 def _search_meeting(meeting: pa.Table, threshold: float, audit: RecallAudit) -> pa.Table:
-    """Search two shards with each other's vectors, or one with its own. A link counts if either end finds it."""
+    """Search two shards with each other's vectors, or one with its own. A link counts if either end finds it.
+
+    A shard that meets itself reports all its vectors. Otherwise only linked ones are reported, and the first of
+    each shard for the sake of its ``recall``, so that findings don't grow with vectors times shards.
+    """
     meeting = meeting.sort_by([("shard", "ascending"), ("digest", "ascending")])
     _, starts, sizes = np.unique(meeting["shard"].to_numpy(), return_index=True, return_counts=True)
     if len(starts) == 1 and meeting["partner"][0] != meeting["shard"][0]:
@@ -182,11 +212,14 @@ def _search_meeting(meeting: pa.Table, threshold: float, audit: RecallAudit) ->
             tally.remember(our_start + first + rows, their_start + nodes)
             for askers, members in search.verify(queries, rows, nodes):
                 tally.add(our_start + first + askers, their_start + members)
+    is_reported = (tally.links > 0) | (len(shards) == 1)
+    is_reported[starts] = True
     return (
-        meeting.select(["digest", "vec_id", "copies"])
+        meeting.select([*_GRAPH, "digest", "vec_id", "copies"])
         .append_column("n_links", [tally.links])
         .append_column("root", meeting["vec_id"].take(tally.sets.roots))
         .append_column("recall", [np.repeat(recalls, sizes).astype(float)])
+        .filter(is_reported)
     )
 
 

@@ -1,12 +1,14 @@
 """Graph search and the groups that follow from it, against brute force."""
 
 import math
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from evenkeel.llm import jobs
-from evenkeel.llm.embedding_dedup import FIRST_BEAM, RecallAudit, embedding_groups
+from evenkeel.llm.embedding_dedup import FIRST_BEAM, RecallAudit, embedding_groups, meeting_waves
 from evenkeel.llm.small_world import RangeSearch, SmallWorld
 from tests.llm.samples import least_reachable, with_columns
 
@@ -36,6 +38,18 @@ def test_groups_and_link_counts_match_brute_force(frame):
     assert min(row.audited_recall for row in rows) >= 0.98
 
 
+@pytest.mark.parametrize(("shards", "width"), [(3, 8), (4, 100), (6, 8), (7, 2), (8, 8)])
+def test_every_two_shards_meet_once_in_waves_of_bounded_size(spark, shards, width):
+    guests = defaultdict(list)
+    for number, wave in enumerate(meeting_waves(spark.range(shards).toDF("shard"), shards, width)):
+        rows = wave.collect()
+        assert len(rows) <= 2 * shards * math.ceil(width / shards)
+        for row in rows:
+            guests[number, row.task, row.meeting].append(row.shard)
+    expected = [*combinations(range(shards), 1), *combinations(range(shards), 2)]
+    assert sorted(tuple(sorted(met)) for met in guests.values()) == sorted(expected)
+
+
 @pytest.fixture(scope="module")
 def graph():
     return SmallWorld.build(unit(planted(2, loose=7000, width=96)))
