@@ -1,5 +1,6 @@
 """Every freight job whose result is fixed, against the SQL beside it."""
 
+import shutil
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from evenkeel.freight import (
     wide_tables,
 )
 from evenkeel.jobs.concurrency import side_by_side
-from tests.support import assert_matches_sql, connect, executed_plans, without_broadcast
+from tests.support import assert_matches_sql, connect, executed_plans, session_settings, without_broadcast
 
 EXPECTED = {
     catalog.discover_partition_columns: catalog.PARTITION_COLUMNS_SQL,
@@ -138,3 +139,31 @@ def test_reading_the_latest_slice_of_no_claims_is_an_error(spark, empty_dir):
 def test_result_is_the_same_when_no_table_can_be_broadcast(spark, awkward_dir, job):
     with without_broadcast(spark):
         check(spark, job, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def grown_dir(awkward_dir, tmp_path_factory):
+    """The awkward warehouse with 20,000 more shipments, accounts, products and couriers, all made up for the test."""
+    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("grown"), dirs_exist_ok=True)
+    added = {
+        "fact_shipment_daily": "n AS shipment_id, sha256(n::VARCHAR) AS remark, '2020-01-01' AS load_date",
+        "dim_account": "n AS account_sk, md5(n::VARCHAR) AS account_no, 'Y' AS is_current",
+        "dim_product": "md5(n::VARCHAR) AS product_code, 1 AS is_active",
+        "dim_courier": "n AS courier_id, md5(n::VARCHAR) AS call_sign",
+    }
+    for table, columns in added.items():
+        rows = f"SELECT * FROM {table} UNION ALL BY NAME SELECT {columns} FROM range(100000, 120000) numbers(n)"
+        connect(awkward_dir).execute(f"COPY ({rows}) TO '{folder}/{table}.parquet'")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        wide_tables.build_wide_table,
+    ],
+    ids=name_of,
+)
+def test_result_is_the_same_when_only_some_dimensions_can_be_broadcast(spark, grown_dir, job):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        check(spark, job, grown_dir)

@@ -109,6 +109,21 @@ def test_a_small_base_picks_its_rows_from_a_large_dimension_without_a_shuffle(sp
         assert "Exchange hashpartitioning" not in plan_of(found)
 
 
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_a_chain_mixes_lookups_in_large_and_small_dimensions(spark, frame, how):
+    base = frame([(1, 2, "a"), (3, -1, "b")], "x long, y long, z string")
+    tables = {
+        "large": spark.range(100_000).selectExpr("id", "-id AS label"),
+        "small": frame([("a", "used"), ("c", "unused")], "code string, name string"),
+    }
+    lookups = [Lookup("large", key, "id", {f"{key}_label": "label"}) for key in "xy"]
+    lookups.append(Lookup("small", "z", "code", ["name"], how))
+    expected = [(-1, -2, "used")]
+    expected += [(-3, None, None)] * (how in ("left", "full")) + [(None, None, "unused")] * (how in ("right", "full"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert bag(apply_lookups(base, lookups, tables, keep=[])) == Counter(expected)
+
+
 def test_a_chain_of_outer_lookups_reads_its_base_twice(spark, frame, output):
     case = Case(frame, 3, "left right full inner right".split())
     base = replace_table(case.base, f"{output}/facts")
