@@ -161,6 +161,7 @@ def grown_dir(awkward_dir, tmp_path_factory):
     "job",
     [
         wide_tables.build_wide_table,
+        wide_tables.run_all_sheets,
     ],
     ids=name_of,
 )
