@@ -163,6 +163,7 @@ def grown_dir(awkward_dir, tmp_path_factory):
         wide_tables.build_wide_table,
         wide_tables.run_all_sheets,
         wide_tables.build_claim_wide_table,
+        streams.stream_enrich,
     ],
     ids=name_of,
 )
