@@ -164,6 +164,7 @@ def grown_dir(awkward_dir, tmp_path_factory):
         wide_tables.run_all_sheets,
         wide_tables.build_claim_wide_table,
         streams.stream_enrich,
+        lookups.enriched_totals,
     ],
     ids=name_of,
 )
