@@ -1,14 +1,19 @@
 """Building a wide table load by load."""
 
-from collections import Counter
+import time
+from collections import Counter, defaultdict
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
 from evenkeel.errors import InputError
 from evenkeel.jobs.backfill import backfill
+from evenkeel.operators.joins import estimated_bytes
 from evenkeel.sources.files import Journal
+from evenkeel.sources.parquet import replace_table
 from tests.shops import OPEN_CITY, PRICE, SALES, WIDE_SALES, sheet
-from tests.support import bag, data_files, stopping
+from tests.support import bag, data_files, session_settings, shuffled_bytes, stopping, without_broadcast
 
 SHEET = sheet(OPEN_CITY, PRICE)
 DAY_9 = Counter([(1, "Oslo", 2)])
@@ -68,3 +73,61 @@ def test_rows_that_belong_to_no_load_are_refused(tables, output):
         backfill(sheet((SALES, "FULL", *PRICE[2:])), tables, "day", output)
     with pytest.raises(InputError, match="without a store"):
         backfill(SHEET, tables, "store", output)
+
+
+@pytest.fixture
+def busy_tables(spark, tables, tmp_path):
+    """The shop with 1,000 sales on each of the days 1 to 4, and 6,000 on day 5."""
+    days = spark.range(10_000).selectExpr("id AS sale_id", "int(least(id div 1000 + 1, 5)) AS day")
+    sales = days.crossJoin(tables[SALES].where("sale_id = 1").select("store", "item"))
+    return tables | {SALES: replace_table(sales, str(tmp_path / "sales"))}
+
+
+def days_by_write(output):
+    """The days that were written together; Spark puts one id into the names of all files of a write."""
+    days = defaultdict(set)
+    for path in data_files(output):
+        days[path.name.split("-")[2]].add(int(path.parent.name.removeprefix("day=")))
+    return sorted(map(sorted, days.values()))
+
+
+def test_loads_that_must_be_shuffled_share_a_step_only_up_to_a_size(spark, busy_tables, output, monkeypatch):
+    quarter = estimated_bytes(busy_tables[SALES]) / 4 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("evenkeel.jobs.backfill.STEP_BYTES_PER_CORE", quarter)
+    expected = Counter((sale_id, "Oslo", 2) for sale_id in range(10_000))
+    with without_broadcast(spark):
+        assert widened(busy_tables, f"{output}/shuffled") == expected
+    assert days_by_write(f"{output}/shuffled") == [[1, 2], [3, 4], [5]]
+    assert widened(busy_tables, f"{output}/broadcast") == expected
+    assert days_by_write(f"{output}/broadcast") == [[1, 2, 3, 4, 5]]
+
+
+def test_a_finished_step_leaves_no_shuffled_rows_on_disk(spark, busy_tables, output):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def bytes_left():
+        total = 0
+        for path in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                total += path.stat().st_size
+        return total
+
+    earlier = shuffle_files()
+    with without_broadcast(spark):
+        written = shuffled_bytes(spark, lambda: backfill(SHEET, busy_tables, "day", output))
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while bytes_left() >= written / 10 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert bytes_left() < written / 10
+
+
+def test_the_table_is_compressed_with_zstd_unless_the_session_chooses_a_codec(spark, tables, output):
+    backfill(SHEET, tables, "day", output)
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert widened(tables, output, rebuild=["9"]) == DAY_9 + WIDE_SALES
+    codecs = {(path.parent.name, path.suffixes[-2]) for path in data_files(output)}
+    assert codecs == {("day=9", ".snappy"), ("day=10", ".zstd")}

@@ -165,6 +165,7 @@ def grown_dir(awkward_dir, tmp_path_factory):
         wide_tables.build_claim_wide_table,
         streams.stream_enrich,
         lookups.enriched_totals,
+        wide_tables.backfill_wide_table,
     ],
     ids=name_of,
 )
