Salt heavy keys without an extra join per side

Symptom: once its dimensions outgrow a broadcast, stream_enrich does extra work on every row; its left joins on the bare key made 16 times the rows for 10 times the data.
Evidence: each salted lookup joined both sides to the few heavy keys and exploded every base row, even when no base row had to be copied; on 0.08 GB the plans held 15 broadcast joins and 12 explodes.
Fix: a short list of heavy text keys is written into the query, and a side that no key cuts gets constants, which Spark leaves out of the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 416 -> 474 s, shuffle 1.45 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1452 -> 1113 s, shuffle 8.92 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.96 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 409 -> 414 s, shuffle 1.45 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -28,6 +28,8 @@ SAMPLE_SEED = 42
 # rows than chance could explain.
 PIECES_PER_PARTITION = 4
 MIN_SAMPLED_PIECE = 10
+# So many heavy keys are written into a query. Spark searches such a list from its start, so a longer one is joined.
+MOST_LISTED_KEYS = 100
 
 # A hash table cannot spill, and its rows take many times their stored size. It is only built from
 # a side with at most this many stored bytes per task.
@@ -210,10 +212,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
 
     if heavy_keys.isEmpty():
         return equi_join(left, hinted(right), on, how)
-    heavy = F.broadcast(heavy_keys)
     joined = equi_join(
-        _salt(left, on, heavy, "left", "right"),
-        hinted(_salt(right, on, heavy, "right", "left")),
+        _salt(left, on, heavy_keys, "left", "right"),
+        hinted(_salt(right, on, heavy_keys, "right", "left")),
         [*on, "_left_piece", "_right_piece"],
         how,
     )
@@ -235,14 +236,31 @@ def _salt(rows: DataFrame, on: Sequence[str], heavy: DataFrame, own: str, other:
         if field.name.lower() not in keys and isinstance(field.dataType, (NumericType, StringType))
     ]
     spread = F.hash(F.spark_partition_id(), *values[:2])
-    return equi_join(rows, heavy, on, "left").select(
+    piece = F.when(own_pieces > 1, F.pmod(spread, own_pieces)).otherwise(0)
+    every_piece = F.explode(F.sequence(F.lit(0), other_pieces - 1))
+    # A side that no key cuts gets constants, which Spark leaves out of the join and its shuffle.
+    is_cut, is_copied = (not heavy.where(f"{side}_pieces > 1").isEmpty() for side in (own, other))
+    return _with_pieces(rows, on, heavy).select(
         *map(quote, rows.columns),
-        F.when(own_pieces > 1, F.pmod(spread, own_pieces)).otherwise(0).alias(f"_{own}_piece"),
-        F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_{other}_piece"),
-        (other_pieces > 1).alias(f"_{own}_is_copy"),
+        (piece if is_cut else F.lit(0)).alias(f"_{own}_piece"),
+        (every_piece if is_copied else F.lit(0)).alias(f"_{other}_piece"),
+        (other_pieces > 1 if is_copied else F.lit(False)).alias(f"_{own}_is_copy"),
     )
 
 
+def _with_pieces(rows: DataFrame, on: Sequence[str], heavy: DataFrame) -> DataFrame:
+    """Add the ``left_pieces`` and ``right_pieces`` of each row's key, which are null unless it is heavy."""
+    key, counts = named(on[0]), ["left_pieces", "right_pieces"]
+    if len(on) == 1 and all(side.select(key).schema[0].dataType == StringType() for side in (rows, heavy)):
+        # As bytes, a key that is not valid UTF-8 comes back unchanged.
+        listed = heavy.select(key.cast("binary").alias("text"), *counts).take(MOST_LISTED_KEYS + 1)
+        if len(listed) <= MOST_LISTED_KEYS and all(row.text is not None for row in listed):
+            texts = [F.lit(row.text).cast("string") for row in listed]
+            maps = {name: F.map_from_arrays(F.array(*texts), F.lit([row[name] for row in listed])) for name in counts}
+            return rows.withColumns({name: F.when(key.isin(texts), F.element_at(maps[name], key)) for name in counts})
+    return equi_join(rows, F.broadcast(heavy), on, "left")
+
+
 def with_file_position(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns, led by a ``_position`` if the rows come from Parquet files or have one already.
 

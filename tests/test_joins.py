@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InputError
+from evenkeel.functions.keys import key_text
 from evenkeel.operators import joins
 from evenkeel.operators.lookups import Lookup, apply_lookups
 from evenkeel.sources.parquet import replace_table
@@ -39,6 +40,38 @@ def test_every_route_gives_the_rows_of_a_plain_join(frame, how):
     assert bag(joins.balanced_join(left, right, ["key"], how)) == bag(plain)
 
 
+@pytest.mark.parametrize("cuts", [(3, 1), (1, 4), (3, 4)], ids=str)
+@pytest.mark.parametrize("how", joins.JOIN_TYPES)
+def test_cutting_either_side_keeps_null_repeated_and_odd_keys(frame, how, cuts):
+    # Made up for the test; the lists end in a byte that is not UTF-8 and in the character that would replace it.
+    heavy_keys, light_keys = [b"hot", b"", b"it's ${x}", b"\xff"], [None, b" ", b"HOT", b"\xef\xbf\xbd"]
+
+    def keyed(rows, columns):
+        return frame(rows, f"key binary, {columns}").withColumn("key", F.col("key").cast("string"))
+
+    left = keyed([(key, a) for key in [*heavy_keys, *light_keys] for a in (1, 1, 2, None)], "a int")
+    right = keyed([(key, b) for key in [*heavy_keys, None, b"unused"] for b in (1, 1, None)], "b int")
+    heavy = keyed([(key, *cuts) for key in heavy_keys], "left_pieces int, right_pieces int")
+    plain = left.join(right, left.key.eqNullSafe(right.key), how).select(F.coalesce(left.key, right.key), "a", "b")
+    assert bag(joins.salted_join(left, right, ["key"], how, heavy)) == bag(plain)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_few_heavy_text_keys_cost_the_base_one_column_and_no_further_join(spark, lopsided, monkeypatch, how):
+    base, dimension = (side.withColumn("key", key_text("key")) for side in lopsided)
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with without_broadcast(spark), session_settings(spark, unaided):
+        listed = joins.balanced_join(base, dimension, ["key"], how)
+        plan = plan_of(listed)
+        assert "BroadcastHashJoin" not in plan and plan.count("Generate") == 1
+        assert "_right_piece" not in plan and "_is_copy" not in plan
+        assert largest_task_share(listed) < 1 / 7
+
+        monkeypatch.setattr(joins, "MOST_LISTED_KEYS", 0)
+        joined = joins.balanced_join(base, dimension, ["key"], how)
+        assert "BroadcastHashJoin" in plan_of(joined) and bag(joined) == bag(listed)
+
+
 @pytest.mark.parametrize("how", joins.JOIN_TYPES)
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, lopsided, how):
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
