@@ -122,7 +122,11 @@ LEFT JOIN dim_account a ON {sql.same_key("s.account_no", "a.account_no")}
 def enriched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, shipments and charges by account segment, product group and destination country."""
     warehouse = Warehouse(spark, data_dir)
-    lookups = [current_account("account_segment"), product("product_group"), depot("dest_depot", "country_code")]
+    lookups = [
+        current_account("account_segment", common_apart=True),
+        product("product_group"),
+        depot("dest_depot", "country_code"),
+    ]
     wide = apply_lookups(warehouse[SHIPMENTS], lookups, warehouse, ["shipment_id", "charge"])
     return wide.groupBy("account_segment", "product_group", "country_code").agg(
         F.count("*").alias("row_count"),

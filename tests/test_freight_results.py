@@ -172,3 +172,21 @@ def grown_dir(awkward_dir, tmp_path_factory):
 def test_result_is_the_same_when_only_some_dimensions_can_be_broadcast(spark, grown_dir, job):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         check(spark, job, grown_dir)
+
+
+@pytest.fixture(scope="module")
+def busy_dir(grown_dir, tmp_path_factory):
+    """The grown warehouse with 50 more shipments like each of the awkward ones, made up for the test."""
+    folder = shutil.copytree(grown_dir, tmp_path_factory.mktemp("busy"), dirs_exist_ok=True)
+    rows = """
+        SELECT * FROM fact_shipment_daily UNION ALL
+        SELECT s.* REPLACE ((hash(shipment_id, n) >> 1)::BIGINT AS shipment_id)
+        FROM fact_shipment_daily s, range(50) numbers(n) WHERE load_date <> '2020-01-01'"""
+    connect(grown_dir).execute(f"COPY ({rows}) TO '{folder}/fact_shipment_daily.parquet'")
+    return str(folder)
+
+
+def test_totals_keep_shipments_of_common_accounts_out_of_a_shuffle(spark, busy_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), executed_plans(spark) as plans:
+        check(spark, lookups.enriched_totals, busy_dir)
+    assert any("LeftAnti" in plan and "Union" in plan and "ShuffledHashJoin" in plan for plan in plans)
