@@ -10,6 +10,7 @@ from evenkeel.functions.names import stage_names
 from evenkeel.jobs.hot_split import split_lookup_by_key
 from evenkeel.jobs.wide_table import enrich_per_key, save_grouped_stages
 from evenkeel.operators.lookups import Lookup, apply_lookups
+from evenkeel.operators.totals import totals_by_lookups
 from evenkeel.sources.catalog import OutputPlace
 from evenkeel.sources.scratch import new_folder
 
@@ -127,12 +128,12 @@ def enriched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         product("product_group"),
         depot("dest_depot", "country_code"),
     ]
-    wide = apply_lookups(warehouse[SHIPMENTS], lookups, warehouse, ["shipment_id", "charge"])
-    return wide.groupBy("account_segment", "product_group", "country_code").agg(
+    measures = [
         F.count("*").alias("row_count"),
         F.count_distinct("shipment_id").alias("shipments"),
         F.sum("charge").alias("total_charge"),
-    )
+    ]
+    return totals_by_lookups(warehouse[SHIPMENTS], lookups, warehouse, ["shipment_id", "charge"], measures)
 
 
 ENRICHED_TOTALS_SQL = f"""
