Narrow and filter arriving shipments before the account lookup

Symptom: stream_enrich shuffled shipments twice that it then dropped for having no active product.
Evidence: on 0.08 GB the inner product lookup came last, so all 2.6 million rows went through both shuffles (132 MB), the first time with their service code as text.
Fix: look up the small service table first, then the product, then the account; the returned rows and columns are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 416 -> 474 s, shuffle 1.45 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1452 -> 1113 s, shuffle 8.92 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.96 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 409 -> 414 s, shuffle 1.45 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -28,9 +28,11 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         active_product("product_group", how="inner"),
     ]
     arriving = warehouse.replay(SHIPMENTS, [*keep, *source_columns(lookups)])
-    stream = EnrichStream(arriving, lookups, warehouse, LOAD, new_folder(spark, "enriched"), keep)
+    # Transit days are narrower than a service code, and rows without an active product need no account.
+    segment, transit, group = lookups
+    stream = EnrichStream(arriving, [transit, group, segment], warehouse, LOAD, new_folder(spark, "enriched"), keep)
     stream.start().awaitTermination()
-    return stream.read()
+    return stream.read().select(*keep, "account_segment", "transit_days", "product_group")
 
 
 ENRICHED_ARRIVALS_SQL = f"""

@@ -1,5 +1,6 @@
 """Every freight job whose result is fixed, against the SQL beside it."""
 
+import re
 import shutil
 from functools import partial
 
@@ -190,3 +191,11 @@ def test_totals_keep_shipments_of_common_accounts_out_of_a_shuffle(spark, busy_d
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), executed_plans(spark) as plans:
         check(spark, lookups.enriched_totals, busy_dir)
     assert any("LeftAnti" in plan and "Union" in plan and "ShuffledHashJoin" in plan for plan in plans)
+
+
+def test_arrivals_are_narrowed_and_filtered_before_the_shuffle_by_account(spark, busy_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), executed_plans(spark) as plans:
+        check(spark, streams.stream_enrich, busy_dir)
+    joins = [re.findall(r"(\w+)HashJoin.*?(Inner|LeftOuter)", plan)[:3] for plan in plans]
+    # A plan lists its last join first.
+    assert [("Shuffled", "LeftOuter"), ("Shuffled", "Inner"), ("Broadcast", "LeftOuter")] in joins
